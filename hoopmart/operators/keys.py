@@ -19,6 +19,6 @@ def fill_surrogate_keys(
     key = ", ".join(natural_key)
     lane = f"pmod(xxhash64({key}), {_LANES})"
     place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {surrogate_key} NULLS FIRST, {key})"
-    highest = stored.selectExpr(f"coalesce(max({surrogate_key}), 0)").first()[0]
-    fresh = f"{highest}L + ({place} - 1L) * {_LANES} + {lane} + 1"
-    return rows.withColumn(surrogate_key, F.expr(f"coalesce({surrogate_key}, {fresh})"))
+    highest = stored.selectExpr(f"coalesce(max({surrogate_key}), 0)").scalar()
+    fresh = highest + F.expr(f"({place} - 1L) * {_LANES} + {lane} + 1")
+    return rows.withColumn(surrogate_key, F.coalesce(surrogate_key, fresh))

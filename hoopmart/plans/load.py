@@ -12,7 +12,7 @@ from hoopmart.functions.times import Moment, timestamp, to_datetime
 from hoopmart.operators.changes import apply_changes
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.plans.extract import DEFAULT_LOOKBACK_DAYS, Extract, LoadMode, LoadWindow
-from hoopmart.session import attempt_together, run_together
+from hoopmart.session import in_background, run_together
 from hoopmart.sources.catalog import (
     FOUL,
     MATCH,
@@ -36,7 +36,7 @@ from hoopmart.warehouse.dimensions import (
     merge_venues,
     reject_unscheduled,
 )
-from hoopmart.warehouse.facts import Fixtures, store_facts
+from hoopmart.warehouse.facts import Context, store_facts
 from hoopmart.warehouse.tables import (
     ALL_TABLES,
     CHANGE_LOG,
@@ -44,6 +44,7 @@ from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
+    FACT_SOURCES,
     FOULS,
     PERIODS,
     SCORES,
@@ -89,13 +90,14 @@ def run_load(
     window = LoadWindow.choose(run_at, mode, watermark, start, end, lookback_days)
     load = _Load(source, warehouse, window, to_datetime(run_at))
 
-    rows_taken = load.write_dimensions(chosen)
-    load.write_facts(chosen)
+    with in_background(warehouse.spark, partial(load.count, chosen)) as (rows_taken,):
+        load.commit([table for table in chosen if table not in FACT_SOURCES])
+        load.commit([table for table in chosen if table in FACT_SOURCES])
 
     is_whole_source = len(chosen) == len(TABLE_NAMES) and not (start or end)
     leaves_no_gap = window.start is None or bool(watermark and window.start <= watermark)
     advances = is_whole_source and leaves_no_gap and (not watermark or watermark <= window.end)
-    report = LoadReport(window, rows_taken, window.end if advances else watermark)
+    report = LoadReport(window, rows_taken.result(), window.end if advances else watermark)
     load.finish(report, advances)
     log.info("loaded %s", report)
     return report
@@ -135,18 +137,10 @@ class _Load:
     window: LoadWindow
     run_at: datetime
 
-    def write_dimensions(self, tables: Sequence[SourceTable]) -> dict[str, int]:
-        """Write all but the facts, and count the rows taken from each of the tables meanwhile."""
+    def count(self, tables: Sequence[SourceTable]) -> dict[str, int]:
+        """The number of rows that the window takes from each table."""
         extract = Extract(self.source, self.window)
-        counts = row_counts({table.name: extract.taken(table) for table in tables})
-        dimensions = [table for table in tables if table not in (SCORE, FOUL)]
-        rows_taken, _ = run_together(
-            self.warehouse.spark, counts.collect, partial(self._commit, dimensions)
-        )
-        return dict(rows_taken)
-
-    def write_facts(self, tables: Sequence[SourceTable]) -> None:
-        self._commit([table for table in tables if table in (SCORE, FOUL)])
+        return dict(row_counts({table.name: extract.taken(table) for table in tables}).collect())
 
     def finish(self, report: LoadReport, records_watermark: bool) -> None:
         with self.warehouse.transaction() as transaction:
@@ -161,7 +155,7 @@ class _Load:
                 }
                 append_log(transaction, CONTROL_LOG, [entry])
 
-    def _commit(self, tables: Sequence[SourceTable]) -> None:
+    def commit(self, tables: Sequence[SourceTable]) -> None:
         """Write tables that don't depend on each other side by side, and commit them in order."""
         run = f"{self.window} as of {self.run_at}"
         with self.warehouse.transaction() as transaction:
@@ -169,16 +163,14 @@ class _Load:
             done = transaction.notes.get(_PROGRESS_NOTE, {}).get(run, [])
             extract = self._extract(transaction)
             due = {table: transaction.branch() for table in tables if table.name not in done}
-            writes = attempt_together(
-                transaction.spark,
-                *(partial(self._writer(table), branch, extract) for table, branch in due.items()),
-            )
-            for (table, branch), write in zip(due.items(), writes, strict=True):
-                write.result()
-                transaction.adopt(branch)
-                done = [*done, table.name]
-                transaction.notes[_PROGRESS_NOTE] = {run: done}
-                transaction.commit()
+            steps = (partial(self._writer(table), branch, extract) for table, branch in due.items())
+            with in_background(transaction.spark, *steps) as writes:
+                for (table, branch), write in zip(due.items(), writes, strict=True):
+                    write.result()
+                    transaction.adopt(branch)
+                    done = [*done, table.name]
+                    transaction.notes[_PROGRESS_NOTE] = {run: done}
+                    transaction.commit()
 
     def _extract(self, snapshot: Snapshot) -> Extract:
         if snapshot.is_written(CHANGE_LOG):
@@ -219,13 +211,13 @@ class _Load:
         transaction.upsert(PERIODS, extract.taken(PERIOD))
 
     def _write_facts(self, fact: Fact, transaction: Transaction, extract: Extract) -> None:
-        fixtures = Fixtures.of_source(
-            transaction, extract.all_rows(PERIOD), extract.all_rows(MATCH)
+        context = partial(
+            Context.of_source, transaction, extract.all_rows(PERIOD), extract.all_rows(MATCH)
         )
         changed_keys = union_all(
             extract.taken(table).selectExpr(f"'{table.name}' AS table_name", *table.key)
             for table in (MATCH, PERIOD)
         )
         store_facts(
-            transaction, fact, extract.taken(fact.source), fixtures, changed_keys, retry_all=True
+            transaction, fact, extract.taken(fact.source), context, changed_keys, retry_all=True
         )

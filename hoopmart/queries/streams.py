@@ -18,7 +18,8 @@ from hoopmart.streaming.replay import FeedReplay
 def _replayed[Job: StreamJob](spark: SparkSession, data_dir: str, job_class: type[Job]) -> Job:
     source = ScoreboardFolder(spark, data_dir)
     job = job_class(new_store(spark, job_class.name))
-    _, feed = run_together(spark, lambda: job.seed(source), lambda: FeedReplay(source.changes()))
+    changes = job.narrow(source.changes())
+    _, feed = run_together(spark, lambda: job.seed(source), lambda: FeedReplay(changes))
     feed.play(job)
     return job
 

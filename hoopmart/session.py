@@ -1,7 +1,8 @@
 """Session defaults, and a way to run independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -37,15 +38,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def attempt_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Future]:
-    """Run independent actions concurrently and return their finished futures, in order.
+@contextmanager
+def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Start independent actions, hand out their futures, and wait for all at the block's end.
 
     The actions inherit the caller's job group, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent actions concurrently and return their results, or raise the first error."""
-    return [attempt.result() for attempt in attempt_together(spark, *actions)]
+    with in_background(spark, *actions) as futures:
+        return [future.result() for future in futures]

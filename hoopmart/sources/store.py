@@ -39,6 +39,14 @@ _MANY_FOLDERS = 8
 _writer_turns: dict[str, threading.Lock] = {}
 
 
+def routing(target: str, stored_in: str) -> str:
+    """SQL for the columns that send a row to its `target` table and out of another it is in."""
+    moves = f"""IF({stored_in} <> {target},
+                   map({target}, false, {stored_in}, true),
+                   map({target}, false))"""
+    return f"explode({moves}) AS ({TARGET}, {REMOVED})"
+
+
 class CommitConflict(RuntimeError):
     """Another application committed first. Nothing was changed, and the work can be run again."""
 
@@ -145,12 +153,14 @@ class Transaction(Snapshot):
     def upsert_many(self, tables: Sequence[Table], rows: DataFrame) -> None:
         """Upsert each row into the table that its `TARGET` column names, computing `rows` once.
 
-        The tables must share their layout.
+        The first table, which should get most of the rows, decides the layout of the files.
         """
         for table in tables:
             self._limit_folders(table)
         lead = tables[0]
         path = f"{lead.name}/{uuid.uuid4().hex}"
+        for column in lead.partition_by:
+            rows = rows.withColumn(column, F.expr(f"IF({TARGET} = '{lead.name}', {column}, NULL)"))
         spread = [TARGET, *lead.partition_by]
         rows = rows.hint("rebalance", *spread).sortWithinPartitions(*spread, *lead.sort_by)
         self._store.write_folder(lead, rows, path, [TARGET] if self.is_written(lead) else spread)

@@ -1,8 +1,9 @@
 """How one pass's changes are applied to each table of the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,13 @@ from pyspark.sql import functions as F
 from hoopmart.operators.changes import IS_DELETE, IS_UPSERT, POSITION
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import struct_of, union_all
-from hoopmart.session import run_together
+from hoopmart.session import in_background, run_together
 from hoopmart.sources.catalog import (
     AUDIT_COLUMNS,
-    FOUL,
     IMAGE_COLUMNS,
     MATCH,
     PERIOD,
     PLAYER,
-    SCORE,
     TEAM,
     VENUE,
     SourceTable,
@@ -36,30 +35,30 @@ from hoopmart.warehouse.dimensions import (
     merge_dimension,
     merge_venues,
 )
-from hoopmart.warehouse.facts import Fixtures, current_facts, store_facts
+from hoopmart.warehouse.facts import Context, current_facts, store_facts
 from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
-    FOULS,
+    FACT_SOURCES,
     HELD_KEYS,
     PERIODS,
-    SCORES,
     Fact,
 )
 
 # A stage's tables read those of earlier stages but not each other, so they are written together.
-STAGES: Sequence[Sequence[SourceTable]] = ((VENUE, TEAM), (PLAYER, MATCH, PERIOD), (SCORE, FOUL))
+# The facts follow the last stage.
+_DIMENSION_STAGES = ((VENUE, TEAM), (PLAYER, MATCH, PERIOD))
 
 # A change to one of these can release a pending fact or credit a loaded one to another team.
 FACT_CONTEXT = (TEAM, MATCH, PERIOD)
 
 
-def newest_states(changes: DataFrame, earlier_log: DataFrame) -> DataFrame:
-    """One row per table and key that the changes touch, saying what has to be stored for it.
+def newest_states(batch: DataFrame, held: DataFrame, earlier_log: DataFrame) -> DataFrame:
+    """One row per table and key for which the batch or the held changes bring something new.
 
-    `has_image` is false if the key was only deleted, or if an earlier pass brought a newer image
-    than these changes do; so a change that comes late never overwrites its successor.
+    `has_image` is false if the key was only deleted, or if an earlier pass brought an image at
+    least as new; so a change that comes late or again never overwrites its successor.
     """
 
     def keyed(rows: DataFrame, *columns: str) -> DataFrame:
@@ -67,13 +66,16 @@ def newest_states(changes: DataFrame, earlier_log: DataFrame) -> DataFrame:
             "table_name", f"{per_table(key_text)} AS row_key", *POSITION, "op", *columns
         )
 
+    # Among copies of one change, the log's shows that it was applied, unless it is still held.
+    changes = union_all([batch.selectExpr("*", "0 AS copy"), held.selectExpr("*", "2 AS copy")])
     key = ["table_name", "row_key"]
     image = struct_of(column for column in IMAGE_COLUMNS if column not in AUDIT_COLUMNS)
-    new = keyed(changes, f"{image} AS image").where("row_key IS NOT NULL")
+    new = keyed(changes, "copy", f"{image} AS image").where("row_key IS NOT NULL")
     earlier = lookup(
-        keyed(log_since(earlier_log, changes)), Lookup(new.selectExpr(*key), key, "left_semi")
+        keyed(log_since(earlier_log, changes), "1 AS copy"),
+        Lookup(new.selectExpr(*key), key, "left_semi"),
     )
-    order = struct_of([*POSITION, "image IS NOT NULL"])
+    order = struct_of([*POSITION, "copy"])
     return (
         union_all([new, earlier])
         .groupBy(*key)
@@ -102,17 +104,44 @@ class ChangeSet:
     run_at: datetime
     deletes: DeletePolicy
 
-    def apply(self, table: SourceTable, transaction: Transaction) -> None:
-        """Write one table's share of the changes."""
-        {
+    def apply(
+        self, transaction: Transaction, tables: Sequence[SourceTable]
+    ) -> dict[SourceTable, BaseException]:
+        """Write the tables in order, and return the errors of those that failed.
+
+        A table that fails leaves no trace in the transaction and does not stop the others. The
+        facts to look at are gathered meanwhile, and are resolved once the dimensions are done.
+        """
+        writers = {
             VENUE: self._apply_venues,
             TEAM: self._apply_teams,
             PLAYER: self._apply_players,
             MATCH: self._apply_matches,
             PERIOD: self._apply_periods,
-            SCORE: lambda transaction: self._apply_facts(transaction, SCORES),
-            FOUL: lambda transaction: self._apply_facts(transaction, FOULS),
-        }[table](transaction)
+        }
+        errors = {}
+
+        def apply_dimensions() -> None:
+            for stage in _DIMENSION_STAGES:
+                due = {table: writers[table] for table in stage if table in tables}
+                errors.update(_attempt_each(transaction, due))
+
+        facts = transaction.branch()
+        with in_background(transaction.spark, apply_dimensions) as (dimensions,):
+
+            def context() -> Context:
+                dimensions.result()
+                return Context.of_warehouse(transaction)
+
+            due = {
+                table: partial(self._apply_facts, fact, context)
+                for table, fact in FACT_SOURCES.items()
+                if table in tables
+            }
+            errors.update(_attempt_each(facts, due))
+            dimensions.result()
+        transaction.adopt(facts)
+        return errors
 
     def changed_keys(self, snapshot: Snapshot) -> DataFrame:
         """The teams, matches and periods whose facts have to be looked at again."""
@@ -159,9 +188,26 @@ class ChangeSet:
     def _apply_periods(self, transaction: Transaction) -> None:
         transaction.upsert(PERIODS, self._images(PERIOD))
 
-    def _apply_facts(self, transaction: Transaction, fact: Fact) -> None:
+    def _apply_facts(
+        self, fact: Fact, context: Callable[[], Context], transaction: Transaction
+    ) -> None:
         incoming = self._images(fact.source)
         if self.deletes.honours(fact.source):
             incoming = self._images_and_deletes(fact.source, current_facts(transaction, fact))
-        fixtures = Fixtures.of_warehouse(transaction)
-        store_facts(transaction, fact, incoming, fixtures, self.changed_keys(transaction))
+        store_facts(transaction, fact, incoming, context, self.changed_keys(transaction))
+
+
+def _attempt_each(
+    transaction: Transaction, writers: Mapping[SourceTable, Callable[[Transaction], None]]
+) -> dict[SourceTable, BaseException]:
+    """Run each writer in a branch of its own, adopt those that succeed, and return the errors."""
+    branches = {table: transaction.branch() for table in writers}
+    errors = {}
+    steps = (partial(writers[table], branch) for table, branch in branches.items())
+    with in_background(transaction.spark, *steps) as attempts:
+        for (table, branch), attempt in zip(branches.items(), attempts, strict=True):
+            if error := attempt.exception():
+                errors[table] = error
+            else:
+                transaction.adopt(branch)
+    return errors

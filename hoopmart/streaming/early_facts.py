@@ -12,7 +12,7 @@ from hoopmart.sources.catalog import FOUL, MATCH, SCORE
 from hoopmart.sources.feed import is_complete, is_of
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import REMOVED, TARGET, Snapshot, Table
+from hoopmart.sources.store import Snapshot, Table, routing
 from hoopmart.streaming.job import StreamJob
 
 _KEY = ["kind", "id"]
@@ -49,12 +49,14 @@ class EarlyFactGate(StreamJob):
         is_match = f"{is_of([MATCH])} AND {IS_UPSERT} AND {is_complete(MATCH)}"
         is_new_fact = f"{is_of([SCORE, FOUL])} AND op = {INSERT} AND id IS NOT NULL"
         return changes.where(f"{is_match} OR {is_new_fact}").selectExpr(
-            "table_name AS kind", "id", *POSITION, "match_id", "captured_at AS arrived_at"
+            *POSITION, "table_name", "op", "captured_at", "id", "match_id", "starts_at"
         )
 
     def apply(self, batch: DataFrame) -> None:
-        matches = batch.where("kind = 'match'").selectExpr("match_id", "arrived_at AS known_at")
-        facts = batch.where("kind <> 'match'")
+        matches = batch.where(is_of([MATCH])).selectExpr("match_id", "captured_at AS known_at")
+        facts = batch.where(is_of([SCORE, FOUL])).selectExpr(
+            "table_name AS kind", "id", *POSITION, "match_id", "captured_at AS arrived_at"
+        )
         with (
             self.store.transaction() as transaction,
             materialized(_undecided(transaction, facts, matches)) as undecided,
@@ -62,12 +64,8 @@ class EarlyFactGate(StreamJob):
             known = accumulate(transaction.read(_MATCHES), matches, ["match_id"], {"known_at": "min"})
             transaction.upsert(_MATCHES, known)
             target = f"IF(known_at IS NULL, '{WAITING.name}', '{RELEASED.name}')"
-            moves = f"""IF(stored_in <> {target},
-                           map({target}, false, stored_in, true),
-                           map({target}, false))"""
-            routed = lookup(undecided, Lookup(transaction.read(_MATCHES), ["match_id"])).selectExpr(
-                *_FACT, f"explode({moves}) AS ({TARGET}, {REMOVED})"
-            )
+            decided = lookup(undecided, Lookup(transaction.read(_MATCHES), ["match_id"]))
+            routed = decided.selectExpr(*_FACT, routing(target, "stored_in"))
             transaction.upsert_many([RELEASED, WAITING], routed)
 
     def waits(self) -> DataFrame:

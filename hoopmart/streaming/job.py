@@ -30,7 +30,7 @@ class StreamJob(ABC):
         """Take in the snapshot that the feed continues, if the job starts from one."""
 
     def narrow(self, changes: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs. On the stream, this reaches the file scan."""
+        """The feed cut to the rows and columns that the job needs. This reaches the file scan."""
         return changes
 
     @abstractmethod

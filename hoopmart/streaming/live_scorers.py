@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.changes import IS_DELETE, IS_UPSERT, as_inserts
+from hoopmart.operators.changes import IS_DELETE, IS_UPSERT, POSITION, as_inserts
 from hoopmart.operators.merge import accumulate, with_stored
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import SCORE
-from hoopmart.sources.feed import valid_changes_of
+from hoopmart.sources.feed import is_complete, is_of
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import REMOVED, Table
@@ -53,12 +53,15 @@ class LiveScorers(StreamJob):
             )
 
     def narrow(self, changes: DataFrame) -> DataFrame:
-        return valid_changes_of(changes, SCORE).selectExpr("id", "op", f"{_IMAGE} AS image")
+        is_valid = f"{IS_DELETE} AND id IS NOT NULL OR {IS_UPSERT} AND {is_complete(SCORE)}"
+        return changes.where(f"{is_of([SCORE])} AND ({is_valid})").selectExpr(
+            *POSITION, "table_name", "op", "captured_at", "id", "player_id", "points"
+        )
 
     def apply(self, batch: DataFrame) -> None:
         latest = batch.groupBy("id").agg(
-            F.expr(f"max(image) FILTER (WHERE {IS_UPSERT}) AS image"),
-            F.expr(f"max(struct(image.lsn, image.seq)) FILTER (WHERE {IS_DELETE}) AS deletion"),
+            F.expr(f"max({_IMAGE}) FILTER (WHERE {IS_UPSERT}) AS image"),
+            F.expr(f"max(struct(lsn, seq)) FILTER (WHERE {IS_DELETE}) AS deletion"),
         )
         with self.store.transaction() as transaction:
             merged = with_stored(latest, transaction.read(_SCORES), ["id"]).selectExpr(

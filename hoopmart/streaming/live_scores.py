@@ -71,7 +71,7 @@ class LiveScores(StreamJob):
         is_valid = " OR ".join(f"{is_of([table])} AND {is_complete(table)}" for table in _FOLLOWED)
         columns = {column: None for table in _FOLLOWED for column in table.fields}
         valid = changes.where(f"{IS_UPSERT} AND ({is_valid})")
-        return valid.selectExpr("table_name", *POSITION, "op", *columns)
+        return valid.selectExpr(*POSITION, "table_name", "op", "captured_at", *columns)
 
     def apply(self, batch: DataFrame) -> None:
         with (

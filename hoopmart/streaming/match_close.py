@@ -49,7 +49,7 @@ class MatchCloser(StreamJob):
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         plays = changes.where(f"{is_of([SCORE, FOUL])} AND {IS_WRITE} AND match_id IS NOT NULL")
-        return plays.selectExpr(*_SEEN.columns)
+        return plays.selectExpr(*_SEEN.columns, "table_name", "op", "captured_at")
 
     def apply(self, batch: DataFrame) -> None:
         with self.store.transaction() as transaction:

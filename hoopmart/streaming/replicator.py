@@ -13,13 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.functions.times import utc_now
 from hoopmart.operators.changes import IS_UPSERT
-from hoopmart.session import attempt_together, run_together
+from hoopmart.session import run_together
 from hoopmart.sources.catalog import CHANGE_COLUMNS, TABLE_NAMES, SourceTable, tables_named
 from hoopmart.sources.feed import IS_INVALID, has_key, in_lsn_range, is_of, per_table
 from hoopmart.sources.files import no_rows
 from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Store, Transaction
-from hoopmart.streaming.apply import FACT_CONTEXT, STAGES, ChangeSet, newest_states
+from hoopmart.streaming.apply import FACT_CONTEXT, ChangeSet, newest_states
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import PASS_INTERVAL, StreamJob
 from hoopmart.warehouse.control import MESSAGE_LENGTH, Checkpoints, append_log
@@ -28,7 +28,7 @@ from hoopmart.warehouse.tables import (
     ALL_TABLES,
     CHANGE_LOG,
     CONTROL_LOG,
-    FACTS,
+    FACT_SOURCES,
     HELD_CHANGES,
     HELD_KEYS,
     QUARANTINED_CHANGES,
@@ -37,8 +37,6 @@ from hoopmart.warehouse.tables import (
 
 log = logging.getLogger(__name__)
 
-_FACT_TABLES = tuple(fact.source for fact in FACTS)
-
 
 @dataclass(frozen=True)
 class TablePass:
@@ -136,14 +134,13 @@ class Replicator(StreamJob):
         is_poll: bool = False,
         feed_end: bytes | None = None,
     ) -> list[TablePass]:
-        earlier_log = transaction.read(CHANGE_LOG)
-        unseen = append_unseen(transaction, CHANGE_LOG, batch)
-        changes = unseen.unionByName(transaction.read(HELD_CHANGES))
+        held = transaction.read(HELD_CHANGES)
+        newest = partial(newest_states, batch, held, transaction.read(CHANGE_LOG))
         with ExitStack() as scratch:
-            states, tallies, checkpoints = run_together(
+            (unseen, tallies), states, checkpoints = run_together(
                 transaction.spark,
-                lambda: scratch.enter_context(materialized(newest_states(changes, earlier_log))),
-                partial(_tally, changes),
+                partial(_land, transaction, batch, held),
+                lambda: scratch.enter_context(materialized(newest())),
                 partial(Checkpoints.of_warehouse, transaction),
             )
             due = self._due_tables(transaction, tallies)
@@ -152,10 +149,12 @@ class Replicator(StreamJob):
                 return []
             transaction.create(*ALL_TABLES)
             self._deletes.record(transaction)
-            change_set = ChangeSet(changes, states, self._clock(), self._deletes)
-            errors = _apply_in_stages(transaction, change_set, due)
-            if errors and not self._isolate_errors:
-                raise next(iter(errors.values()))
+            change_set = ChangeSet(unseen.unionByName(held), states, self._clock(), self._deletes)
+            errors = change_set.apply(transaction, due)
+            for table, error in errors.items():
+                if not self._isolate_errors:
+                    raise error
+                log.error("holding the changes of %s: %s", table.name, error)
             _hold(transaction, change_set, failed=list(errors))
 
         finished_at = self._clock()
@@ -184,7 +183,7 @@ class Replicator(StreamJob):
         return [
             table
             for table in self._tables
-            if table.name in tallies or (revisits_facts and table in _FACT_TABLES)
+            if table.name in tallies or (revisits_facts and table in FACT_SOURCES)
         ]
 
     def _log_entries(
@@ -209,9 +208,12 @@ class Replicator(StreamJob):
         return {CONTROL_LOG: positions, RUN_LOG: metrics}
 
 
-def _tally(changes: DataFrame) -> dict[str, _Tally]:
-    """At most seven rows: one per table that has changes."""
-    totals = changes.groupBy("table_name").agg(
+def _land(
+    transaction: Transaction, batch: DataFrame, held: DataFrame
+) -> tuple[DataFrame, dict[str, _Tally]]:
+    """Log the batch's unseen changes. Returns them, and each table's tally of those and the held."""
+    unseen = append_unseen(transaction, CHANGE_LOG, batch)
+    totals = unseen.unionByName(held).groupBy("table_name").agg(
         F.expr("count(*)"),
         F.expr(f"count_if({IS_UPSERT})"),
         F.expr(f"count_if({IS_INVALID})"),
@@ -219,32 +221,12 @@ def _tally(changes: DataFrame) -> dict[str, _Tally]:
         F.expr("max(lsn)"),
         F.expr("max(commit_ts)"),
     )
-    return {name: _Tally(*figures) for name, *figures in totals.collect()}
-
-
-def _apply_in_stages(
-    transaction: Transaction, change_set: ChangeSet, tables: Sequence[SourceTable]
-) -> dict[SourceTable, BaseException]:
-    """Apply each table in a branch of its own, keep those that succeed, and return the errors."""
-    errors = {}
-    for stage in STAGES:
-        branches = {table: transaction.branch() for table in stage if table in tables}
-        attempts = attempt_together(
-            transaction.spark,
-            *(partial(change_set.apply, table, branch) for table, branch in branches.items()),
-        )
-        for (table, branch), attempt in zip(branches.items(), attempts, strict=True):
-            if error := attempt.exception():
-                log.error("holding the changes of %s: %s", table.name, error)
-                errors[table] = error
-            else:
-                transaction.adopt(branch)
-    return errors
+    return unseen, {name: _Tally(*figures) for name, *figures in totals.collect()}
 
 
 def _hold(transaction: Transaction, change_set: ChangeSet, failed: Sequence[SourceTable]) -> None:
     """Keep what the failed tables need for their next attempt, and nothing else."""
-    if any(table in _FACT_TABLES for table in failed):
+    if any(table in FACT_SOURCES for table in failed):
         transaction.replace(HELD_KEYS, change_set.changed_keys(transaction).distinct())
     else:
         transaction.clear(HELD_KEYS)

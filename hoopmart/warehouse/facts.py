@@ -4,6 +4,7 @@ A play has neither a team nor a time of its own. It is credited to the team of i
 the home team if that period is unknown, and it takes the start of its match as its time.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import REMOVED, TARGET, Snapshot, Transaction
+from hoopmart.sources.store import Snapshot, Transaction, routing
 from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
@@ -27,6 +28,7 @@ from hoopmart.warehouse.tables import (
 
 SLOT = ("match_id", "period_id")
 _PLAY = ("id", "match_id", "player_id", "period_id")
+_MATCH_KEYS = ("match_sk", "starts_at", "match_month")
 
 # Where a row that is about to be resolved comes from. For one id the highest origin counts.
 _RECHECKED, _RETRIED, _INCOMING = 0, 1, 2
@@ -92,46 +94,44 @@ def filed_with(matches: DataFrame) -> str:
 
 
 @dataclass(frozen=True)
-class Fixtures:
-    """What plays are resolved against: the periods, and each match's home team and keys."""
+class Context:
+    """What plays are resolved against: periods, home teams, and the keys of the dimensions."""
 
     periods: DataFrame
     matches: DataFrame
+    dimensions: Snapshot
 
     @classmethod
-    def of_source(cls, snapshot: Snapshot, periods: DataFrame, matches: DataFrame) -> "Fixtures":
+    def of_source(cls, snapshot: Snapshot, periods: DataFrame, matches: DataFrame) -> "Context":
         """A batch load knows all periods and matches of the source, loaded yet or not."""
-        keys = snapshot.read(DIM_MATCH).selectExpr(
-            "match_id", "match_sk", "starts_at", "match_month"
-        )
+        keys = snapshot.read(DIM_MATCH).selectExpr("match_id", *_MATCH_KEYS)
         homes = matches.selectExpr("match_id", "home_team_id")
-        return cls(periods, homes.join(keys, "match_id", "left"))
+        return cls(periods, homes.join(keys, "match_id", "left"), snapshot)
 
     @classmethod
-    def of_warehouse(cls, snapshot: Snapshot) -> "Fixtures":
+    def of_warehouse(cls, snapshot: Snapshot) -> "Context":
         """Replication knows what is stored, including the matches rejected for lack of a start."""
-        matches = snapshot.read(DIM_MATCH).selectExpr(
-            "match_id", "home_team_id", "match_sk", "starts_at", "match_month"
-        )
+        matches = snapshot.read(DIM_MATCH).selectExpr("match_id", "home_team_id", *_MATCH_KEYS)
         rejected = snapshot.read(REJECTED_MATCH).selectExpr("match_id", "home_team_id")
-        still_rejected = Lookup(matches.select("match_id"), ["match_id"], "left_anti", True)
-        return cls(snapshot.read(PERIODS), union_all([matches, lookup(rejected, still_rejected)]))
+        unloaded = Lookup(matches.select("match_id"), ["match_id"], "left_anti", one_to_one=True)
+        return cls(snapshot.read(PERIODS), union_all([matches, lookup(rejected, unloaded)]), snapshot)
 
 
 def store_facts(
     transaction: Transaction,
     fact: Fact,
     incoming: DataFrame,
-    fixtures: Fixtures,
+    context: Callable[[], Context],
     changed_keys: DataFrame | None = None,
     *,
     retry_all: bool = False,
 ) -> None:
     """Upsert source rows, one per id, as loaded, pending or rejected facts.
 
-    `changed_keys` lists the teams, matches and periods that have just been written. The pending
+    `changed_keys` lists the teams, matches and periods that are new or have changed. The pending
     facts that wait for them are retried (all of them with `retry_all`), and loaded facts are
-    rewritten if they now belong to another team or period number.
+    rewritten if they now belong to another team or period number. `context` is only asked for once
+    those have been gathered, so the dimensions can still be in the making until then.
 
     A correction that can't be loaded waits beside the loaded version, which stays in the star.
     If `incoming` has the column `is_deleted`, the flagged rows are stored with a measure of 0.
@@ -141,7 +141,7 @@ def store_facts(
     plays = as_plays(incoming, fact, f"{_INCOMING} AS origin")
     is_first_load = not any(map(transaction.is_written, fact.tables))
     if is_first_load or changed_keys is None:
-        _write(transaction, fact, _resolve(transaction, fact, plays, fixtures))
+        _write(transaction, fact, _resolve(transaction, fact, plays, context()))
         return
 
     pending = transaction.read(fact.pending)
@@ -156,7 +156,7 @@ def store_facts(
         ]
     )
     with materialized(latest_by(candidates, ["id"], ["origin"])) as plays:
-        resolved = _resolve(transaction, fact, plays, fixtures).where(
+        resolved = _resolve(transaction, fact, plays, context()).where(
             f"origin > {_RECHECKED} OR parked_in IS NULL AND {credit} <> old_credit"
         )
         _write(transaction, fact, resolved)
@@ -192,18 +192,18 @@ def _credited_through(snapshot: Snapshot, fact: Fact, changed_keys: DataFrame) -
     return lookup(loaded, Lookup(bases, ["basis"], "left_semi"))
 
 
-def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, fixtures: Fixtures) -> DataFrame:
+def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, context: Context) -> DataFrame:
     """Fact rows with their keys, the `reason` they can't load, and where they are `parked_in`."""
-    players = snapshot.read(DIM_PLAYER).selectExpr("player_id", "player_sk")
+    players = context.dimensions.read(DIM_PLAYER).selectExpr("player_id", "player_sk")
     parked = union_all(
         snapshot.read(table).selectExpr("id", f"'{table.name}' AS parked_in")
         for table in (fact.pending, fact.rejected)
     )
     return credit_teams(
         plays,
-        fixtures.periods,
-        fixtures.matches,
-        snapshot.read(DIM_TEAM),
+        context.periods,
+        context.matches,
+        context.dimensions.read(DIM_TEAM),
         Lookup(players, ["player_id"]),
         Lookup(parked, ["id"], one_to_one=True),
     ).selectExpr(
@@ -224,12 +224,7 @@ def _write(transaction: Transaction, fact: Fact, resolved: DataFrame) -> None:
     target = f"""CASE WHEN reason IS NULL THEN '{fact.loaded.name}'
                       WHEN reason = 'no_measure' THEN '{fact.rejected.name}'
                       ELSE '{fact.pending.name}' END"""
-    moves = f"""IF(parked_in <> {target},
-                   map({target}, false, parked_in, true),
-                   map({target}, false))"""
-    routed = resolved.selectExpr(
-        *fact.pending.columns, f"explode({moves}) AS ({TARGET}, {REMOVED})"
-    )
+    routed = resolved.selectExpr(*fact.loaded.columns, "reason", routing(target, "parked_in"))
     transaction.upsert_many(fact.tables, routed)
 
 

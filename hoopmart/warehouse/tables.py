@@ -132,24 +132,26 @@ class Fact:
     @property
     def loaded(self) -> Table:
         """The fact table of the star."""
-        return self._table("fact", {})
+        columns = {**self._columns(), "match_month": "date"}
+        return Table(f"fact_{self.kind}", columns, ["id"], ["match_month"], sort_by=["match_id"])
 
     @property
     def pending(self) -> Table:
         """Rows that wait for their match or team."""
-        return self._table("pending", {"reason": "string"})
+        return Table(f"pending_{self.kind}", {**self._columns(), "reason": "string"}, ["id"])
 
     @property
     def rejected(self) -> Table:
         """Rows without a measure."""
-        return self._table("rejected", {"reason": "string"})
+        return Table(f"rejected_{self.kind}", {**self._columns(), "reason": "string"}, ["id"])
 
     @property
     def tables(self) -> tuple[Table, Table, Table]:
         return self.loaded, self.pending, self.rejected
 
-    def _table(self, prefix: str, more_columns: catalog.Columns) -> Table:
-        columns = {
+    def _columns(self) -> catalog.Columns:
+        """The star's columns, then the source's ids, from which a fact can be resolved again."""
+        return {
             "id": "bigint",
             "match_sk": "bigint",
             "time_sk": "bigint",
@@ -164,15 +166,13 @@ class Fact:
             "team_id": "bigint",
             "player_id": "bigint",
             "is_home_fallback": "boolean",
-            **more_columns,
-            "match_month": "date",
         }
-        return Table(f"{prefix}_{self.kind}", columns, ["id"], ["match_month"], ["match_id"])
 
 
 SCORES = Fact(catalog.SCORE, measure="points", type_column="shot_type")
 FOULS = Fact(catalog.FOUL, measure="foul_count", type_column="foul_type")
 FACTS = (SCORES, FOULS)
+FACT_SOURCES = {fact.source: fact for fact in FACTS}
 
 CONTROL_LOG = Table("control_log", catalog.CONTROL_COLUMNS)
 RUN_LOG = Table("cdc_metrics", {**catalog.METRIC_COLUMNS, "lag_seconds": "double"})
