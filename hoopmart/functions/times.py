@@ -5,6 +5,7 @@ zone, which moves any time that falls in a daylight-saving gap. Nothing here doe
 takes and returns SQL text, so that it can be nested in `selectExpr` and `where`.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time
 
 Moment = datetime | date | str
@@ -29,9 +30,11 @@ def timestamp(moment: Moment) -> str:
     return f"TIMESTAMP_NTZ '{to_datetime(moment).isoformat(' ')}'"
 
 
-def within(ts: str, start: Moment | None, end: Moment | None) -> str:
+def within(
+    ts: str, start: Moment | None, end: Moment | None, literal: Callable[..., str] = timestamp
+) -> str:
     """Whether `ts` lies from `start` to `end` inclusive. An absent bound is open."""
-    bounds = [f"{ts} {sign} {timestamp(at)}" for sign, at in ((">=", start), ("<=", end)) if at]
+    bounds = [f"{ts} {sign} {literal(at)}" for sign, at in ((">=", start), ("<=", end)) if at]
     return f"({' AND '.join(bounds) or 'true'})"
 
 

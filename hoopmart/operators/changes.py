@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import latest_by, struct_of
 
 # The operation codes of the change feed.
@@ -52,21 +53,11 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -
     """The snapshot after the changes, with the flags `is_changed` and `is_deleted`.
 
     A deleted row stays, with its last image, so the caller decides what a delete means. A delete
-    of a key that never had an image creates no row.
+    of a key that never had an image creates no row. The snapshot is not shuffled for a small log.
     """
-    values = struct_of(column for column in snapshot.columns if column not in key)
-    net = net_changes(changes.selectExpr(*POSITION, "op", *snapshot.columns), key).selectExpr(
-        *key, f"IF(op IS NOT NULL, {values}, NULL) AS changed", "is_deleted"
-    )
-    return (
-        snapshot.selectExpr(*key, f"{values} AS stored")
-        .join(net, list(key), "full")
-        .selectExpr(
-            *key,
-            "coalesce(changed, stored) AS image",
-            "changed IS NOT NULL AS is_changed",
-            "is_deleted IS TRUE AS is_deleted",
-        )
-        .where("image IS NOT NULL")
-        .selectExpr(*key, "image.*", "is_changed", "is_deleted")
-    )
+    net = net_changes(changes.selectExpr(*POSITION, "op", *snapshot.columns), key)
+    flags = net.selectExpr(*key, "op IS NOT NULL AS is_changed", "is_deleted")
+    kept = lookup(snapshot, Lookup(flags, key, may_be_hot=False)).where("is_changed IS NOT TRUE")
+    return kept.selectExpr(
+        *snapshot.columns, "false AS is_changed", "is_deleted IS TRUE AS is_deleted"
+    ).union(net.where("op IS NOT NULL").selectExpr(*snapshot.columns, "true", "is_deleted"))

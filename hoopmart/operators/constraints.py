@@ -1,6 +1,6 @@
 """Database constraints as queries that return the violations, since Parquet enforces none."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,13 @@ class ColumnRules:
     not_null: Sequence[str] = ()
     max_length: Mapping[str, int] = field(default_factory=dict)
 
+    def tests(self) -> Iterator[tuple[str, str, str]]:
+        """Each rule's name, its column, and SQL for whether a row breaks it."""
+        for column in self.not_null:
+            yield "not_null", column, f"{column} IS NULL"
+        for column, limit in self.max_length.items():
+            yield "max_length", column, f"length({column}) > {limit}"
+
 
 def findings(
     rows: DataFrame, keep: Sequence[str], names: Sequence[str], tests: Mapping[str, Sequence[str]]
@@ -38,10 +45,9 @@ def findings(
 def broken_rules(rows: DataFrame, keep: Sequence[str], rules: ColumnRules) -> DataFrame:
     """The `keep` columns of each row, once per broken rule. Empty text is not null."""
     tests = {
-        f"{column} IS NULL": [f"'{column}'", "'not_null'", "int(NULL)"] for column in rules.not_null
+        test: [f"'{column}'", f"'{rule}'", f"length(string({column}))"]
+        for rule, column, test in rules.tests()
     }
-    for column, limit in rules.max_length.items():
-        tests[f"length({column}) > {limit}"] = [f"'{column}'", "'max_length'", f"length({column})"]
     return findings(rows, keep, ["column_name", "rule_name", "text_length"], tests)
 
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.joins import Lookup, fits_broadcast, lookup
+from hoopmart.operators.skew import hot_key_test, salted_join
 from hoopmart.sources.scratch import materialize
 
 _STEPS_PER_SWEEP = 8
@@ -74,6 +75,7 @@ def blend_with_neighbours(
         "node", "node AS other", "-1D AS pull", f"{1 - damping}D * value AS base", "true AS is_self"
     )
     system = materialize(pulls.unionByName(selves))
+    is_hub = None if fits_broadcast(system) else hot_key_test(system, ["other"])
     angles = (math.pi * (step + 0.5) / _STEPS_PER_SWEEP for step in range(_STEPS_PER_SWEEP))
     step_sizes = [*(1 / (1 - damping * math.cos(angle)) for angle in angles), 1.0]
 
@@ -83,7 +85,7 @@ def blend_with_neighbours(
             of_other = values.selectExpr("node AS other", "value")
             residual = "sum(base + pull * value)"
             values = (
-                system.join(of_other, "other")
+                salted_join(system, of_other, ["other"], "inner", is_hub)
                 .groupBy("node")
                 .agg(
                     F.expr(f"sum(IF(is_self, value, 0)) + {size!r}D * {residual} AS value"),

@@ -1,31 +1,30 @@
-"""Many-to-one joins that choose their method by the size of the data behind each side."""
+"""Looking rows up in other tables, whatever the size of either side and however hot a key is."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.skew import hot_key_test
-from hoopmart.session import shuffle_partitions
+from hoopmart.operators.skew import hot_key_test, salted_join
 
 
 @dataclass(frozen=True)
 class Lookup:
     """A table to look rows up in.
 
-    `how` is `left`, `inner`, `left_semi` or `left_anti`. `one_to_one` says that the rows being
-    looked up hold each key once, so that none can be hot.
+    `how` is `left`, `inner`, `left_semi` or `left_anti`. Turn `may_be_hot` off where the rows
+    being looked up hold each key once, which spares the search for hot keys.
     """
 
     table: DataFrame
     on: Sequence[str]
     how: str = "left"
-    one_to_one: bool = False
+    may_be_hot: bool = field(default=True, kw_only=True)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all inputs of `rows` together stay under the session's broadcast threshold.
+    """Whether all inputs of `rows` together stay under `spark.sql.autoBroadcastJoinThreshold`.
 
     This bounds any plan that only filters, aggregates and looks up. Spark's own estimate
     multiplies the sizes of joined inputs, so it takes a small dimension for a huge one.
@@ -61,22 +60,7 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
         is_hot = None
         if fits_broadcast(rows):
             table = table.join(F.broadcast(rows.select(*on)), on, "left_semi")
-        elif not step.one_to_one:
+        elif step.may_be_hot:
             is_hot = hot_key_test(rows if keys_like is None else keys_like, on)
-        joined = _shuffled_join(joined, table, on, step.how, is_hot)
+        joined = salted_join(joined, table, on, step.how, is_hot)
     return joined
-
-
-def _shuffled_join(
-    rows: DataFrame, table: DataFrame, on: list[str], how: str, is_hot: Column | None
-) -> DataFrame:
-    """Scatter the rows of hot keys and give every task a copy of those keys' table rows.
-
-    The salt is a hash of the row, so a task that is run again sends each row the same way.
-    """
-    if is_hot is None:
-        return rows.join(table, on, how)
-    spread = F.when(is_hot, 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    scattered = rows.withColumn("salt", F.pmod(F.hash("*"), spread))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return scattered.join(copied, [*on, "salt"], how).drop("salt")

@@ -15,7 +15,7 @@ from hoopmart.operators.rows import differs
 def with_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the stored row of each key as the struct `stored`, null if the key is new."""
     packed = stored.selectExpr(*key, "struct(*) AS stored")
-    return lookup(rows, Lookup(packed, key, one_to_one=True))
+    return lookup(rows, Lookup(packed, key, may_be_hot=False))
 
 
 def merge_type1(
@@ -74,7 +74,7 @@ def accumulate(
 
     Columns are summed unless `combine` names another aggregate for them, such as `min` or `max`.
     """
-    touched = Lookup(increments.selectExpr(*key), key, "left_semi", one_to_one=True)
+    touched = Lookup(increments.selectExpr(*key), key, "left_semi", may_be_hot=False)
     totals = (
         F.expr(f"{(combine or {}).get(column, 'sum')}({column}) AS {column}")
         for column in stored.columns

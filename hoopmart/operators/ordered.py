@@ -12,6 +12,8 @@ from hoopmart.session import shuffle_partitions
 from hoopmart.sources.scratch import materialize
 
 _SLICE = ["slice_group", "slice_no"]
+# Slices reach their tasks by hash, so there have to be several per task for the load to even out.
+_SLICES_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -82,9 +84,10 @@ class OrderedGroups:
         is_hot = hot_key_test(rows if keys_like is None else keys_like, key)
         if is_hot is None:
             return cls(key, order, rows, None)
+        slice_count = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
         slices = (
             rows.where(is_hot)
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *key, *order)
+            .repartitionByRange(slice_count, *key, *order)
             .selectExpr("*", f"{struct_of(key)} AS slice_group", "spark_partition_id() AS slice_no")
         )
         # Range bounds come from a sample, so the slices are written once to keep them fixed.
@@ -131,7 +134,7 @@ class OrderedGroups:
             local = scan.over(value, _SLICE, self.order, scan.frame_end)
             result = scan.combined.format(local=local, carried=f"carried_{name}")
             results.append(f"{result} AS {name}")
-        # At most one row per shuffle partition plus one per hot key, whatever the data's size.
+        # At most one row per slice plus one per hot key, whatever the data's size.
         carry = self.sliced.groupBy(*_SLICE).agg(*summaries).selectExpr(*_SLICE, *carried)
         joined = self.sliced.join(F.broadcast(carry), _SLICE)
         return joined.selectExpr(*self.sliced.columns, *results)

@@ -1,4 +1,4 @@
-"""Finding the keys that hold more rows than one task should get."""
+"""Finding the keys that hold more rows than one task should get, and joining in spite of them."""
 
 from collections.abc import Sequence
 
@@ -10,13 +10,15 @@ from hoopmart.session import shuffle_partitions
 _SAMPLE_FRACTION = 0.01
 _MIN_HOT_ROWS = 5_000
 _MAX_HOT_KEYS = 1_000
+_SALTS_PER_TASK = 4
 
 
 def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     """A condition that holds for the keys with over half a task's share of `rows`, if any.
 
-    The keys are estimated from a sample of the key columns. The answer only decides how rows are
-    spread over tasks, never what a job returns. A null key can be hot like any other.
+    The keys are estimated from a sample of the key columns, and any beyond the thousand hottest
+    hold under a thousandth of the rows. The answer only decides how rows are spread over tasks,
+    never what a job returns. A null key can be hot like any other.
     """
     key_hash = f"xxhash64({', '.join(key)})"
     counts = (
@@ -32,3 +34,18 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     task_share = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
     hot = [f"{value}L" for value, count in sampled.items() if count > task_share / 2]
     return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, is_hot: Column | None
+) -> DataFrame:
+    """Join after scattering the rows of hot keys, and copying those keys' table rows to match.
+
+    The salt is a hash of the row, so a task that is run again sends each row the same way.
+    """
+    if is_hot is None:
+        return rows.join(table, list(on), how)
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    scattered = rows.withColumn("salt", F.pmod(F.xxhash64("*"), salts).cast("int"))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.join(copied, [*on, "salt"], how).drop("salt")

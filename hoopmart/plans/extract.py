@@ -6,13 +6,22 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
-from hoopmart.functions.times import Moment, timestamp, to_datetime, within
+from hoopmart.functions.times import Moment, to_datetime, within
 from hoopmart.operators.rows import union_all
-from hoopmart.sources.catalog import MATCH, PERIOD, PLAYER, SOURCE_TABLES, TEAM, VENUE, SourceTable
+from hoopmart.sources.catalog import (
+    AUDIT_COLUMNS,
+    MATCH,
+    PERIOD,
+    PLAYER,
+    SOURCE_TABLES,
+    TEAM,
+    VENUE,
+    SourceTable,
+)
 from hoopmart.sources.feed import key_text
-from hoopmart.sources.scoreboard import Scoreboard
+from hoopmart.sources.scoreboard import Scoreboard, TimeSpan
 from hoopmart.warehouse.dimensions import conform_matches, conform_players, conform_teams
-from hoopmart.warehouse.facts import credit_teams
+from hoopmart.warehouse.plays import credit_teams
 from hoopmart.warehouse.tables import FACTS, Fact
 
 DEFAULT_LOOKBACK_DAYS = 30
@@ -64,33 +73,33 @@ class LoadWindow:
             return cls(run_at - timedelta(days=lookback_days), end)
         return cls(None, end, is_seed=True) if mode is LoadMode.SEED else cls(watermark, end)
 
-    def reasons(self, table: SourceTable) -> dict[str, str]:
-        """The reasons for which a row of the table is taken, each with its SQL condition."""
+    def span(self, table: SourceTable) -> TimeSpan | None:
+        """The rows of a table that the window takes; None if it takes them all."""
         if self.is_seed:
-            return {"created": f"created_at < {timestamp(self.end)}"}
+            return TimeSpan(("created_at",), None, self.end - datetime.resolution)
         if self.start is None:
-            return {"first_run": "true"}
-        columns = {"created": "created_at", "updated": "updated_at"}
-        if table is MATCH:
-            columns["starts"] = "starts_at"
-        return {reason: within(column, self.start, self.end) for reason, column in columns.items()}
-
-    def select(self, table: SourceTable, rows: DataFrame) -> DataFrame:
-        """The rows in the window. The filter is pushed into Parquet and database scans."""
-        return rows.where(" OR ".join(self.reasons(table).values()))
+            return None
+        columns = (*AUDIT_COLUMNS, "starts_at") if table is MATCH else tuple(AUDIT_COLUMNS)
+        return TimeSpan(columns, self.start, self.end)
 
 
 def audit_scan(source: Scoreboard, window: LoadWindow) -> DataFrame:
     """The key of every source row in the window, with the first `reason` for taking it."""
 
     def scan(table: SourceTable) -> DataFrame:
-        cases = (f"WHEN {test} THEN '{reason}'" for reason, test in window.reasons(table).items())
-        return window.select(table, source.read(table)).selectExpr(
+        reason = "'first_run'"
+        if span := window.span(table):
+            cases = (
+                f"WHEN {within(column, span.start, span.end)} THEN '{column.removesuffix('_at')}'"
+                for column in span.columns
+            )
+            reason = f"CASE {' '.join(cases)} END"
+        return source.read(table, span).selectExpr(
             f"'{table.name}' AS table_name",
             f"{key_text(table)} AS row_key",
             "created_at",
             "updated_at",
-            f"CASE {' '.join(cases)} END AS reason",
+            f"{reason} AS reason",
         )
 
     return union_all(map(scan, SOURCE_TABLES))
@@ -109,7 +118,7 @@ class Extract:
 
     def taken(self, table: SourceTable) -> DataFrame:
         """A table's rows in the window, whether or not the warehouse can store them."""
-        return self._window.select(table, self._source.read(table))
+        return self._source.read(table, self._window.span(table))
 
     def teams(self) -> DataFrame:
         """Teams, with the name of their venue as their city."""

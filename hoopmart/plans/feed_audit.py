@@ -26,6 +26,8 @@ from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.warehouse.control import latest_checkpoints
 
 _ROW = ["table_name", "row_key"]
+# An image before an update takes the position of the image after it, which pairs the two.
+_PAIRED_SEQ = f"bigint(seq) + int(op = {BEFORE_UPDATE})"
 
 
 def with_row_keys(changes: DataFrame) -> DataFrame:
@@ -64,10 +66,9 @@ def column_changes(changes: DataFrame) -> DataFrame:
     """One row for every column that an update really changed: 'set', 'cleared' or 'altered'."""
     compared = [column for column in IMAGE_COLUMNS if column not in AUDIT_COLUMNS]
     image = struct_of(compared)
-    # An image before an update takes the position of the image after it, which pairs the two.
     updates = (
         changes.where(f"op IN ({BEFORE_UPDATE}, {AFTER_UPDATE})")
-        .groupBy("table_name", "lsn", F.expr(f"bigint(seq) + int(op = {BEFORE_UPDATE}) AS pair"))
+        .groupBy("table_name", "lsn", F.expr(f"{_PAIRED_SEQ} AS pair"))
         .agg(
             F.expr(f"any_value({image}) FILTER (WHERE op = {BEFORE_UPDATE}) AS old"),
             F.expr(f"any_value({image}) FILTER (WHERE op = {AFTER_UPDATE}) AS new"),
@@ -96,30 +97,31 @@ def sequence_faults(source: Scoreboard, changes: DataFrame) -> DataFrame:
         )
         for table in SOURCE_TABLES
     )
-    followed = lookup(snapshot, Lookup(keyed.selectExpr(*_ROW), _ROW, "left_semi", one_to_one=True))
-    events = as_inserts(followed).unionByName(keyed.distinct())
-
-    def adjoins(neighbour: str, op: int, step: int) -> str:
-        same_update = f"{neighbour}.lsn = lsn AND {neighbour}.seq = bigint(seq) + {step}"
-        return f"({neighbour}.op = {op} AND {same_update}) IS TRUE"
-
+    followed = lookup(snapshot, Lookup(keyed, _ROW, "left_semi", may_be_hot=False))
+    steps = (
+        keyed.selectExpr(*_ROW, "lsn", f"{_PAIRED_SEQ} AS seq", "op")
+        .groupBy(*_ROW, *POSITION)
+        .agg(
+            F.expr(f"max(nullif(op, {BEFORE_UPDATE})) AS op"),
+            F.expr(f"bool_or(op = {BEFORE_UPDATE}) AS has_before"),
+        )
+    )
     problem = f"""CASE
         WHEN op = {INSERT} AND existed THEN 'insert_of_existing'
         WHEN op = {AFTER_UPDATE} AND existed IS NOT TRUE THEN 'update_of_missing'
         WHEN op = {DELETE} AND existed IS NOT TRUE THEN 'delete_of_missing'
-        WHEN op = {AFTER_UPDATE} AND NOT {adjoins("earlier", BEFORE_UPDATE, -1)}
-            THEN 'no_before_image'
-        WHEN op = {BEFORE_UPDATE} AND NOT {adjoins("later", AFTER_UPDATE, 1)}
-            THEN 'no_after_image' END"""
-    change = struct_of([*POSITION, "op"])
-    return (
-        OrderedGroups.of(events, _ROW, POSITION, keys_like=keyed)
-        .with_previous(existed=f"IF({IS_WRITE}, {IS_UPSERT}, NULL)", earlier=change)
-        .with_next(later=change)
+        WHEN op = {AFTER_UPDATE} AND NOT has_before THEN 'no_before_image' END"""
+    tests = {
+        f"{problem} IS NOT NULL": ["int(seq)", problem],
+        f"has_before AND op IS DISTINCT FROM {AFTER_UPDATE}": ["int(seq - 1)", "'no_after_image'"],
+    }
+    histories = (
+        OrderedGroups.of(union_all([steps, as_inserts(followed)]), _ROW, POSITION, keys_like=keyed)
+        .with_previous(existed=f"IF({IS_WRITE}, {IS_UPSERT}, NULL)")
         .rows()
-        .selectExpr(*POSITION, *_ROW, f"{problem} AS problem")
-        .where("problem IS NOT NULL")
     )
+    faults = findings(histories, ["lsn", *_ROW], ["seq", "problem"], tests)
+    return faults.selectExpr(*POSITION, *_ROW, "problem")
 
 
 def compact_feed(changes: DataFrame, cutoff: Moment) -> DataFrame:

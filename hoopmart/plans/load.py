@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -14,11 +15,9 @@ from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.plans.extract import DEFAULT_LOOKBACK_DAYS, Extract, LoadMode, LoadWindow
 from hoopmart.session import in_background, run_together
 from hoopmart.sources.catalog import (
-    FOUL,
     MATCH,
     PERIOD,
     PLAYER,
-    SCORE,
     TABLE_NAMES,
     TEAM,
     VENUE,
@@ -27,6 +26,7 @@ from hoopmart.sources.catalog import (
 )
 from hoopmart.sources.feed import valid_changes_of
 from hoopmart.sources.scoreboard import Scoreboard
+from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.warehouse.control import BATCH_PROCESS, Checkpoints, append_log
 from hoopmart.warehouse.deletes import DeletePolicy
@@ -36,7 +36,7 @@ from hoopmart.warehouse.dimensions import (
     merge_venues,
     reject_unscheduled,
 )
-from hoopmart.warehouse.facts import Context, store_facts
+from hoopmart.warehouse.facts import ChangedKeys, Context, candidate_plays, store_facts
 from hoopmart.warehouse.tables import (
     ALL_TABLES,
     CHANGE_LOG,
@@ -45,9 +45,7 @@ from hoopmart.warehouse.tables import (
     DIM_PLAYER,
     DIM_TEAM,
     FACT_SOURCES,
-    FOULS,
     PERIODS,
-    SCORES,
     Fact,
 )
 
@@ -91,8 +89,11 @@ def run_load(
     load = _Load(source, warehouse, window, to_datetime(run_at))
 
     with in_background(warehouse.spark, partial(load.count, chosen)) as (rows_taken,):
-        load.commit([table for table in chosen if table not in FACT_SOURCES])
-        load.commit([table for table in chosen if table in FACT_SOURCES])
+        dimensions = [table for table in chosen if table not in FACT_SOURCES]
+        if window.start:
+            dimensions = [table for table in dimensions if rows_taken.result()[table.name]]
+        load.write_dimensions(dimensions)
+        load.write_facts([table for table in chosen if table in FACT_SOURCES])
 
     is_whole_source = len(chosen) == len(TABLE_NAMES) and not (start or end)
     leaves_no_gap = window.start is None or bool(watermark and window.start <= watermark)
@@ -130,7 +131,7 @@ class _ReplicatedExtract(Extract):
 
 @dataclass(frozen=True)
 class _Load:
-    """One run. Its progress is kept in the warehouse's notes, committed with each table."""
+    """One run. Its progress is kept in the warehouse's notes, committed with the tables."""
 
     source: Scoreboard
     warehouse: Store
@@ -142,7 +143,48 @@ class _Load:
         extract = Extract(self.source, self.window)
         return dict(row_counts({table.name: extract.taken(table) for table in tables}).collect())
 
+    def write_dimensions(self, tables: Sequence[SourceTable]) -> None:
+        """Merge the tables that facts point at. Names come from the source, so any order will do."""
+        writers = {
+            VENUE: self._write_venues,
+            TEAM: self._write_teams,
+            PLAYER: self._write_players,
+            MATCH: self._write_matches,
+            PERIOD: self._write_periods,
+        }
+        with self.warehouse.transaction() as transaction:
+            transaction.create(*ALL_TABLES)
+            extract = self._extract(transaction)
+            self._commit(transaction, {table: partial(writers[table], extract) for table in tables})
+
+    def write_facts(self, tables: Sequence[SourceTable]) -> None:
+        """Upsert facts, retry the pending ones, and re-credit those whose period has changed."""
+        if not tables:
+            return
+        facts = [FACT_SOURCES[table] for table in tables]
+        with self.warehouse.transaction() as transaction, ExitStack() as scratch:
+            extract = self._extract(transaction)
+            periods, matches = extract.all_rows(PERIOD), extract.all_rows(MATCH)
+            context = Context.of_source(transaction, periods, matches)
+            changed = None
+            if any(transaction.is_written(table) for fact in facts for table in fact.tables):
+                keys = scratch.enter_context(materialized(_taken_keys(extract)))
+                changed = ChangedKeys.of(keys, transaction.read(DIM_MATCH))
+
+            def write(fact: Fact, draft: Transaction) -> None:
+                incoming = extract.taken(fact.source)
+                if changed is None:
+                    plays = candidate_plays(fact, incoming)
+                else:
+                    revisited = changed.credited(draft.read(fact.loaded)), draft.read(fact.pending)
+                    plays = candidate_plays(fact, incoming, *revisited)
+                    plays = scratch.enter_context(materialized(plays))
+                store_facts(draft, fact, plays, context)
+
+            self._commit(transaction, {fact.source: partial(write, fact) for fact in facts})
+
     def finish(self, report: LoadReport, records_watermark: bool) -> None:
+        """Forget the run's progress, and log the new watermark in the same commit."""
         with self.warehouse.transaction() as transaction:
             transaction.notes.pop(_PROGRESS_NOTE, None)
             if records_watermark:
@@ -155,69 +197,49 @@ class _Load:
                 }
                 append_log(transaction, CONTROL_LOG, [entry])
 
-    def commit(self, tables: Sequence[SourceTable]) -> None:
-        """Write tables that don't depend on each other side by side, and commit them in order."""
+    def _commit(
+        self, transaction: Transaction, writers: Mapping[SourceTable, Callable[[Transaction], None]]
+    ) -> None:
+        """Write the tables that this run still owes. Those that succeed are kept if one fails."""
         run = f"{self.window} as of {self.run_at}"
-        with self.warehouse.transaction() as transaction:
-            transaction.create(*ALL_TABLES)
-            done = transaction.notes.get(_PROGRESS_NOTE, {}).get(run, [])
-            extract = self._extract(transaction)
-            due = {table: transaction.branch() for table in tables if table.name not in done}
-            steps = (partial(self._writer(table), branch, extract) for table, branch in due.items())
-            with in_background(transaction.spark, *steps) as writes:
-                for (table, branch), write in zip(due.items(), writes, strict=True):
-                    write.result()
-                    transaction.adopt(branch)
-                    done = [*done, table.name]
-                    transaction.notes[_PROGRESS_NOTE] = {run: done}
-                    transaction.commit()
+        done = transaction.notes.get(_PROGRESS_NOTE, {}).get(run, [])
+        due = {table.name: write for table, write in writers.items() if table.name not in done}
+        errors = transaction.attempt_each(due)
+        transaction.notes[_PROGRESS_NOTE] = {run: done + [name for name in due if name not in errors]}
+        transaction.commit()
+        for error in errors.values():
+            raise error
 
     def _extract(self, snapshot: Snapshot) -> Extract:
         if snapshot.is_written(CHANGE_LOG):
             return _ReplicatedExtract(self.source, self.window, snapshot, self.run_at)
         return Extract(self.source, self.window)
 
-    def _writer(self, table: SourceTable) -> Callable[[Transaction, Extract], None]:
-        return {
-            VENUE: self._write_venues,
-            TEAM: self._write_teams,
-            PLAYER: self._write_players,
-            MATCH: self._write_matches,
-            PERIOD: self._write_periods,
-            SCORE: partial(self._write_facts, SCORES),
-            FOUL: partial(self._write_facts, FOULS),
-        }[table]
-
-    def _write_venues(self, transaction: Transaction, extract: Extract) -> None:
+    def _write_venues(self, extract: Extract, transaction: Transaction) -> None:
         venues = extract.taken(VENUE)
         merge_venues(transaction, seen=venues, latest=venues)
 
-    def _write_teams(self, transaction: Transaction, extract: Extract) -> None:
+    def _write_teams(self, extract: Extract, transaction: Transaction) -> None:
         merge_dimension(transaction, DIM_TEAM, extract.teams(), self.run_at, whole_rows=True)
 
-    def _write_players(self, transaction: Transaction, extract: Extract) -> None:
+    def _write_players(self, extract: Extract, transaction: Transaction) -> None:
         merge_dimension(transaction, DIM_PLAYER, extract.players(), self.run_at, whole_rows=True)
 
-    def _write_matches(self, transaction: Transaction, extract: Extract) -> None:
-        scheduled = extract.matches().where("starts_at IS NOT NULL")
+    def _write_matches(self, extract: Extract, transaction: Transaction) -> None:
+        matches = extract.matches().where("starts_at IS NOT NULL")
         run_together(
             transaction.spark,
-            partial(merge_dimension, transaction, DIM_MATCH, scheduled, self.run_at, whole_rows=True),
+            partial(merge_dimension, transaction, DIM_MATCH, matches, self.run_at, whole_rows=True),
             partial(extend_time_dimension, transaction, extract.taken(MATCH)),
             partial(reject_unscheduled, transaction, extract.taken(MATCH)),
         )
 
-    def _write_periods(self, transaction: Transaction, extract: Extract) -> None:
+    def _write_periods(self, extract: Extract, transaction: Transaction) -> None:
         transaction.upsert(PERIODS, extract.taken(PERIOD))
 
-    def _write_facts(self, fact: Fact, transaction: Transaction, extract: Extract) -> None:
-        context = partial(
-            Context.of_source, transaction, extract.all_rows(PERIOD), extract.all_rows(MATCH)
-        )
-        changed_keys = union_all(
-            extract.taken(table).selectExpr(f"'{table.name}' AS table_name", *table.key)
-            for table in (MATCH, PERIOD)
-        )
-        store_facts(
-            transaction, fact, extract.taken(fact.source), context, changed_keys, retry_all=True
-        )
+
+def _taken_keys(extract: Extract) -> DataFrame:
+    return union_all(
+        extract.taken(table).selectExpr(f"'{table.name}' AS table_name", *table.key)
+        for table in (MATCH, PERIOD)
+    )

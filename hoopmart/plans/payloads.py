@@ -12,7 +12,8 @@ from hoopmart.functions.json_values import (
     json_documents,
     only_object,
 )
-from hoopmart.sources.store import TARGET, Store, Table
+from hoopmart.sources.manifest import Table
+from hoopmart.sources.store import TARGET, Store
 
 Spellings = Mapping[str, Sequence[str]]
 
@@ -153,7 +154,7 @@ def _by_table(spellings: Spellings) -> str:
 def _conform(
     parsed: DataFrame, values: Mapping[str, str], typed: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
-    """Pick the `values` out of the fields, convert them as `typed` says, and judge the row."""
+    """Pick the `values` out of the fields, convert them as `typed` says, and add the status."""
     carried = ("payload_id", "table_name", "payload", "fields")
     status = f"""CASE WHEN fields IS NULL THEN 'malformed'
                       WHEN {" OR ".join(f"{column} IS NULL" for column in required)} THEN 'rejected'

@@ -15,7 +15,7 @@ from hoopmart.operators.rows import union_all
 from hoopmart.sources.catalog import FOUL, MATCH, PERIOD, PLAYER, SCORE, TEAM, VENUE, SourceTable
 from hoopmart.sources.feed import changes_of
 from hoopmart.sources.scoreboard import Scoreboard
-from hoopmart.warehouse.facts import credit_teams, source_plays
+from hoopmart.warehouse.plays import credit_teams, source_plays
 from hoopmart.warehouse.star import SourceStar
 
 # The not-null and length limits of the relational warehouse that the tables are published to.

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from hoopmart.functions.times import Moment, timestamp
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.sources.catalog import MATCH, PLAYER, TEAM
+from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
-from hoopmart.sources.store import Snapshot, Store, Table
+from hoopmart.sources.store import Snapshot, Store
 from hoopmart.warehouse.tables import DIM_MATCH, DIM_PLAYER, DIM_TEAM, FACTS
 
+IDS_PER_BLOCK = 1000
+
 COUNTED_TABLES = {
     TEAM: DIM_TEAM,
     PLAYER: DIM_PLAYER,
@@ -56,6 +59,35 @@ def reconcile(source: Scoreboard, warehouse: Snapshot, results: Store, run_at: M
         return transaction.append(RECONCILIATIONS, outcome).drop("run_at")
 
 
+def compare_checksums(
+    in_source: DataFrame, in_warehouse: DataFrame, ids_per_block: int = IDS_PER_BLOCK
+) -> DataFrame:
+    """Per kind and block of ids: the facts on both sides, and whether their values agree.
+
+    Equal counts can hide wrong values, and `compare_plays` shuffles every fact. This shuffles one
+    checksum per block, and so tells cheaply in which blocks a closer look is needed.
+    """
+
+    def side(plays: DataFrame, sign: int) -> DataFrame:
+        return plays.selectExpr(
+            "kind",
+            f"id DIV {ids_per_block} * {ids_per_block} AS block_id",
+            f"{sign} AS sign",
+            "xxhash64(id, match_id IS NULL, match_id, measure) AS row_hash",
+        )
+
+    return (
+        side(in_source, 1)
+        .union(side(in_warehouse, -1))
+        .groupBy("kind", "block_id")
+        .agg(
+            F.expr("count_if(sign > 0) AS source_rows"),
+            F.expr("count_if(sign < 0) AS warehouse_rows"),
+            F.expr("sum(sign) = 0 AND bit_xor(row_hash) = 0 AS is_equal"),
+        )
+    )
+
+
 def compare_plays(in_source: DataFrame, in_warehouse: DataFrame) -> DataFrame:
     """Each fact that is 'missing' from the warehouse, 'extra' in it, or 'different' there."""
 

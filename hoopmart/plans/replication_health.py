@@ -75,7 +75,7 @@ def outages(run_log: DataFrame) -> DataFrame:
 
 
 def lag_history(changes: DataFrame, first_day: Moment, end_day: Moment) -> DataFrame:
-    """Replay the lag gauge for every pass from `first_day` up to `end_day`, and judge each day.
+    """Replay the lag gauge for every pass from `first_day` up to `end_day`, and rate each day.
 
     A pass lags by the time since the newest commit captured so far. The feed is first reduced to
     one row per pass, so everything after that is bounded by the length of the calendar.

@@ -77,24 +77,25 @@ def match_roster(star: Star) -> DataFrame:
         .where("player_sk IS NOT NULL")
         .distinct()
     )
+    named = _with_team_names(star, appearances).selectExpr("match_id", "player_sk", "team_name")
     return (
-        appearances.join(_team_names(star), "team_sk")
-        .join(star.players, "player_sk")
+        star.join(named.distinct(), star.players, "player_sk")
         .selectExpr("match_id", "player_sk", "player_id", "first_name", "last_name", "team_name")
-        .distinct()
         .orderBy("match_id", "team_name", F.asc_nulls_last("last_name"), "first_name", "player_id")
     )
 
 
 def top_scorers(star: Star) -> DataFrame:
     """Every player's points per season, highest first."""
-    # Matches without a season need not be joined, and no load fills one in yet.
+    scores = star.facts(SCORES).where("player_sk IS NOT NULL")
     seasons = star.matches.where("season IS NOT NULL").selectExpr("match_sk", "season")
+    # No load fills a season in, and until someone does the scores need not be joined at all.
+    if seasons.isEmpty():
+        scores = scores.selectExpr("*", "string(NULL) AS season")
+    else:
+        scores = star.join(scores, seasons, "match_sk", "left")
     return (
-        star.facts(SCORES)
-        .where("player_sk IS NOT NULL")
-        .join(seasons, "match_sk", "left")
-        .groupBy("season", "player_sk")
+        scores.groupBy("season", "player_sk")
         .agg(F.expr("sum(measure) AS total_points"))
         .join(star.players, "player_sk")
         .selectExpr("season", "player_id", "first_name", "last_name", "total_points")
@@ -110,7 +111,7 @@ def recent_team_fouls(star: Star, today: Moment, days: int = RECENT_FOUL_DAYS) -
         .where(f"event_ts >= {timestamp(first_day)}")
         .groupBy("team_sk")
         .agg(F.expr("sum(entries) AS entries"))
-        .join(_team_names(star), "team_sk")
+        .join(star.teams, "team_sk")
         .groupBy("team_name")
         .agg(F.expr(f"sum(entries) AS fouls_{days}d"))
         .orderBy(F.desc(f"fouls_{days}d"), "team_name")
@@ -144,8 +145,7 @@ def rename_impact(star: Star, new_names: DataFrame) -> DataFrame:
         for side in ("home", "away")
     )
     return (
-        _team_points(star.subtotals(SCORES))
-        .join(names, "team_sk")
+        star.join(_team_points(star.subtotals(SCORES)), names, "team_sk")
         .join(star.matches, "match_sk")
         .groupBy("match_id")
         .agg(*totals)
@@ -153,27 +153,47 @@ def rename_impact(star: Star, new_names: DataFrame) -> DataFrame:
     )
 
 
+def key_lookups(star: Star) -> DataFrame:
+    """The surrogate key of every team, player and match, those of inactive teams included."""
+    dimensions = {"team": star.teams, "player": star.players, "match": star.matches}
+    return union_all(
+        rows.selectExpr(
+            f"'{name}' AS dimension_name", f"{name}_id AS natural_key", f"{name}_sk AS surrogate_key"
+        )
+        for name, rows in dimensions.items()
+    )
+
+
+def served_reports(star: Star, today: Moment) -> dict[str, DataFrame]:
+    """The four reports and two KPIs that the report service asks for, by name."""
+    return {
+        "active_teams": active_teams(star),
+        "players_by_team": players_by_team(star),
+        "match_history": match_history(star),
+        "match_roster": match_roster(star),
+        "top_scorers": top_scorers(star),
+        "team_fouls_30d": recent_team_fouls(star, today),
+    }
+
+
+def register_views(warehouse: Snapshot, today: Moment) -> None:
+    """Make the reports and the key lookups queryable in Spark SQL, as views of the warehouse."""
+    star = StoredStar(warehouse)
+    for name, rows in {**served_reports(star, today), "key_lookups": key_lookups(star)}.items():
+        rows.createOrReplaceTempView(name)
+
+
 def refresh_reports(warehouse: Snapshot, reports: Store, today: Moment) -> Mapping[str, DataFrame]:
     """Write all six reports from one state of the warehouse, and replace the old ones at once.
 
     The reports are returned as stored, and are registered as temporary views under their names.
     """
-    star = StoredStar(warehouse)
-    stored = reports.save_all(
-        {
-            "active_teams": active_teams(star),
-            "players_by_team": players_by_team(star),
-            "match_history": match_history(star),
-            "match_roster": match_roster(star),
-            "top_scorers": top_scorers(star),
-            "team_fouls_30d": recent_team_fouls(star, today),
-        }
-    )
+    stored = reports.save_all(served_reports(StoredStar(warehouse), today))
     return reports.snapshot().register_views(stored)
 
 
-def _team_names(star: Star) -> DataFrame:
-    return star.teams.selectExpr("team_sk", "team_name")
+def _with_team_names(star: Star, rows: DataFrame) -> DataFrame:
+    return star.join(rows, star.teams.selectExpr("team_sk", "team_name"), "team_sk")
 
 
 def _team_points(scores: DataFrame) -> DataFrame:
@@ -181,7 +201,7 @@ def _team_points(scores: DataFrame) -> DataFrame:
 
 
 def _named_points(star: Star, scores: DataFrame) -> DataFrame:
-    return _team_points(scores).join(_team_names(star), "team_sk")
+    return _with_team_names(star, _team_points(scores))
 
 
 def _points_of(side: str, scorer_name: str = "team_name") -> str:

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from hoopmart.functions.times import month_of
 from hoopmart.operators.changes import POSITION
 from hoopmart.operators.joins import Lookup, lookup
-from hoopmart.operators.rows import union_all
 from hoopmart.sources.catalog import MATCH
 from hoopmart.sources.feed import CAPTURE_LAG
 from hoopmart.sources.scoreboard import Scoreboard
-from hoopmart.warehouse.facts import source_plays
+from hoopmart.warehouse.plays import source_plays
 
 HOT_KEY_SHARE = 0.01
 

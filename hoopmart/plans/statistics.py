@@ -10,7 +10,7 @@ from hoopmart.plans.reports import RECENT_FOUL_DAYS
 from hoopmart.sources.catalog import SCORE
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialize
-from hoopmart.warehouse.facts import as_plays
+from hoopmart.warehouse.plays import as_plays
 from hoopmart.warehouse.star import SourceStar, Star
 from hoopmart.warehouse.tables import FOULS, SCORES
 

@@ -10,6 +10,7 @@ from hoopmart.sources.feed import IS_VALID, is_of, key_text, per_table
 from hoopmart.sources.store import Snapshot
 from hoopmart.warehouse.control import latest_checkpoints
 from hoopmart.warehouse.facts import current_facts
+from hoopmart.warehouse.plays import as_plays
 from hoopmart.warehouse.star import StoredStar
 from hoopmart.warehouse.tables import CHANGE_LOG, CONTROL_LOG, FACTS, RUN_LOG
 
@@ -29,6 +30,17 @@ def facts_by_month(warehouse: Snapshot) -> DataFrame:
     )
 
 
+def pending_backlog(warehouse: Snapshot) -> DataFrame:
+    """What the pending facts wait for: each missing match or team, with the facts it holds up."""
+    awaited = "IF(reason = 'no_match', match_id, team_id) AS awaited_id"
+    return (
+        union_all(as_plays(warehouse.read(fact.pending), fact, "reason", awaited) for fact in FACTS)
+        .groupBy("kind", "reason", "awaited_id")
+        .agg(F.expr("count(*) AS facts"), F.expr("sum(measure) AS measure_total"))
+        .orderBy(F.desc("facts"), "kind", "reason", "awaited_id")
+    )
+
+
 def replication_status(warehouse: Snapshot) -> DataFrame:
     """Per source table: its valid changes and their keys, its position, and its facts' total."""
     applied = (

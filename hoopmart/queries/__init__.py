@@ -4,3 +4,26 @@ Each takes `(spark, data_dir)` and returns a DataFrame. Those that need stored t
 a new folder under `spark.checkpoint.dir`. Where SQL can state a result, the constant after the
 function does so independently, in DuckDB's dialect, and the tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_SUPPORT_MODULES = ("inputs", "shared_sql")
+
+
+def all_queries() -> dict[str, Query]:
+    """Every ready-made query by name: the public functions of this package's modules."""
+    names = (found.name for found in pkgutil.iter_modules(__path__))
+    modules = (import_module(f"{__name__}.{name}") for name in names if name not in _SUPPORT_MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

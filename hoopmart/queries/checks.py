@@ -7,7 +7,7 @@ from hoopmart.operators.rows import union_all
 from hoopmart.plans import quality, reconcile, reports
 from hoopmart.plans.history import plays_as_of
 from hoopmart.queries.inputs import SNAPSHOT_AT, loaded_warehouse, new_store, source_star
-from hoopmart.queries.shared_sql import LOADED, REPLICATED
+from hoopmart.queries.shared_sql import LIVE, LOADED, REPLICATED
 from hoopmart.sources.catalog import TEAM
 from hoopmart.sources.feed import valid_changes_of
 from hoopmart.sources.scoreboard import ScoreboardFolder
@@ -37,22 +37,33 @@ FROM counts
 """
 
 
+def _live_and_loaded_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    source, star = ScoreboardFolder(spark, data_dir), source_star(spark, data_dir)
+    return plays_as_of(source, source.changes()), union_all(star.facts(fact) for fact in FACTS)
+
+
+def reconcile_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the live source's facts with the snapshot's star by a checksum per block of ids.
+
+    It catches wrong values, which counts miss, without matching the facts row by row.
+    """
+    return reconcile.compare_checksums(*_live_and_loaded_plays(spark, data_dir))
+
+
+RECONCILE_CHECKSUMS_SQL = f"""{LIVE}
+SELECT kind, id - id % 1000 AS block_id, count(s.id) AS source_rows, count(w.id) AS warehouse_rows,
+       bool_and((s.id, s.match_id, s.measure) IS NOT DISTINCT FROM (w.id, w.match_id, w.measure))
+           AS is_equal
+FROM live s FULL JOIN facts w USING (kind, id) GROUP BY ALL
+"""
+
+
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts in which a star of the snapshot differs from the source after the whole feed."""
-    source, star = ScoreboardFolder(spark, data_dir), source_star(spark, data_dir)
-    in_star = union_all(star.facts(fact) for fact in FACTS)
-    return reconcile.compare_plays(plays_as_of(source, source.changes()), in_star)
-
-
-RECONCILE_ROWS_SQL = f"""{REPLICATED}, live AS (
-    SELECT kind, id, match_id, measure
-    FROM (FROM plays
-          UNION ALL BY NAME
-          SELECT table_name AS kind, * FROM changes
-          WHERE table_name IN ('score', 'foul') AND op IN (1, 2, 4) AND id IS NOT NULL)
-    QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY lsn IS NULL, lsn DESC, seq DESC) = 1
-        AND op IS DISTINCT FROM 1
-)
+    return reconcile.compare_plays(*_live_and_loaded_plays(spark, data_dir))
+
+
+RECONCILE_ROWS_SQL = f"""{LIVE}
 SELECT kind, id,
        CASE WHEN w.id IS NULL THEN 'missing' WHEN s.id IS NULL THEN 'extra' ELSE 'different' END
            AS problem,

@@ -14,7 +14,8 @@ from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.store import Snapshot
 from hoopmart.warehouse.control import Checkpoints, adopt_control_log, latest_checkpoints
 from hoopmart.warehouse.dimensions import calendar_rows
-from hoopmart.warehouse.facts import as_plays, current_facts, current_plays
+from hoopmart.warehouse.facts import current_facts, current_plays
+from hoopmart.warehouse.plays import as_plays
 from hoopmart.warehouse.tables import DIMENSION_TABLES, FACTS, FOULS, SCORES, Fact
 
 

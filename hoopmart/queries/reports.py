@@ -114,6 +114,21 @@ FROM players JOIN teams_now ON team_name = current_team WHERE active
 """
 
 
+def key_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the surrogate key of every stored team, player and match, inactive teams included.
+
+    Other systems use it to translate the source's ids into the keys that the facts carry.
+    """
+    return reports.key_lookups(_with_replicated_teams(spark, data_dir, "team", "player", "match"))
+
+
+KEY_LOOKUPS_SQL = f"""{REPLICATED}
+SELECT 'team' AS dimension_name, team_id AS natural_key FROM teams_now
+UNION ALL SELECT 'player', player_id FROM players
+UNION ALL SELECT 'match', match_id FROM matches
+"""
+
+
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, write its six reports as tables, and count their rows."""
     warehouse = loaded_warehouse(spark, data_dir).snapshot()

@@ -115,6 +115,16 @@ REPLICATED = f"""{LOADED}, changes AS (
     LEFT JOIN matches_now m ON m.match_id = p.match_id
 )"""
 
+LIVE = f"""{REPLICATED}, live AS (
+    SELECT kind, id, match_id, measure
+    FROM (FROM plays
+          UNION ALL BY NAME
+          SELECT table_name AS kind, * FROM changes
+          WHERE table_name IN ('score', 'foul') AND op IN (1, 2, 4) AND id IS NOT NULL)
+    QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY lsn IS NULL, lsn DESC, seq DESC) = 1
+        AND op IS DISTINCT FROM 1
+)"""
+
 CHECKPOINTS = """checkpoints AS (
     SELECT * FROM control_log
     QUALIFY row_number() OVER (PARTITION BY process_name ORDER BY id DESC) = 1

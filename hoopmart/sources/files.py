@@ -1,7 +1,8 @@
 """Parquet folders and small files on whichever Hadoop file system a path names."""
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -25,13 +26,15 @@ def literal_rows(
     spark: SparkSession, columns: Columns, rows: Sequence[Mapping[str, Any]]
 ) -> DataFrame:
     """A handful of rows, such as log entries, sent through Arrow so no Python worker starts."""
+    if not rows:
+        return no_rows(spark, columns)
     values = {name: [row.get(name) for row in rows] for name in columns}
     return spark.createDataFrame(pa.table(values), ddl(columns)).coalesce(1)
 
 
-def read_parquet(spark: SparkSession, columns: Columns, *paths: str) -> DataFrame:
+def read_parquet(spark: SparkSession, columns: Columns, *paths: str, **options: Any) -> DataFrame:
     """Read Parquet with a declared schema, which also spares the job that would infer one."""
-    return spark.read.schema(ddl(columns)).parquet(*paths)
+    return spark.read.schema(ddl(columns)).parquet(*paths, **options)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -48,36 +51,56 @@ class FileSystem:
         self._hadoop = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
         return self._hadoop.exists(self._path(path))
 
     def size(self, path: str) -> int:
         """The bytes held in and below `path`."""
         return self._hadoop.getContentSummary(self._path(path)).getLength()
 
+    def modified_times(self, folder: str) -> dict[str, float]:
+        """The paths in a folder, each with the second of its last change by the store's clock."""
+        return {
+            f"{folder}/{status.getPath().getName()}": status.getModificationTime() / 1000
+            for status in self._hadoop.listStatus(self._path(folder))
+        }
+
     def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._hadoop.mkdirs(self._path(path))
 
-    def remove_folder(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), True)
-
     def rename(self, path: str, new_path: str) -> None:
         """Give `path` a name that is not taken yet, else raise `FileExistsError`."""
         if self.exists(new_path) or not self._hadoop.rename(self._path(path), self._path(new_path)):
             raise FileExistsError(new_path)
 
     def read_text(self, path: str) -> str:
+        """The content of a small text file."""
         stream = self._hadoop.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all, else raise `FileExistsError`."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        stream = self._hadoop.create(self._path(draft), False)
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small text file."""
+        stream = self._hadoop.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a file that appears whole or not at all, else raise `FileExistsError`."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        self.write_text(draft, text)
         self.rename(draft, path)
+
+    @contextmanager
+    def temporary_path(self, folder: str, label: str) -> Iterator[str]:
+        """A newly made-up name in `folder`. What the block writes under it is removed afterwards."""
+        own_path = f"{folder}/{label}-{uuid.uuid4().hex}"
+        try:
+            yield own_path
+        finally:
+            self._hadoop.delete(self._path(own_path), True)

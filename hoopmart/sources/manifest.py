@@ -1,0 +1,110 @@
+"""The small numbered files that say which Parquet folders make up each stored table."""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, fields
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from hoopmart.sources.catalog import Columns
+from hoopmart.sources.files import FileSystem, columns_of
+
+
+class CommitConflict(RuntimeError):
+    """Another writer committed first. Nothing was changed, and the work can be run again."""
+
+
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A stored table: its schema, its key if it takes upserts, and the layout of its files."""
+
+    name: str
+    columns: Columns
+    key: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+
+    @classmethod
+    def like(cls, name: str, rows: DataFrame, key: Sequence[str] = ()) -> "Table":
+        """A table with the columns of `rows`."""
+        return cls(name, columns_of(rows), key)
+
+
+@dataclass(frozen=True)
+class Folder:
+    """Parquet files that were written together.
+
+    `patch_no` is 0 for a table's base, and counts up over the batches added since. `superseded`
+    names the partitions of a base folder that have been rewritten elsewhere.
+    """
+
+    path: str
+    size: int
+    patch_no: int = 0
+    superseded: Sequence[str] = ()
+
+
+@dataclass
+class Manifest:
+    """One state of all tables, and the notes that jobs commit along with them."""
+
+    version: int = 0
+    tables: dict[str, Table] = field(default_factory=dict, compare=False)
+    folders: dict[str, list[Folder]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def copy(self) -> "Manifest":
+        """A manifest in which tables and notes can be set without changing this one."""
+        return Manifest(self.version, dict(self.tables), dict(self.folders), dict(self.notes))
+
+
+class ManifestFolder:
+    """The manifests of one store. The one with the highest number is in force."""
+
+    def __init__(self, files: FileSystem, folder: str) -> None:
+        self._files = files
+        self._folder = folder
+        self._known_version = 0
+
+    def newest(self) -> Manifest:
+        """The manifest in force; an empty one if nothing has been committed yet."""
+        version = self._known_version = self._newest_version()
+        if version == 0:
+            return Manifest()
+        content = json.loads(self._files.read_text(self._path(version)))
+        return Manifest(
+            version,
+            {table["name"]: Table(**table) for table in content["tables"]},
+            {name: [Folder(**one) for one in listed] for name, listed in content["folders"].items()},
+            content["notes"],
+        )
+
+    def publish(self, manifest: Manifest) -> None:
+        """Put a manifest in force, unless its version exists already."""
+        content = {
+            "tables": [
+                {part.name: getattr(table, part.name) for part in fields(Table)}
+                for table in manifest.tables.values()
+            ],
+            "folders": manifest.folders,
+            "notes": manifest.notes,
+        }
+        path = self._path(manifest.version)
+        try:
+            self._files.create_text(path, json.dumps(content, default=asdict))
+        except FileExistsError as error:
+            raise CommitConflict(f"{path} was written by someone else") from error
+
+    def _path(self, version: int) -> str:
+        return f"{self._folder}/{version:012d}.json"
+
+    def _newest_version(self) -> int:
+        """Probe for the last file, as listing years of 15-second commits would be slow."""
+        version, stride = self._known_version, 1
+        while stride:
+            if self._files.exists(self._path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version

@@ -1,9 +1,13 @@
 """The scoreboard database as the jobs see it, and its export to a folder of Parquet files."""
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.functions.times import timestamp, within
 from hoopmart.sources.catalog import (
     CACHE_COLUMNS,
     CHANGE_COLUMNS,
@@ -13,14 +17,42 @@ from hoopmart.sources.catalog import (
     Columns,
     SourceTable,
 )
+from hoopmart.sources.feed import in_lsn_range
 from hoopmart.sources.files import read_parquet
 
+Positions = Mapping[SourceTable, bytes | None]
+"""The log position up to which each table has been read; None if it has not been read yet."""
+
+
+@dataclass(frozen=True)
+class TimeSpan:
+    """The rows in which one of the `columns` lies from `start`, if any, to `end` inclusive."""
+
+    columns: tuple[str, ...]
+    start: datetime | None
+    end: datetime
+
+    def condition(self, literal: Callable[[datetime], str] = timestamp) -> str:
+        """The span as SQL, with its bounds written by `literal`."""
+        tests = (within(column, self.start, self.end, literal) for column in self.columns)
+        return " OR ".join(tests)
+
 
 class Scoreboard(Protocol):
     """Anything that can hand out the seven source tables."""
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """All rows of one table, with its declared columns."""
+    def read(self, table: SourceTable, span: TimeSpan | None = None) -> DataFrame:
+        """One table's rows, or only those in `span`, with its declared columns."""
+
+
+class ChangeTables(Protocol):
+    """Anything that can be polled for the changes of the source tables."""
+
+    def newest_position(self) -> bytes | None:
+        """The highest log position of any table."""
+
+    def changes_after(self, positions: Positions, through: bytes | None) -> DataFrame:
+        """Each given table's changes above its position and up to `through`."""
 
 
 class ScoreboardFolder:
@@ -33,14 +65,24 @@ class ScoreboardFolder:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
-    def read(self, table: SourceTable) -> DataFrame:
-        """All rows of one source table."""
-        return self._read(f"src_{table.name}", table.columns)
+    def read(self, table: SourceTable, span: TimeSpan | None = None) -> DataFrame:
+        """One source table's rows, or only those in `span`. The filter reaches the file scan."""
+        rows = self._read(f"src_{table.name}", table.columns)
+        return rows.where(span.condition()) if span else rows
 
     def changes(self) -> DataFrame:
         """The archived change feed of all source tables."""
         return self._read("cdc_changes", CHANGE_COLUMNS)
 
+    def newest_position(self) -> bytes | None:
+        """The highest log position in the feed."""
+        return self.changes().selectExpr("max(lsn)").first()[0]
+
+    def changes_after(self, positions: Positions, through: bytes | None) -> DataFrame:
+        """Each given table's changes above its position and up to `through`, in one scan."""
+        ranges = (in_lsn_range(table, after, through) for table, after in positions.items())
+        return self.changes().where(" OR ".join(ranges))
+
     def payloads(self) -> DataFrame:
         """Single rows as loosely typed clients sent them."""
         return self._read("raw_payloads", PAYLOAD_COLUMNS)

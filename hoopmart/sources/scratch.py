@@ -3,8 +3,6 @@
 Lineage is cut by writing Parquet there, so a lost executor costs a re-read and nothing more.
 """
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,19 +17,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 @cache
-def _local_folder() -> str:
-    folder = tempfile.mkdtemp(prefix="hoopmart-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file:{folder}"
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A stand-in for the shared folder in local mode, which lasts as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="hoopmart-", ignore_cleanup_errors=True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder()
+    return f"file:{_local_folder().name}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,19 +36,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back, with no lineage and a known size."""
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "rows")
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless job leaves nothing behind."""
-    path = scratch_path(rows.sparkSession, "rows")
-    try:
-        yield materialize(rows, path)
-    finally:
-        FileSystem(rows.sparkSession, path).remove_folder(path)
+    folder = _shared_folder(rows.sparkSession)
+    with FileSystem(rows.sparkSession, folder).temporary_path(folder, "rows") as path:
+        yield _write_and_read(rows, path)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

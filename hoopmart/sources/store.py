@@ -1,17 +1,15 @@
 """Tables of plain Parquet that change together or not at all.
 
-Parquet can neither update a row nor hide a half-finished write. So every write goes to a new
-folder, and a numbered commit file lists the folders that make up each table. In a table with a
-key, a row in a later folder replaces the same key in earlier ones, which makes the cost of an
-upsert follow the size of the batch and not that of the table. Nothing is overwritten or removed.
+Loads have to update rows and to hide half-finished writes, and Parquet can do neither. So every
+write goes to a new folder, and a manifest that is written last lists each table's folders. An
+upsert into a large table only adds a patch, whose rows replace earlier ones with the same key when
+the table is read; its cost follows the size of the batch. No data file is overwritten or removed.
 """
 
-import json
-import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import replace
 from functools import partial
 from typing import Any
 
@@ -19,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.operators.rows import latest_by, union_all
-from hoopmart.session import run_together
-from hoopmart.sources.catalog import Columns
-from hoopmart.sources.files import FileSystem, columns_of, no_rows, read_parquet, write_parquet
+from hoopmart.session import in_background, run_together
+from hoopmart.sources.files import FileSystem, no_rows, read_parquet, write_parquet
+from hoopmart.sources.manifest import Folder, Manifest, ManifestFolder, Table
+from hoopmart.sources.turns import writer_turn
 
 REMOVED = "is_removed"
 """An optional boolean column of upserted rows; true takes the row's key out of the table."""
@@ -29,76 +28,67 @@ REMOVED = "is_removed"
 TARGET = "target_table"
 """The column by which `Transaction.upsert_many` sends each row to its table."""
 
-# A write also rewrites the table's newest folders while they are small, or not much larger than
-# those after them, which keeps the folders few. Large folders are left to `compact`.
-_SMALL_FOLDER_BYTES = 1 << 20
-_LARGE_FOLDER_BYTES = 1 << 30
-_FOLDER_GROWTH = 8
-_MANY_FOLDERS = 8
+_PATCH_NO = "patch_no"
 
-_writer_turns: dict[str, threading.Lock] = {}
+# A table up to this size is rewritten by an upsert, which keeps reading it a plain scan.
+_SMALL_TABLE_BYTES = 1 << 20
+# Once a table has this many patches under this size, they are joined into one.
+_MANY_PATCHES = 16
+_SMALL_PATCH_BYTES = 128 << 20
 
 
 def routing(target: str, stored_in: str) -> str:
     """SQL for the columns that send a row to its `target` table and out of another it is in."""
-    moves = f"""IF({stored_in} <> {target},
-                   map({target}, false, {stored_in}, true),
-                   map({target}, false))"""
-    return f"explode({moves}) AS ({TARGET}, {REMOVED})"
-
-
-class CommitConflict(RuntimeError):
-    """Another application committed first. Nothing was changed, and the work can be run again."""
-
-
-@dataclass(frozen=True, eq=False)
-class Table:
-    """A stored table: its schema, its key if it takes upserts, and the layout of its files."""
-
-    name: str
-    columns: Columns
-    key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
-    sort_by: Sequence[str] = ()
-
-    @classmethod
-    def like(cls, name: str, rows: DataFrame, key: Sequence[str] = ()) -> "Table":
-        """A table with the columns of `rows`."""
-        return cls(name, columns_of(rows), key)
+    arrival = f"struct({target} AS {TARGET}, false AS {REMOVED})"
+    departure = f"struct({stored_in} AS {TARGET}, true AS {REMOVED})"
+    return f"inline(IF({stored_in} <> {target}, array({arrival}, {departure}), array({arrival})))"
 
 
 class Snapshot:
     """All tables as one commit left them. Later commits don't change what it reads."""
 
-    def __init__(self, store: "Store", version: int, tables: dict, notes: dict[str, Any]) -> None:
+    def __init__(self, store: "Store", manifest: Manifest) -> None:
         self.spark = store.spark
-        self.version = version
-        self.notes = dict(notes)
         self._store = store
-        self._tables = dict(tables)
+        self._manifest = manifest
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._manifest.version
 
     @property
-    def tables(self) -> dict[str, Table]:
+    def tables(self) -> Mapping[str, Table]:
         """The tables that exist, by name."""
-        return {name: Table(name, **entry["layout"]) for name, entry in self._tables.items()}
+        return self._manifest.tables
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """Small JSON values that jobs commit along with their tables."""
+        return self._manifest.notes
+
+    def folders(self, table: Table) -> list[Folder]:
+        """The folders that hold the table's rows."""
+        return self._manifest.folders.get(table.name, [])
 
     def is_written(self, table: Table) -> bool:
         """Whether the table has any files. This runs no job."""
-        return bool(self._folders(table))
+        return bool(self.folders(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist. Filters reach the scan of every folder."""
-        folders = self._folders(table)
-        if not folders:
+        if not self.is_written(table):
             return no_rows(self.spark, table.columns)
-        if not table.key and not table.partition_by:
-            return read_parquet(self.spark, table.columns, *map(self._location, folders))
-        layers = [self._scan(table, folder) for folder in folders]
-        if table.key:
-            keys = [layer.select(*table.key) for layer in layers[1:]]
-            for age, layer in enumerate(layers[:-1]):
-                layers[age] = layer.join(union_all(keys[age:]), list(table.key), "left_anti")
-        return union_all(layers).where(f"{REMOVED} IS NOT TRUE").selectExpr(*table.columns)
+        rows = self._scan(table, self.folders(table))
+        if table.key and (patches := self._patches(table)):
+            keys = (f"{column} AS newer_{column}" for column in (*table.key, _PATCH_NO))
+            newer = self._scan(table, patches).selectExpr(*keys)
+            same_key = " AND ".join(f"{column} = newer_{column}" for column in table.key)
+            replaces = F.expr(f"{same_key} AND newer_{_PATCH_NO} > coalesce({_PATCH_NO}, 0)")
+            # Catalyst moves a caller's semi-join below an outer join, but not below an anti-join.
+            rows = rows.join(newer, replaces, "left")
+            rows = rows.where(f"newer_{_PATCH_NO} IS NULL AND {REMOVED} IS NOT TRUE")
+        return rows.selectExpr(*table.columns)
 
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Make the named tables, or all, queryable in Spark SQL as temporary views."""
@@ -107,28 +97,39 @@ class Snapshot:
             rows.createOrReplaceTempView(name)
         return views
 
-    def _folders(self, table: Table) -> list[dict]:
-        return self._tables.get(table.name, {}).get("folders", [])
-
-    def _location(self, folder: dict) -> str:
-        return f"{self._store.root}/{folder['path']}"
-
-    def _scan(self, table: Table, folder: dict) -> DataFrame:
-        columns = {**table.columns, REMOVED: "boolean"}
-        return read_parquet(self.spark, columns, self._location(folder))
+    def _patches(self, table: Table) -> list[Folder]:
+        return [folder for folder in self.folders(table) if folder.patch_no]
+
+    def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
+        """Every stored version of every row. Only base folders are split into partitions."""
+        read = partial(
+            read_parquet, self.spark, {**table.columns, _PATCH_NO: "bigint", REMOVED: "boolean"}
+        )
+        scans, flat = [], []
+        for folder in folders:
+            location = f"{self._store.root}/{folder.path}"
+            if folder.patch_no or not table.partition_by:
+                flat.append(location)
+            elif folder.superseded:
+                scans.append(read(location).where(f"NOT {_is_in(table, folder.superseded)}"))
+            else:
+                scans.append(read(location))
+        if flat:
+            scans.append(read(*flat, recursiveFileLookup=True))
+        return union_all(scans)
 
 
 class Transaction(Snapshot):
     """A snapshot that sees its own writes. Nobody else sees them before `commit`."""
 
     def __init__(self, base: Snapshot) -> None:
-        super().__init__(base._store, base.version, base._tables, base.notes)
-        self._base = Snapshot(base._store, base.version, base._tables, base.notes)
+        super().__init__(base._store, base._manifest.copy())
+        self._base = base._manifest.copy()
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that don't exist yet, without rows."""
         for table in tables:
-            self._set_folders(table, self._folders(table))
+            self._set_folders(table, self.folders(table))
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
@@ -136,19 +137,24 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._set_folders(table, [self._write(table, rows, is_first=True)])
+        self._set_folders(table, [self._write(table, rows)])
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, and return them as read from their new files."""
-        self._limit_folders(table)
-        folders = self._folders(table)
-        added = self._write(table, rows, is_first=not folders)
-        self._set_folders(table, [*folders, added])
-        return read_parquet(self.spark, table.columns, self._location(added))
+        """Add rows to the table as a patch, and return them as read from their new files."""
+        self._join_small_patches(table)
+        added = self._write(table, rows, self._next_patch_no(table))
+        self._set_folders(table, [*self.folders(table), added])
+        return self._scan(table, [added]).selectExpr(*table.columns)
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or replace by key. `rows` must hold each key once."""
-        self._rewrite_newest(table, rows)
+        if not self.is_written(table):
+            self.replace(table, rows)
+        elif sum(folder.size for folder in self.folders(table)) > _SMALL_TABLE_BYTES:
+            self.append(table, rows)
+        else:
+            versions = union_all([self.read(table), rows.selectExpr("*", f"1 AS {_PATCH_NO}")])
+            self.replace(table, latest_by(versions, table.key, [_PATCH_NO]))
 
     def upsert_many(self, tables: Sequence[Table], rows: DataFrame) -> None:
         """Upsert each row into the table that its `TARGET` column names, computing `rows` once.
@@ -156,119 +162,127 @@ class Transaction(Snapshot):
         The first table, which should get most of the rows, decides the layout of the files.
         """
         for table in tables:
-            self._limit_folders(table)
+            self._join_small_patches(table)
         lead = tables[0]
-        path = f"{lead.name}/{uuid.uuid4().hex}"
+        patch_no = max(map(self._next_patch_no, tables))
         for column in lead.partition_by:
             rows = rows.withColumn(column, F.expr(f"IF({TARGET} = '{lead.name}', {column}, NULL)"))
-        spread = [TARGET, *lead.partition_by]
-        rows = rows.hint("rebalance", *spread).sortWithinPartitions(*spread, *lead.sort_by)
-        self._store.write_folder(lead, rows, path, [TARGET] if self.is_written(lead) else spread)
+        path = self._write_files(lead, rows, patch_no, split_by=[TARGET])
         for table in tables:
-            if folder := self._store.describe_folder(f"{path}/{TARGET}={table.name}"):
-                self._set_folders(table, [*self._folders(table), folder])
+            if folder := self._store.find_folder(f"{path}/{TARGET}={table.name}", patch_no):
+                self._set_folders(table, [*self.folders(table), folder])
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder in its declared layout. Its rows stay the same."""
-        if len(self._folders(table)) > 1:
-            self.replace(table, self.read(table).hint("rebalance"))
-
-    def branch(self) -> "Transaction":
-        """A copy for one step to write in. Its writes are lost unless they are adopted."""
-        return Transaction(self)
+        """Fold the table's patches into its base, so that reading it is a plain scan again.
 
-    def adopt(self, branch: "Transaction") -> None:
-        """Take over the tables that a branch has changed."""
-        for name, entry in branch._tables.items():
-            if entry != branch._base._tables.get(name):
-                self._tables[name] = entry
+        Only the partitions in which a patch adds or replaces a row are rewritten.
+        """
+        patches = self._patches(table)
+        bases = [folder for folder in self.folders(table) if not folder.patch_no]
+        if not patches:
+            return
+        if not table.key:
+            rows = self._scan(table, patches)
+        elif not table.partition_by or not bases:
+            rows, bases = self.read(table), []
+        else:
+            patched = self._scan(table, patches)
+            replaced = self._scan(table, bases).join(patched, list(table.key), "left_semi")
+            touched = patched.union(replaced).selectExpr(f"collect_set({_partition(table)})")
+            partitions = touched.first()[0]
+            rows = self.read(table).where(_is_in(table, partitions))
+            bases = [replace(one, superseded=sorted({*one.superseded, *partitions})) for one in bases]
+        if not table.partition_by:
+            rows = rows.hint("rebalance")
+        self._set_folders(table, [*bases, self._write(table, rows)])
+
+    def attempt_each[Step](
+        self, writers: Mapping[Step, Callable[["Transaction"], None]]
+    ) -> dict[Step, BaseException]:
+        """Run writers of different tables side by side, and return the errors of those that fail.
+
+        A writer that fails leaves no trace in the transaction and does not stop the others.
+        """
+        drafts = {step: Transaction(self) for step in writers}
+        errors = {}
+        actions = (partial(writers[step], draft) for step, draft in drafts.items())
+        with in_background(self.spark, *actions) as attempts:
+            for (step, draft), attempt in zip(drafts.items(), attempts, strict=True):
+                if error := attempt.exception():
+                    errors[step] = error
+                    continue
+                for name, folders in draft._manifest.folders.items():
+                    if folders != draft._base.folders.get(name):
+                        self._set_folders(draft.tables[name], folders)
+        return errors
 
     def roll_back(self) -> None:
         """Forget everything since the last commit."""
-        self._tables, self.notes = dict(self._base._tables), dict(self._base.notes)
+        self._manifest = self._base.copy()
 
     def commit(self) -> None:
         """Publish everything since the last commit at once. The transaction can then go on."""
-        if (self._tables, self.notes) != (self._base._tables, self._base.notes):
-            self._store.publish(self.version + 1, {"tables": self._tables, "notes": self.notes})
-            self.version += 1
-            self._base = Snapshot(self._store, self.version, self._tables, self.notes)
-
-    def _set_folders(self, table: Table, folders: list[dict]) -> None:
-        layout = {
-            "columns": dict(table.columns),
-            "key": list(table.key),
-            "partition_by": list(table.partition_by),
-            "sort_by": list(table.sort_by),
-        }
-        self._tables[table.name] = {"layout": layout, "folders": folders}
-
-    def _limit_folders(self, table: Table) -> None:
-        folders = self._folders(table)
-        if len(folders) - _count_settled(folders) >= _MANY_FOLDERS:
-            self._rewrite_newest(table)
-
-    def _rewrite_newest(self, table: Table, *additions: DataFrame) -> None:
-        folders = self._folders(table)
-        settled = folders[: _count_settled(folders)]
-        layers = [*(self._scan(table, folder) for folder in folders[len(settled) :]), *additions]
-        if table.key and len(layers) > 1:
-            aged = [layer.withColumn("layer_no", F.lit(no)) for no, layer in enumerate(layers)]
-            rows = latest_by(union_all(aged), table.key, ["layer_no"])
-        else:
-            rows = union_all(layers)
-        self._set_folders(table, [*settled, self._write(table, rows, is_first=not settled)])
-
-    def _write(self, table: Table, rows: DataFrame, is_first: bool) -> dict:
-        """Write one folder. Only a table's first folder is split into partitions."""
-        if REMOVED not in rows.columns:
-            rows = rows.selectExpr(*table.columns)
-        elif is_first:
-            rows = rows.where(f"{REMOVED} IS NOT TRUE").selectExpr(*table.columns)
-        else:
-            rows = rows.selectExpr(*table.columns, REMOVED)
-        if table.partition_by:
-            rows = rows.hint("rebalance", *table.partition_by)
-        if order := [*table.partition_by, *table.sort_by]:
+        if self._manifest != self._base:
+            self._manifest.version += 1
+            self._store.manifests.publish(self._manifest)
+            self._base = self._manifest.copy()
+
+    def _set_folders(self, table: Table, folders: list[Folder]) -> None:
+        self._manifest.tables[table.name] = table
+        self._manifest.folders[table.name] = folders
+
+    def _next_patch_no(self, table: Table) -> int:
+        return max((folder.patch_no + 1 for folder in self.folders(table)), default=0)
+
+    def _join_small_patches(self, table: Table) -> None:
+        """Keep the folders few. Rows carry their patch's number, so their order is not lost."""
+        small = [folder for folder in self._patches(table) if folder.size < _SMALL_PATCH_BYTES]
+        if len(small) >= _MANY_PATCHES:
+            path = self._store.write_folder(table, self._scan(table, small).hint("rebalance"), ())
+            joined = self._store.find_folder(path, max(folder.patch_no for folder in small))
+            others = [folder for folder in self.folders(table) if folder not in small]
+            self._set_folders(table, [*others, joined])
+
+    def _write(self, table: Table, rows: DataFrame, patch_no: int = 0) -> Folder:
+        rows = rows.selectExpr(*table.columns, *([REMOVED] if REMOVED in rows.columns else []))
+        return self._store.find_folder(self._write_files(table, rows, patch_no), patch_no)
+
+    def _write_files(
+        self, table: Table, rows: DataFrame, patch_no: int, split_by: Sequence[str] = ()
+    ) -> str:
+        if patch_no:
+            rows = rows.selectExpr("*", f"{patch_no}L AS {_PATCH_NO}")
+        elif REMOVED in rows.columns:
+            rows = rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
+        # Unlike a repartition, a rebalance spreads a very large partition over several tasks.
+        if spread := [*split_by, *table.partition_by]:
+            rows = rows.hint("rebalance", *spread)
+        if order := [*spread, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        path = f"{table.name}/{uuid.uuid4().hex}"
-        self._store.write_folder(table, rows, path, table.partition_by if is_first else ())
-        return self._store.describe_folder(path)
+        return self._store.write_folder(table, rows, split_by if patch_no else spread)
 
 
-def _count_settled(folders: Sequence[dict]) -> int:
-    """How many of a table's oldest folders are not worth rewriting."""
-    settled, newer_bytes = len(folders), 0
-    for position in reversed(range(len(folders))):
-        size = folders[position]["bytes"]
-        if size > _LARGE_FOLDER_BYTES:
-            break
-        if size <= max(_SMALL_FOLDER_BYTES, _FOLDER_GROWTH * newer_bytes):
-            settled = position
-        newer_bytes += size
-    return settled
+def _partition(table: Table) -> str:
+    """SQL for the name of the partition that a row belongs in."""
+    return f"concat_ws('/', {', '.join(table.partition_by)})"
 
 
-class Store:
-    """The tables under one root folder.
+def _is_in(table: Table, partitions: Sequence[str]) -> str:
+    return f"{_partition(table)} IN ({', '.join(map(repr, partitions))})" if partitions else "false"
+
 
-    Writers in one application take turns. Between applications the first to commit wins and the
-    other gets a `CommitConflict`, on file systems whose rename refuses an existing name (HDFS).
-    """
+class Store:
+    """The tables under one root folder. Writers take turns, and readers never wait."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self._turn = _writer_turns.setdefault(self.root, threading.Lock())
-        self._known_version = 0
+        self.manifests = ManifestFolder(self._files, f"{self.root}/manifests")
 
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
-        version = self._known_version = self._newest_version()
-        if version == 0:
-            return Snapshot(self, 0, tables={}, notes={})
-        return Snapshot(self, version, **json.loads(self._files.read_text(self._commit(version))))
+        return Snapshot(self, self.manifests.newest())
 
     def read(self, table: Table) -> DataFrame:
         """The newest committed rows of one table."""
@@ -289,40 +303,20 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """A transaction that commits if the block ends without an error."""
-        with self._turn:
+        with writer_turn(self._files, f"{self.root}/writers"):
             transaction = Transaction(self.snapshot())
             yield transaction
             transaction.commit()
 
-    def write_folder(
-        self, table: Table, rows: DataFrame, path: str, partition_by: Sequence[str]
-    ) -> None:
-        """Write rows of `table` to a new folder that no commit lists yet."""
+    def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        """Write rows of `table` to a new folder that no manifest lists yet, and return its path."""
+        path = f"{table.name}/{uuid.uuid4().hex}"
         write_parquet(rows, f"{self.root}/{path}", partition_by)
+        return path
 
-    def describe_folder(self, path: str) -> dict | None:
-        """A folder as commits list it, if it exists."""
+    def find_folder(self, path: str, patch_no: int) -> Folder | None:
+        """A folder as manifests list it, if it exists."""
         location = f"{self.root}/{path}"
         if not self._files.exists(location):
             return None
-        return {"path": path, "bytes": self._files.size(location)}
-
-    def publish(self, version: int, state: dict) -> None:
-        """Make `state` the given version, unless that version exists."""
-        try:
-            self._files.create_text(self._commit(version), json.dumps(state))
-        except FileExistsError as error:
-            raise CommitConflict(f"version {version} of {self.root} is taken") from error
-
-    def _commit(self, version: int) -> str:
-        return f"{self.root}/commits/{version:012d}.json"
-
-    def _newest_version(self) -> int:
-        """Probe for the last commit file, as listing years of 15-second commits would be slow."""
-        version, stride = self._known_version, 1
-        while stride:
-            if self._files.exists(self._commit(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
+        return Folder(path, self._files.size(location), patch_no)

@@ -1,0 +1,61 @@
+"""Letting the writers of one warehouse take turns, also from separate applications.
+
+A writer puts a ticket file into a shared folder and goes ahead once no other ticket is there. Of
+two that meet, the one that asked later steps back. A ticket has to be renewed to count, so a writer
+that was killed holds the others up for no longer than one lease.
+"""
+
+import threading
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from hoopmart.sources.files import FileSystem
+
+LEASE_SECONDS = 60.0
+
+_POLL_SECONDS = 0.2
+
+
+@contextmanager
+def writer_turn(
+    files: FileSystem, folder: str, lease_seconds: float = LEASE_SECONDS
+) -> Iterator[None]:
+    """Wait until no other writer is at work, and keep the others out until the block ends."""
+    asked_at = f"{time.time_ns():020d}"
+    while True:
+        with (
+            files.temporary_path(folder, asked_at) as ticket,
+            _renewed(files, ticket, every_seconds=lease_seconds / 4),
+        ):
+            while (rivals := _rivals(files, folder, ticket, lease_seconds)) and ticket < min(rivals):
+                time.sleep(_POLL_SECONDS)
+            if not rivals:
+                yield
+                return
+        time.sleep(_POLL_SECONDS)
+
+
+def _rivals(files: FileSystem, folder: str, ticket: str, lease_seconds: float) -> list[str]:
+    """The other live tickets. Ages are measured against our own, so no two clocks are compared."""
+    renewed_at = files.modified_times(folder)
+    now = renewed_at.pop(ticket, 0.0)
+    return [other for other, moment in renewed_at.items() if now - moment < lease_seconds]
+
+
+@contextmanager
+def _renewed(files: FileSystem, ticket: str, every_seconds: float) -> Iterator[None]:
+    is_over = threading.Event()
+
+    def renew() -> None:
+        while not is_over.wait(every_seconds):
+            files.write_text(ticket, "")
+
+    files.write_text(ticket, "")
+    renewer = threading.Thread(target=renew, daemon=True)
+    renewer.start()
+    try:
+        yield
+    finally:
+        is_over.set()
+        renewer.join()

@@ -1,6 +1,8 @@
 """How one pass's changes are applied to each table of the warehouse."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
+from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -23,6 +25,7 @@ from hoopmart.sources.catalog import (
     SourceTable,
 )
 from hoopmart.sources.feed import IS_VALID, is_of, key_text, per_table, valid_changes_of
+from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Transaction
 from hoopmart.streaming.archive import log_since
 from hoopmart.warehouse.deletes import DeletePolicy
@@ -35,12 +38,18 @@ from hoopmart.warehouse.dimensions import (
     merge_dimension,
     merge_venues,
 )
-from hoopmart.warehouse.facts import Context, current_facts, store_facts
+from hoopmart.warehouse.facts import (
+    ChangedKeys,
+    Context,
+    candidate_plays,
+    current_facts,
+    store_facts,
+)
 from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
-    FACT_SOURCES,
+    FACTS,
     HELD_KEYS,
     PERIODS,
     Fact,
@@ -97,10 +106,14 @@ def newest_states(batch: DataFrame, held: DataFrame, earlier_log: DataFrame) ->
 
 @dataclass(frozen=True)
 class ChangeSet:
-    """The changes of one pass, and the `newest_states` that they come to."""
+    """The changes of one pass, and the `newest_states` that they come to.
+
+    `revisits_facts` says whether anything has changed that stored facts depend on.
+    """
 
     changes: DataFrame
     states: DataFrame
+    revisits_facts: bool
     run_at: datetime
     deletes: DeletePolicy
 
@@ -109,8 +122,7 @@ class ChangeSet:
     ) -> dict[SourceTable, BaseException]:
         """Write the tables in order, and return the errors of those that failed.
 
-        A table that fails leaves no trace in the transaction and does not stop the others. The
-        facts to look at are gathered meanwhile, and are resolved once the dimensions are done.
+        A table that fails leaves no trace in the transaction and does not stop the others.
         """
         writers = {
             VENUE: self._apply_venues,
@@ -119,29 +131,20 @@ class ChangeSet:
             MATCH: self._apply_matches,
             PERIOD: self._apply_periods,
         }
+        facts = [fact for fact in FACTS if fact.source in tables]
         errors = {}
-
-        def apply_dimensions() -> None:
-            for stage in _DIMENSION_STAGES:
-                due = {table: writers[table] for table in stage if table in tables}
-                errors.update(_attempt_each(transaction, due))
-
-        facts = transaction.branch()
-        with in_background(transaction.spark, apply_dimensions) as (dimensions,):
-
-            def context() -> Context:
-                dimensions.result()
-                return Context.of_warehouse(transaction)
-
+        with ExitStack() as scratch:
+            # Which facts to look at does not depend on the dimensions, so it is found meanwhile.
+            gather = (partial(self._gather_plays, transaction, fact, scratch) for fact in facts)
+            with in_background(transaction.spark, *gather) as gathered:
+                for stage in _DIMENSION_STAGES:
+                    due = {table: writers[table] for table in stage if table in tables}
+                    errors |= transaction.attempt_each(due)
             due = {
-                table: partial(self._apply_facts, fact, context)
-                for table, fact in FACT_SOURCES.items()
-                if table in tables
+                fact.source: partial(self._apply_facts, fact, plays)
+                for fact, plays in zip(facts, gathered, strict=True)
             }
-            errors.update(_attempt_each(facts, due))
-            dimensions.result()
-        transaction.adopt(facts)
-        return errors
+            return errors | transaction.attempt_each(due)
 
     def changed_keys(self, snapshot: Snapshot) -> DataFrame:
         """The teams, matches and periods whose facts have to be looked at again."""
@@ -156,7 +159,7 @@ class ChangeSet:
         states = self.states.where(is_of([table]))
         columns = [column for column in table.fields if column in stored.columns]
         deleted = states.where("is_deleted AND NOT has_image").selectExpr(*table.key)
-        gone = lookup(stored, Lookup(deleted, table.key, "left_semi", one_to_one=True))
+        gone = lookup(stored, Lookup(deleted, table.key, "left_semi", may_be_hot=False))
         images = states.where("has_image").selectExpr(*columns, "is_deleted")
         return images.unionByName(gone.selectExpr(*columns, "true AS is_deleted"))
 
@@ -188,26 +191,17 @@ class ChangeSet:
     def _apply_periods(self, transaction: Transaction) -> None:
         transaction.upsert(PERIODS, self._images(PERIOD))
 
-    def _apply_facts(
-        self, fact: Fact, context: Callable[[], Context], transaction: Transaction
-    ) -> None:
+    def _gather_plays(self, snapshot: Snapshot, fact: Fact, scratch: ExitStack) -> DataFrame:
+        """The changed scores or fouls, and the stored ones that other changes bear on."""
         incoming = self._images(fact.source)
         if self.deletes.honours(fact.source):
-            incoming = self._images_and_deletes(fact.source, current_facts(transaction, fact))
-        store_facts(transaction, fact, incoming, context, self.changed_keys(transaction))
-
-
-def _attempt_each(
-    transaction: Transaction, writers: Mapping[SourceTable, Callable[[Transaction], None]]
-) -> dict[SourceTable, BaseException]:
-    """Run each writer in a branch of its own, adopt those that succeed, and return the errors."""
-    branches = {table: transaction.branch() for table in writers}
-    errors = {}
-    steps = (partial(writers[table], branch) for table, branch in branches.items())
-    with in_background(transaction.spark, *steps) as attempts:
-        for (table, branch), attempt in zip(branches.items(), attempts, strict=True):
-            if error := attempt.exception():
-                errors[table] = error
-            else:
-                transaction.adopt(branch)
-    return errors
+            incoming = self._images_and_deletes(fact.source, current_facts(snapshot, fact))
+        revisited = []
+        if self.revisits_facts:
+            changed = ChangedKeys.of(self.changed_keys(snapshot), snapshot.read(DIM_MATCH))
+            loaded, pending = snapshot.read(fact.loaded), snapshot.read(fact.pending)
+            revisited = [changed.credited(loaded), changed.waiting(pending)]
+        return scratch.enter_context(materialized(candidate_plays(fact, incoming, *revisited)))
+
+    def _apply_facts(self, fact: Fact, plays: Future[DataFrame], transaction: Transaction) -> None:
+        store_facts(transaction, fact, plays.result(), Context.of_warehouse(transaction))

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from hoopmart.operators.changes import POSITION
 from hoopmart.operators.joins import Lookup, fits_broadcast, lookup
 from hoopmart.sources.feed import lsn_literal
-from hoopmart.sources.store import Table, Transaction
+from hoopmart.sources.manifest import Table
+from hoopmart.sources.store import Transaction
 from hoopmart.streaming.job import StreamJob
 from hoopmart.warehouse.tables import CHANGE_LOG
 
@@ -26,7 +27,7 @@ def append_unseen(transaction: Transaction, log: Table, batch: DataFrame) -> Dat
     """Append the batch's changes that the log does not hold yet, and return them."""
     batch = batch.selectExpr(*log.columns)
     seen = log_since(transaction.read(log), batch).selectExpr(*POSITION)
-    unseen = lookup(batch.distinct(), Lookup(seen, POSITION, "left_anti", one_to_one=True))
+    unseen = lookup(batch.distinct(), Lookup(seen, POSITION, "left_anti", may_be_hot=False))
     return transaction.append(log, unseen)
 
 

@@ -10,9 +10,10 @@ from hoopmart.operators.merge import accumulate
 from hoopmart.operators.rows import union_all
 from hoopmart.sources.catalog import FOUL, MATCH, SCORE
 from hoopmart.sources.feed import is_complete, is_of
+from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import Snapshot, Table, routing
+from hoopmart.sources.store import Snapshot, routing
 from hoopmart.streaming.job import StreamJob
 
 _KEY = ["kind", "id"]
@@ -39,11 +40,9 @@ class EarlyFactGate(StreamJob):
 
     name = "early_facts"
 
-    def seed(self, source: Scoreboard) -> None:
-        """Take the scheduled matches of a snapshot as known from the start."""
-        matches = source.read(MATCH).where("starts_at IS NOT NULL")
-        with self.store.transaction() as transaction:
-            transaction.replace(_MATCHES, matches.selectExpr("*", f"{_FROM_THE_START} AS known_at"))
+    def starting_tables(self, source: Scoreboard) -> dict[Table, DataFrame]:
+        scheduled = source.read(MATCH).where("starts_at IS NOT NULL")
+        return {_MATCHES: scheduled.selectExpr("match_id", f"{_FROM_THE_START} AS known_at")}
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         is_match = f"{is_of([MATCH])} AND {IS_UPSERT} AND {is_complete(MATCH)}"
@@ -90,7 +89,7 @@ def _undecided(snapshot: Snapshot, facts: DataFrame, matches: DataFrame) -> Data
 
     def stored(table: Table, wanted: DataFrame, on: list[str]) -> DataFrame:
         rows = snapshot.read(table).selectExpr("*", f"'{table.name}' AS stored_in")
-        return lookup(rows, Lookup(wanted.selectExpr(*on), on, "left_semi", one_to_one=on == _KEY))
+        return lookup(rows, Lookup(wanted.selectExpr(*on), on, "left_semi", may_be_hot=on != _KEY))
 
     versions = union_all(
         [

@@ -7,10 +7,14 @@ or a whole batch is delivered again.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hoopmart.session import run_together
+from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.store import Store
 from hoopmart.warehouse.control import PASS_SECONDS
@@ -26,8 +30,17 @@ class StreamJob(ABC):
     def __init__(self, store: Store) -> None:
         self.store = store
 
+    def starting_tables(self, source: Scoreboard) -> Mapping[Table, DataFrame]:
+        """The job's state as of a snapshot of the source. Jobs that only watch the feed have none."""
+        return {}
+
     def seed(self, source: Scoreboard) -> None:
-        """Take in the snapshot that the feed continues, if the job starts from one."""
+        """Take in the snapshot that the feed continues. A job that has state already keeps it."""
+        contents = self.starting_tables(source)
+        with self.store.transaction() as transaction:
+            if not any(map(transaction.is_written, contents)):
+                writes = (partial(transaction.replace, *content) for content in contents.items())
+                run_together(transaction.spark, *writes)
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         """The feed cut to the rows and columns that the job needs. This reaches the file scan."""

@@ -10,9 +10,10 @@ from hoopmart.operators.merge import accumulate, with_stored
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import SCORE
 from hoopmart.sources.feed import is_complete, is_of
+from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import REMOVED, Table
+from hoopmart.sources.store import REMOVED
 from hoopmart.streaming.job import StreamJob
 
 _IMAGE = "struct(lsn, seq, player_id, points)"
@@ -40,17 +41,11 @@ class LiveScorers(StreamJob):
 
     name = "live_scorers"
 
-    def seed(self, source: Scoreboard) -> None:
-        """Start from a snapshot of the source."""
+    def starting_tables(self, source: Scoreboard) -> dict[Table, DataFrame]:
         scores = as_inserts(source.read(SCORE).where("points IS NOT NULL")).selectExpr(
             "id", f"{_IMAGE} AS image", f"CAST(NULL AS {_SCORES.columns['deletion']}) AS deletion"
         )
-        with self.store.transaction() as transaction:
-            run_together(
-                transaction.spark,
-                partial(transaction.replace, _SCORES, scores),
-                partial(transaction.replace, TOTALS, _totals(scores.selectExpr("*", "1 AS sign"))),
-            )
+        return {_SCORES: scores, TOTALS: _totals(scores.selectExpr("*", "1 AS sign"))}
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         is_valid = f"{IS_DELETE} AND id IS NOT NULL OR {IS_UPSERT} AND {is_complete(SCORE)}"

@@ -12,11 +12,12 @@ from hoopmart.operators.rows import union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import MATCH, PERIOD, SCORE, SourceTable
 from hoopmart.sources.feed import is_complete, is_of
+from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import Snapshot, Table, Transaction
+from hoopmart.sources.store import Snapshot, Transaction
 from hoopmart.streaming.job import StreamJob
-from hoopmart.warehouse.facts import SLOT, period_sides
+from hoopmart.warehouse.plays import SLOT, period_sides
 
 _FOLLOWED = (MATCH, PERIOD, SCORE)
 
@@ -54,18 +55,14 @@ class LiveScores(StreamJob):
 
     name = "live_scores"
 
-    def seed(self, source: Scoreboard) -> None:
-        """Start from a snapshot of the source."""
+    def starting_tables(self, source: Scoreboard) -> dict[Table, DataFrame]:
         rows = {table: source.read(table) for table in _FOLLOWED}
         points = _sum_by_period(rows[SCORE])
-        contents = {
+        return {
             **{_CURRENT[table]: as_inserts(rows[table]) for table in _FOLLOWED},
             _PERIOD_POINTS: points,
             SCOREBOARD: _scoreboard(rows[MATCH], rows[PERIOD], points),
         }
-        with self.store.transaction() as transaction:
-            writes = (partial(transaction.replace, *content) for content in contents.items())
-            run_together(transaction.spark, *writes)
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         is_valid = " OR ".join(f"{is_of([table])} AND {is_complete(table)}" for table in _FOLLOWED)

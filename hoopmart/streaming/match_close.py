@@ -10,8 +10,9 @@ from hoopmart.operators.rows import union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import FOUL, SCORE
 from hoopmart.sources.feed import is_of
+from hoopmart.sources.manifest import Table
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import REMOVED, Table, Transaction
+from hoopmart.sources.store import REMOVED, Transaction
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import StreamJob
 
@@ -126,7 +127,7 @@ def _announce(transaction: Transaction, stored: DataFrame, changed: DataFrame) -
         return
     before = to_datetime(transaction.notes.get(_CLOCK_NOTE, _BEGINNING))
     now = max(before, newest)
-    is_untouched = Lookup(changed.selectExpr(*SESSIONS.key), SESSIONS.key, "left_anti", True)
+    is_untouched = Lookup(changed.selectExpr(*SESSIONS.key), SESSIONS.key, "left_anti", may_be_hot=False)
     were_open = lookup(stored.where(f"closes_at >= {timestamp(before)}"), is_untouched)
     candidates = union_all([were_open, changed.where(f"NOT {REMOVED}")])
     transaction.append(CLOSED_MATCHES, candidates.where(f"closes_at < {timestamp(now)}"))

@@ -11,7 +11,7 @@ from hoopmart.operators.changes import IS_DELETE, IS_UPSERT
 from hoopmart.operators.merge import accumulate
 from hoopmart.sources.catalog import CHANGE_COLUMNS, IMAGE_COLUMNS
 from hoopmart.sources.feed import CAPTURE_LAG
-from hoopmart.sources.store import Table
+from hoopmart.sources.manifest import Table
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import PASS_INTERVAL, StreamJob
 from hoopmart.warehouse.control import LAG_ALERT_SECONDS, LAG_TARGET_SECONDS

@@ -15,9 +15,10 @@ from hoopmart.functions.times import utc_now
 from hoopmart.operators.changes import IS_UPSERT
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import CHANGE_COLUMNS, TABLE_NAMES, SourceTable, tables_named
-from hoopmart.sources.feed import IS_INVALID, has_key, in_lsn_range, is_of, per_table
+from hoopmart.sources.feed import IS_INVALID, has_key, is_of, per_table
 from hoopmart.sources.files import no_rows
-from hoopmart.sources.scratch import materialized
+from hoopmart.sources.scoreboard import ChangeTables
+from hoopmart.sources.scratch import materialized, scratch_path
 from hoopmart.sources.store import Store, Transaction
 from hoopmart.streaming.apply import FACT_CONTEXT, ChangeSet, newest_states
 from hoopmart.streaming.archive import append_unseen
@@ -110,22 +111,32 @@ class Replicator(StreamJob):
         with self.store.transaction() as transaction:
             return self._pass(transaction, self.narrow(batch))
 
-    def poll(self, feed: DataFrame) -> list[TablePass]:
-        """Make one pass over a feed table, from each table's saved position to the feed's end.
+    def poll(self, feed: ChangeTables) -> list[TablePass]:
+        """Make one pass from each table's saved position to the end of the feed.
 
         This suits a feed that grows in the order of its positions, as a database's own change
         tables do. Changes that can turn up behind the saved position need the stream.
         """
         with self.store.transaction() as transaction:
-            checkpoints, (feed_end,) = run_together(
+            checkpoints, feed_end = run_together(
                 transaction.spark,
                 partial(Checkpoints.of_warehouse, transaction),
-                feed.selectExpr("max(lsn)").first,
+                feed.newest_position,
             )
-            unread = (
-                in_lsn_range(table, checkpoints.position(table), feed_end) for table in self._tables
-            )
-            return self._pass(transaction, feed.where(" OR ".join(unread)), True, feed_end)
+            positions = {table: checkpoints.position(table) for table in self._tables}
+            with materialized(feed.changes_after(positions, feed_end)) as unread:
+                return self._pass(transaction, unread, is_poll=True, feed_end=feed_end)
+
+    def start_polling(self, feed: ChangeTables, every: str = PASS_INTERVAL) -> StreamingQuery:
+        """`poll` without end. Spark can't stream from a database, so a rate source keeps the time."""
+        spark = self.store.spark
+        return (
+            spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            .writeStream.foreachBatch(lambda tick, batch_id: self.poll(feed))
+            .option("checkpointLocation", scratch_path(spark, "ticks"))
+            .trigger(processingTime=every)
+            .start()
+        )
 
     def _pass(
         self,
@@ -143,13 +154,21 @@ class Replicator(StreamJob):
                 lambda: scratch.enter_context(materialized(newest())),
                 partial(Checkpoints.of_warehouse, transaction),
             )
-            due = self._due_tables(transaction, tallies)
+            revisits_facts = transaction.is_written(HELD_KEYS) or any(
+                table.name in tallies for table in FACT_CONTEXT
+            )
+            due = [
+                table
+                for table in self._tables
+                if table.name in tallies or (revisits_facts and table in FACT_SOURCES)
+            ]
             if not due and not is_poll:
                 transaction.roll_back()
                 return []
             transaction.create(*ALL_TABLES)
             self._deletes.record(transaction)
-            change_set = ChangeSet(unseen.unionByName(held), states, self._clock(), self._deletes)
+            changes = unseen.unionByName(held)
+            change_set = ChangeSet(changes, states, revisits_facts, self._clock(), self._deletes)
             errors = change_set.apply(transaction, due)
             for table, error in errors.items():
                 if not self._isolate_errors:
@@ -173,19 +192,6 @@ class Replicator(StreamJob):
         run_together(transaction.spark, *writes)
         return passes
 
-    def _due_tables(
-        self, transaction: Transaction, tallies: Mapping[str, _Tally]
-    ) -> list[SourceTable]:
-        """The tables with changes, and the facts whenever something they depend on has changed."""
-        revisits_facts = transaction.is_written(HELD_KEYS) or any(
-            table.name in tallies for table in FACT_CONTEXT
-        )
-        return [
-            table
-            for table in self._tables
-            if table.name in tallies or (revisits_facts and table in FACT_SOURCES)
-        ]
-
     def _log_entries(
         self, passes: Sequence[TablePass], checkpoints: Checkpoints, finished_at: datetime
     ) -> dict:

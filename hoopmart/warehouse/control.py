@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Row
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.sources.catalog import TABLE_NAMES, SourceTable
 from hoopmart.sources.files import literal_rows
-from hoopmart.sources.store import Snapshot, Store, Table, Transaction
+from hoopmart.sources.manifest import Table
+from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.warehouse.tables import CONTROL_LOG
 
 BATCH_PROCESS = "main"

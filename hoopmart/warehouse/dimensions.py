@@ -182,5 +182,5 @@ def calendar_rows(matches: DataFrame) -> DataFrame:
 def extend_time_dimension(transaction: Transaction, matches: DataFrame) -> None:
     """Add the seconds in which the matches start, unless they are stored already."""
     stored = transaction.read(DIM_TIME).select("time_sk")
-    unseen = Lookup(stored, ["time_sk"], "left_anti", one_to_one=True)
+    unseen = Lookup(stored, ["time_sk"], "left_anti", may_be_hot=False)
     transaction.append(DIM_TIME, lookup(calendar_rows(matches), unseen))

@@ -1,21 +1,14 @@
-"""How a score or foul finds its team and its keys, and whether it is loaded, parked or rejected.
+"""Resolving scores and fouls to the star's keys, and storing them as loaded, pending or rejected."""
 
-A play has neither a team nor a time of its own. It is credited to the team of its period, or to
-the home team if that period is unknown, and it takes the start of its match as its time.
-"""
-
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopmart.functions.times import time_key
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import latest_by, union_all
-from hoopmart.sources.scoreboard import Scoreboard
-from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Transaction, routing
+from hoopmart.warehouse.plays import as_plays, credit_teams, zero_deleted
 from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
@@ -26,175 +19,127 @@ from hoopmart.warehouse.tables import (
     Fact,
 )
 
-SLOT = ("match_id", "period_id")
-_PLAY = ("id", "match_id", "player_id", "period_id")
-_MATCH_KEYS = ("match_sk", "starts_at", "match_month")
-
-# Where a row that is about to be resolved comes from. For one id the highest origin counts.
-_RECHECKED, _RETRIED, _INCOMING = 0, 1, 2
+# What a fact takes from the row of its match.
+_FROM_MATCH = (
+    "match_sk",
+    f"{time_key('starts_at')} AS time_sk",
+    "starts_at AS event_ts",
+    "match_month",
+)
+# A stored fact that is resolved again is only rewritten if one of these comes out differently.
+_OUTCOME = "struct(team_id, period_no, is_home_fallback, {reason} AS reason)"
+# Stands for "no period" in a join. A real period with this id only gets a needless second look.
+_NO_PERIOD = "-1L"
 
 
-def as_plays(rows: DataFrame, fact: Fact, *more_columns: str) -> DataFrame:
-    """Scores or fouls in the shape they share, with their `kind` and `measure`."""
-    kind, measure = f"'{fact.kind}' AS kind", f"{fact.measure} AS measure"
-    return rows.selectExpr(kind, *_PLAY, measure, *more_columns)
+@dataclass(frozen=True)
+class Context:
+    """What plays are resolved against: periods, matches, and the keys of teams and players."""
 
+    periods: DataFrame
+    matches: DataFrame
+    teams: DataFrame
+    players: DataFrame
 
-def zero_deleted(rows: DataFrame, fact: Fact) -> DataFrame:
-    """Set the measure of the rows flagged `is_deleted` to 0, if they have one."""
-    return rows.withColumn(fact.measure, F.expr(f"{fact.measure} * int(NOT is_deleted)"))
+    @classmethod
+    def of_source(cls, snapshot: Snapshot, periods: DataFrame, matches: DataFrame) -> "Context":
+        """A batch load knows all periods and matches of the source, loaded yet or not."""
+        keys = snapshot.read(DIM_MATCH).selectExpr("match_id", *_FROM_MATCH)
+        matches = matches.selectExpr("match_id", "home_team_id").join(keys, "match_id", "left")
+        return cls(periods, matches, snapshot.read(DIM_TEAM), snapshot.read(DIM_PLAYER))
 
+    @classmethod
+    def of_warehouse(cls, snapshot: Snapshot) -> "Context":
+        """Replication knows what is stored, including the matches rejected for lack of a start."""
+        loaded = snapshot.read(DIM_MATCH).selectExpr("match_id", "home_team_id", *_FROM_MATCH)
+        rejected = lookup(
+            snapshot.read(REJECTED_MATCH).selectExpr("match_id", "home_team_id"),
+            Lookup(loaded, ["match_id"], "left_anti", may_be_hot=False),
+        )
+        periods, matches = snapshot.read(PERIODS), union_all([loaded, rejected])
+        return cls(periods, matches, snapshot.read(DIM_TEAM), snapshot.read(DIM_PLAYER))
 
-def source_plays(source: Scoreboard, *more_columns: str) -> DataFrame:
-    """All scores and fouls of the source."""
-    return union_all(as_plays(source.read(fact.source), fact, *more_columns) for fact in FACTS)
 
+@dataclass(frozen=True)
+class ChangedKeys:
+    """New or changed teams, matches and periods, which can release or re-credit stored facts.
 
-def period_sides(periods: DataFrame) -> DataFrame:
-    """One row per period of a match. A period filed under several teams goes to the lowest id."""
-    return periods.groupBy(*SLOT).agg(
-        F.expr("min(team_id) AS team_id"),
-        F.expr("min_by(period_no, team_id) AS period_no"),
-        F.expr("count(*) AS period_rows"),
-    )
+    `keys` has the columns `table_name`, `match_id`, `period_id` and `team_id`. `in_months` is the
+    partition filter for the facts of those matches.
+    """
 
+    keys: DataFrame
+    in_months: str
 
-def credit_teams(
-    plays: DataFrame,
-    periods: DataFrame,
-    matches: DataFrame,
-    teams: DataFrame,
-    *more_lookups: Lookup,
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add each play's `team_id`, `team_sk`, `period_no`, `period_rows` and the match's columns.
+    @classmethod
+    def of(cls, keys: DataFrame, stored_matches: DataFrame) -> "ChangedKeys":
+        """Find the months in which the keys can have loaded facts."""
+        is_changed = Lookup(keys, ["match_id"], "left_semi", may_be_hot=False)
+        return cls(keys, filed_with(lookup(stored_matches, is_changed)))
+
+    def waiting(self, pending: DataFrame) -> DataFrame:
+        """The pending facts of the changed teams and matches; a fact can be listed twice."""
+        teams = self.keys.where("table_name = 'team'")
+        return union_all(
+            lookup(pending, Lookup(keys.select(column), [column], "left_semi"))
+            for keys, column in ((teams, "team_id"), (self.keys, "match_id"))
+        )
 
-    Team keys are joined to periods and matches first, which spares the plays one shuffle.
-    """
-    keys = teams.selectExpr("team_id", "team_sk")
-    sides = (
-        period_sides(periods)
-        .join(keys, "team_id", "left")
-        .withColumnsRenamed({"team_id": "side_team_id", "team_sk": "side_team_sk"})
-    )
-    homes = matches.join(keys.toDF("home_team_id", "home_team_sk"), "home_team_id", "left")
-    lookups = (Lookup(sides, SLOT), Lookup(homes, ["match_id"]), *more_lookups)
-    return lookup(plays, *lookups, keys_like=keys_like).selectExpr(
-        "* EXCEPT (side_team_id, side_team_sk, home_team_sk)",
-        "coalesce(side_team_id, home_team_id) AS team_id",
-        "IF(side_team_id IS NULL, home_team_sk, side_team_sk) AS team_sk",
-    )
+    def credited(self, loaded: DataFrame) -> DataFrame:
+        """The loaded facts of the changed periods, and those of their matches that have none."""
+        own_period = f"IF(table_name = 'period', period_id, {_NO_PERIOD})"
+        slots = self.keys.selectExpr("match_id", f"explode(array({own_period}, {_NO_PERIOD})) AS slot")
+        facts = loaded.where(self.in_months).selectExpr(
+            "*", f"IF(is_home_fallback, {_NO_PERIOD}, period_id) AS slot"
+        )
+        return lookup(facts, Lookup(slots, ["match_id", "slot"], "left_semi"))
 
 
 def filed_with(matches: DataFrame) -> str:
     """A partition filter for the months under which the facts of these matches are stored."""
-    months = sorted(matches.selectExpr("collect_set(match_month)").first()[0])
+    months = sorted(matches.selectExpr("collect_set(string(match_month))").first()[0])
     listed = ", ".join(f"DATE '{month}'" for month in months)
     return f"match_month IN ({listed})" if months else "false"
 
 
-@dataclass(frozen=True)
-class Context:
-    """What plays are resolved against: periods, home teams, and the keys of the dimensions."""
-
-    periods: DataFrame
-    matches: DataFrame
-    dimensions: Snapshot
-
-    @classmethod
-    def of_source(cls, snapshot: Snapshot, periods: DataFrame, matches: DataFrame) -> "Context":
-        """A batch load knows all periods and matches of the source, loaded yet or not."""
-        keys = snapshot.read(DIM_MATCH).selectExpr("match_id", *_MATCH_KEYS)
-        homes = matches.selectExpr("match_id", "home_team_id")
-        return cls(periods, homes.join(keys, "match_id", "left"), snapshot)
+def candidate_plays(fact: Fact, incoming: DataFrame, *revisited: DataFrame) -> DataFrame:
+    """The plays to resolve: source rows, one per id, and stored facts that get another look.
 
-    @classmethod
-    def of_warehouse(cls, snapshot: Snapshot) -> "Context":
-        """Replication knows what is stored, including the matches rejected for lack of a start."""
-        matches = snapshot.read(DIM_MATCH).selectExpr("match_id", "home_team_id", *_MATCH_KEYS)
-        rejected = snapshot.read(REJECTED_MATCH).selectExpr("match_id", "home_team_id")
-        unloaded = Lookup(matches.select("match_id"), ["match_id"], "left_anti", one_to_one=True)
-        return cls(snapshot.read(PERIODS), union_all([matches, lookup(rejected, unloaded)]), snapshot)
-
-
-def store_facts(
-    transaction: Transaction,
-    fact: Fact,
-    incoming: DataFrame,
-    context: Callable[[], Context],
-    changed_keys: DataFrame | None = None,
-    *,
-    retry_all: bool = False,
-) -> None:
-    """Upsert source rows, one per id, as loaded, pending or rejected facts.
-
-    `changed_keys` lists the teams, matches and periods that are new or have changed. The pending
-    facts that wait for them are retried (all of them with `retry_all`), and loaded facts are
-    rewritten if they now belong to another team or period number. `context` is only asked for once
-    those have been gathered, so the dimensions can still be in the making until then.
-
-    A correction that can't be loaded waits beside the loaded version, which stays in the star.
-    If `incoming` has the column `is_deleted`, the flagged rows are stored with a measure of 0.
+    Give loaded facts before pending ones: for one id the last counts, and an incoming row beats
+    them all. If `incoming` has the column `is_deleted`, the flagged rows get a measure of 0.
     """
     if "is_deleted" in incoming.columns:
         incoming = zero_deleted(incoming, fact)
-    plays = as_plays(incoming, fact, f"{_INCOMING} AS origin")
-    is_first_load = not any(map(transaction.is_written, fact.tables))
-    if is_first_load or changed_keys is None:
-        _write(transaction, fact, _resolve(transaction, fact, plays, context()))
-        return
-
-    pending = transaction.read(fact.pending)
-    retried = pending if retry_all else _waiting_for(pending, changed_keys)
-    rechecked = _credited_through(transaction, fact, changed_keys)
-    credit = "struct(team_id, period_no, is_home_fallback)"
-    candidates = union_all(
-        [
-            plays,
-            as_plays(retried, fact, f"{_RETRIED} AS origin"),
-            as_plays(rechecked, fact, f"{_RECHECKED} AS origin", f"{credit} AS old_credit"),
-        ]
-    )
-    with materialized(latest_by(candidates, ["id"], ["origin"])) as plays:
-        resolved = _resolve(transaction, fact, plays, context()).where(
-            f"origin > {_RECHECKED} OR parked_in IS NULL AND {credit} <> old_credit"
-        )
-        _write(transaction, fact, resolved)
-
-
-def _waiting_for(pending: DataFrame, changed_keys: DataFrame) -> DataFrame:
-    """The pending facts that the changed keys may release; a fact can be listed twice."""
-    return union_all(
-        lookup(pending, Lookup(changed_keys.where(of_table).select(column), [column], "left_semi"))
-        for of_table, column in (
-            ("table_name = 'team'", "team_id"),
-            ("table_name <> 'team'", "match_id"),
-        )
-    )
+    if not revisited:
+        return as_plays(incoming, fact)
+    versions = [as_plays(incoming, fact, f"{len(revisited)} AS rank")]
+    for rank, stored in enumerate(revisited):
+        outcome = _OUTCOME.format(reason="reason" if "reason" in stored.columns else "string(NULL)")
+        versions.append(as_plays(stored, fact, f"{rank} AS rank", f"{outcome} AS old_outcome"))
+    return latest_by(union_all(versions), ["id"], ["rank"])
 
 
-def _credited_through(snapshot: Snapshot, fact: Fact, changed_keys: DataFrame) -> DataFrame:
-    """The loaded facts of changed periods, and those of changed matches that have no period.
+def store_facts(transaction: Transaction, fact: Fact, plays: DataFrame, context: Context) -> None:
+    """Upsert `candidate_plays` by id as loaded, pending or rejected facts.
 
-    Only the months that these matches are filed under are scanned.
+    A stored fact is only written again if its team, period number or status has changed. A
+    correction that can't be loaded waits beside the loaded version, which stays in the star.
     """
-    changed = changed_keys.where("table_name <> 'team'")
-    of_changed_match = Lookup(changed.select("match_id"), ["match_id"], "left_semi", True)
-    in_months = filed_with(lookup(snapshot.read(DIM_MATCH), of_changed_match))
-
-    def basis(period: str) -> str:
-        return f"named_struct('match_id', match_id, 'period_id', bigint({period}))"
-
-    own_period = "IF(table_name = 'period', period_id, NULL)"
-    bases = changed.selectExpr(f"explode(array({basis(own_period)}, {basis('NULL')})) AS basis")
-    loaded = snapshot.read(fact.loaded).where(in_months)
-    loaded = loaded.selectExpr("*", f"{basis('IF(is_home_fallback, NULL, period_id)')} AS basis")
-    return lookup(loaded, Lookup(bases, ["basis"], "left_semi"))
+    resolved = _resolve(transaction, fact, plays, context)
+    if "old_outcome" in plays.columns:
+        has_changed = f"old_outcome <> {_OUTCOME.format(reason='reason')}"
+        # A loaded fact with a parked correction is out of date, and must not displace it.
+        is_newest = "old_outcome.reason IS NOT NULL OR parked_in IS NULL"
+        resolved = resolved.where(f"old_outcome IS NULL OR {has_changed} AND ({is_newest})")
+    target = f"""CASE WHEN reason IS NULL THEN '{fact.loaded.name}'
+                      WHEN reason = 'no_measure' THEN '{fact.rejected.name}'
+                      ELSE '{fact.pending.name}' END"""
+    routed = resolved.selectExpr(*fact.loaded.columns, "reason", routing(target, "parked_in"))
+    transaction.upsert_many(fact.tables, routed)
 
 
 def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, context: Context) -> DataFrame:
     """Fact rows with their keys, the `reason` they can't load, and where they are `parked_in`."""
-    players = context.dimensions.read(DIM_PLAYER).selectExpr("player_id", "player_sk")
     parked = union_all(
         snapshot.read(table).selectExpr("id", f"'{table.name}' AS parked_in")
         for table in (fact.pending, fact.rejected)
@@ -203,13 +148,11 @@ def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, context: Context)
         plays,
         context.periods,
         context.matches,
-        context.dimensions.read(DIM_TEAM),
-        Lookup(players, ["player_id"]),
-        Lookup(parked, ["id"], one_to_one=True),
+        context.teams,
+        Lookup(context.players.selectExpr("player_id", "player_sk"), ["player_id"]),
+        Lookup(parked, ["id"], may_be_hot=False),
     ).selectExpr(
         "*",
-        f"{time_key('starts_at')} AS time_sk",
-        "starts_at AS event_ts",
         f"measure AS {fact.measure}",
         f"string(NULL) AS {fact.type_column}",
         "period_rows IS NULL AS is_home_fallback",
@@ -219,22 +162,14 @@ def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, context: Context)
     )
 
 
-def _write(transaction: Transaction, fact: Fact, resolved: DataFrame) -> None:
-    """Send each row to its table, and take it out of another that it was parked in."""
-    target = f"""CASE WHEN reason IS NULL THEN '{fact.loaded.name}'
-                      WHEN reason = 'no_measure' THEN '{fact.rejected.name}'
-                      ELSE '{fact.pending.name}' END"""
-    routed = resolved.selectExpr(*fact.loaded.columns, "reason", routing(target, "parked_in"))
-    transaction.upsert_many(fact.tables, routed)
-
-
 def current_facts(snapshot: Snapshot, fact: Fact) -> DataFrame:
     """The newest version of every fact, with its `status`: 'loaded', 'pending' or 'rejected'."""
     parked = union_all(
         snapshot.read(table).selectExpr("*", f"'{status}' AS status")
         for status, table in (("pending", fact.pending), ("rejected", fact.rejected))
     )
-    loaded = snapshot.read(fact.loaded).join(parked.select("id"), "id", "left_anti")
+    is_newest = Lookup(parked, ["id"], "left_anti", may_be_hot=False)
+    loaded = lookup(snapshot.read(fact.loaded), is_newest)
     return union_all([loaded.selectExpr("*", "'loaded' AS status"), parked])
 
 

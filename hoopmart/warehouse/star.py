@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.times import month_of
+from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.sources.catalog import MATCH, PERIOD, PLAYER, TEAM, VENUE
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.store import Snapshot
@@ -16,7 +17,8 @@ from hoopmart.warehouse.dimensions import (
     conform_players,
     conform_teams,
 )
-from hoopmart.warehouse.facts import SLOT, as_plays, credit_teams, current_facts
+from hoopmart.warehouse.facts import current_facts
+from hoopmart.warehouse.plays import SLOT, as_plays, credit_teams
 from hoopmart.warehouse.tables import DIM_MATCH, DIM_PLAYER, DIM_TEAM, SCORES, Dimension, Fact
 
 _CONTEXT = ("match_sk", "match_id", "team_sk", "team_id", "period_no", "event_ts", "match_month")
@@ -42,6 +44,14 @@ class Star(ABC):
     def credited_points(self) -> DataFrame:
         """Points (`measure`) by `match_id` and `team_id`, also those that wait for their team."""
 
+    def join(self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join rows made from facts to a dimension, salting the keys that are hot among scores."""
+        return lookup(rows, Lookup(dimension, [key], how), keys_like=self._score_keys(key))
+
+    @abstractmethod
+    def _score_keys(self, key: str) -> DataFrame:
+        """A surrogate key column that is spread as it is among the scores, and cheap to scan."""
+
 
 class StoredStar(Star):
     """The star of one warehouse snapshot."""
@@ -64,6 +74,9 @@ class StoredStar(Star):
         scores = current_facts(self._snapshot, SCORES).where("points IS NOT NULL")
         return scores.selectExpr("match_id", "team_id", "points AS measure")
 
+    def _score_keys(self, key: str) -> DataFrame:
+        return self._snapshot.read(SCORES.loaded).select(key)
+
 
 class SourceStar(Star):
     """The star that a full load would build, as views over the source. Nothing is written.
@@ -104,6 +117,10 @@ class SourceStar(Star):
         """The plays that a load would accept, with their team and both teams of their match."""
         return self._credit(plays).where(_IS_LOADABLE)
 
+    def _score_keys(self, key: str) -> DataFrame:
+        rows = self._source.read(PERIOD if key == "team_sk" else SCORES.source)
+        return rows.selectExpr(f"{key.removesuffix('_sk')}_id AS {key}")
+
     def _period_sums(self, fact: Fact) -> DataFrame:
         """Plays are summed per period before they meet any other table."""
         plays = self._source.read(fact.source).where(f"{fact.measure} IS NOT NULL")

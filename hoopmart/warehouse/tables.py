@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from hoopmart.sources import catalog
 from hoopmart.sources.catalog import SourceTable
-from hoopmart.sources.store import Table
+from hoopmart.sources.manifest import Table
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -127,26 +128,28 @@ class Fact:
 
     @property
     def kind(self) -> str:
+        """'score' or 'foul'."""
         return self.source.name
 
-    @property
+    @cached_property
     def loaded(self) -> Table:
         """The fact table of the star."""
         columns = {**self._columns(), "match_month": "date"}
         return Table(f"fact_{self.kind}", columns, ["id"], ["match_month"], sort_by=["match_id"])
 
-    @property
+    @cached_property
     def pending(self) -> Table:
         """Rows that wait for their match or team."""
         return Table(f"pending_{self.kind}", {**self._columns(), "reason": "string"}, ["id"])
 
-    @property
+    @cached_property
     def rejected(self) -> Table:
         """Rows without a measure."""
         return Table(f"rejected_{self.kind}", {**self._columns(), "reason": "string"}, ["id"])
 
     @property
     def tables(self) -> tuple[Table, Table, Table]:
+        """The tables of the loaded, pending and rejected rows."""
         return self.loaded, self.pending, self.rejected
 
     def _columns(self) -> catalog.Columns:
@@ -188,6 +191,11 @@ HELD_KEYS = Table(
 )
 
 DIMENSION_TABLES = (DIM_VENUE, DIM_TEAM, DIM_PLAYER, DIM_MATCH, DIM_TIME)
+PRIMARY_KEYS = {
+    **{table: table.surrogate_key for table in (DIM_VENUE, DIM_TEAM, DIM_PLAYER, DIM_MATCH)},
+    DIM_TIME: "time_sk",
+    **{fact.loaded: "id" for fact in FACTS},
+}
 ALL_TABLES = (
     *DIMENSION_TABLES,
     PERIODS,
