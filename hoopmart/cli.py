@@ -133,8 +133,8 @@ def _invalidate(spark: SparkSession, options: argparse.Namespace) -> None:
     store = Store(spark, options.results)
     listing = read_parquet(spark, CACHE_COLUMNS, options.listing)
     if options.matches:
-        closed = [{"match_id": match_id} for match_id in options.matches]
-        cache.invalidate_matches(store, listing, literal_rows(spark, {"match_id": "bigint"}, closed))
+        ids = [{"match_id": match_id} for match_id in options.matches]
+        cache.invalidate_matches(store, listing, literal_rows(spark, {"match_id": "bigint"}, ids))
     elif options.closed_in:
         closer = MatchCloser(Store(spark, options.closed_in))
         cache.invalidate_matches(store, listing, closer.closed_matches())
@@ -173,7 +173,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _database(spark: SparkSession, url: str) -> Database:
-    login = {name: os.environ[variable] for name, variable in _LOGIN.items() if variable in os.environ}
+    login = {key: os.environ[name] for key, name in _LOGIN.items() if name in os.environ}
     return Database(spark, url, login)
 
 

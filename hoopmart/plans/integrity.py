@@ -44,7 +44,7 @@ _POINTED_AT = (DIM_MATCH, DIM_TIME, DIM_TEAM, DIM_PLAYER)
 
 
 def constraint_violations(warehouse: Snapshot) -> DataFrame:
-    """One row per constraint: `table_name`, `rule_name`, `column_names` and the rows breaking it."""
+    """One row per constraint: `table_name`, `rule_name`, `column_names` and `violations`."""
     rows = {table: warehouse.read(table) for table in PRIMARY_KEYS}
     checks = [_broken_limits(table, rows[table], rules) for table, rules in COLUMN_RULES.items()]
     for table, primary_key in PRIMARY_KEYS.items():

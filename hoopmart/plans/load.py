@@ -29,7 +29,7 @@ from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.warehouse.control import BATCH_PROCESS, Checkpoints, append_log
-from hoopmart.warehouse.deletes import DeletePolicy
+from hoopmart.warehouse.deletes import deletes_are_honoured
 from hoopmart.warehouse.dimensions import (
     extend_time_dimension,
     merge_dimension,
@@ -116,7 +116,7 @@ class _ReplicatedExtract(Extract):
     ) -> None:
         super().__init__(source, window)
         self._later = snapshot.read(CHANGE_LOG).where(f"commit_ts >= {timestamp(taken_at)}")
-        self._deletes = DeletePolicy.recorded_in(snapshot)
+        self._honours_deletes = partial(deletes_are_honoured, snapshot)
 
     def all_rows(self, table: SourceTable) -> DataFrame:
         later = valid_changes_of(self._later, table)
@@ -126,7 +126,7 @@ class _ReplicatedExtract(Extract):
     def taken(self, table: SourceTable) -> DataFrame:
         later = valid_changes_of(self._later, table)
         rows = apply_changes(super().taken(table), later, table.key).where("NOT is_changed")
-        return rows if self._deletes.honours(table) else rows.drop("is_deleted")
+        return rows if self._honours_deletes(table) else rows.drop("is_deleted")
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,7 @@ class _Load:
         return dict(row_counts({table.name: extract.taken(table) for table in tables}).collect())
 
     def write_dimensions(self, tables: Sequence[SourceTable]) -> None:
-        """Merge the tables that facts point at. Names come from the source, so any order will do."""
+        """Merge the tables that facts point at. They take their names from the source."""
         writers = {
             VENUE: self._write_venues,
             TEAM: self._write_teams,
@@ -205,7 +205,8 @@ class _Load:
         done = transaction.notes.get(_PROGRESS_NOTE, {}).get(run, [])
         due = {table.name: write for table, write in writers.items() if table.name not in done}
         errors = transaction.attempt_each(due)
-        transaction.notes[_PROGRESS_NOTE] = {run: done + [name for name in due if name not in errors]}
+        written = [name for name in due if name not in errors]
+        transaction.notes[_PROGRESS_NOTE] = {run: done + written}
         transaction.commit()
         for error in errors.values():
             raise error

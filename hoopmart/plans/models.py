@@ -3,7 +3,7 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import Lookup, lookup
@@ -26,7 +26,8 @@ def with_form(played: DataFrame) -> DataFrame:
     """
     played = materialize(played)
     margin = "(points_for - points_against) / (abs(points_for) + abs(points_against) + 1)"
-    earlier = "OVER (PARTITION BY team_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = """OVER (PARTITION BY team_id ORDER BY day
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     form = (
         team_games(played)
         .groupBy("team_id", F.expr("date(starts_at) AS day"))
@@ -69,7 +70,9 @@ def predict_winners(model: LogisticRegressionModel, examples: DataFrame) -> Data
     return scored.select("match_id", "home_won", home_win_prob)
 
 
-def scoring_styles(scores: DataFrame, styles: int = STYLES, min_shots: int = MIN_SHOTS) -> DataFrame:
+def scoring_styles(
+    scores: DataFrame, styles: int = STYLES, min_shots: int = MIN_SHOTS
+) -> DataFrame:
     """Cluster players by their shares of baskets worth one, two and three points, with k-means."""
     shares = (F.expr(f"avg(int(points = {worth})) AS {name}") for name, worth in _SHARES.items())
     players = materialize(
@@ -85,5 +88,5 @@ def scoring_styles(scores: DataFrame, styles: int = STYLES, min_shots: int = MIN
     return model.transform(points).drop("features")
 
 
-def _as_vector(column: str) -> F.Column:
+def _as_vector(column: str) -> Column:
     return array_to_vector(F.col(column)).alias(column)

@@ -75,7 +75,8 @@ def conform_fact_payloads(
     """
     defaults = (
         f"""WHEN table_name = '{table}'
-             AND NOT arrays_overlap(map_keys(fields), array({", ".join(map(repr, measures[table]))}))
+             AND NOT arrays_overlap(map_keys(fields),
+                                    array({", ".join(map(repr, measures[table]))}))
             THEN CAST({default} AS variant)"""
         for table, default in DEFAULT_MEASURES.items()
         if table in measures

@@ -158,7 +158,9 @@ def key_lookups(star: Star) -> DataFrame:
     dimensions = {"team": star.teams, "player": star.players, "match": star.matches}
     return union_all(
         rows.selectExpr(
-            f"'{name}' AS dimension_name", f"{name}_id AS natural_key", f"{name}_sk AS surrogate_key"
+            f"'{name}' AS dimension_name",
+            f"{name}_id AS natural_key",
+            f"{name}_sk AS surrogate_key",
         )
         for name, rows in dimensions.items()
     )

@@ -44,7 +44,8 @@ def active_players(monthly_sketches: DataFrame) -> DataFrame:
         F.expr("coalesce(hll_sketch_estimate(hll_union_agg(players)), 0) AS active_players"),
     )
     periods = """explode(map('month', format_string('%04d-%02d', year(month), month(month)),
-                             'year', format_string('%04d', year(month)))) AS (grain, period_label)"""
+                             'year', format_string('%04d', year(month))))
+                 AS (grain, period_label)"""
     dated = monthly_sketches.selectExpr("*", periods).groupBy("grain", "period_label").agg(*figures)
     return dated.union(monthly_sketches.agg(*figures).selectExpr("'all'", "'all'", "*"))
 

@@ -19,8 +19,8 @@ _SUPPORT_MODULES = ("inputs", "shared_sql")
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query by name: the public functions of this package's modules."""
-    names = (found.name for found in pkgutil.iter_modules(__path__))
-    modules = (import_module(f"{__name__}.{name}") for name in names if name not in _SUPPORT_MODULES)
+    names = {found.name for found in pkgutil.iter_modules(__path__)}.difference(_SUPPORT_MODULES)
+    modules = (import_module(f"{__name__}.{name}") for name in sorted(names))
     return {
         name: function
         for module in modules

@@ -15,7 +15,11 @@ from hoopmart.warehouse.tables import FACTS
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse and compare the row counts of five of its tables with the source's."""
+    """Load the warehouse and compare the row counts of five of its tables with the source's.
+
+    This is the daily alarm for lost or doubled rows: `mismatch_total` should be 0. The outcome is
+    recorded, and neither side is changed.
+    """
     tables = [table.name for table in reconcile.COUNTED_TABLES]
     warehouse = loaded_warehouse(spark, data_dir, tables).snapshot()
     results = new_store(spark, "reconciliation")
@@ -59,7 +63,11 @@ FROM live s FULL JOIN facts w USING (kind, id) GROUP BY ALL
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts in which a star of the snapshot differs from the source after the whole feed."""
+    """The facts in which a star of the snapshot differs from the source after the whole feed.
+
+    Counts only say that something is off. This names each fact that is 'missing', 'extra' or
+    'different', which is the list to repair.
+    """
     return reconcile.compare_plays(*_live_and_loaded_plays(spark, data_dir))
 
 
@@ -75,7 +83,10 @@ WHERE (s.id, s.match_id, s.measure) IS DISTINCT FROM (w.id, w.match_id, w.measur
 
 
 def check_match_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home and away points of every match that has scores."""
+    """Home and away points of every match that has scores.
+
+    After a load these are held against known results. They agree with the match history.
+    """
     return reports.match_totals(source_star(spark, data_dir))
 
 
@@ -88,7 +99,10 @@ FROM matches JOIN facts USING (match_id) WHERE kind = 'score' GROUP BY match_id
 
 
 def check_players_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many players match each team name, largest first."""
+    """How many players match each team name, largest first.
+
+    After a load, an oversized squad points at teams that share a name.
+    """
     return reports.players_per_team(source_star(spark, data_dir))
 
 
@@ -99,7 +113,10 @@ FROM players JOIN teams ON team_name = current_team GROUP BY team_name
 
 
 def check_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source values that break a not-null or length rule."""
+    """The source values that break a not-null or length rule.
+
+    Parquet would store them silently, but a relational copy of the warehouse would refuse them.
+    """
     return quality.column_violations(ScoreboardFolder(spark, data_dir))
 
 
@@ -124,7 +141,11 @@ FROM cells WHERE is_required AND cell IS NULL OR length(cell) > most
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values that occur more than once where loads and reports assume that they don't."""
+    """The values that occur more than once where loads and reports assume that they don't.
+
+    A period under two teams makes credit ambiguous, a shared team name merges reports, and an id
+    that is inserted again overwrites an earlier row.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return quality.key_violations(source, source.changes())
 
@@ -144,7 +165,10 @@ WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores and fouls whose match, time, team or player would not resolve in the star."""
+    """The scores and fouls whose match, time, team or player would not resolve in the star.
+
+    Run before a load, it tells which facts will wait or lack a player, and which id is missing.
+    """
     return quality.orphaned_facts(ScoreboardFolder(spark, data_dir))
 
 
@@ -159,7 +183,11 @@ UNION ALL SELECT kind, id, 'player', player_id FROM plays ANTI JOIN players USIN
 
 
 def rename_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches whose reported score changes when the feed's team renames are applied."""
+    """The matches whose reported score changes when the feed's team renames are applied.
+
+    A match keeps the team names that it was stored with, and points are credited by name, so a
+    rename silently changes old results.
+    """
     changes = valid_changes_of(ScoreboardFolder(spark, data_dir).changes(), TEAM)
     return reports.rename_impact(source_star(spark, data_dir), last_images(changes, TEAM.key))
 
@@ -177,7 +205,11 @@ GROUP BY match_id HAVING home_before <> home_after OR away_before <> away_after
 
 
 def find_double_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores and fouls that were probably entered twice under different ids."""
+    """The scores and fouls that were probably entered twice under different ids.
+
+    No key catches a double tap at the scorer's table. A fact is listed if an otherwise equal one
+    was entered at most two seconds before it.
+    """
     return quality.double_entries(ScoreboardFolder(spark, data_dir))
 
 
@@ -191,7 +223,10 @@ QUALIFY gap_micros <= 2000000
 
 
 def fact_attribution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, how many facts get their team by guesswork or come long after their match."""
+    """Per month, how many facts get their team by guesswork or come long after their match.
+
+    It tells how far team totals can be trusted, and how far back a load has to look.
+    """
     return quality.attribution_by_month(ScoreboardFolder(spark, data_dir))
 
 

@@ -52,7 +52,11 @@ def _merge_later_extract(
 
 
 def merge_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the teams, merge a later extract of them, and say what became of each."""
+    """Load the teams, merge a later extract of them, and say what became of each.
+
+    The dimension keeps no history: values are overwritten under the same surrogate key, so facts
+    stay linked, and `valid_from` moves only if the name or the city really changed.
+    """
     source = ScoreboardFolder(spark, data_dir)
     later = last_images(changes_of(source.changes(), TEAM), TEAM.key)
     warehouse = loaded_warehouse(spark, data_dir, ["team"])
@@ -77,7 +81,11 @@ FROM merged
 
 
 def merge_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the players, merge a later extract of them, and say what became of each."""
+    """Load the players, merge a later extract of them, and say what became of each.
+
+    A new name, jersey or team resets `valid_from`; a birthday or a corrected height does not.
+    Players of unknown teams are left out.
+    """
     source = ScoreboardFolder(spark, data_dir)
     later = last_images(changes_of(source.changes(), PLAYER), PLAYER.key)
     warehouse = loaded_warehouse(spark, data_dir, ["player"])
@@ -108,7 +116,11 @@ FROM merged
 
 
 def merge_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the matches, merge a later extract of them, and say what became of each."""
+    """Load the matches, merge a later extract of them, and say what became of each.
+
+    A match stores the names of its teams and venue, so reports need no further lookup. Matches
+    without a start time are quarantined, and `valid_from` is never reset.
+    """
     source = ScoreboardFolder(spark, data_dir)
     warehouse = loaded_warehouse(spark, data_dir, ["match"])
     with warehouse.transaction() as transaction:
@@ -129,8 +141,9 @@ MERGE_MATCH_SQL = f"""{REPLICATED}, later AS (
     LEFT JOIN src_venue v ON v.venue_id = m.venue_id
     WHERE table_name = 'match'
 ), merged AS (
-    SELECT n.*, CASE WHEN o.match_id IS NULL THEN 'inserted' WHEN n IS DISTINCT FROM o THEN 'updated'
-                     ELSE 'unchanged' END AS outcome
+    SELECT n.*,
+           CASE WHEN o.match_id IS NULL THEN 'inserted' WHEN n IS DISTINCT FROM o THEN 'updated'
+                ELSE 'unchanged' END AS outcome
     FROM later n LEFT JOIN matches o USING (match_id)
     UNION ALL SELECT *, 'unchanged' FROM matches ANTI JOIN later USING (match_id)
 )
@@ -141,9 +154,14 @@ FROM merged
 
 
 def cdc_insert_venues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the venues: every name that a venue has had, and which one is current."""
+    """Replicate the venues: every name that a venue has had, and which one is current.
+
+    Venue rows are never overwritten, so a rename adds one. `is_new` marks the names that the
+    snapshot did not have.
+    """
     warehouse = replicated_warehouse(spark, data_dir, ["venue"], ["venue"])
-    known = ScoreboardFolder(spark, data_dir).read(VENUE).selectExpr(*DIM_VENUE.key, "true AS known")
+    snapshot = ScoreboardFolder(spark, data_dir).read(VENUE)
+    known = snapshot.selectExpr(*DIM_VENUE.key, "true AS known")
     return (
         warehouse.read(DIM_VENUE)
         .join(known, list(DIM_VENUE.key), "left")
@@ -166,7 +184,11 @@ FROM sightings GROUP BY venue_id, venue_name
 
 
 def cdc_merge_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate the teams, marking those deleted in the source inactive."""
+    """Replicate the teams, marking those deleted in the source inactive.
+
+    A deleted team keeps its row because old facts still point at it. Changes without an id or a
+    name are quarantined.
+    """
     deletes = DeletePolicy(teams="deactivate")
     warehouse = replicated_warehouse(spark, data_dir, ["team"], ["team"], deletes)
     return warehouse.read(DIM_TEAM).drop("valid_to")
@@ -181,7 +203,11 @@ FROM teams_now
 
 
 def cdc_merge_player(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate teams and then players, who take their team's name as it is after the pass."""
+    """Replicate teams and then players, who take their team's name as it is after the pass.
+
+    Unlike the batch load this keeps players of unknown teams, as the team may still be on its way.
+    A transfer rewrites no facts.
+    """
     tables = ["team", "player"]
     warehouse = replicated_warehouse(spark, data_dir, tables, tables)
     return warehouse.read(DIM_PLAYER).drop("court_position", "valid_to")
@@ -199,7 +225,10 @@ FROM (FROM changed UNION ALL FROM players ANTI JOIN changed USING (player_id))
 
 
 def cdc_merge_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replicate venues, teams and then matches, which take the names as they are after the pass."""
+    """Replicate venues, teams and then matches, which take the names as they are after the pass.
+
+    A rescheduled match keeps its surrogate key, so none of its facts is rewritten.
+    """
     tables = ["venue", "team", "match"]
     matches = replicated_warehouse(spark, data_dir, tables, tables).read(DIM_MATCH)
     return matches.selectExpr("match_sk", "match_id", *_MATCH_VALUES, "valid_from")
@@ -225,9 +254,14 @@ FROM (FROM changed UNION ALL FROM matches ANTI JOIN changed USING (match_id))
 
 
 def load_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the time dimension from the snapshot's matches, then add the feed's unseen seconds."""
+    """Build the time dimension from the snapshot's matches, then add the feed's unseen seconds.
+
+    It holds only the seconds in which a match starts, with their calendar attributes. A second's
+    key is computed from the time, so facts get it without a join.
+    """
     source, warehouse = ScoreboardFolder(spark, data_dir), new_store(spark)
-    for matches in (source.read(MATCH), source.changes().where(f"{is_of([MATCH])} AND {IS_UPSERT}")):
+    later = source.changes().where(f"{is_of([MATCH])} AND {IS_UPSERT}")
+    for matches in (source.read(MATCH), later):
         with warehouse.transaction() as transaction:
             extend_time_dimension(transaction, matches)
     return warehouse.read(DIM_TIME)
@@ -237,7 +271,8 @@ LOAD_DIM_TIME_SQL = """
 SELECT strftime(ts, '%Y%m%d%H%M%S')::BIGINT AS time_sk, ts AS second_ts, ts::DATE AS calendar_date,
        year(ts)::INT AS year_no, month(ts)::INT AS month_no, day(ts)::INT AS day_no,
        quarter(ts)::INT AS quarter_no, hour(ts)::INT AS hour_no, minute(ts)::INT AS minute_no,
-       second(ts)::INT AS second_no, strftime(ts, '%b') AS month_name, strftime(ts, '%a') AS day_name
+       second(ts)::INT AS second_no, strftime(ts, '%b') AS month_name,
+       strftime(ts, '%a') AS day_name
 FROM (SELECT date_trunc('second', starts_at) AS ts FROM src_match
       UNION
       SELECT date_trunc('second', starts_at) FROM cdc_changes
@@ -247,15 +282,19 @@ WHERE ts IS NOT NULL
 
 
 def surrogate_key_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key every team, player and match of the snapshot, then those of the feed; list both maps."""
+    """Key every team, player and match of the snapshot, then those of the feed; list both maps.
+
+    Facts point at surrogate keys, so a key must never change once given. Comparing the maps after
+    both loads shows that, and that later keys are higher.
+    """
     source, maps = ScoreboardFolder(spark, data_dir), new_store(spark, "key-maps")
     tables = (TEAM, PLAYER, MATCH)
     upserts = source.changes().where(IS_UPSERT)
     states = []
     for rows_of in (source.read, partial(changes_of, upserts)):
         with maps.transaction() as transaction:
-            steps = (partial(extend_key_map, transaction, table, rows_of(table)) for table in tables)
-            run_together(spark, *steps)
+            extend = partial(extend_key_map, transaction)
+            run_together(spark, *(partial(extend, table, rows_of(table)) for table in tables))
         states.append(maps.snapshot())
     first, second = states
     return union_all(

@@ -17,7 +17,11 @@ KEEP_WHOLE_FROM = datetime(2026, 1, 25)
 
 
 def cdc_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score changes from that table's logged position to the end of the feed."""
+    """The score changes from that table's logged position to the end of the feed.
+
+    It is what the next polling pass would read: every kind of change, each once, starting just
+    after the saved position.
+    """
     source = ScoreboardFolder(spark, data_dir)
     saved = Checkpoints.of_log(source.control_log()).position(SCORE)
     return with_hex_lsn(scan_range(source.changes(), SCORE, after=saved))
@@ -32,7 +36,11 @@ WHERE table_name = 'score'
 
 
 def cdc_lsn_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's oldest and newest position, and how much of its feed is still unread."""
+    """Each table's oldest and newest position, and how much of its feed is still unread.
+
+    It shows the replicator's backlog, and whether the feed still reaches back to where a table has
+    to resume.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return feed_audit.feed_bounds(source.changes(), source.control_log())
 
@@ -46,10 +54,14 @@ FROM changes LEFT JOIN checkpoints ON process_name = table_name GROUP BY table_n
 
 
 def cdc_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed collapsed to the last inserted or updated image of each row."""
-    return feed_audit.net_images(ScoreboardFolder(spark, data_dir).changes()).selectExpr(
-        "table_name", "row_key", "hex(lsn) AS lsn_hex", "seq", "images", "is_deleted", *IMAGE_COLUMNS
-    )
+    """The feed collapsed to the last inserted or updated image of each row.
+
+    A consumer that only wants the outcome applies one row per key. `is_deleted` says that a delete
+    follows the image.
+    """
+    net = feed_audit.net_images(ScoreboardFolder(spark, data_dir).changes())
+    header = ("table_name", "row_key", "hex(lsn) AS lsn_hex", "seq", "images", "is_deleted")
+    return net.selectExpr(*header, *IMAGE_COLUMNS)
 
 
 CDC_NET_CHANGES_SQL = f"""{REPLICATED}
@@ -64,7 +76,11 @@ FROM last_images l
 
 
 def detect_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column that an update really changed."""
+    """Every column that an update really changed.
+
+    This audit trail compares the images before and after each update, and says whether a value was
+    'set', 'cleared' or 'altered'.
+    """
     return with_hex_lsn(feed_audit.column_changes(ScoreboardFolder(spark, data_dir).changes()))
 
 
@@ -81,7 +97,8 @@ WITH owned(table_name, column_name) AS (
     UNION ALL SELECT 'foul', unnest(['id', 'match_id', 'player_id', 'period_id', 'foul_count'])
 ), cells AS (
     SELECT * FROM (
-        SELECT DISTINCT lsn, seq, op, table_name, COLUMNS(* EXCLUDE (lsn, seq, op, table_name))::TEXT
+        SELECT DISTINCT lsn, seq, op, table_name,
+               COLUMNS(* EXCLUDE (lsn, seq, op, table_name))::TEXT
         FROM cdc_changes WHERE op IN (3, 4)
     ) UNPIVOT INCLUDE NULLS (
         cell FOR column_name IN (COLUMNS(* EXCLUDE (lsn, seq, op, table_name)))
@@ -96,7 +113,11 @@ WHERE n.op = 4 AND o.op = 3 AND o.seq = n.seq - 1 AND n.cell IS DISTINCT FROM o.
 
 
 def cdc_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changes that can't follow from what came before them, which betrays lost ones."""
+    """The changes that can't follow from what came before them, which betrays lost ones.
+
+    Examples are an update of a row that does not exist and an update with one image missing. The
+    rows named need a backfill.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return with_hex_lsn(feed_audit.sequence_faults(source, source.changes()))
 
@@ -110,7 +131,7 @@ CDC_SEQUENCE_AUDIT_SQL = f"""{REPLICATED}, snapshot(table_name, row_key, in_snap
     UNION ALL SELECT 'period', concat_ws(':', match_id, period_id, team_id), true FROM src_period
 ), followed AS (
     SELECT lsn, seq, table_name, row_key, op,
-           coalesce(lag(CASE op WHEN 1 THEN false WHEN 2 THEN true WHEN 4 THEN true END IGNORE NULLS)
+           coalesce(lag(CASE WHEN op IN (1, 2, 4) THEN op <> 1 END IGNORE NULLS)
                         OVER (PARTITION BY table_name, row_key ORDER BY lsn, seq),
                     in_snapshot, false) AS existed
     FROM changes LEFT JOIN snapshot USING (table_name, row_key) WHERE row_key IS NOT NULL
@@ -132,7 +153,11 @@ WHERE problem IS NOT NULL
 def compact_change_log(
     spark: SparkSession, data_dir: str, cutoff: Moment = KEEP_WHOLE_FROM
 ) -> DataFrame:
-    """Write a copy of the feed that keeps, from before the cutoff, only what a replay needs."""
+    """Write a copy of the feed that keeps, from before the cutoff, only what a replay needs.
+
+    That is each key's last image and a delete that follows it, so the archive stops growing with
+    the number of updates. The input is left as it is.
+    """
     kept = feed_audit.compact_feed(ScoreboardFolder(spark, data_dir).changes(), cutoff)
     stored = new_store(spark, "compacted").save("cdc_changes", kept)
     return with_hex_lsn(stored.selectExpr("lsn", "seq", "table_name", "op", "commit_ts"))

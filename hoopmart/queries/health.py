@@ -8,7 +8,10 @@ from hoopmart.sources.scoreboard import ScoreboardFolder
 
 
 def replication_metric_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily and running totals of rows read, rows applied and errors per table."""
+    """Daily and running totals of rows read, rows applied and errors per table.
+
+    These are the counters that a dashboard of the replicator plots, with each day's last error.
+    """
     return replication_health.daily_totals(ScoreboardFolder(spark, data_dir).run_log())
 
 
@@ -27,7 +30,11 @@ WINDOW so_far AS (PARTITION BY table_name ORDER BY run_date)
 
 
 def replication_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken runs of failed passes per table, with their recovery."""
+    """The unbroken runs of failed passes per table, with their recovery.
+
+    A hundred errors in a row are one incident. It is an alert if it lasted over five minutes or has
+    not ended.
+    """
     return replication_health.outages(ScoreboardFolder(spark, data_dir).run_log())
 
 
@@ -45,7 +52,11 @@ WHERE status = 'ERROR' GROUP BY table_name, good_so_far
 
 
 def replication_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag gauge replayed over the whole feed, with each day judged against its targets."""
+    """The lag gauge replayed over the whole feed, with each day held against its targets.
+
+    The target is an average under a minute, and a lag over five minutes is an alert. The gauge also
+    grows while the source is idle.
+    """
     changes = ScoreboardFolder(spark, data_dir).changes()
     return replication_health.lag_history(changes, SNAPSHOT_AT, FEED_ENDS_AT)
 
@@ -67,10 +78,18 @@ FROM lags GROUP BY pass_date
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated median and tail of the capture lag per table and day."""
+    """The estimated median and tail of the capture lag per table and day.
+
+    An average hides the stragglers. The estimates come from sketches, so no day's lags have to be
+    sorted.
+    """
     return sketches.lag_percentiles(ScoreboardFolder(spark, data_dir).changes())
 
 
 def replication_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passes whose volume is far from their table's usual one at that time of day."""
+    """The passes whose volume is far from their table's usual one at that time of day.
+
+    A burst hints at a mass update and a drop at a stalled capture, neither of which raises an
+    error.
+    """
     return replication_health.unusual_passes(ScoreboardFolder(spark, data_dir).run_log())

@@ -17,7 +17,11 @@ MID_FEED = datetime(2025, 12, 15)
 
 
 def facts_as_of(spark: SparkSession, data_dir: str, moment: Moment = MID_FEED) -> DataFrame:
-    """The source's scores and fouls as they stood at a past moment."""
+    """The source's scores and fouls as they stood at a past moment.
+
+    It explains what a report should have said at the time. Changes count by their commit, however
+    late they arrived.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return history.plays_as_of(source, source.changes(), moment)
 
@@ -36,7 +40,10 @@ QUALIFY row_number() OVER (PARTITION BY kind, id ORDER BY lsn IS NULL, lsn DESC,
 
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's spells with a team, with the times that they began and ended."""
+    """Each player's spells with a team, with the times that they began and ended.
+
+    The player dimension only knows the present team; this recovers the transfers from the feed.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return history.team_spells(source, source.changes())
 
@@ -60,7 +67,11 @@ QUALIFY op <> 1
 
 
 def score_team_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each newly entered score with its player's team at that moment and now."""
+    """Each newly entered score with its player's team at that moment and now.
+
+    It shows which points would go to the wrong team if they were credited to a player's present
+    one.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return with_hex_lsn(history.teams_at_entry(source, source.changes()))
 
@@ -83,7 +94,11 @@ LEFT JOIN latest l ON l.player_id = s.player_id
 
 
 def stage_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the most recently updated version of each team and player, and list the players."""
+    """Stage the most recently updated version of each team and player, and list the players.
+
+    Staging holds one row per id, ready to be merged. The update time decides which version that is,
+    even against the order of the log.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return history.stage_newest_versions(source, source.changes(), new_store(spark, "staging"))
 
@@ -104,7 +119,11 @@ QUALIFY row_number() OVER (PARTITION BY player_id
 
 
 def stamp_audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores after the feed's inserts and updates, stamped with their commit times."""
+    """The scores after the feed's inserts and updates, stamped with their commit times.
+
+    Incremental loads rely on `created_at` and `updated_at`. This keeps them right on a copy of a
+    table that has no triggers to do so.
+    """
     source = ScoreboardFolder(spark, data_dir)
     changes = changes_of(source.changes(), SCORE)
     return stamp_changes(source.read(SCORE), changes, SCORE.key, FEED_ENDS_AT)

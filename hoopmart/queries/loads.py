@@ -20,7 +20,11 @@ from hoopmart.warehouse.tables import DIMENSION_TABLES, FACTS, FOULS, SCORES, Fa
 
 
 def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole star from the snapshot, and count what each of its tables holds."""
+    """Build the whole star from the snapshot, and count what each of its tables holds.
+
+    This is a warehouse's first run. Every score and foul ends up loaded, pending (its match or team
+    is unknown) or rejected (it has no measure), so the three add up to the source.
+    """
     warehouse = loaded_warehouse(spark, data_dir).snapshot()
     totals = dict.fromkeys(DIMENSION_TABLES, "bigint(NULL)")
     for fact in FACTS:
@@ -55,12 +59,17 @@ UNION ALL SELECT 'dim_time', count(DISTINCT date_trunc('second', starts_at)), NU
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed a warehouse up to the logged watermark, run the routine load, and trace every fact."""
+    """Seed a warehouse up to the logged watermark, run the routine load, and trace every fact.
+
+    The routine load reads only what changed since the last one. Each fact is listed with its status
+    after both runs, which shows the pending facts that the second one released.
+    """
     source, warehouse = ScoreboardFolder(spark, data_dir), new_store(spark)
     adopt_control_log(warehouse, source.control_log())
     if watermark := Checkpoints.of_warehouse(warehouse.snapshot()).watermark:
         run_load(source, warehouse, watermark, LoadMode.SEED)
-    earlier = current_plays(warehouse.snapshot()).selectExpr("kind", "id", "status AS earlier_status")
+    seeded = current_plays(warehouse.snapshot())
+    earlier = seeded.selectExpr("kind", "id", "status AS earlier_status")
 
     extract = Extract(source, run_load(source, warehouse, SNAPSHOT_AT).window)
     taken = union_all(as_plays(extract.taken(fact.source), fact) for fact in FACTS)
@@ -109,7 +118,11 @@ LEFT JOIN taken t ON t.kind = 'team' AND t.id = c.team_id
 def warehouse_backfill_load(
     spark: SparkSession, data_dir: str, start: Moment = RANGE_START, end: Moment = RANGE_END
 ) -> DataFrame:
-    """Seed a warehouse up to `start`, backfill from there to `end`, and count before and after."""
+    """Seed a warehouse up to `start`, backfill from there to `end`, and count before and after.
+
+    A backfill reloads a range by hand, say after an outage. It upserts, so it can overlap earlier
+    loads, and it leaves the watermark alone, so the next routine load skips nothing.
+    """
     source, warehouse = ScoreboardFolder(spark, data_dir), new_store(spark)
     run_load(source, warehouse, start, LoadMode.SEED)
     before = warehouse.snapshot()
@@ -173,7 +186,11 @@ def lookback_extract(
     run_at: Moment = SNAPSHOT_AT,
     days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Write the five extracts of the last `days`, and count their rows and distinct seconds."""
+    """Write the five extracts of the last `days`, and count their rows and distinct seconds.
+
+    A look-back ignores the watermark, which catches rows whose audit times were set late. The
+    counts tell how large such a load would be.
+    """
     window = LoadWindow.choose(run_at, LoadMode.LOOKBACK, lookback_days=days)
     extract = Extract(ScoreboardFolder(spark, data_dir), window)
     written = new_store(spark, "extracts").save_all(extract.with_lookups())
@@ -204,7 +221,11 @@ UNION ALL SELECT 'time', count(DISTINCT date_trunc('second', starts_at)) FROM ex
 
 
 def incremental_audit_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of every source table that were created or updated since the logged watermark."""
+    """The rows of every source table that were created or updated since the logged watermark.
+
+    This previews the next routine load, with the reason for taking each row. Matches are also taken
+    when they start in the window, and without a watermark every row is.
+    """
     source = ScoreboardFolder(spark, data_dir)
     watermark = Checkpoints.of_log(source.control_log()).watermark
     return audit_scan(source, LoadWindow.choose(SNAPSHOT_AT, watermark=watermark))
@@ -231,7 +252,11 @@ FROM stamps WHERE reason IS NOT NULL
 
 
 def latest_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest saved watermark or log position of every process."""
+    """The newest saved watermark or log position of every process.
+
+    It shows where each job would resume. The newest row counts even if it sets a position back, as
+    that is how a replay is ordered.
+    """
     return latest_checkpoints(ScoreboardFolder(spark, data_dir).control_log()).selectExpr(
         "process_name",
         "id",
@@ -281,7 +306,11 @@ WHERE kind = '{{kind}}'
 
 
 def load_score_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, park or reject every score, and list what each one was resolved to."""
+    """Load, park or reject every score, and list what each one was resolved to.
+
+    A score takes its team and period number from its period, or else goes to the home team, and its
+    time from its match. The status says why one is not in the star.
+    """
     return _resolved_facts(spark, data_dir, SCORES)
 
 
@@ -291,7 +320,11 @@ LOAD_SCORE_FACTS_SQL = _RESOLVED_FACTS_SQL.format(
 
 
 def load_foul_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, park or reject every foul, and list what each one was resolved to."""
+    """Load, park or reject every foul, and list what each one was resolved to.
+
+    A foul takes its team and period number from its period, or else goes to the home team, and its
+    time from its match. The status says why one is not in the star.
+    """
     return _resolved_facts(spark, data_dir, FOULS)
 
 

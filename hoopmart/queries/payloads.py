@@ -33,7 +33,11 @@ def _integer_sql(to_whole: str, *keys: str) -> str:
 
 
 def conform_dim_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the venue, team and player payloads, quarantine the bad ones, and list them all."""
+    """Type the venue, team and player payloads, quarantine the bad ones, and list them all.
+
+    Clients spell keys in several ways and send numbers as text. A payload is 'malformed' if it is
+    no JSON object, and 'rejected' without an id or a name.
+    """
     conformed = payloads.conform_dimension_payloads(ScoreboardFolder(spark, data_dir).payloads())
     return payloads.store_payloads(new_store(spark, "payloads"), "dimension_payloads", conformed)
 
@@ -57,7 +61,11 @@ FROM parsed WHERE table_name IN ('venue', 'team', 'player')
 
 
 def conform_fact_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the score and foul payloads, quarantine the bad ones, and list them all."""
+    """Type the score and foul payloads, quarantine the bad ones, and list them all.
+
+    A bad number becomes null instead of stopping the job, and a foul without a count counts once. A
+    payload is 'rejected' without an id, a match or a measure.
+    """
     conformed = payloads.conform_fact_payloads(ScoreboardFolder(spark, data_dir).payloads())
     return payloads.store_payloads(new_store(spark, "payloads"), "fact_payloads", conformed)
 
@@ -80,5 +88,9 @@ FROM parsed WHERE table_name IN ('score', 'foul')
 
 
 def normalize_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of each match and fact payload, moved from the sender's zone to UTC."""
+    """The time of each match and fact payload, moved from the sender's zone to UTC.
+
+    The warehouse keeps all times in UTC. An impossible time or an unknown zone gives a null and a
+    status that says which it was.
+    """
     return payloads.times_in_utc(ScoreboardFolder(spark, data_dir).payloads())

@@ -24,7 +24,11 @@ from hoopmart.warehouse.star import StoredStar
 
 
 def match_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match with its teams, venue and final score, newest first."""
+    """Every match with its teams, venue and final score, newest first.
+
+    This is the main report. Points go to the side whose name the scoring team bears, and a match
+    without scores shows 0 to 0.
+    """
     return reports.match_history(source_star(spark, data_dir))
 
 
@@ -43,7 +47,11 @@ def match_history_range(
     start: Moment | None = RANGE_START,
     end: Moment | None = RANGE_END,
 ) -> DataFrame:
-    """The match history of a range of dates, answered from a stored warehouse."""
+    """The match history of a range of dates, answered from a stored warehouse.
+
+    It is what the report service runs for a date filter. Only the months that hold the range's
+    matches are read, and either bound may be None.
+    """
     warehouse = loaded_warehouse(spark, data_dir, ["team", "match", "score"])
     return reports.match_history(StoredStar(warehouse.snapshot()), start, end)
 
@@ -55,7 +63,11 @@ WHERE starts_at BETWEEN '2025-10-01' AND '2025-10-29'
 
 
 def match_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who scored or fouled in each match, and for which team."""
+    """Who scored or fouled in each match, and for which team.
+
+    The source records no line-ups, so they are inferred from the plays. The team is that of the
+    play, which keeps old rosters right after a transfer.
+    """
     return reports.match_roster(source_star(spark, data_dir))
 
 
@@ -66,7 +78,11 @@ FROM facts JOIN players USING (player_id)
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's total points, highest first."""
+    """Every player's total points, highest first.
+
+    The ranking has no cut-off, so the report service can page through it. It is split by season
+    once matches have one; no load fills that in.
+    """
     return reports.top_scorers(source_star(spark, data_dir))
 
 
@@ -77,7 +93,11 @@ FROM facts JOIN players USING (player_id) WHERE kind = 'score' GROUP BY ALL
 
 
 def team_fouls_30d(spark: SparkSession, data_dir: str, today: Moment = SNAPSHOT_AT) -> DataFrame:
-    """Foul entries per team name over the last 30 days, largest first."""
+    """Foul entries per team name over the last 30 days, largest first.
+
+    This measure of discipline counts entries, not their foul counts. Teams with the same name are
+    counted together.
+    """
     return reports.recent_team_fouls(source_star(spark, data_dir), today)
 
 
@@ -93,7 +113,11 @@ def _with_replicated_teams(spark: SparkSession, data_dir: str, *loaded: str) ->
 
 
 def active_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The teams that are still active after their changes and deletes have been replicated."""
+    """The teams that are still active after their changes and deletes have been replicated.
+
+    Deleted teams stay in the dimension for the sake of their old facts; this is the list to offer
+    users.
+    """
     return reports.active_teams(_with_replicated_teams(spark, data_dir, "team"))
 
 
@@ -103,7 +127,11 @@ SELECT team_id, team_name, city, NULL::TEXT AS code, active FROM teams_now WHERE
 
 
 def players_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active team's players, matched by name, after only the teams have been replicated."""
+    """Each active team's players, matched by name, after only the teams have been replicated.
+
+    The squad list goes by the team name stored with each player, so namesakes share their players
+    and a renamed team has none until they are loaded again.
+    """
     return reports.players_by_team(_with_replicated_teams(spark, data_dir, "team", "player"))
 
 
@@ -130,7 +158,11 @@ UNION ALL SELECT 'match', match_id FROM matches
 
 
 def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, write its six reports as tables, and count their rows."""
+    """Load the warehouse, write its six reports as tables, and count their rows.
+
+    The report service then reads small tables instead of the facts. All six come from one state of
+    the warehouse and replace the earlier ones together.
+    """
     warehouse = loaded_warehouse(spark, data_dir).snapshot()
     written = reports.refresh_reports(warehouse, new_store(spark, "reports"), SNAPSHOT_AT)
     return row_counts(written, "report_name")
@@ -149,7 +181,10 @@ UNION ALL SELECT 'team_fouls_30d', count(*) FROM ({TEAM_FOULS_30D_SQL})
 def invalidate_after_load(
     spark: SparkSession, data_dir: str, prefix: str = cache.REPORT_PREFIX
 ) -> DataFrame:
-    """Drop every cached report under the prefix from the listing, and list the stale keys."""
+    """Drop every cached report under the prefix from the listing, and list the stale keys.
+
+    A load can change any report, so all of them go. Other applications' keys stay.
+    """
     listing = ScoreboardFolder(spark, data_dir).report_cache()
     return cache.invalidate_prefix(new_store(spark, "cache"), listing, prefix)
 
@@ -161,7 +196,11 @@ FROM report_cache WHERE starts_with(cache_key, 'api:v1:') GROUP BY cache_key
 
 
 def invalidate_closed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the cached reports of every match whose plays have changed, and list the stale keys."""
+    """Drop the cached reports of every match whose plays have changed, and list the stale keys.
+
+    A finished match only affects its own roster and the unfiltered history, so the rest of the
+    cache stays warm.
+    """
     source = ScoreboardFolder(spark, data_dir)
     closed = source.changes().where(f"{is_of([SCORE, FOUL])} AND {IS_WRITE}")
     return cache.invalidate_matches(new_store(spark, "cache"), source.report_cache(), closed)

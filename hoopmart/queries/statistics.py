@@ -9,7 +9,11 @@ from hoopmart.sources.scoreboard import ScoreboardFolder
 
 
 def player_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Points, baskets by type and fouls per match and player."""
+    """Points, baskets by type and fouls per match and player.
+
+    This is the table printed after a game. A score of an odd value counts in the points but as no
+    type of basket.
+    """
     return statistics.box_scores(source_star(spark, data_dir))
 
 
@@ -24,7 +28,10 @@ FROM facts JOIN players USING (player_id) GROUP BY ALL
 
 
 def period_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's points by quarter and overtime in every match."""
+    """Each team's points by quarter and overtime in every match.
+
+    Points whose period is unknown are shown apart, so each line still adds up to the total.
+    """
     return statistics.line_scores(source_star(spark, data_dir))
 
 
@@ -42,7 +49,11 @@ FROM facts WHERE kind = 'score' GROUP BY ALL
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's results, points and longest winning streak per season."""
+    """Each team's results, points and longest winning streak per season.
+
+    This is the league table. A season is a calendar year, and only matches between two different
+    known teams that have a score count.
+    """
     return statistics.standings(statistics.games(source_star(spark, data_dir)))
 
 
@@ -64,7 +75,11 @@ FROM streaks GROUP BY ALL
 
 
 def season_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each season's ten best scorers, ties included."""
+    """Each season's ten best scorers, ties included.
+
+    No load fills in seasons, so calendar years stand in for them. Points per match count the
+    matches in which a player scored.
+    """
     return statistics.season_leaders(source_star(spark, data_dir))
 
 
@@ -80,13 +95,18 @@ QUALIFY season_rank <= 10
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches, teams, points and fouls per day, month, quarter, year and overall."""
+    """Matches, teams, points and fouls per day, month, quarter, year and overall.
+
+    A dashboard can drill down through it without touching the facts. Teams are counted anew at each
+    grain, as they don't add up.
+    """
     return statistics.calendar_rollup(source_star(spark, data_dir))
 
 
 CALENDAR_ROLLUP_SQL = f"""{LOADED}
 SELECT CASE WHEN d IS NOT NULL THEN 'day' WHEN m IS NOT NULL THEN 'month'
-            WHEN q IS NOT NULL THEN 'quarter' WHEN y IS NOT NULL THEN 'year' ELSE 'all' END AS grain,
+            WHEN q IS NOT NULL THEN 'quarter' WHEN y IS NOT NULL THEN 'year'
+            ELSE 'all' END AS grain,
        coalesce(d, m, q, y, 'all') AS period_label,
        count(DISTINCT match_id) AS match_count, count(DISTINCT team_id) AS team_count,
        coalesce(sum(measure) FILTER (kind = 'score'), 0)::BIGINT AS points,
@@ -99,7 +119,10 @@ GROUP BY ROLLUP (y, q, m, d)
 
 
 def match_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match's lead changes and largest leads, from its scores in order of entry."""
+    """Each match's lead changes and largest leads, from its scores in order of entry.
+
+    It tells a close game from a rout. Plays have no game clock, so the order of entry stands in.
+    """
     return statistics.lead_changes(ScoreboardFolder(spark, data_dir))
 
 
@@ -122,7 +145,10 @@ FROM turns GROUP BY match_id
 
 
 def team_fouls_rolling_30d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-day foul count of every team on every day that it fouled."""
+    """The 30-day foul count of every team on every day that it fouled.
+
+    The KPI only shows today; this gives its history, so trends can be drawn.
+    """
     return statistics.rolling_team_fouls(source_star(spark, data_dir))
 
 
@@ -139,11 +165,17 @@ GROUP BY ALL
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each month's players, and estimate months, years and the total from them."""
+    """Store a sketch of each month's players, and estimate months, years and all time from them.
+
+    Distinct counts can't be added up but sketches can, so a new month needs no rescan of the old.
+    """
     monthly = sketches.monthly_player_sketches(ScoreboardFolder(spark, data_dir))
     return sketches.active_players(new_store(spark, "sketches").save("monthly_players", monthly))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches and players that soak up a hundredth or more of the scores or fouls."""
+    """The matches and players that soak up a hundredth or more of the scores or fouls.
+
+    These are placeholders, such as a practice match, that distort rankings and overload tasks.
+    """
     return sketches.hot_keys(ScoreboardFolder(spark, data_dir))

@@ -25,7 +25,10 @@ def _replayed[Job: StreamJob](spark: SparkSession, data_dir: str, job_class: typ
 
 
 def stream_replication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log range and the rows read, applied and deleted per table and 15-second pass."""
+    """The log range and the rows read, applied and deleted per table and 15-second pass.
+
+    It shows the feed's volume as it arrives. A change that comes again is counted once.
+    """
     return _replayed(spark, data_dir, PassMonitor).metrics()
 
 
@@ -38,7 +41,11 @@ FROM changes GROUP BY ALL
 
 
 def stream_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each table's delay from commit to capture by hour, with its alert status."""
+    """Each table's delay from commit to capture by hour, with its alert status.
+
+    An hour is 'slow' from an average of a minute and an 'alert' with any change over five minutes
+    late. Stragglers count in the hour of their commit.
+    """
     return _replayed(spark, data_dir, LagMonitor).lags()
 
 
@@ -54,7 +61,11 @@ GROUP BY table_name, hour_start
 
 
 def stream_retry_early_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each new fact arrived, and when its match let it be released."""
+    """When each new fact arrived, and when its match let it be released.
+
+    Facts can overtake their match in the feed. They are parked without a time limit, and this shows
+    how long they wait.
+    """
     return _replayed(spark, data_dir, EarlyFactGate).waits()
 
 
@@ -76,7 +87,10 @@ QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY lsn, seq) = 1
 
 
 def stream_live_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match's score after the snapshot and all corrections and late periods."""
+    """Every match's score after the snapshot and all corrections and late periods.
+
+    The scoreboard table is current after every batch, so a live page need not sum the facts.
+    """
     return _replayed(spark, data_dir, LiveScores).scoreboard()
 
 
@@ -90,7 +104,10 @@ WHERE m.starts_at IS NOT NULL GROUP BY ALL
 
 
 def stream_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's points, with corrected and deleted scores taken back out."""
+    """Every player's points, with corrected and deleted scores taken back out.
+
+    The totals are adjusted batch by batch, so a live ranking need not sum the facts.
+    """
     return _replayed(spark, data_dir, LiveScorers).totals()
 
 
@@ -102,7 +119,11 @@ WHERE p.kind = 'score' AND p.player_id IS NOT NULL GROUP BY p.player_id
 
 
 def stream_match_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match's sessions of activity, and when each one closes."""
+    """Each match's sessions of activity, and when each one closes.
+
+    The source does not say when a match ends, so half an hour without a play counts as its close.
+    The closed matches are written for cache invalidation.
+    """
     closer = _replayed(spark, data_dir, MatchCloser)
     closer.close_all()
     return closer.sessions()

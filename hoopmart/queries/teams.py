@@ -17,7 +17,10 @@ TRAINING_ENDS_AT = datetime(2025, 7, 1)
 
 
 def team_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams that ever shared a name, directly or through others."""
+    """The groups of teams that ever shared a name, directly or through others.
+
+    Reports match teams by name, so these are the teams whose figures they can mix up.
+    """
     source = ScoreboardFolder(spark, data_dir)
     return team_graphs.name_groups(versions(source, source.changes(), TEAM))
 
@@ -41,7 +44,10 @@ FROM reached r JOIN bearers b ON b.team_id = r.other GROUP BY r.team_id
 
 
 def competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of teams that matches connect within each season."""
+    """The groups of teams that matches connect within each season.
+
+    No load fills in a match's tournament, but teams that play each other form one.
+    """
     return team_graphs.competitions(source_star(spark, data_dir))
 
 
@@ -56,7 +62,8 @@ WITH RECURSIVE fixtures AS (
 ), reached(season, team_id, lowest) AS (
     SELECT season, team_id, team_id FROM links
     UNION
-    SELECT season, other, lowest FROM reached JOIN links USING (season, team_id) WHERE lowest < other
+    SELECT season, other, lowest FROM reached JOIN links USING (season, team_id)
+    WHERE lowest < other
 ), members AS (
     SELECT season, team_id, min(lowest) AS group_id,
            (SELECT count(*) FROM fixtures f WHERE f.season = r.season AND home_team_id = r.team_id)
@@ -70,14 +77,22 @@ FROM members WINDOW whole_group AS (PARTITION BY season, group_id)
 
 
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's rating by its results and by the ratings of the opponents that it met."""
+    """Each team's rating by its results and by the ratings of the opponents that it met.
+
+    A share of wins flatters a team in a weak league. Half of a rating is that share, and half is
+    the mean rating of the opponents.
+    """
     return team_graphs.strength_ratings(games(source_star(spark, data_dir)))
 
 
 def predict_match_winner(
     spark: SparkSession, data_dir: str, training_ends_at: Moment = TRAINING_ENDS_AT
 ) -> DataFrame:
-    """Fit and store a model of the earlier games, and predict the home team's chances in the rest."""
+    """Fit and store a model of the earlier games, and predict the home team's later chances.
+
+    It is a logistic regression on the gap in form between the teams, where form only counts games
+    of earlier days. The real outcome is listed too, so the model can be scored.
+    """
     examples = models.with_form(games(source_star(spark, data_dir)))
     is_earlier = f"starts_at < {timestamp(training_ends_at)}"
     model = models.fit_winner_model(examples.where(is_earlier))
@@ -86,5 +101,9 @@ def predict_match_winner(
 
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each regular scorer's mix of baskets, and which of four scoring styles it belongs to."""
+    """Each regular scorer's mix of baskets, and which of four scoring styles it belongs to.
+
+    It lets scouts find players who score alike. The styles are learned with k-means, so their
+    numbers carry no meaning.
+    """
     return models.scoring_styles(ScoreboardFolder(spark, data_dir).read(SCORE))

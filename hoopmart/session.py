@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a skewed one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A replication pass repeats more generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -98,7 +98,7 @@ class FileSystem:
 
     @contextmanager
     def temporary_path(self, folder: str, label: str) -> Iterator[str]:
-        """A newly made-up name in `folder`. What the block writes under it is removed afterwards."""
+        """A new, unique name in `folder`. What the block writes under it is removed afterwards."""
         own_path = f"{folder}/{label}-{uuid.uuid4().hex}"
         try:
             yield own_path

@@ -73,12 +73,9 @@ class ManifestFolder:
         if version == 0:
             return Manifest()
         content = json.loads(self._files.read_text(self._path(version)))
-        return Manifest(
-            version,
-            {table["name"]: Table(**table) for table in content["tables"]},
-            {name: [Folder(**one) for one in listed] for name, listed in content["folders"].items()},
-            content["notes"],
-        )
+        tables = {table["name"]: Table(**table) for table in content["tables"]}
+        folders = {name: [Folder(**one) for one in content["folders"][name]] for name in tables}
+        return Manifest(version, tables, folders, content["notes"])
 
     def publish(self, manifest: Manifest) -> None:
         """Put a manifest in force, unless its version exists already."""

@@ -124,10 +124,10 @@ class ScoreboardDatabase:
 
     def read(self, table: SourceTable, span: TimeSpan | None = None) -> DataFrame:
         """One table's rows, or only those in `span`. No others leave the database."""
+        query = f"SELECT {self._renamed(table)} FROM {self._schema}.{self._names[table].table}"
+        where = span.condition(self._database.timestamp) if span else None
         with self._fetching[table]:
             if (table, span) not in self._fetched:
-                query = f"SELECT {self._renamed(table)} FROM {self._schema}.{self._names[table].table}"
-                where = span.condition(self._database.timestamp) if span else None
                 rows = self._database.read_query(query, table.columns, table.key[0], where)
                 self._fetched[table, span] = materialize(rows)
             return self._fetched[table, span]
@@ -149,7 +149,9 @@ class ScoreboardDatabase:
                     FROM cdc.{self._schema}_{self._names[table].table}_CT
                     JOIN cdc.lsn_time_mapping ON start_lsn = {_CHANGE_HEADER["lsn"]}"""
         bounds = ((">", after), ("<=", through))
-        in_range = " AND ".join(f"lsn {sign} {self._database.binary(at)}" for sign, at in bounds if at)
+        in_range = " AND ".join(
+            f"lsn {sign} {self._database.binary(at)}" for sign, at in bounds if at
+        )
         columns = {**{name: CHANGE_COLUMNS[name] for name in _CHANGE_HEADER}, **table.columns}
         return self._database.read_query(query, columns, table.key[0], in_range).selectExpr(
             "*", f"'{table.name}' AS table_name", f"{timestamp(utc_now())} AS captured_at"

@@ -188,10 +188,12 @@ class Transaction(Snapshot):
         else:
             patched = self._scan(table, patches)
             replaced = self._scan(table, bases).join(patched, list(table.key), "left_semi")
-            touched = patched.union(replaced).selectExpr(f"collect_set({_partition(table)})")
-            partitions = touched.first()[0]
+            touched = patched.unionByName(replaced)
+            partitions = touched.selectExpr(f"collect_set({_partition(table)})").first()[0]
             rows = self.read(table).where(_is_in(table, partitions))
-            bases = [replace(one, superseded=sorted({*one.superseded, *partitions})) for one in bases]
+            bases = [
+                replace(base, superseded=sorted({*base.superseded, *partitions})) for base in bases
+            ]
         if not table.partition_by:
             rows = rows.hint("rebalance")
         self._set_folders(table, [*bases, self._write(table, rows)])

@@ -9,6 +9,7 @@ import threading
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from hoopmart.sources.files import FileSystem
 
@@ -28,7 +29,8 @@ def writer_turn(
             files.temporary_path(folder, asked_at) as ticket,
             _renewed(files, ticket, every_seconds=lease_seconds / 4),
         ):
-            while (rivals := _rivals(files, folder, ticket, lease_seconds)) and ticket < min(rivals):
+            find_rivals = partial(_rivals, files, folder, ticket, lease_seconds)
+            while (rivals := find_rivals()) and ticket < min(rivals):
                 time.sleep(_POLL_SECONDS)
             if not rivals:
                 yield

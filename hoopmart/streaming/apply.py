@@ -46,10 +46,12 @@ from hoopmart.warehouse.facts import (
     store_facts,
 )
 from hoopmart.warehouse.tables import (
+    CHANGED_KEY_COLUMNS,
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
     FACTS,
+    HELD_CHANGES,
     HELD_KEYS,
     PERIODS,
     Fact,
@@ -146,10 +148,16 @@ class ChangeSet:
             }
             return errors | transaction.attempt_each(due)
 
-    def changed_keys(self, snapshot: Snapshot) -> DataFrame:
-        """The teams, matches and periods whose facts have to be looked at again."""
+    def hold(self, transaction: Transaction, table: SourceTable) -> None:
+        """Keep what a table that failed needs for its next attempt."""
+        transaction.replace(HELD_CHANGES[table], self.changes.where(is_of([table])))
+        if table in HELD_KEYS:
+            transaction.replace(HELD_KEYS[table], self._changed_keys(transaction, table).distinct())
+
+    def _changed_keys(self, snapshot: Snapshot, table: SourceTable) -> DataFrame:
+        """The teams, matches and periods whose scores or fouls have to be looked at again."""
         changed = self.states.where(f"has_image AND {is_of(FACT_CONTEXT)}")
-        return changed.selectExpr(*HELD_KEYS.columns).unionByName(snapshot.read(HELD_KEYS))
+        return changed.selectExpr(*CHANGED_KEY_COLUMNS).union(snapshot.read(HELD_KEYS[table]))
 
     def _images(self, table: SourceTable) -> DataFrame:
         return self.states.where(f"has_image AND {is_of([table])}").selectExpr(*table.fields)
@@ -197,8 +205,9 @@ class ChangeSet:
         if self.deletes.honours(fact.source):
             incoming = self._images_and_deletes(fact.source, current_facts(snapshot, fact))
         revisited = []
-        if self.revisits_facts:
-            changed = ChangedKeys.of(self.changed_keys(snapshot), snapshot.read(DIM_MATCH))
+        if self.revisits_facts or snapshot.is_written(HELD_KEYS[fact.source]):
+            keys = self._changed_keys(snapshot, fact.source)
+            changed = ChangedKeys.of(keys, snapshot.read(DIM_MATCH))
             loaded, pending = snapshot.read(fact.loaded), snapshot.read(fact.pending)
             revisited = [changed.credited(loaded), changed.waiting(pending)]
         return scratch.enter_context(materialized(candidate_plays(fact, incoming, *revisited)))

@@ -60,7 +60,8 @@ class EarlyFactGate(StreamJob):
             self.store.transaction() as transaction,
             materialized(_undecided(transaction, facts, matches)) as undecided,
         ):
-            known = accumulate(transaction.read(_MATCHES), matches, ["match_id"], {"known_at": "min"})
+            stored = transaction.read(_MATCHES)
+            known = accumulate(stored, matches, _MATCHES.key, {"known_at": "min"})
             transaction.upsert(_MATCHES, known)
             target = f"IF(known_at IS NULL, '{WAITING.name}', '{RELEASED.name}')"
             decided = lookup(undecided, Lookup(transaction.read(_MATCHES), ["match_id"]))

@@ -31,7 +31,7 @@ class StreamJob(ABC):
         self.store = store
 
     def starting_tables(self, source: Scoreboard) -> Mapping[Table, DataFrame]:
-        """The job's state as of a snapshot of the source. Jobs that only watch the feed have none."""
+        """The job's state as of a snapshot of the source; none if it only watches the feed."""
         return {}
 
     def seed(self, source: Scoreboard) -> None:

@@ -121,13 +121,13 @@ def _merge_sessions(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _announce(transaction: Transaction, stored: DataFrame, changed: DataFrame) -> None:
-    """Advance the clock, and announce the sessions it has passed and the closed ones that changed."""
+    """Advance the clock, and announce the sessions it has passed and closed ones that changed."""
     newest = changed.selectExpr("max(last_commit)").first()[0]
     if newest is None:
         return
     before = to_datetime(transaction.notes.get(_CLOCK_NOTE, _BEGINNING))
     now = max(before, newest)
-    is_untouched = Lookup(changed.selectExpr(*SESSIONS.key), SESSIONS.key, "left_anti", may_be_hot=False)
+    is_untouched = Lookup(changed, SESSIONS.key, "left_anti", may_be_hot=False)
     were_open = lookup(stored.where(f"closes_at >= {timestamp(before)}"), is_untouched)
     candidates = union_all([were_open, changed.where(f"NOT {REMOVED}")])
     transaction.append(CLOSED_MATCHES, candidates.where(f"closes_at < {timestamp(now)}"))

@@ -1,7 +1,7 @@
 """The replicator, which keeps the star schema current from the change feed."""
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -19,7 +19,7 @@ from hoopmart.sources.feed import IS_INVALID, has_key, is_of, per_table
 from hoopmart.sources.files import no_rows
 from hoopmart.sources.scoreboard import ChangeTables
 from hoopmart.sources.scratch import materialized, scratch_path
-from hoopmart.sources.store import Store, Transaction
+from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.streaming.apply import FACT_CONTEXT, ChangeSet, newest_states
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import PASS_INTERVAL, StreamJob
@@ -74,8 +74,6 @@ class Replicator(StreamJob):
     the whole pass fails instead.
     """
 
-    name = "replicator"
-
     def __init__(
         self,
         warehouse: Store,
@@ -87,6 +85,8 @@ class Replicator(StreamJob):
     ) -> None:
         super().__init__(warehouse)
         self._tables = tables_named(tables)
+        # The name also names the stream's checkpoint, which only holds for this choice of tables.
+        self.name = "-".join(["replicator", *(table.name for table in self._tables)])
         self._deletes = deletes
         self._isolate_errors = isolate_errors
         self._clock = clock
@@ -101,8 +101,7 @@ class Replicator(StreamJob):
 
     def catch_up(self) -> list[TablePass]:
         """Apply the held changes of tables that failed, without waiting for new ones."""
-        snapshot = self.store.snapshot()
-        if snapshot.is_written(HELD_CHANGES) or snapshot.is_written(HELD_KEYS):
+        if self._held_tables(self.store.snapshot()):
             return self.apply(no_rows(self.store.spark, CHANGE_COLUMNS))
         return []
 
@@ -128,7 +127,7 @@ class Replicator(StreamJob):
                 return self._pass(transaction, unread, is_poll=True, feed_end=feed_end)
 
     def start_polling(self, feed: ChangeTables, every: str = PASS_INTERVAL) -> StreamingQuery:
-        """`poll` without end. Spark can't stream from a database, so a rate source keeps the time."""
+        """`poll` without end. Spark can't stream from a database, so a rate source keeps time."""
         spark = self.store.spark
         return (
             spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
@@ -145,7 +144,9 @@ class Replicator(StreamJob):
         is_poll: bool = False,
         feed_end: bytes | None = None,
     ) -> list[TablePass]:
-        held = transaction.read(HELD_CHANGES)
+        held = no_rows(transaction.spark, CHANGE_COLUMNS)
+        for table in self._held_tables(transaction):
+            held = held.union(transaction.read(HELD_CHANGES[table]))
         newest = partial(newest_states, batch, held, transaction.read(CHANGE_LOG))
         with ExitStack() as scratch:
             (unseen, tallies), states, checkpoints = run_together(
@@ -154,27 +155,10 @@ class Replicator(StreamJob):
                 lambda: scratch.enter_context(materialized(newest())),
                 partial(Checkpoints.of_warehouse, transaction),
             )
-            revisits_facts = transaction.is_written(HELD_KEYS) or any(
-                table.name in tallies for table in FACT_CONTEXT
-            )
-            due = [
-                table
-                for table in self._tables
-                if table.name in tallies or (revisits_facts and table in FACT_SOURCES)
-            ]
-            if not due and not is_poll:
+            if not (tallies or self._held_tables(transaction) or is_poll):
                 transaction.roll_back()
                 return []
-            transaction.create(*ALL_TABLES)
-            self._deletes.record(transaction)
-            changes = unseen.unionByName(held)
-            change_set = ChangeSet(changes, states, revisits_facts, self._clock(), self._deletes)
-            errors = change_set.apply(transaction, due)
-            for table, error in errors.items():
-                if not self._isolate_errors:
-                    raise error
-                log.error("holding the changes of %s: %s", table.name, error)
-            _hold(transaction, change_set, failed=list(errors))
+            errors = self._write_tables(transaction, unseen.union(held), states, changed=tallies)
 
         finished_at = self._clock()
         passes = [
@@ -190,8 +174,42 @@ class Replicator(StreamJob):
         if any(tally.rows_invalid for tally in tallies.values()):
             writes.append(partial(_quarantine, transaction, unseen))
         run_together(transaction.spark, *writes)
+        log.info("read %s", {done.table_name: done.rows_read for done in passes})
         return passes
 
+    def _held_tables(self, snapshot: Snapshot) -> list[SourceTable]:
+        return [table for table in self._tables if snapshot.is_written(HELD_CHANGES[table])]
+
+    def _write_tables(
+        self,
+        transaction: Transaction,
+        changes: DataFrame,
+        states: DataFrame,
+        changed: Container[str],
+    ) -> dict[SourceTable, BaseException]:
+        """Write each table that has work due, hold the work of those that fail, and return why."""
+        held = self._held_tables(transaction)
+        revisits_facts = any(table.name in changed for table in FACT_CONTEXT)
+        due = [
+            table
+            for table in self._tables
+            if table.name in changed or table in held or (revisits_facts and table in FACT_SOURCES)
+        ]
+        transaction.create(*ALL_TABLES)
+        self._deletes.record(transaction, self._tables)
+        change_set = ChangeSet(changes, states, revisits_facts, self._clock(), self._deletes)
+        errors = change_set.apply(transaction, due)
+        for table, error in errors.items():
+            if not self._isolate_errors:
+                raise error
+            log.error("holding the changes of %s", table.name, exc_info=error)
+            change_set.hold(transaction, table)
+        for table in set(held).difference(errors):
+            transaction.clear(HELD_CHANGES[table])
+            if table in HELD_KEYS:
+                transaction.clear(HELD_KEYS[table])
+        return errors
+
     def _log_entries(
         self, passes: Sequence[TablePass], checkpoints: Checkpoints, finished_at: datetime
     ) -> dict:
@@ -217,7 +235,7 @@ class Replicator(StreamJob):
 def _land(
     transaction: Transaction, batch: DataFrame, held: DataFrame
 ) -> tuple[DataFrame, dict[str, _Tally]]:
-    """Log the batch's unseen changes. Returns them, and each table's tally of those and the held."""
+    """Log the batch's unseen changes and return them, with a tally of those and the held ones."""
     unseen = append_unseen(transaction, CHANGE_LOG, batch)
     totals = unseen.unionByName(held).groupBy("table_name").agg(
         F.expr("count(*)"),
@@ -230,18 +248,6 @@ def _land(
     return unseen, {name: _Tally(*figures) for name, *figures in totals.collect()}
 
 
-def _hold(transaction: Transaction, change_set: ChangeSet, failed: Sequence[SourceTable]) -> None:
-    """Keep what the failed tables need for their next attempt, and nothing else."""
-    if any(table in FACT_SOURCES for table in failed):
-        transaction.replace(HELD_KEYS, change_set.changed_keys(transaction).distinct())
-    else:
-        transaction.clear(HELD_KEYS)
-    if failed:
-        transaction.replace(HELD_CHANGES, change_set.changes.where(is_of(failed)))
-    else:
-        transaction.clear(HELD_CHANGES)
-
-
 def _quarantine(transaction: Transaction, changes: DataFrame) -> None:
     reason = per_table(lambda table: f"IF({has_key(table)}, 'no_{table.required}', 'no_key')")
     invalid = changes.where(IS_INVALID).selectExpr("*", f"{reason} AS reason")
@@ -259,7 +265,7 @@ def _applied_pass(
     feed_end: bytes | None,
     finished_at: datetime,
 ) -> TablePass:
-    """The lag is counted from the newest commit of any table, so it grows while the source idles."""
+    """The lag runs from the newest commit that the pass brought, for whichever table."""
     tally = tallies.get(table.name, _Tally())
     newest = max((other.last_commit for other in tallies.values()), default=None)
     return TablePass(

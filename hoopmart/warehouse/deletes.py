@@ -1,12 +1,13 @@
 """What a delete in the source does to the warehouse. No choice ever removes a row."""
 
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import Literal
 
 from hoopmart.sources.catalog import FOUL, SCORE, TEAM, SourceTable
 from hoopmart.sources.store import Snapshot, Transaction
 
-_NOTE = "delete_policy"
+_NOTE = "honoured_deletes"
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,15 @@ class DeletePolicy:
             return self.teams != "ignore"
         return table in (SCORE, FOUL) and self.facts != "ignore"
 
-    def record(self, transaction: Transaction) -> None:
-        """Note the policy in the warehouse, so that batch loads don't undo replicated deletes."""
-        transaction.notes[_NOTE] = asdict(self)
-
-    @classmethod
-    def recorded_in(cls, snapshot: Snapshot) -> "DeletePolicy":
-        """The policy that the replicator last ran with."""
-        return cls(**snapshot.notes.get(_NOTE, {}))
+    def record(self, transaction: Transaction, tables: Iterable[SourceTable]) -> None:
+        """Note the policy for these tables, so that batch loads don't undo replicated deletes."""
+        honoured = {table.name: self.honours(table) for table in tables}
+        transaction.notes[_NOTE] = {**transaction.notes.get(_NOTE, {}), **honoured}
 
 
 IGNORE_DELETES = DeletePolicy()
+
+
+def deletes_are_honoured(warehouse: Snapshot, table: SourceTable) -> bool:
+    """Whether deletes had an effect when the table was last replicated."""
+    return warehouse.notes.get(_NOTE, {}).get(table.name, False)

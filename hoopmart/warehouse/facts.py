@@ -1,4 +1,4 @@
-"""Resolving scores and fouls to the star's keys, and storing them as loaded, pending or rejected."""
+"""Resolving scores and fouls to the star's keys, and loading, parking or rejecting them."""
 
 from dataclasses import dataclass
 
@@ -88,7 +88,9 @@ class ChangedKeys:
     def credited(self, loaded: DataFrame) -> DataFrame:
         """The loaded facts of the changed periods, and those of their matches that have none."""
         own_period = f"IF(table_name = 'period', period_id, {_NO_PERIOD})"
-        slots = self.keys.selectExpr("match_id", f"explode(array({own_period}, {_NO_PERIOD})) AS slot")
+        slots = self.keys.selectExpr(
+            "match_id", f"explode(array({own_period}, {_NO_PERIOD})) AS slot"
+        )
         facts = loaded.where(self.in_months).selectExpr(
             "*", f"IF(is_home_fallback, {_NO_PERIOD}, period_id) AS slot"
         )

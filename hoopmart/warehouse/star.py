@@ -44,7 +44,9 @@ class Star(ABC):
     def credited_points(self) -> DataFrame:
         """Points (`measure`) by `match_id` and `team_id`, also those that wait for their team."""
 
-    def join(self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
+    ) -> DataFrame:
         """Join rows made from facts to a dimension, salting the keys that are hot among scores."""
         return lookup(rows, Lookup(dimension, [key], how), keys_like=self._score_keys(key))
 

@@ -182,13 +182,18 @@ RUN_LOG = Table("cdc_metrics", {**catalog.METRIC_COLUMNS, "lag_seconds": "double
 CHANGE_LOG = Table("change_log", catalog.CHANGE_COLUMNS)
 QUARANTINED_CHANGES = Table("quarantined_changes", {**catalog.CHANGE_COLUMNS, "reason": "string"})
 
-# What the replicator still owes after a table failed: that table's changes, and the keys of the
-# teams, matches and periods whose facts it could not look at again.
-HELD_CHANGES = Table("held_changes", catalog.CHANGE_COLUMNS)
-HELD_KEYS = Table(
-    "held_keys",
-    {"table_name": "string", "match_id": "bigint", "period_id": "bigint", "team_id": "bigint"},
-)
+# What the replicator still owes a table that failed: its changes and, for scores and fouls, the
+# keys of the teams, matches and periods whose facts it could not look at again.
+CHANGED_KEY_COLUMNS = {
+    "table_name": "string",
+    "match_id": "bigint",
+    "period_id": "bigint",
+    "team_id": "bigint",
+}
+HELD_CHANGES = {
+    table: Table(f"held_{table.name}", catalog.CHANGE_COLUMNS) for table in catalog.SOURCE_TABLES
+}
+HELD_KEYS = {table: Table(f"held_{table.name}_keys", CHANGED_KEY_COLUMNS) for table in FACT_SOURCES}
 
 DIMENSION_TABLES = (DIM_VENUE, DIM_TEAM, DIM_PLAYER, DIM_MATCH, DIM_TIME)
 PRIMARY_KEYS = {
@@ -206,6 +211,6 @@ ALL_TABLES = (
     RUN_LOG,
     CHANGE_LOG,
     QUARANTINED_CHANGES,
-    HELD_CHANGES,
-    HELD_KEYS,
+    *HELD_CHANGES.values(),
+    *HELD_KEYS.values(),
 )
