@@ -1,0 +1,25 @@
+"""Made-up failures, to see what the jobs leave behind."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from hoopmart.sources.manifest import Table
+from hoopmart.sources.store import Store
+
+
+class DiskFull(RuntimeError):
+    """Raised on purpose."""
+
+
+class BrokenStore(Store):
+    """A view of a store through which every write of one table fails."""
+
+    def __init__(self, store: Store, broken: Table) -> None:
+        super().__init__(store.spark, store.root)
+        self._broken = broken
+
+    def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        if table.name == self._broken.name:
+            raise DiskFull(f"no room for {table.name} " * 100)
+        return super().write_folder(table, rows, partition_by)
