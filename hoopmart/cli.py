@@ -31,6 +31,7 @@ from hoopmart.streaming.live_scores import LiveScores
 from hoopmart.streaming.match_close import MatchCloser
 from hoopmart.streaming.monitors import LagMonitor, PassMonitor
 from hoopmart.streaming.replicator import Replicator
+from hoopmart.warehouse.control import PASS_SECONDS
 from hoopmart.warehouse.deletes import DeletePolicy
 
 PROBLEMS_FOUND = 1
@@ -48,6 +49,7 @@ _STREAM_JOBS = {
         PassMonitor,
     )
 }
+_COMMITS_PER_DAY = 24 * 60 * 60 // PASS_SECONDS
 # The environment variables that hold a database login, which keeps it out of process listings.
 _LOGIN = {"user": "HOOPMART_DB_USER", "password": "HOOPMART_DB_PASSWORD"}
 
@@ -158,6 +160,12 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     maintenance.compact_tables(store)
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the folders that no recent commit lists, for a clean-up job to remove."""
+    for folder in Store(spark, options.warehouse).unused_folders(options.keep_commits):
+        print(folder)
+
+
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run Spark SQL over the tables in a folder, and over the reports if it holds a warehouse."""
     stored = _existing(spark, options.warehouse)
@@ -261,6 +269,9 @@ def _parser() -> argparse.ArgumentParser:
     add = command("maintain", _maintain, _on_warehouse).add_argument
     add("--repair-team-names", action="store_true", help="also give matches their teams' new names")
 
+    add = command("unused", _unused, _on_warehouse).add_argument
+    add("--keep-commits", type=int, default=_COMMITS_PER_DAY, help="default: a day of passes")
+
     command("sql", _sql, _on_warehouse, _at_time, _with_result).add_argument("statement")
 
     add = command("query", _query, _with_result).add_argument

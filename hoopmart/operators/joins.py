@@ -53,14 +53,23 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
     for step in lookups:
         table, on = step.table, list(step.on)
         if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), on, step.how)
+            if step.how == "left_semi":
+                joined = _among(joined, table, on)
+            else:
+                joined = joined.join(F.broadcast(table), on, step.how)
             continue
-        if step.how in ("left_semi", "left_anti"):
-            table = table.select(*on).distinct()
         is_hot = None
         if fits_broadcast(rows):
-            table = table.join(F.broadcast(rows.select(*on)), on, "left_semi")
+            table = _among(table, rows, on)
         elif step.may_be_hot:
             is_hot = hot_key_test(rows if keys_like is None else keys_like, on)
+        if step.how in ("left_semi", "left_anti"):
+            table = table.select(*on).distinct()
         joined = salted_join(joined, table, on, step.how, is_hot)
     return joined
+
+
+def _among(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A broadcast semi-join, written as a filter because only a filter is pushed down to a scan."""
+    keys = few.selectExpr(*(f"{column} AS wanted_{column}" for column in on))
+    return rows.where(F.struct(*on).isin(F.broadcast(keys)))

@@ -27,6 +27,7 @@ def merge_type1(
     as_of: datetime | None = None,
     tracked: Sequence[str] = (),
     insert_only: Sequence[str] = (),
+    keys_in_use: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that merging `incoming`, one row per key, inserts into or changes in `stored`.
 
@@ -34,6 +35,8 @@ def merge_type1(
     `insert_only`, keep their stored values. `valid_from` becomes `as_of` in a new row and when a
     `tracked` column changes. Rows that would stay as they are aren't returned, so a second merge
     of the same batch returns nothing.
+
+    `keys_in_use` is a cheaper DataFrame than `stored` in which to find the highest surrogate key.
     """
     sent = incoming.columns
     overwritten = [column for column in sent if column not in (*key, *insert_only)]
@@ -51,7 +54,8 @@ def merge_type1(
         .where(f"stored IS NULL OR {differs(overwritten, 'stored')}")
         .selectExpr(*(f"{merged(column)} AS {column}" for column in stored.columns))
     )
-    return fill_surrogate_keys(changed, stored, key, surrogate_key)
+    in_use = stored if keys_in_use is None else keys_in_use
+    return fill_surrogate_keys(changed, in_use, key, surrogate_key)
 
 
 def merge_outcomes(

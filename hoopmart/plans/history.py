@@ -95,7 +95,7 @@ def teams_at_entry(source: Scoreboard, changes: DataFrame) -> DataFrame:
     scores = changes.where(f"{is_of([SCORE])} AND op = {INSERT}").selectExpr(
         *POSITION, "id", "player_id", "points"
     )
-    events = union_all([scores.distinct(), players.drop("op")])
+    events = union_all([scores, players.drop("op")]).distinct()
     keys = scores.select("player_id").union(players.select("player_id"))
     entered = (
         OrderedGroups.of(events, ["player_id"], POSITION, keys_like=keys)

@@ -6,10 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.plans.load import run_load
+from hoopmart.session import run_together
 from hoopmart.sources.catalog import TABLE_NAMES
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.scratch import scratch_path
 from hoopmart.sources.store import Store
+from hoopmart.streaming.replay import FeedReplay
 from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.deletes import IGNORE_DELETES, DeletePolicy
 from hoopmart.warehouse.star import SourceStar
@@ -41,6 +43,16 @@ def loaded_warehouse(
     return warehouse
 
 
+def warehouse_and_feed(spark: SparkSession, data_dir: str) -> tuple[Store, FeedReplay]:
+    """A newly loaded warehouse, and the feed that continues its snapshot, ready to be played."""
+    warehouse, feed = run_together(
+        spark,
+        lambda: loaded_warehouse(spark, data_dir),
+        lambda: FeedReplay(ScoreboardFolder(spark, data_dir).changes()),
+    )
+    return warehouse, feed
+
+
 def feed_replicator(
     warehouse: Store, tables: Iterable[str] = TABLE_NAMES, deletes: DeletePolicy = IGNORE_DELETES
 ) -> Replicator:

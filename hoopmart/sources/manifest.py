@@ -1,7 +1,7 @@
 """The small numbered files that say which Parquet folders make up each stored table."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, fields
 from typing import Any
 
@@ -69,13 +69,16 @@ class ManifestFolder:
 
     def newest(self) -> Manifest:
         """The manifest in force; an empty one if nothing has been committed yet."""
-        version = self._known_version = self._newest_version()
-        if version == 0:
-            return Manifest()
-        content = json.loads(self._files.read_text(self._path(version)))
-        tables = {table["name"]: Table(**table) for table in content["tables"]}
-        folders = {name: [Folder(**one) for one in content["folders"][name]] for name in tables}
-        return Manifest(version, tables, folders, content["notes"])
+        return next(self.recent(1), Manifest())
+
+    def recent(self, count: int) -> Iterator[Manifest]:
+        """The last `count` manifests, newest first, and in any case the one in force."""
+        newest = self._known_version = self._newest_version()
+        for version in range(newest, 0, -1)[: max(count, 1)]:
+            content = json.loads(self._files.read_text(self._path(version)))
+            tables = {table["name"]: Table(**table) for table in content["tables"]}
+            folders = {name: [Folder(**one) for one in content["folders"][name]] for name in tables}
+            yield Manifest(version, tables, folders, content["notes"])
 
     def publish(self, manifest: Manifest) -> None:
         """Put a manifest in force, unless its version exists already."""

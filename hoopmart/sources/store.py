@@ -77,19 +77,24 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist. Filters reach the scan of every folder."""
-        if not self.is_written(table):
+        folders = self.folders(table)
+        if not folders:
             return no_rows(self.spark, table.columns)
-        rows = self._scan(table, self.folders(table))
-        if table.key and (patches := self._patches(table)):
+        rows = self._scan(table, folders)
+        if table.key and (patches := _patches(folders)):
             keys = (f"{column} AS newer_{column}" for column in (*table.key, _PATCH_NO))
             newer = self._scan(table, patches).selectExpr(*keys)
             same_key = " AND ".join(f"{column} = newer_{column}" for column in table.key)
             replaces = F.expr(f"{same_key} AND newer_{_PATCH_NO} > coalesce({_PATCH_NO}, 0)")
-            # Catalyst moves a caller's semi-join below an outer join, but not below an anti-join.
-            rows = rows.join(newer, replaces, "left")
-            rows = rows.where(f"newer_{_PATCH_NO} IS NULL AND {REMOVED} IS NOT TRUE")
+            rows = rows.where(f"{REMOVED} IS NOT TRUE").join(newer, replaces, "left_anti")
         return rows.selectExpr(*table.columns)
 
+    def read_versions(self, table: Table) -> DataFrame:
+        """The table's rows together with those that patches have replaced, as a plain scan."""
+        if not self.is_written(table):
+            return no_rows(self.spark, table.columns)
+        return self._scan(table, self.folders(table)).selectExpr(*table.columns)
+
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Make the named tables, or all, queryable in Spark SQL as temporary views."""
         views = {name: self.read(self.tables[name]) for name in names or self.tables}
@@ -97,9 +102,6 @@ class Snapshot:
             rows.createOrReplaceTempView(name)
         return views
 
-    def _patches(self, table: Table) -> list[Folder]:
-        return [folder for folder in self.folders(table) if folder.patch_no]
-
     def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
         """Every stored version of every row. Only base folders are split into partitions."""
         read = partial(
@@ -177,7 +179,7 @@ class Transaction(Snapshot):
 
         Only the partitions in which a patch adds or replaces a row are rewritten.
         """
-        patches = self._patches(table)
+        patches = _patches(self.folders(table))
         bases = [folder for folder in self.folders(table) if not folder.patch_no]
         if not patches:
             return
@@ -238,7 +240,7 @@ class Transaction(Snapshot):
 
     def _join_small_patches(self, table: Table) -> None:
         """Keep the folders few. Rows carry their patch's number, so their order is not lost."""
-        small = [folder for folder in self._patches(table) if folder.size < _SMALL_PATCH_BYTES]
+        small = [one for one in _patches(self.folders(table)) if one.size < _SMALL_PATCH_BYTES]
         if len(small) >= _MANY_PATCHES:
             path = self._store.write_folder(table, self._scan(table, small).hint("rebalance"), ())
             joined = self._store.find_folder(path, max(folder.patch_no for folder in small))
@@ -264,6 +266,10 @@ class Transaction(Snapshot):
         return self._store.write_folder(table, rows, split_by if patch_no else spread)
 
 
+def _patches(folders: Sequence[Folder]) -> list[Folder]:
+    return [folder for folder in folders if folder.patch_no]
+
+
 def _partition(table: Table) -> str:
     """SQL for the name of the partition that a row belongs in."""
     return f"concat_ws('/', {', '.join(table.partition_by)})"
@@ -310,6 +316,19 @@ class Store:
             yield transaction
             transaction.commit()
 
+    def unused_folders(self, keep_commits: int) -> list[str]:
+        """The folders that none of the last commits lists: replaced ones, and failed writes.
+
+        Removing them is left to the caller, who knows how long readers hold on to a snapshot.
+        """
+        with self.transaction() as now:
+            recent = self.manifests.recent(keep_commits)
+            listed = (one for state in recent for table in state.folders.values() for one in table)
+            in_use = {f"{self.root}/{folder.path.partition(f'/{TARGET}=')[0]}" for folder in listed}
+            homes = filter(self._files.exists, (f"{self.root}/{name}" for name in now.tables))
+            written = {path for home in homes for path in self._files.modified_times(home)}
+        return sorted(written - in_use)
+
     def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
         """Write rows of `table` to a new folder that no manifest lists yet, and return its path."""
         path = f"{table.name}/{uuid.uuid4().hex}"

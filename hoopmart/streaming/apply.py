@@ -42,8 +42,8 @@ from hoopmart.warehouse.facts import (
     ChangedKeys,
     Context,
     candidate_plays,
-    current_facts,
     store_facts,
+    zero_stored_facts,
 )
 from hoopmart.warehouse.tables import (
     CHANGED_KEY_COLUMNS,
@@ -160,16 +160,13 @@ class ChangeSet:
         return changed.selectExpr(*CHANGED_KEY_COLUMNS).union(snapshot.read(HELD_KEYS[table]))
 
     def _images(self, table: SourceTable) -> DataFrame:
-        return self.states.where(f"has_image AND {is_of([table])}").selectExpr(*table.fields)
+        """The table's new images, with the flag `is_deleted` if its deletes have an effect."""
+        images = self.states.where(f"has_image AND {is_of([table])}")
+        flag = ["is_deleted"] if self.deletes.honours(table) else []
+        return images.selectExpr(*table.fields, *flag)
 
-    def _images_and_deletes(self, table: SourceTable, stored: DataFrame) -> DataFrame:
-        """New images and the stored rows of keys that were only deleted, flagged `is_deleted`."""
-        states = self.states.where(is_of([table]))
-        columns = [column for column in table.fields if column in stored.columns]
-        deleted = states.where("is_deleted AND NOT has_image").selectExpr(*table.key)
-        gone = lookup(stored, Lookup(deleted, table.key, "left_semi", may_be_hot=False))
-        images = states.where("has_image").selectExpr(*columns, "is_deleted")
-        return images.unionByName(gone.selectExpr(*columns, "true AS is_deleted"))
+    def _deleted(self, table: SourceTable) -> DataFrame:
+        return self.states.where(f"is_deleted AND {is_of([table])}")
 
     def _apply_venues(self, transaction: Transaction) -> None:
         seen = valid_changes_of(self.changes, VENUE).where(IS_UPSERT)
@@ -178,7 +175,10 @@ class ChangeSet:
     def _apply_teams(self, transaction: Transaction) -> None:
         teams = self._images(TEAM)
         if self.deletes.honours(TEAM):
-            teams = self._images_and_deletes(TEAM, transaction.read(DIM_TEAM))
+            only_deleted = self._deleted(TEAM).where("NOT has_image")
+            is_gone = Lookup(only_deleted, TEAM.key, "left_semi", may_be_hot=False)
+            gone = lookup(transaction.read(DIM_TEAM), is_gone).selectExpr("*", "true AS is_deleted")
+            teams = union_all([teams, gone])
         merge_dimension(transaction, DIM_TEAM, conform_teams(teams), self.run_at)
 
     def _apply_players(self, transaction: Transaction) -> None:
@@ -201,10 +201,7 @@ class ChangeSet:
 
     def _gather_plays(self, snapshot: Snapshot, fact: Fact, scratch: ExitStack) -> DataFrame:
         """The changed scores or fouls, and the stored ones that other changes bear on."""
-        incoming = self._images(fact.source)
-        if self.deletes.honours(fact.source):
-            incoming = self._images_and_deletes(fact.source, current_facts(snapshot, fact))
-        revisited = []
+        incoming, revisited = self._images(fact.source), []
         if self.revisits_facts or snapshot.is_written(HELD_KEYS[fact.source]):
             keys = self._changed_keys(snapshot, fact.source)
             changed = ChangedKeys.of(keys, snapshot.read(DIM_MATCH))
@@ -214,3 +211,5 @@ class ChangeSet:
 
     def _apply_facts(self, fact: Fact, plays: Future[DataFrame], transaction: Transaction) -> None:
         store_facts(transaction, fact, plays.result(), Context.of_warehouse(transaction))
+        if self.deletes.honours(fact.source):
+            zero_stored_facts(transaction, fact, self._deleted(fact.source))

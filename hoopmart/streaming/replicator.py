@@ -1,18 +1,15 @@
 """The replicator, which keeps the star schema current from the change feed."""
 
 import logging
-from collections.abc import Callable, Container, Iterable, Mapping, Sequence
+from collections.abc import Callable, Container, Iterable
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.functions.times import utc_now
-from hoopmart.operators.changes import IS_UPSERT
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import CHANGE_COLUMNS, TABLE_NAMES, SourceTable, tables_named
 from hoopmart.sources.feed import IS_INVALID, has_key, is_of, per_table
@@ -23,48 +20,21 @@ from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.streaming.apply import FACT_CONTEXT, ChangeSet, newest_states
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import PASS_INTERVAL, StreamJob
-from hoopmart.warehouse.control import MESSAGE_LENGTH, Checkpoints, append_log
+from hoopmart.streaming.pass_log import PassLog, TablePass, Tally, tally_changes
+from hoopmart.warehouse.control import Checkpoints
 from hoopmart.warehouse.deletes import IGNORE_DELETES, DeletePolicy
 from hoopmart.warehouse.tables import (
     ALL_TABLES,
     CHANGE_LOG,
-    CONTROL_LOG,
     FACT_SOURCES,
     HELD_CHANGES,
     HELD_KEYS,
     QUARANTINED_CHANGES,
-    RUN_LOG,
 )
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class TablePass:
-    """What one pass did for one table. `rows_applied` counts inserts and updates, valid or not."""
-
-    table_name: str
-    status: str
-    from_lsn: bytes | None = None
-    to_lsn: bytes | None = None
-    rows_read: int = 0
-    rows_applied: int = 0
-    message: str = "applied"
-    lag_seconds: float | None = None
-
-
-@dataclass(frozen=True)
-class _Tally:
-    """One table's share of a pass's changes."""
-
-    rows_read: int = 0
-    rows_applied: int = 0
-    rows_invalid: int = 0
-    lowest_lsn: bytes | None = None
-    highest_lsn: bytes | None = None
-    last_commit: datetime | None = None
-
-
 class Replicator(StreamJob):
     """Applies changes of the chosen tables to the warehouse, dimensions before facts.
 
@@ -160,22 +130,12 @@ class Replicator(StreamJob):
                 return []
             errors = self._write_tables(transaction, unseen.union(held), states, changed=tallies)
 
-        finished_at = self._clock()
-        passes = [
-            _failed_pass(table, errors[table])
-            if table in errors
-            else _applied_pass(table, tallies, checkpoints, feed_end, finished_at)
-            for table in self._tables
-        ]
-        writes = [
-            partial(append_log, transaction, table, rows)
-            for table, rows in self._log_entries(passes, checkpoints, finished_at).items()
-        ]
         if any(tally.rows_invalid for tally in tallies.values()):
-            writes.append(partial(_quarantine, transaction, unseen))
-        run_together(transaction.spark, *writes)
-        log.info("read %s", {done.table_name: done.rows_read for done in passes})
-        return passes
+            _quarantine(transaction, unseen)
+        entries = PassLog(checkpoints, tallies, errors, self._clock(), feed_end)
+        read = {name: tally.rows_read for name, tally in tallies.items()}
+        log.info("read %s, lag in seconds: %s", read, entries.lag_seconds)
+        return entries.record(transaction, self._tables)
 
     def _held_tables(self, snapshot: Snapshot) -> list[SourceTable]:
         return [table for table in self._tables if snapshot.is_written(HELD_CHANGES[table])]
@@ -210,70 +170,16 @@ class Replicator(StreamJob):
                 transaction.clear(HELD_KEYS[table])
         return errors
 
-    def _log_entries(
-        self, passes: Sequence[TablePass], checkpoints: Checkpoints, finished_at: datetime
-    ) -> dict:
-        """A position and a metric row per table, which share their id."""
-        positions, metrics = [], []
-        numbered = enumerate(zip(self._tables, passes, strict=True), start=checkpoints.next_id)
-        for entry_id, (table, done) in numbered:
-            reached = [lsn for lsn in (checkpoints.position(table), done.to_lsn) if lsn]
-            positions.append(
-                {
-                    "id": entry_id,
-                    "process_name": table.name,
-                    "last_run_ts": finished_at,
-                    "last_lsn": max(reached, default=None),
-                    "processed": done.rows_applied,
-                    "note": done.status,
-                }
-            )
-            metrics.append({"id": entry_id, "run_at": finished_at, **asdict(done)})
-        return {CONTROL_LOG: positions, RUN_LOG: metrics}
-
 
 def _land(
     transaction: Transaction, batch: DataFrame, held: DataFrame
-) -> tuple[DataFrame, dict[str, _Tally]]:
+) -> tuple[DataFrame, dict[str, Tally]]:
     """Log the batch's unseen changes and return them, with a tally of those and the held ones."""
     unseen = append_unseen(transaction, CHANGE_LOG, batch)
-    totals = unseen.unionByName(held).groupBy("table_name").agg(
-        F.expr("count(*)"),
-        F.expr(f"count_if({IS_UPSERT})"),
-        F.expr(f"count_if({IS_INVALID})"),
-        F.expr("min(lsn)"),
-        F.expr("max(lsn)"),
-        F.expr("max(commit_ts)"),
-    )
-    return unseen, {name: _Tally(*figures) for name, *figures in totals.collect()}
+    return unseen, tally_changes(unseen.union(held))
 
 
 def _quarantine(transaction: Transaction, changes: DataFrame) -> None:
     reason = per_table(lambda table: f"IF({has_key(table)}, 'no_{table.required}', 'no_key')")
     invalid = changes.where(IS_INVALID).selectExpr("*", f"{reason} AS reason")
     transaction.append(QUARANTINED_CHANGES, invalid)
-
-
-def _failed_pass(table: SourceTable, error: BaseException) -> TablePass:
-    return TablePass(table.name, "ERROR", message=str(error)[:MESSAGE_LENGTH])
-
-
-def _applied_pass(
-    table: SourceTable,
-    tallies: Mapping[str, _Tally],
-    checkpoints: Checkpoints,
-    feed_end: bytes | None,
-    finished_at: datetime,
-) -> TablePass:
-    """The lag runs from the newest commit that the pass brought, for whichever table."""
-    tally = tallies.get(table.name, _Tally())
-    newest = max((other.last_commit for other in tallies.values()), default=None)
-    return TablePass(
-        table.name,
-        "OK",
-        from_lsn=checkpoints.position(table) or tally.lowest_lsn,
-        to_lsn=feed_end or tally.highest_lsn,
-        rows_read=tally.rows_read,
-        rows_applied=tally.rows_applied,
-        lag_seconds=max((finished_at - newest).total_seconds(), 0.0) if newest else None,
-    )

@@ -1,14 +1,16 @@
 """How source rows are conformed to dimension rows and merged into the warehouse."""
 
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.times import month_of, time_key, whole_second
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.joins import Lookup, fits_broadcast, lookup
 from hoopmart.operators.merge import merge_type1
 from hoopmart.sources.catalog import SourceTable
+from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Transaction
 from hoopmart.warehouse.tables import DIM_TIME, DIM_VENUE, REJECTED_MATCH, Dimension
 
@@ -91,16 +93,21 @@ def merge_dimension(
     """
     if whole_rows:
         rows = as_whole_rows(dimension, rows)
-    changed = merge_type1(
-        transaction.read(dimension),
-        rows,
-        dimension.key,
-        dimension.surrogate_key,
-        as_of=as_of,
-        tracked=dimension.tracked if whole_rows else (),
-        insert_only=dimension.insert_only,
-    )
-    transaction.upsert(dimension, changed)
+    # Rows that come out of large tables are written first. That shows whether they are few enough
+    # to be merged without shuffling the dimension.
+    needs_size = transaction.is_written(dimension) and not fits_broadcast(rows)
+    with materialized(rows) if needs_size else nullcontext(rows) as incoming:
+        changed = merge_type1(
+            transaction.read(dimension),
+            incoming,
+            dimension.key,
+            dimension.surrogate_key,
+            as_of=as_of,
+            tracked=dimension.tracked if whole_rows else (),
+            insert_only=dimension.insert_only,
+            keys_in_use=transaction.read_versions(dimension),
+        )
+        transaction.upsert(dimension, changed)
 
 
 def as_whole_rows(dimension: Dimension, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmart.functions.times import time_key
 from hoopmart.operators.joins import Lookup, lookup
@@ -140,6 +141,16 @@ def store_facts(transaction: Transaction, fact: Fact, plays: DataFrame, context:
     transaction.upsert_many(fact.tables, routed)
 
 
+def zero_stored_facts(transaction: Transaction, fact: Fact, deleted: DataFrame) -> None:
+    """Set the measure to 0 in the loaded and in the pending version of each deleted `id`."""
+    if deleted.isEmpty():
+        return
+    is_deleted = Lookup(deleted, ["id"], "left_semi", may_be_hot=False)
+    for table in (fact.loaded, fact.pending):
+        counting = lookup(transaction.read(table).where(f"{fact.measure} <> 0"), is_deleted)
+        transaction.append(table, counting.withColumn(fact.measure, F.lit(0)))
+
+
 def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, context: Context) -> DataFrame:
     """Fact rows with their keys, the `reason` they can't load, and where they are `parked_in`."""
     parked = union_all(

@@ -34,11 +34,11 @@ def zero_deleted(rows: DataFrame, fact: Fact) -> DataFrame:
     return rows.withColumn(fact.measure, F.expr(f"{fact.measure} * int(NOT is_deleted)"))
 
 
-def period_sides(periods: DataFrame) -> DataFrame:
+def period_sides(periods: DataFrame, *more_columns: str) -> DataFrame:
     """One row per period of a match. A period filed under several teams goes to the lowest id."""
     return periods.groupBy(*SLOT).agg(
         F.expr("min(team_id) AS team_id"),
-        F.expr("min_by(period_no, team_id) AS period_no"),
+        *(F.expr(f"min_by({name}, team_id) AS {name}") for name in ("period_no", *more_columns)),
         F.expr("count(*) AS period_rows"),
     )
 
@@ -62,7 +62,7 @@ def credit_teams(
         keys = teams.selectExpr(f"team_id AS {id_column}", f"team_sk AS {key_column}")
         return Lookup(keys, [id_column], may_be_hot=is_bulk)
 
-    sides = lookup(period_sides(periods), team_key("team_id", "side_team_sk"), keys_like=periods)
+    sides = period_sides(lookup(periods, team_key("team_id", "side_team_sk")), "side_team_sk")
     homes = lookup(matches, team_key("home_team_id", "home_team_sk"))
     return lookup(
         plays,

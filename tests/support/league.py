@@ -21,7 +21,8 @@ from hoopmart.sources.catalog import FOUL, MATCH, PERIOD, PLAYER, SCORE, TEAM, V
 from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.store import Store
-from hoopmart.streaming.replicator import Replicator, TablePass
+from hoopmart.streaming.pass_log import TablePass
+from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.star import StoredStar
 from tests.support.compare import values
 from tests.support.tables import Record, batch_of, write_export

@@ -8,6 +8,7 @@ from hoopmart.cli import PROBLEMS_FOUND, main
 from hoopmart.operators.changes import AFTER_UPDATE, DELETE, INSERT
 from hoopmart.sources.catalog import SCORE, TEAM
 from hoopmart.sources.jdbc import embedded_database
+from hoopmart.sources.store import Store
 from hoopmart.warehouse.tables import DIM_TEAM
 from tests.support.compare import sorted_values
 from tests.support.tables import change, deliver, write_export
@@ -39,8 +40,14 @@ def test_a_day_of_the_warehouse(run, select, loaded_league, tmp_path, capsys):
     assert run(f"reconcile {source} {warehouse} --results {tmp_path}/results") == PROBLEMS_FOUND
     assert run(f"refresh-reports {warehouse} --reports {tmp_path}/reports") == 0
     assert run(f"status {warehouse}") == 0
-
     assert "no_match" in capsys.readouterr().out
+
+    assert run(f"unused {warehouse} --keep-commits 1") == 0
+    unused = capsys.readouterr().out.split()
+    stored = Store(loaded_league.spark, f"{tmp_path}/dw").snapshot()
+    read = [file for table in stored.tables.values() for file in stored.read(table).inputFiles()]
+    assert unused and not any(folder in file for folder in unused for file in read)
+
     first_match = "SELECT home_points, away_points FROM match_history WHERE match_id = 1"
     assert select(tmp_path / "dw", first_match) == [(2, 4)]
     assert select(tmp_path / "reports", first_match) == [(2, 4)]

@@ -1,11 +1,12 @@
 """Every ready-made query against the SQL statement that stands beside it."""
 
 import inspect
+import re
 
 import pytest
 
 from hoopmart.queries import all_queries
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -36,7 +37,9 @@ def assert_keys_pair_up(rows: list[dict]) -> None:
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql_on_messy_rows(spark, messy_dir, name):
-    rows = assert_matches_sql(QUERIES[name](spark, messy_dir), STATEMENTS[name], messy_dir)
+    result = QUERIES[name](spark, messy_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    rows = assert_matches_sql(result, STATEMENTS[name], messy_dir)
     assert rows, "the made-up rows should give every query something to find"
     assert_keys_pair_up(rows)
 

@@ -109,6 +109,15 @@ def test_deletes_are_ignored_unless_a_policy_says_otherwise(league):
     assert league.row(SCORES.loaded, 77) is None
 
 
+def test_a_delete_also_zeroes_the_version_that_a_parked_correction_left_in_the_star(league):
+    league.replicate(
+        change(1, AFTER_UPDATE, SCORE, 1, 99, 100, 1, 3),
+        change(2, DELETE, SCORE, 1, 99, 100, 1, 3),
+        deletes=DeletePolicy(facts="zero"),
+    )
+    assert [league.row(table, 1)["points"] for table in (SCORES.loaded, SCORES.pending)] == [0, 0]
+
+
 def test_a_load_from_an_older_snapshot_undoes_nothing_that_was_replicated(league):
     league.replicate(
         change(1, AFTER_UPDATE, SCORE, 3, 1, 200, 2, 1),

@@ -8,13 +8,14 @@ from pathlib import Path
 
 import pytest
 
+from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.session import run_together
 from hoopmart.sources.files import FileSystem, literal_rows
 from hoopmart.sources.manifest import CommitConflict, Table
 from hoopmart.sources.scratch import materialized, scratch_path
 from hoopmart.sources.store import REMOVED, Store, Transaction
 from hoopmart.sources.turns import writer_turn
-from tests.support.compare import sorted_values
+from tests.support.compare import plan_of, sorted_values
 from tests.support.faults import DiskFull
 
 COLUMNS = {"id": "bigint", "month": "int", "amount": "int"}
@@ -79,6 +80,18 @@ def test_compaction_rewrites_only_the_months_that_a_row_left_or_entered(store, a
     assert sorted_values(store.read(MONTHLY)) == [(1, 1, 10), (2, 4, 21), (3, 2, 30), (4, 3, 40)]
 
 
+def test_a_few_keys_filter_a_patched_table_before_its_patches_are_applied(spark, store, configure):
+    with store.transaction() as transaction:
+        for amount in (1, 2):
+            rows = spark.range(50_000).selectExpr("id", "1 AS month", f"{amount} AS amount")
+            transaction.append(PLAIN, rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
+    found = lookup(spark.range(3), Lookup(store.read(PLAIN), ["id"]))
+    plan = plan_of(found)
+    assert plan.index("SortMergeJoin LeftAnti") < plan.index("BroadcastHashJoin LeftSemi")
+    assert sorted_values(found, "amount") == [(2,)] * 3
+
+
 def test_a_failing_writer_loses_all_of_its_writes_and_none_of_the_others(spark, store):
     def fail_halfway(draft):
         draft.append(LOG, rows_of(spark, (1, 1, 1)))
