@@ -1,12 +1,14 @@
 """Looking rows up in other tables, whatever the size of either side and however hot a key is."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.skew import hot_key_test, salted_join
+from hoopmart.sources.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return True
 
 
+def measured(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """`rows`, written out for the length of a block unless they are known to be few.
+
+    A few rows that come out of large tables then pass the size check of later lookups.
+    """
+    return nullcontext(rows) if fits_broadcast(rows) else materialized(rows)
+
+
 def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
     """Join each lookup table to `rows`, which must hold all the join columns.
 

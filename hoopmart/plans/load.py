@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.times import Moment, timestamp, to_datetime
 from hoopmart.operators.changes import apply_changes
+from hoopmart.operators.joins import Lookup, fits_broadcast, lookup, measured
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.plans.extract import DEFAULT_LOOKBACK_DAYS, Extract, LoadMode, LoadWindow
 from hoopmart.session import in_background, run_together
@@ -165,23 +166,17 @@ class _Load:
         with self.warehouse.transaction() as transaction, ExitStack() as scratch:
             extract = self._extract(transaction)
             periods, matches = extract.all_rows(PERIOD), extract.all_rows(MATCH)
-            context = Context.of_source(transaction, periods, matches)
-            changed = None
             if any(transaction.is_written(table) for fact in facts for table in fact.tables):
-                keys = scratch.enter_context(materialized(_taken_keys(extract)))
-                changed = ChangedKeys.of(keys, transaction.read(DIM_MATCH))
-
-            def write(fact: Fact, draft: Transaction) -> None:
-                incoming = extract.taken(fact.source)
-                if changed is None:
-                    plays = candidate_plays(fact, incoming)
-                else:
-                    revisited = changed.credited(draft.read(fact.loaded)), draft.read(fact.pending)
-                    plays = candidate_plays(fact, incoming, *revisited)
-                    plays = scratch.enter_context(materialized(plays))
-                store_facts(draft, fact, plays, context)
-
-            self._commit(transaction, {fact.source: partial(write, fact) for fact in facts})
+                plays = _gather_plays(transaction, extract, facts, scratch)
+                periods, matches = _cut_to_matches_of(union_all(plays), [periods, matches], scratch)
+            else:
+                plays = [candidate_plays(fact, extract.taken(fact.source)) for fact in facts]
+            context = Context.of_source(transaction, periods, matches)
+            writers = {
+                fact.source: partial(store_facts, fact=fact, plays=rows, context=context)
+                for fact, rows in zip(facts, plays, strict=True)
+            }
+            self._commit(transaction, writers)
 
     def finish(self, report: LoadReport, records_watermark: bool) -> None:
         """Forget the run's progress, and log the new watermark in the same commit."""
@@ -239,8 +234,30 @@ class _Load:
         transaction.upsert(PERIODS, extract.taken(PERIOD))
 
 
-def _taken_keys(extract: Extract) -> DataFrame:
-    return union_all(
+def _gather_plays(
+    warehouse: Snapshot, extract: Extract, facts: Sequence[Fact], scratch: ExitStack
+) -> list[DataFrame]:
+    """Per kind: the window's plays, all pending ones, and those of changed periods and matches."""
+    keys = union_all(
         extract.taken(table).selectExpr(f"'{table.name}' AS table_name", *table.key)
         for table in (MATCH, PERIOD)
     )
+    changed = ChangedKeys.of(scratch.enter_context(measured(keys)), warehouse)
+
+    def gather(fact: Fact) -> DataFrame:
+        revisited = changed.credited(warehouse, fact), warehouse.read(fact.pending)
+        plays = candidate_plays(fact, extract.taken(fact.source), *revisited)
+        return scratch.enter_context(materialized(plays))
+
+    return run_together(warehouse.spark, *(partial(gather, fact) for fact in facts))
+
+
+def _cut_to_matches_of(
+    plays: DataFrame, tables: Sequence[DataFrame], scratch: ExitStack
+) -> Sequence[DataFrame]:
+    """Cut large tables down to the plays' matches once, so that no later join moves them whole."""
+    if all(map(fits_broadcast, tables)):
+        return tables
+    match_ids = scratch.enter_context(measured(plays.select("match_id").distinct()))
+    is_played = Lookup(match_ids, ["match_id"], "left_semi")
+    return [scratch.enter_context(materialized(lookup(rows, is_played))) for rows in tables]

@@ -6,6 +6,7 @@ from hoopmart.queries.inputs import new_store
 from hoopmart.queries.shared_sql import REPLICATED
 from hoopmart.session import run_together
 from hoopmart.sources.scoreboard import ScoreboardFolder
+from hoopmart.sources.store import Store
 from hoopmart.streaming.early_facts import EarlyFactGate
 from hoopmart.streaming.job import StreamJob
 from hoopmart.streaming.live_scorers import LiveScorers
@@ -16,12 +17,16 @@ from hoopmart.streaming.replay import FeedReplay
 
 
 def _replayed[Job: StreamJob](spark: SparkSession, data_dir: str, job_class: type[Job]) -> Job:
+    """Run a job over the feed in two sittings, the second resuming from what the first stored."""
     source = ScoreboardFolder(spark, data_dir)
     job = job_class(new_store(spark, job_class.name))
     changes = job.narrow(source.changes())
     _, feed = run_together(spark, lambda: job.seed(source), lambda: FeedReplay(changes))
-    feed.play(job)
-    return job
+    feed.deliver()
+    job.drain(feed.stream())
+    resumed = job_class(Store(spark, job.store.root))
+    feed.play(resumed)
+    return resumed
 
 
 def stream_replication_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

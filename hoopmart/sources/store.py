@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import fits_broadcast
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.session import in_background, run_together
 from hoopmart.sources.files import FileSystem, no_rows, read_parquet, write_parquet
@@ -35,6 +36,7 @@ _SMALL_TABLE_BYTES = 1 << 20
 # Once a table has this many patches under this size, they are joined into one.
 _MANY_PATCHES = 16
 _SMALL_PATCH_BYTES = 128 << 20
+_TASKS_PER_PARTITION = 8
 
 
 def routing(target: str, stored_in: str) -> str:
@@ -258,12 +260,23 @@ class Transaction(Snapshot):
             rows = rows.selectExpr("*", f"{patch_no}L AS {_PATCH_NO}")
         elif REMOVED in rows.columns:
             rows = rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
-        # Unlike a repartition, a rebalance spreads a very large partition over several tasks.
-        if spread := [*split_by, *table.partition_by]:
-            rows = rows.hint("rebalance", *spread)
-        if order := [*spread, *table.sort_by]:
+        layout = [*split_by, *table.partition_by]
+        if layout:
+            rows = _gathered(rows, layout)
+        if order := [*layout, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
-        return self._store.write_folder(table, rows, split_by if patch_no else spread)
+        return self._store.write_folder(table, rows, split_by if patch_no else layout)
+
+
+def _gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows into few tasks, so files are large, but a hot one into many.
+
+    The salt spreads every partition a little, and the rebalance splits whatever is still too large.
+    """
+    if fits_broadcast(rows):
+        return rows.hint("rebalance", *columns)
+    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {_TASKS_PER_PARTITION}) AS salt")
+    return salted.hint("rebalance", *columns, "salt").drop("salt")
 
 
 def _patches(folders: Sequence[Folder]) -> list[Folder]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.changes import IS_DELETE, IS_UPSERT, POSITION
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.joins import Lookup, lookup, measured
 from hoopmart.operators.rows import struct_of, union_all
 from hoopmart.session import in_background, run_together
 from hoopmart.sources.catalog import (
@@ -203,10 +203,9 @@ class ChangeSet:
         """The changed scores or fouls, and the stored ones that other changes bear on."""
         incoming, revisited = self._images(fact.source), []
         if self.revisits_facts or snapshot.is_written(HELD_KEYS[fact.source]):
-            keys = self._changed_keys(snapshot, fact.source)
-            changed = ChangedKeys.of(keys, snapshot.read(DIM_MATCH))
-            loaded, pending = snapshot.read(fact.loaded), snapshot.read(fact.pending)
-            revisited = [changed.credited(loaded), changed.waiting(pending)]
+            keys = scratch.enter_context(measured(self._changed_keys(snapshot, fact.source)))
+            changed = ChangedKeys.of(keys, snapshot)
+            revisited = [changed.credited(snapshot, fact), changed.waiting(snapshot, fact)]
         return scratch.enter_context(materialized(candidate_plays(fact, incoming, *revisited)))
 
     def _apply_facts(self, fact: Fact, plays: Future[DataFrame], transaction: Transaction) -> None:

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.times import month_of, time_key, whole_second
-from hoopmart.operators.joins import Lookup, fits_broadcast, lookup
+from hoopmart.operators.joins import Lookup, lookup, measured
 from hoopmart.operators.merge import merge_type1
 from hoopmart.sources.catalog import SourceTable
-from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Transaction
 from hoopmart.warehouse.tables import DIM_TIME, DIM_VENUE, REJECTED_MATCH, Dimension
 
@@ -93,10 +92,7 @@ def merge_dimension(
     """
     if whole_rows:
         rows = as_whole_rows(dimension, rows)
-    # Rows that come out of large tables are written first. That shows whether they are few enough
-    # to be merged without shuffling the dimension.
-    needs_size = transaction.is_written(dimension) and not fits_broadcast(rows)
-    with materialized(rows) if needs_size else nullcontext(rows) as incoming:
+    with measured(rows) if transaction.is_written(dimension) else nullcontext(rows) as incoming:
         changed = merge_type1(
             transaction.read(dimension),
             incoming,

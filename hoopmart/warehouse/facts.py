@@ -73,29 +73,35 @@ class ChangedKeys:
     in_months: str
 
     @classmethod
-    def of(cls, keys: DataFrame, stored_matches: DataFrame) -> "ChangedKeys":
+    def of(cls, keys: DataFrame, snapshot: Snapshot) -> "ChangedKeys":
         """Find the months in which the keys can have loaded facts."""
         is_changed = Lookup(keys, ["match_id"], "left_semi", may_be_hot=False)
-        return cls(keys, filed_with(lookup(stored_matches, is_changed)))
+        return cls(keys, filed_with(lookup(snapshot.read_versions(DIM_MATCH), is_changed)))
 
-    def waiting(self, pending: DataFrame) -> DataFrame:
+    def waiting(self, snapshot: Snapshot, fact: Fact) -> DataFrame:
         """The pending facts of the changed teams and matches; a fact can be listed twice."""
-        teams = self.keys.where("table_name = 'team'")
+        pending, teams = snapshot.read(fact.pending), self.keys.where("table_name = 'team'")
         return union_all(
-            lookup(pending, Lookup(keys.select(column), [column], "left_semi"))
+            lookup(pending, Lookup(keys, [column], "left_semi"))
             for keys, column in ((teams, "team_id"), (self.keys, "match_id"))
         )
 
-    def credited(self, loaded: DataFrame) -> DataFrame:
+    def credited(self, snapshot: Snapshot, fact: Fact) -> DataFrame:
         """The loaded facts of the changed periods, and those of their matches that have none."""
         own_period = f"IF(table_name = 'period', period_id, {_NO_PERIOD})"
         slots = self.keys.selectExpr(
             "match_id", f"explode(array({own_period}, {_NO_PERIOD})) AS slot"
         )
-        facts = loaded.where(self.in_months).selectExpr(
-            "*", f"IF(is_home_fallback, {_NO_PERIOD}, period_id) AS slot"
+
+        def with_slot(loaded: DataFrame) -> DataFrame:
+            slot = f"IF(is_home_fallback, {_NO_PERIOD}, period_id) AS slot"
+            return loaded.where(self.in_months).selectExpr("*", slot)
+
+        return lookup(
+            with_slot(snapshot.read(fact.loaded)),
+            Lookup(slots, ["match_id", "slot"], "left_semi"),
+            keys_like=with_slot(snapshot.read_versions(fact.loaded)),
         )
-        return lookup(facts, Lookup(slots, ["match_id", "slot"], "left_semi"))
 
 
 def filed_with(matches: DataFrame) -> str:

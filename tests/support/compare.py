@@ -47,7 +47,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> list[dict]
     actual = Counter(_comparable([row[name] for name in types]) for row in rows)
     expected = Counter(map(_comparable, statement.fetchall()))
     assert actual == expected, (
-        f"extra: {list(actual - expected)[:5]}, missing: {list(expected - actual)[:5]}"
+        f"{data_dir}: extra {list(actual - expected)[:5]}, missing {list(expected - actual)[:5]}"
     )
     return rows
 

@@ -74,7 +74,10 @@ def test_a_first_load_conforms_rows_and_parks_what_it_cannot_resolve(loaded_leag
     assert watermark_of(league.warehouse) == LOADED_AT
 
 
-def test_a_routine_load_merges_corrects_and_retries(league):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_routine_load_merges_corrects_and_retries(league, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
     team_sk = league.row(DIM_TEAM, 30)["team_sk"]
     source = league.edited_source(
         EDITED_AT,

@@ -1,11 +1,13 @@
-"""Every ready-made query against the SQL statement that stands beside it."""
+"""Every ready-made query against the SQL statement beside it, on messy, sample and empty tables."""
 
 import inspect
 import re
+from functools import partial
 
 import pytest
 
 from hoopmart.queries import all_queries
+from hoopmart.session import run_together
 from tests.support.compare import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
@@ -36,14 +38,14 @@ def assert_keys_pair_up(rows: list[dict]) -> None:
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql_on_messy_rows(spark, messy_dir, name):
-    result = QUERIES[name](spark, messy_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    rows = assert_matches_sql(result, STATEMENTS[name], messy_dir)
-    assert rows, "the made-up rows should give every query something to find"
-    assert_keys_pair_up(rows)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_equals_its_sql_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), STATEMENTS[name], empty_dir)
+def test_query_equals_its_sql(spark, messy_dir, sample_dir, empty_dir, name):
+    def check(data_dir):
+        result = QUERIES[name](spark, data_dir)
+        rows = assert_matches_sql(result, STATEMENTS[name], data_dir)
+        assert_keys_pair_up(rows)
+        return result, rows
+
+    checks = (partial(check, data_dir) for data_dir in (messy_dir, sample_dir, empty_dir))
+    (messy_result, messy_rows), *_ = run_together(spark, *checks)
+    assert messy_rows, "the made-up rows should give every query something to find"
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(messy_result))
