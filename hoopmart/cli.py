@@ -30,6 +30,7 @@ from hoopmart.streaming.live_scorers import LiveScorers
 from hoopmart.streaming.live_scores import LiveScores
 from hoopmart.streaming.match_close import MatchCloser
 from hoopmart.streaming.monitors import LagMonitor, PassMonitor
+from hoopmart.streaming.polling import Poller
 from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.control import PASS_SECONDS
 from hoopmart.warehouse.deletes import DeletePolicy
@@ -86,10 +87,10 @@ def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _poll(spark: SparkSession, options: argparse.Namespace) -> int | None:
     """Keep the warehouse current by reading each table's changes from its saved position on."""
-    replicator, feed = _replicator(spark, options), _source(spark, options)
+    poller = Poller(_replicator(spark, options), _source(spark, options))
     if not options.once:
-        return replicator.start_polling(feed, options.every).awaitTermination()
-    return PROBLEMS_FOUND if any(done.status != "OK" for done in replicator.poll(feed)) else None
+        return poller.start(options.every).awaitTermination()
+    return PROBLEMS_FOUND if any(done.status != "OK" for done in poller.poll()) else None
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -139,7 +140,7 @@ def _invalidate(spark: SparkSession, options: argparse.Namespace) -> None:
         cache.invalidate_matches(store, listing, literal_rows(spark, {"match_id": "bigint"}, ids))
     elif options.closed_in:
         closer = MatchCloser(Store(spark, options.closed_in))
-        cache.invalidate_matches(store, listing, closer.closed_matches())
+        cache.invalidate_matches(store, listing, closer.closed_matches(options.since))
     else:
         cache.invalidate_prefix(store, listing, options.prefix)
 
@@ -256,6 +257,7 @@ def _parser() -> argparse.ArgumentParser:
     invalidate = command("invalidate", _invalidate)
     invalidate.add_argument("--listing", required=True, help="Parquet that lists the cache's keys")
     invalidate.add_argument("--results", required=True, help="the folder for both outcomes")
+    invalidate.add_argument("--since", type=to_datetime, help="skip matches found closed earlier")
     add = invalidate.add_mutually_exclusive_group().add_argument
     add("--prefix", default=cache.REPORT_PREFIX, help="drop every key that starts with this")
     add("--matches", type=int, nargs="+", metavar="ID", help="drop the reports of these matches")

@@ -32,6 +32,12 @@ DIMENSION_COLUMNS: Spellings = {
     "height_cm": ["altura", "estatura_cm"],
     "nationality": ["nacionalidad"],
 }
+MATCH_COLUMNS: Spellings = {
+    "match_id": ["id_Partido", "id_partido"],
+    "home_team_id": ["id_Local"],
+    "away_team_id": ["id_Visitante"],
+    "venue_id": ["id_Localidad"],
+}
 FACT_COLUMNS: Spellings = {
     "id": ["id"],
     "match_id": ["id_partido"],
@@ -66,6 +72,18 @@ def conform_dimension_payloads(
     return _conform(_parse(payloads, list(keys)), values, typed, ["natural_key", "entity_name"])
 
 
+def conform_match_payloads(payloads: DataFrame, columns: Spellings = MATCH_COLUMNS) -> DataFrame:
+    """Typed matches with their start in UTC, each with its `status` and its original `payload`.
+
+    A payload is 'rejected' without an id, or without a real time in a known zone.
+    """
+    spellings = {**columns, "starts_at": TIME_KEYS}
+    values = {column: first_filled("fields", keys) for column, keys in spellings.items()}
+    typed = {column: as_integer(column, "drop") for column in columns}
+    typed["starts_at"] = f"convert_timezone(zone, 'UTC', {as_local_time('starts_at')})"
+    return _conform(_parse_with_zone(payloads, ["match"]), values, typed, ["match_id", "starts_at"])
+
+
 def conform_fact_payloads(
     payloads: DataFrame, measures: Spellings = FACT_MEASURES, columns: Spellings = FACT_COLUMNS
 ) -> DataFrame:
@@ -95,19 +113,10 @@ def times_in_utc(payloads: DataFrame) -> DataFrame:
 
     A time that a clock change skips or repeats takes the offset in force before the change.
     """
-    zones = ", ".join(map(repr, _known_zones(payloads.sparkSession)))
     return (
-        _parse(payloads, ["match", "score", "foul"], "tz_name")
-        .selectExpr(
-            "payload_id",
-            f"{first_filled('fields', TIME_KEYS)} AS sent",
-            "coalesce(tz_name, 'UTC') AS zone",
-        )
-        .selectExpr(
-            "payload_id",
-            f"{as_local_time('sent')} AS local_ts",
-            f"IF(zone IN ({zones}), zone, NULL) AS zone",
-        )
+        _parse_with_zone(payloads, ["match", "score", "foul"])
+        .selectExpr("payload_id", "zone", f"{first_filled('fields', TIME_KEYS)} AS sent")
+        .selectExpr("payload_id", "zone", f"{as_local_time('sent')} AS local_ts")
         .selectExpr(
             "payload_id",
             "local_ts",
@@ -145,6 +154,13 @@ def _parse(payloads: DataFrame, tables: Sequence[str], *more_columns: str) -> Da
     )
 
 
+def _parse_with_zone(payloads: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """The same with the `zone` of its times: UTC if it names none, null if the name is unknown."""
+    known = ", ".join(map(repr, _known_zones(payloads.sparkSession)))
+    zone = f"CASE WHEN tz_name IS NULL THEN 'UTC' WHEN tz_name IN ({known}) THEN tz_name END"
+    return _parse(payloads, tables, f"{zone} AS zone")
+
+
 def _by_table(spellings: Spellings) -> str:
     cases = (
         f"WHEN '{table}' THEN {first_filled('fields', keys)}" for table, keys in spellings.items()
@@ -156,7 +172,7 @@ def _conform(
     parsed: DataFrame, values: Mapping[str, str], typed: Mapping[str, str], required: Sequence[str]
 ) -> DataFrame:
     """Pick the `values` out of the fields, convert them as `typed` says, and add the status."""
-    carried = ("payload_id", "table_name", "payload", "fields")
+    carried = parsed.columns
     status = f"""CASE WHEN fields IS NULL THEN 'malformed'
                       WHEN {" OR ".join(f"{column} IS NULL" for column in required)} THEN 'rejected'
                       ELSE 'ok' END AS status"""

@@ -60,6 +60,15 @@ FROM parsed WHERE table_name IN ('venue', 'team', 'player')
 """
 
 
+def conform_match_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the match payloads, quarantine the bad ones, and list them all.
+
+    A match can't be stored without its start, so it is 'rejected' if that can't be brought to UTC.
+    """
+    conformed = payloads.conform_match_payloads(ScoreboardFolder(spark, data_dir).payloads())
+    return payloads.store_payloads(new_store(spark, "payloads"), "match_payloads", conformed)
+
+
 def conform_fact_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the score and foul payloads, quarantine the bad ones, and list them all.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.times import timestamp, to_datetime
+from hoopmart.functions.times import Moment, timestamp, to_datetime, utc_now, within
 from hoopmart.operators.changes import IS_WRITE
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import union_all
@@ -33,7 +33,10 @@ SESSIONS = Table(
     },
     key=["match_id", "first_commit"],
 )
-CLOSED_MATCHES = Table("closed_matches", {"match_id": "bigint", "closes_at": "timestamp_ntz"})
+CLOSED_MATCHES = Table(
+    "closed_matches",
+    {"match_id": "bigint", "closes_at": "timestamp_ntz", "announced_at": "timestamp_ntz"},
+)
 
 _CLOCK_NOTE = "closed_until"
 _BEGINNING = "0001-01-01"
@@ -60,7 +63,7 @@ class MatchCloser(StreamJob):
                 run_together(
                     transaction.spark,
                     lambda: transaction.upsert(SESSIONS, changed),
-                    lambda: _announce(transaction, stored, changed),
+                    lambda: _advance_clock(transaction, stored, changed),
                 )
 
     def close_all(self) -> None:
@@ -68,7 +71,7 @@ class MatchCloser(StreamJob):
         with self.store.transaction() as transaction:
             clock = timestamp(transaction.notes.get(_CLOCK_NOTE, _BEGINNING))
             still_open = transaction.read(SESSIONS).where(f"closes_at >= {clock}")
-            closed = transaction.append(CLOSED_MATCHES, still_open)
+            closed = _announce(transaction, still_open)
             if end := closed.selectExpr("max(closes_at) + INTERVAL 1 SECOND").first()[0]:
                 transaction.notes[_CLOCK_NOTE] = end.isoformat()
 
@@ -76,9 +79,9 @@ class MatchCloser(StreamJob):
         """Every session so far, open or closed."""
         return self.store.read(SESSIONS)
 
-    def closed_matches(self) -> DataFrame:
-        """The announcements, which cache invalidation takes as its input."""
-        return self.store.read(CLOSED_MATCHES)
+    def closed_matches(self, since: Moment | None = None) -> DataFrame:
+        """The announcements, or those made `since` a time, as input for cache invalidation."""
+        return self.store.read(CLOSED_MATCHES).where(within("announced_at", since, None))
 
 
 def _merge_sessions(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -120,7 +123,12 @@ def _merge_sessions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _announce(transaction: Transaction, stored: DataFrame, changed: DataFrame) -> None:
+def _announce(transaction: Transaction, sessions: DataFrame) -> DataFrame:
+    stamped = sessions.selectExpr("*", f"{timestamp(utc_now())} AS announced_at")
+    return transaction.append(CLOSED_MATCHES, stamped)
+
+
+def _advance_clock(transaction: Transaction, stored: DataFrame, changed: DataFrame) -> None:
     """Advance the clock, and announce the sessions it has passed and closed ones that changed."""
     newest = changed.selectExpr("max(last_commit)").first()[0]
     if newest is None:
@@ -130,5 +138,5 @@ def _announce(transaction: Transaction, stored: DataFrame, changed: DataFrame) -
     is_untouched = Lookup(changed, SESSIONS.key, "left_anti", may_be_hot=False)
     were_open = lookup(stored.where(f"closes_at >= {timestamp(before)}"), is_untouched)
     candidates = union_all([were_open, changed.where(f"NOT {REMOVED}")])
-    transaction.append(CLOSED_MATCHES, candidates.where(f"closes_at < {timestamp(now)}"))
+    _announce(transaction, candidates.where(f"closes_at < {timestamp(now)}"))
     transaction.notes[_CLOCK_NOTE] = now.isoformat()

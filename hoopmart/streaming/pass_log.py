@@ -1,5 +1,6 @@
 """What the replicator records about a pass: each table's new position and its metrics."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -16,6 +17,8 @@ from hoopmart.sources.store import Transaction
 from hoopmart.warehouse.control import MESSAGE_LENGTH, Checkpoints, append_log
 from hoopmart.warehouse.tables import CONTROL_LOG, RUN_LOG
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TablePass:
@@ -89,6 +92,8 @@ class PassLog:
             partial(append_log, transaction, CONTROL_LOG, positions),
             partial(append_log, transaction, RUN_LOG, metrics),
         )
+        read = {done.table_name: done.rows_read for done in passes}
+        log.info("read %s, lag in seconds: %s", read, self.lag_seconds)
         return passes
 
     @property

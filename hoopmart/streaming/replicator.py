@@ -1,7 +1,7 @@
 """The replicator, which keeps the star schema current from the change feed."""
 
 import logging
-from collections.abc import Callable, Container, Iterable
+from collections.abc import Callable, Container, Iterable, Mapping
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
@@ -14,8 +14,7 @@ from hoopmart.session import run_together
 from hoopmart.sources.catalog import CHANGE_COLUMNS, TABLE_NAMES, SourceTable, tables_named
 from hoopmart.sources.feed import IS_INVALID, has_key, is_of, per_table
 from hoopmart.sources.files import no_rows
-from hoopmart.sources.scoreboard import ChangeTables
-from hoopmart.sources.scratch import materialized, scratch_path
+from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.streaming.apply import FACT_CONTEXT, ChangeSet, newest_states
 from hoopmart.streaming.archive import append_unseen
@@ -54,15 +53,15 @@ class Replicator(StreamJob):
         clock: Callable[[], datetime] = utc_now,
     ) -> None:
         super().__init__(warehouse)
-        self._tables = tables_named(tables)
+        self.tables = tables_named(tables)
         # The name also names the stream's checkpoint, which only holds for this choice of tables.
-        self.name = "-".join(["replicator", *(table.name for table in self._tables)])
+        self.name = "-".join(["replicator", *(table.name for table in self.tables)])
         self._deletes = deletes
         self._isolate_errors = isolate_errors
-        self._clock = clock
+        self.clock = clock
 
     def narrow(self, changes: DataFrame) -> DataFrame:
-        return changes.where(is_of(self._tables))
+        return changes.where(is_of(self.tables))
 
     def start(self, changes: DataFrame, every: str | None = PASS_INTERVAL) -> StreamingQuery:
         """Apply what an earlier run had to hold, then follow the stream."""
@@ -78,67 +77,40 @@ class Replicator(StreamJob):
     def apply(self, batch: DataFrame) -> list[TablePass]:
         """Make one pass over any batch of changes. A batch with nothing new leaves no trace."""
         with self.store.transaction() as transaction:
-            return self._pass(transaction, self.narrow(batch))
+            outcome = self.make_pass(transaction, self.narrow(batch))
+            return outcome.record(transaction, self.tables) if outcome else []
 
-    def poll(self, feed: ChangeTables) -> list[TablePass]:
-        """Make one pass from each table's saved position to the end of the feed.
-
-        This suits a feed that grows in the order of its positions, as a database's own change
-        tables do. Changes that can turn up behind the saved position need the stream.
-        """
-        with self.store.transaction() as transaction:
-            checkpoints, feed_end = run_together(
-                transaction.spark,
-                partial(Checkpoints.of_warehouse, transaction),
-                feed.newest_position,
-            )
-            positions = {table: checkpoints.position(table) for table in self._tables}
-            with materialized(feed.changes_after(positions, feed_end)) as unread:
-                return self._pass(transaction, unread, is_poll=True, feed_end=feed_end)
-
-    def start_polling(self, feed: ChangeTables, every: str = PASS_INTERVAL) -> StreamingQuery:
-        """`poll` without end. Spark can't stream from a database, so a rate source keeps time."""
-        spark = self.store.spark
-        return (
-            spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
-            .writeStream.foreachBatch(lambda tick, batch_id: self.poll(feed))
-            .option("checkpointLocation", scratch_path(spark, "ticks"))
-            .trigger(processingTime=every)
-            .start()
-        )
-
-    def _pass(
-        self,
-        transaction: Transaction,
-        batch: DataFrame,
-        is_poll: bool = False,
-        feed_end: bytes | None = None,
-    ) -> list[TablePass]:
+    def make_pass(self, transaction: Transaction, batch: DataFrame) -> PassLog | None:
+        """Apply the batch and what is held. Returns what to log, or None if nothing was due."""
         held = no_rows(transaction.spark, CHANGE_COLUMNS)
         for table in self._held_tables(transaction):
             held = held.union(transaction.read(HELD_CHANGES[table]))
         newest = partial(newest_states, batch, held, transaction.read(CHANGE_LOG))
         with ExitStack() as scratch:
-            (unseen, tallies), states, checkpoints = run_together(
+            (unseen, tallies), states, saved = run_together(
                 transaction.spark,
                 partial(_land, transaction, batch, held),
                 lambda: scratch.enter_context(materialized(newest())),
                 partial(Checkpoints.of_warehouse, transaction),
             )
-            if not (tallies or self._held_tables(transaction) or is_poll):
+            if not tallies and not self._held_tables(transaction):
                 transaction.roll_back()
-                return []
-            errors = self._write_tables(transaction, unseen.union(held), states, changed=tallies)
+                return None
+            errors, _ = run_together(
+                transaction.spark,
+                partial(self._write_tables, transaction, unseen.union(held), states, tallies),
+                partial(_quarantine, transaction, unseen, tallies),
+            )
+        return PassLog(saved, tallies, errors, self.clock())
 
-        if any(tally.rows_invalid for tally in tallies.values()):
-            _quarantine(transaction, unseen)
-        entries = PassLog(checkpoints, tallies, errors, self._clock(), feed_end)
-        read = {name: tally.rows_read for name, tally in tallies.items()}
-        log.info("read %s, lag in seconds: %s", read, entries.lag_seconds)
-        return entries.record(transaction, self._tables)
+    def survive(self, error: BaseException, consequence: str) -> None:
+        """Log an error and what follows from it, or raise it if errors are not to be isolated."""
+        if not self._isolate_errors:
+            raise error
+        log.error(consequence, exc_info=error)
 
     def _held_tables(self, snapshot: Snapshot) -> list[SourceTable]:
-        return [table for table in self._tables if snapshot.is_written(HELD_CHANGES[table])]
+        return [table for table in self.tables if snapshot.is_written(HELD_CHANGES[table])]
 
     def _write_tables(
         self,
@@ -152,17 +124,15 @@ class Replicator(StreamJob):
         revisits_facts = any(table.name in changed for table in FACT_CONTEXT)
         due = [
             table
-            for table in self._tables
+            for table in self.tables
             if table.name in changed or table in held or (revisits_facts and table in FACT_SOURCES)
         ]
         transaction.create(*ALL_TABLES)
-        self._deletes.record(transaction, self._tables)
-        change_set = ChangeSet(changes, states, revisits_facts, self._clock(), self._deletes)
+        self._deletes.record(transaction, self.tables)
+        change_set = ChangeSet(changes, states, revisits_facts, self.clock(), self._deletes)
         errors = change_set.apply(transaction, due)
         for table, error in errors.items():
-            if not self._isolate_errors:
-                raise error
-            log.error("holding the changes of %s", table.name, exc_info=error)
+            self.survive(error, f"holding the changes of {table.name}")
             change_set.hold(transaction, table)
         for table in set(held).difference(errors):
             transaction.clear(HELD_CHANGES[table])
@@ -179,7 +149,9 @@ def _land(
     return unseen, tally_changes(unseen.union(held))
 
 
-def _quarantine(transaction: Transaction, changes: DataFrame) -> None:
+def _quarantine(transaction: Transaction, changes: DataFrame, tallies: Mapping[str, Tally]) -> None:
+    if not any(tally.rows_invalid for tally in tallies.values()):
+        return
     reason = per_table(lambda table: f"IF({has_key(table)}, 'no_{table.required}', 'no_key')")
     invalid = changes.where(IS_INVALID).selectExpr("*", f"{reason} AS reason")
     transaction.append(QUARANTINED_CHANGES, invalid)

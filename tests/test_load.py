@@ -6,6 +6,7 @@ import pytest
 
 from hoopmart.plans.extract import LoadWindow
 from hoopmart.plans.load import run_load
+from hoopmart.queries.dimensions import surrogate_key_maps
 from hoopmart.sources.catalog import SCORE
 from hoopmart.warehouse.control import Checkpoints
 from hoopmart.warehouse.tables import (
@@ -101,6 +102,14 @@ def test_a_routine_load_merges_corrects_and_retries(league, request, is_large):
     assert league.warehouse.read(SCORES.pending).isEmpty()
 
 
+def test_later_surrogate_keys_exceed_the_earlier_which_stay(spark, messy_dir):
+    keys = surrogate_key_maps(spark, messy_dir).collect()
+    assert all(row.first_sk == (row.surrogate_key if row.load_no == 1 else None) for row in keys)
+    for name in ("team", "player", "match"):
+        own = sorted((row.surrogate_key, row.load_no) for row in keys if row.dimension_name == name)
+        assert own[0][0] > 0 and own == sorted(own, key=lambda pair: pair[1])
+
+
 def test_an_empty_window_writes_only_the_watermark(league):
     before = league.warehouse.snapshot()
     run_load(league.source, league.warehouse, NEXT_RUN)

@@ -9,10 +9,11 @@ from zoneinfo import ZoneInfo, available_timezones
 import pyarrow.parquet as pq
 
 from hoopmart.plans import payloads
-from hoopmart.queries.payloads import normalize_utc
+from hoopmart.queries.payloads import conform_match_payloads, normalize_utc
 from hoopmart.sources.catalog import PAYLOAD_COLUMNS
 from hoopmart.sources.files import literal_rows
 from tests.support.compare import sorted_values
+from tests.support.tables import write_export
 
 ZONES = available_timezones()
 
@@ -71,6 +72,28 @@ def test_clock_changes_impossible_dates_and_unknown_zones(spark):
     assert [row[1:] for row in converted] == [in_utc_by_hand(*case) for case in cases]
 
 
+def test_a_match_needs_an_id_and_a_start_in_a_known_zone(spark, tmp_path):
+    match = {"id_Partido": "", "id_partido": " 7.9 ", "id_Local": 0, "id_Visitante": "dos"}
+    evening = {"fecha_hora": "2025-10-01T18:00:00"}
+    cases = [
+        (json.dumps(match | evening), "America/Guatemala"),
+        (json.dumps(match | evening), "Nowhere/Special"),
+        (json.dumps(evening), None),
+        ("[]", None),
+    ]
+    rows = [
+        dict(payload_id=number, table_name="match", payload=text, tz_name=zone)
+        for number, (text, zone) in enumerate(cases)
+    ]
+    conformed = conform_match_payloads(spark, write_export(tmp_path, raw_payloads=rows * 2))
+    assert sorted_values(conformed.drop("table_name")) == [
+        (0, 7, 0, None, None, datetime(2025, 10, 2), "ok"),
+        (1, 7, 0, None, None, None, "rejected"),
+        (2, None, None, None, None, datetime(2025, 10, 1, 18), "rejected"),
+        (3, None, None, None, None, None, "malformed"),
+    ]
+
+
 def test_numbers_are_read_exactly_or_not_at_all(spark):
     nearest = {
         "2.5": 3,

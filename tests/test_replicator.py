@@ -17,6 +17,7 @@ from hoopmart.queries.replication import CDC_REPLICATE_SQL
 from hoopmart.sources.catalog import FOUL, MATCH, PERIOD, PLAYER, SCORE, TEAM, VENUE
 from hoopmart.sources.feed import stream_changes
 from hoopmart.sources.scoreboard import ScoreboardFolder
+from hoopmart.streaming.polling import Poller
 from hoopmart.streaming.replay import FeedReplay, measure_freshness
 from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.control import Checkpoints
@@ -193,7 +194,7 @@ def test_a_crash_before_the_checkpoint_doubles_nothing(spark, league, tmp_path):
 def test_polling_goes_on_from_the_saved_position(spark, league, tmp_path):
     changes = [renaming(1, "Hawks"), change(2, INSERT, VENUE, 3, "West Gym")]
     feed = ScoreboardFolder(spark, write_export(tmp_path / "export", cdc_changes=changes))
-    query = league.replicator(tables=["team"]).start_polling(feed, every="0 seconds")
+    query = Poller(league.replicator(tables=["team"]), feed).start(every="0 seconds")
     try:
         deadline = time.monotonic() + 120
         while len(query.recentProgress) < 2 and time.monotonic() < deadline:

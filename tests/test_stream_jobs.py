@@ -1,11 +1,14 @@
 """The smaller stream jobs, fed out of order, with repeats, and restarted after every batch."""
 
+import os
 import random
+import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from hoopmart.functions.times import utc_now
 from hoopmart.operators.changes import INSERT
 from hoopmart.queries import streams
 from hoopmart.sources.catalog import MATCH, SCORE
@@ -55,6 +58,16 @@ def test_order_cuts_and_restarts_do_not_matter(
     assert_matches_sql(result_of(job), sql, messy_dir)
 
 
+def test_a_file_that_turns_up_with_an_old_date_is_still_read(spark, store, tmp_path):
+    archive, folder = ChangeArchive(store), tmp_path / "feed"
+    deliver(folder, basket(2, 1))
+    archive.drain(stream_changes(spark, str(folder)))
+    deliver(folder, basket(1, 1))
+    os.utime(folder / "1.parquet", (0, time.time() - 30 * 86_400))
+    archive.drain(stream_changes(spark, str(folder)))
+    assert sorted_values(archive.changes(), "id") == [(1,), (2,)]
+
+
 def test_a_waiting_fact_is_released_once(store):
     gate = EarlyFactGate(store)
     match = change(9, INSERT, MATCH, 4, datetime(2025, 11, 5), 10, 20, 1)
@@ -81,5 +94,7 @@ def test_a_match_closes_when_the_feed_moves_on_and_again_when_a_straggler_bridge
     assert announced() == [(1, "01:00"), (1, "01:50")]
     feed(closer, basket(55, 1))
     assert sorted_values(closer.sessions(), "match_id", "changes") == [(1, 4), (2, 1)]
+    feed_ended_at = utc_now()
     closer.close_all()
+    assert sorted_values(closer.closed_matches(since=feed_ended_at), "match_id") == [(2,)]
     assert announced() == [(1, "01:00"), (1, "01:50"), (1, "01:50"), (2, "03:50")]
