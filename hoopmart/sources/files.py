@@ -34,7 +34,7 @@ def literal_rows(
 
 def read_parquet(spark: SparkSession, columns: Columns, *paths: str, **options: Any) -> DataFrame:
     """Read Parquet with a declared schema, which also spares the job that would infer one."""
-    return spark.read.schema(ddl(columns)).parquet(*paths, **options)
+    return spark.read.schema(ddl(columns)).options(**options).parquet(*paths)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

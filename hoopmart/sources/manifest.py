@@ -17,12 +17,15 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table: its schema, its key if it takes upserts, and the layout of its files."""
+    """A stored table: its schema, its key if it takes upserts, and the layout of its files.
+
+    `partition_by` names a date or integer column that is never null.
+    """
 
     name: str
     columns: Columns
     key: Sequence[str] = ()
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     sort_by: Sequence[str] = ()
 
     @classmethod
@@ -35,14 +38,14 @@ class Table:
 class Folder:
     """Parquet files that were written together.
 
-    `patch_no` is 0 for a table's base, and counts up over the batches added since. `superseded`
-    names the partitions of a base folder that have been rewritten elsewhere.
+    `patch_no` is 0 for a table's base, and counts up over the batches added since. In the base of a
+    partitioned table, `partitions` names the subfolders that have not been rewritten elsewhere.
     """
 
     path: str
     size: int
     patch_no: int = 0
-    superseded: Sequence[str] = ()
+    partitions: Sequence[str] = ()
 
 
 @dataclass

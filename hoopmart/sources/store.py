@@ -9,8 +9,8 @@ the table is read; its cost follows the size of the batch. No data file is overw
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import partial
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,8 @@ _PATCH_NO = "patch_no"
 _SMALL_TABLE_BYTES = 1 << 20
 # Once a table has this many patches under this size, they are joined into one.
 _MANY_PATCHES = 16
-_SMALL_PATCH_BYTES = 128 << 20
+_SMALL_FOLDER_BYTES = 128 << 20
+# A large write gives each partition at least this many tasks.
 _TASKS_PER_PARTITION = 8
 
 
@@ -112,12 +113,11 @@ class Snapshot:
         scans, flat = [], []
         for folder in folders:
             location = f"{self._store.root}/{folder.path}"
-            if folder.patch_no or not table.partition_by:
-                flat.append(location)
-            elif folder.superseded:
-                scans.append(read(location).where(f"NOT {_is_in(table, folder.superseded)}"))
+            if folder.partitions:
+                paths = (f"{location}/{partition}" for partition in folder.partitions)
+                scans.append(read(*paths, basePath=location))
             else:
-                scans.append(read(location))
+                flat.append(location)
         if flat:
             scans.append(read(*flat, recursiveFileLookup=True))
         return union_all(scans)
@@ -169,11 +169,11 @@ class Transaction(Snapshot):
             self._join_small_patches(table)
         lead = tables[0]
         patch_no = max(map(self._next_patch_no, tables))
-        for column in lead.partition_by:
+        if column := lead.partition_by:
             rows = rows.withColumn(column, F.expr(f"IF({TARGET} = '{lead.name}', {column}, NULL)"))
         path = self._write_files(lead, rows, patch_no, split_by=[TARGET])
         for table in tables:
-            if folder := self._store.find_folder(f"{path}/{TARGET}={table.name}", patch_no):
+            if folder := self._store.find_folder(table, f"{path}/{TARGET}={table.name}", patch_no):
                 self._set_folders(table, [*self.folders(table), folder])
 
     def compact(self, table: Table) -> None:
@@ -181,26 +181,25 @@ class Transaction(Snapshot):
 
         Only the partitions in which a patch adds or replaces a row are rewritten.
         """
-        patches = _patches(self.folders(table))
-        bases = [folder for folder in self.folders(table) if not folder.patch_no]
-        if not patches:
+        folders = self.folders(table)
+        bases = [folder for folder in folders if not folder.patch_no]
+        if bases == folders:
             return
-        if not table.key:
-            rows = self._scan(table, patches)
-        elif not table.partition_by or not bases:
-            rows, bases = self.read(table), []
-        else:
-            patched = self._scan(table, patches)
-            replaced = self._scan(table, bases).join(patched, list(table.key), "left_semi")
-            touched = patched.unionByName(replaced)
-            partitions = touched.selectExpr(f"collect_set({_partition(table)})").first()[0]
-            rows = self.read(table).where(_is_in(table, partitions))
-            bases = [
-                replace(base, superseded=sorted({*base.superseded, *partitions})) for base in bases
+        if table.partition_by:
+            touched = self._patched_partitions(table)
+            listed = ", ".join(map(repr, touched)) or "NULL"
+            rows = self.read(table).where(f"({_partition_name(table)}) IN ({listed})")
+            kept = [
+                Folder(base.path, base.size, partitions=untouched)
+                for base in bases
+                if (untouched := [name for name in base.partitions if name not in touched])
             ]
-        if not table.partition_by:
-            rows = rows.hint("rebalance")
-        self._set_folders(table, [*bases, self._write(table, rows)])
+        elif table.key:
+            rows, kept = self.read(table).hint("rebalance"), []
+        else:
+            kept = [base for base in bases if base.size >= _SMALL_FOLDER_BYTES]
+            rows = self._scan(table, [one for one in folders if one not in kept]).hint("rebalance")
+        self._set_folders(table, [*kept, self._write(table, rows)])
 
     def attempt_each[Step](
         self, writers: Mapping[Step, Callable[["Transaction"], None]]
@@ -240,18 +239,25 @@ class Transaction(Snapshot):
     def _next_patch_no(self, table: Table) -> int:
         return max((folder.patch_no + 1 for folder in self.folders(table)), default=0)
 
+    def _patched_partitions(self, table: Table) -> list[str]:
+        """The partitions that a patch adds a row to or takes one from."""
+        rows = self._scan(table, _patches(self.folders(table)))
+        if table.key:
+            rows = self.read_versions(table).join(rows, list(table.key), "left_semi")
+        return rows.selectExpr(f"collect_set({_partition_name(table)})").first()[0]
+
     def _join_small_patches(self, table: Table) -> None:
         """Keep the folders few. Rows carry their patch's number, so their order is not lost."""
-        small = [one for one in _patches(self.folders(table)) if one.size < _SMALL_PATCH_BYTES]
+        small = [one for one in _patches(self.folders(table)) if one.size < _SMALL_FOLDER_BYTES]
         if len(small) >= _MANY_PATCHES:
             path = self._store.write_folder(table, self._scan(table, small).hint("rebalance"), ())
-            joined = self._store.find_folder(path, max(folder.patch_no for folder in small))
+            joined = self._store.find_folder(table, path, max(folder.patch_no for folder in small))
             others = [folder for folder in self.folders(table) if folder not in small]
             self._set_folders(table, [*others, joined])
 
     def _write(self, table: Table, rows: DataFrame, patch_no: int = 0) -> Folder:
         rows = rows.selectExpr(*table.columns, *([REMOVED] if REMOVED in rows.columns else []))
-        return self._store.find_folder(self._write_files(table, rows, patch_no), patch_no)
+        return self._store.find_folder(table, self._write_files(table, rows, patch_no), patch_no)
 
     def _write_files(
         self, table: Table, rows: DataFrame, patch_no: int, split_by: Sequence[str] = ()
@@ -260,7 +266,7 @@ class Transaction(Snapshot):
             rows = rows.selectExpr("*", f"{patch_no}L AS {_PATCH_NO}")
         elif REMOVED in rows.columns:
             rows = rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
-        layout = [*split_by, *table.partition_by]
+        layout = [*split_by, table.partition_by] if table.partition_by else split_by
         if layout:
             rows = _gathered(rows, layout)
         if order := [*layout, *table.sort_by]:
@@ -283,13 +289,9 @@ def _patches(folders: Sequence[Folder]) -> list[Folder]:
     return [folder for folder in folders if folder.patch_no]
 
 
-def _partition(table: Table) -> str:
-    """SQL for the name of the partition that a row belongs in."""
-    return f"concat_ws('/', {', '.join(table.partition_by)})"
-
-
-def _is_in(table: Table, partitions: Sequence[str]) -> str:
-    return f"{_partition(table)} IN ({', '.join(map(repr, partitions))})" if partitions else "false"
+def _partition_name(table: Table) -> str:
+    """SQL for the name of the subfolder that a row belongs in."""
+    return f"'{table.partition_by}=' || {table.partition_by}"
 
 
 class Store:
@@ -335,12 +337,16 @@ class Store:
         Removing them is left to the caller, who knows how long readers hold on to a snapshot.
         """
         with self.transaction() as now:
-            recent = self.manifests.recent(keep_commits)
-            listed = (one for state in recent for table in state.folders.values() for one in table)
-            in_use = {f"{self.root}/{folder.path.partition(f'/{TARGET}=')[0]}" for folder in listed}
-            homes = filter(self._files.exists, (f"{self.root}/{name}" for name in now.tables))
-            written = {path for home in homes for path in self._files.modified_times(home)}
-        return sorted(written - in_use)
+            in_use, parents = set(), {f"{self.root}/{name}" for name in now.tables}
+            for manifest in self.manifests.recent(keep_commits):
+                for folder in chain.from_iterable(manifest.folders.values()):
+                    location = f"{self.root}/{folder.path}"
+                    in_use.add(location.partition(f"/{TARGET}=")[0])
+                    in_use.update(f"{location}/{partition}" for partition in folder.partitions)
+                    if folder.partitions:
+                        parents.add(location)
+            listings = map(self._files.modified_times, filter(self._files.exists, parents))
+            return sorted(set(chain.from_iterable(listings)) - in_use)
 
     def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
         """Write rows of `table` to a new folder that no manifest lists yet, and return its path."""
@@ -348,9 +354,13 @@ class Store:
         write_parquet(rows, f"{self.root}/{path}", partition_by)
         return path
 
-    def find_folder(self, path: str, patch_no: int) -> Folder | None:
-        """A folder as manifests list it, if it exists."""
+    def find_folder(self, table: Table, path: str, patch_no: int) -> Folder | None:
+        """A folder of the table as manifests list it, if it exists."""
         location = f"{self.root}/{path}"
         if not self._files.exists(location):
             return None
-        return Folder(path, self._files.size(location), patch_no)
+        partitions = []
+        if table.partition_by and not patch_no:
+            names = (entry.rpartition("/")[2] for entry in self._files.modified_times(location))
+            partitions = sorted(name for name in names if name.startswith(f"{table.partition_by}="))
+        return Folder(path, self._files.size(location), patch_no, partitions)

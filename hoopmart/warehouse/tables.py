@@ -135,7 +135,7 @@ class Fact:
     def loaded(self) -> Table:
         """The fact table of the star."""
         columns = {**self._columns(), "match_month": "date"}
-        return Table(f"fact_{self.kind}", columns, ["id"], ["match_month"], sort_by=["match_id"])
+        return Table(f"fact_{self.kind}", columns, ["id"], "match_month", sort_by=["match_id"])
 
     @cached_property
     def pending(self) -> Table:

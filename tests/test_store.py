@@ -5,6 +5,7 @@ import random
 import time
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -20,7 +21,7 @@ from tests.support.faults import DiskFull
 
 COLUMNS = {"id": "bigint", "month": "int", "amount": "int"}
 PLAIN = Table("plain", COLUMNS, ["id"])
-MONTHLY = Table("monthly", COLUMNS, ["id"], ["month"])
+MONTHLY = Table("monthly", COLUMNS, ["id"], "month")
 LOG = Table("log", COLUMNS)
 
 
@@ -75,11 +76,27 @@ def test_compaction_rewrites_only_the_months_that_a_row_left_or_entered(store, a
     upsert(store, MONTHLY, (2, 4, 21))
     with store.transaction() as transaction:
         transaction.compact(MONTHLY)
-    _, rewritten = store.snapshot().folders(MONTHLY)
+    first, rewritten = store.snapshot().folders(MONTHLY)
+    assert first.partitions == ["month=1", "month=3"]
     assert sorted(os.listdir(f"{store.root}/{rewritten.path}")) == ["month=2", "month=4"]
     assert sorted_values(store.read(MONTHLY)) == [(1, 1, 10), (2, 4, 21), (3, 2, 30), (4, 3, 40)]
 
 
+def test_without_its_unused_folders_a_store_holds_each_row_once(spark, store, as_if_large):
+    upsert(store, MONTHLY, (1, 1, 10), (2, 2, 20))
+    for amount in (21, 22):
+        upsert(store, MONTHLY, (2, 2, amount))
+        with store.transaction() as transaction:
+            transaction.compact(MONTHLY)
+    assert store.unused_folders(keep_commits=5) == []
+
+    unused = store.unused_folders(keep_commits=1)
+    files = map(str, Path(store.root).rglob("*.parquet"))
+    kept = {file for file in files if not file.startswith(tuple(unused))}
+    assert kept == {urlparse(file).path for file in store.read(MONTHLY).inputFiles()}
+    assert sorted_values(spark.read.parquet(*kept), "amount") == [(10,), (22,)]
+
+
 def test_a_few_keys_filter_a_patched_table_before_its_patches_are_applied(spark, store, configure):
     with store.transaction() as transaction:
         for amount in (1, 2):
