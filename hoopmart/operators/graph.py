@@ -11,6 +11,7 @@ from hoopmart.operators.skew import hot_key_test, salted_join
 from hoopmart.sources.scratch import materialize
 
 _STEPS_PER_SWEEP = 8
+_MAX_SWEEPS = 50
 
 
 def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -80,7 +81,7 @@ def blend_with_neighbours(
     step_sizes = [*(1 / (1 - damping * math.cos(angle)) for angle in angles), 1.0]
 
     values = own_values
-    while True:
+    for _ in range(_MAX_SWEEPS):
         for size in step_sizes:
             of_other = values.selectExpr("node AS other", "value")
             residual = "sum(base + pull * value)"
@@ -96,3 +97,4 @@ def blend_with_neighbours(
         moved = values.selectExpr("coalesce(max(moved), 0)").first()[0]
         if moved * damping / (1 - damping) <= tolerance:
             return values.drop("moved")
+    raise ArithmeticError(f"the values still move by {moved} and can't be brought to {tolerance}")

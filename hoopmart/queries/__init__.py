@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SUPPORT_MODULES = ("inputs", "shared_sql")
+_SUPPORT_MODULES = ("faults", "inputs", "shared_sql")
 
 
 def all_queries() -> dict[str, Query]:

@@ -1,6 +1,5 @@
-"""Loads and replication put through made-up faults and repeated deliveries."""
+"""Recovery drills, to rehearse on a new cluster or file system what a failure leaves behind."""
 
-from collections.abc import Sequence
 from contextlib import suppress
 
 from pyspark.errors import StreamingQueryException
@@ -9,53 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.operators.rows import union_all
 from hoopmart.plans.load import run_load
 from hoopmart.plans.warehouse_status import facts_by_month, pass_totals, replication_status
+from hoopmart.queries.faults import CrashingReplicator, FaultyStore, InjectedFault
 from hoopmart.queries.inputs import (
     FEED_ENDS_AT,
     SNAPSHOT_AT,
     feed_replicator,
     new_store,
     warehouse_and_feed,
-    with_hex_lsn,
 )
 from hoopmart.queries.shared_sql import LOADED, REPLICATED
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.store import Store
-from hoopmart.streaming.archive import ChangeArchive
-from hoopmart.streaming.pass_log import TablePass
-from hoopmart.streaming.replay import FeedReplay
 from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.control import Checkpoints
 from hoopmart.warehouse.tables import DIM_PLAYER, FOULS
 
 
-class InjectedFault(RuntimeError):
-    """A failure raised on purpose."""
-
-
-class FaultyStore(Store):
-    """A view of a warehouse through which every write of one table fails."""
-
-    def __init__(self, store: Store, broken: Table) -> None:
-        super().__init__(store.spark, store.root)
-        self._broken = broken
-
-    def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        if table.name == self._broken.name:
-            raise InjectedFault(f"{table.name} can't be written")
-        return super().write_folder(table, rows, partition_by)
-
-
-class CrashingReplicator(Replicator):
-    """Dies once a batch's tables are committed, before the stream can save its position."""
-
-    def apply(self, batch: DataFrame) -> list[TablePass]:
-        super().apply(batch)
-        raise InjectedFault("stopped before the stream's checkpoint")
-
-
 def warehouse_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Stop a first load between the scores and the fouls, run it again, and total the facts."""
+    """Stop a first load between the scores and the fouls, run it again, and total the facts.
+
+    The restart finds its progress in the warehouse alone. Each month must hold as many rows as ids.
+    """
     source, warehouse = ScoreboardFolder(spark, sf_dir), new_store(spark)
     with suppress(InjectedFault):
         run_load(source, FaultyStore(warehouse, FOULS.loaded), SNAPSHOT_AT)
@@ -72,7 +45,11 @@ FROM facts GROUP BY ALL
 
 
 def cdc_replicate_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Crash the replicator in its second batch, restart it, and report each table's state."""
+    """Crash the replicator in its second batch, restart it, and report each table's state.
+
+    The crash comes after the batch's tables are written, so the restart gets that batch again. The
+    figures must equal those of a run without a crash.
+    """
     warehouse, feed = warehouse_and_feed(spark, sf_dir)
     feed.deliver()
     feed_replicator(warehouse).drain(feed.stream())
@@ -98,7 +75,11 @@ GROUP BY n.table_name
 
 
 def cdc_isolate_table_errors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Replicate while the player table can't be written, then once more with it repaired."""
+    """Replicate while the player table can't be written, then once more with it repaired.
+
+    The other tables must finish in the first run, and the players catch up in the second from their
+    held changes, without any being delivered again.
+    """
     warehouse, feed = warehouse_and_feed(spark, sf_dir)
     feed.play(Replicator(FaultyStore(warehouse, DIM_PLAYER), clock=lambda: FEED_ENDS_AT))
     after_first = warehouse.snapshot()
@@ -122,20 +103,3 @@ SELECT 1 AS run_no, table_name, if(is_held, 'ERROR', 'OK') AS status,
 FROM totals
 UNION ALL SELECT 2, table_name, 'OK', if(is_held, upserts, 0), last_lsn FROM totals
 """
-
-
-def stream_replay_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Archive the feed, restart the job, deliver the whole feed again, and list the archive."""
-    changes, store = ScoreboardFolder(spark, sf_dir).changes(), new_store(spark, "archive")
-    feed = FeedReplay(changes)
-    feed.play(ChangeArchive(store))
-    changes.write.parquet(f"{feed.inbox}/again")
-    restarted = ChangeArchive(Store(spark, store.root))
-    restarted.drain(feed.stream())
-    columns = ("lsn", "seq", "table_name", "op", "commit_ts", "captured_at")
-    return with_hex_lsn(restarted.changes().selectExpr(*columns))
-
-
-STREAM_REPLAY_DEDUP_SQL = """
-SELECT DISTINCT hex(lsn) AS lsn_hex, seq, table_name, op, commit_ts, captured_at FROM cdc_changes
-"""

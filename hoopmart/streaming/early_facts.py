@@ -52,6 +52,7 @@ class EarlyFactGate(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
+        """Learn the batch's matches, then release or park its facts and those that waited."""
         matches = batch.where(is_of([MATCH])).selectExpr("match_id", "captured_at AS known_at")
         facts = batch.where(is_of([SCORE, FOUL])).selectExpr(
             "table_name AS kind", "id", *POSITION, "match_id", "captured_at AS arrived_at"

@@ -54,6 +54,7 @@ class LiveScorers(StreamJob):
         )
 
     def apply(self, batch: DataFrame) -> None:
+        """Take each changed score's old value out of the totals, and put its new one in."""
         latest = batch.groupBy("id").agg(
             F.expr(f"max({_IMAGE}) FILTER (WHERE {IS_UPSERT}) AS image"),
             F.expr(f"max(struct(lsn, seq)) FILTER (WHERE {IS_DELETE}) AS deletion"),

@@ -71,6 +71,7 @@ class LiveScores(StreamJob):
         return valid.selectExpr(*POSITION, "table_name", "op", "captured_at", *columns)
 
     def apply(self, batch: DataFrame) -> None:
+        """Store the newer rows, move points between period totals, and rescore the matches."""
         with (
             self.store.transaction() as transaction,
             materialized(_newer_images(transaction, batch)) as newer,

@@ -56,6 +56,7 @@ class MatchCloser(StreamJob):
         return plays.selectExpr(*_SEEN.columns, "table_name", "op", "captured_at")
 
     def apply(self, batch: DataFrame) -> None:
+        """Merge the unseen changes into the sessions, and announce those that are over."""
         with self.store.transaction() as transaction:
             unseen = append_unseen(transaction, _SEEN, batch)
             stored = transaction.read(SESSIONS)

@@ -70,6 +70,7 @@ class Checkpoints:
 
     @property
     def next_id(self) -> int:
+        """The id for the next row of the log."""
         return 1 + max((row.id for row in self.rows.values()), default=0)
 
 

@@ -7,6 +7,7 @@ import pytest
 from hoopmart.plans.extract import LoadWindow
 from hoopmart.plans.load import run_load
 from hoopmart.queries.dimensions import surrogate_key_maps
+from hoopmart.queries.faults import FaultyStore, InjectedFault
 from hoopmart.sources.catalog import SCORE
 from hoopmart.warehouse.control import Checkpoints
 from hoopmart.warehouse.tables import (
@@ -19,7 +20,6 @@ from hoopmart.warehouse.tables import (
     SCORES,
 )
 from tests.support.compare import plan_of, sorted_values
-from tests.support.faults import BrokenStore, DiskFull
 from tests.support.league import LOADED_AT
 
 EDITED_AT = datetime(2025, 11, 3)
@@ -133,8 +133,8 @@ def test_a_look_back_that_would_leave_a_gap_keeps_the_watermark(league):
 
 @pytest.mark.parametrize("broken", [DIM_TIME, FOULS.loaded], ids=lambda table: table.name)
 def test_a_restarted_load_ends_like_an_uninterrupted_one(loaded_league, store, broken):
-    with pytest.raises(DiskFull):
-        run_load(loaded_league.source, BrokenStore(store, broken), LOADED_AT)
+    with pytest.raises(InjectedFault):
+        run_load(loaded_league.source, FaultyStore(store, broken), LOADED_AT)
     assert watermark_of(store) is None
     assert store.read(broken).isEmpty()
     assert store.read(SCORES.loaded).isEmpty() == (broken is DIM_TIME)

@@ -12,8 +12,9 @@ from hoopmart.operators.changes import AFTER_UPDATE, BEFORE_UPDATE, DELETE, INSE
 from hoopmart.plans import maintenance, reports
 from hoopmart.plans.integrity import constraint_violations
 from hoopmart.plans.load import run_load
+from hoopmart.queries.faults import CrashingReplicator, FaultyStore
 from hoopmart.queries.inputs import feed_replicator, loaded_warehouse
-from hoopmart.queries.replication import CDC_REPLICATE_SQL
+from hoopmart.queries.replication import CDC_REPLICATE_SQL, stream_continuous_freshness
 from hoopmart.sources.catalog import FOUL, MATCH, PERIOD, PLAYER, SCORE, TEAM, VENUE
 from hoopmart.sources.feed import stream_changes
 from hoopmart.sources.scoreboard import ScoreboardFolder
@@ -33,7 +34,6 @@ from hoopmart.warehouse.tables import (
     SCORES,
 )
 from tests.support.compare import assert_matches_sql, sorted_values, values
-from tests.support.faults import BrokenStore, DiskFull
 from tests.support.league import LOADED_AT
 from tests.support.tables import batch_of, change, deliver, lsn, write_export
 
@@ -150,7 +150,7 @@ def test_a_failing_table_is_held_while_the_others_go_on(league):
         change(1, INSERT, PERIOD, 2, 9, 5, 10),
         change(2, AFTER_UPDATE, SCORE, 3, 1, 200, 2, 2),
         change(3, INSERT, FOUL, 5, 1, 100, 1, 1),
-        warehouse=BrokenStore(league.warehouse, SCORES.loaded),
+        warehouse=FaultyStore(league.warehouse, SCORES.loaded, "no room " * 200),
         isolate_errors=True,
     )
     failed = [(done.table_name, len(done.message)) for done in passes if done.status == "ERROR"]
@@ -166,7 +166,7 @@ def test_a_failing_table_is_held_while_the_others_go_on(league):
 
 
 def test_a_replicator_of_other_tables_keeps_what_is_held(league):
-    broken = BrokenStore(league.warehouse, DIM_TEAM)
+    broken = FaultyStore(league.warehouse, DIM_TEAM)
     league.replicate(renaming(1, "Hawks"), warehouse=broken, isolate_errors=True, tables=["team"])
     league.replicate(change(2, INSERT, VENUE, 3, "West Gym"), tables=["venue"])
     league.replicator(tables=["team"]).catch_up()
@@ -174,15 +174,10 @@ def test_a_replicator_of_other_tables_keeps_what_is_held(league):
 
 
 def test_a_crash_before_the_checkpoint_doubles_nothing(spark, league, tmp_path):
-    class Crashing(Replicator):
-        def apply(self, batch):
-            super().apply(batch)
-            raise DiskFull
-
     deliver(tmp_path / "feed", renaming(1, "Hawks"))
     changes = stream_changes(spark, str(tmp_path / "feed"))
     with pytest.raises(StreamingQueryException):
-        Crashing(league.warehouse, ["team"]).drain(changes)
+        CrashingReplicator(league.warehouse, ["team"]).drain(changes)
     deliver(tmp_path / "feed", renaming(2, "Kites"))
     league.replicator(tables=["team"]).drain(changes)
 
@@ -208,13 +203,17 @@ def test_polling_goes_on_from_the_saved_position(spark, league, tmp_path):
 def test_freshness_is_measured_for_every_delivery(spark, league):
     feed = FeedReplay(batch_of(spark, renaming(1, "Hawks"), renaming(9, "Kites")), deliveries=2)
     report = measure_freshness(feed, league.replicator(tables=["team"]), every="1 second")
-    assert values(report, "delivery_no", "lag_seconds > 0", "on_target") == [
-        (1, True, True),
-        (2, True, True),
+    assert values(report, "delivery_no", "changes", "lag_seconds > 0", "on_target") == [
+        (1, 1, True, True),
+        (2, 1, True, True),
     ]
     assert league.row(DIM_TEAM, 10)["team_name"] == "Kites"
 
 
+def test_an_empty_feed_has_no_freshness_to_report(spark, empty_dir):
+    assert stream_continuous_freshness(spark, empty_dir).isEmpty()
+
+
 def test_large_tables_end_the_same_in_any_order_and_keep_their_keys(spark, messy_dir, as_if_large):
     changes = pq.read_table(f"{messy_dir}/cdc_changes.parquet").to_pylist()
     random.Random(2).shuffle(changes)

@@ -10,6 +10,7 @@ from urllib.parse import urlparse
 import pytest
 
 from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.queries.faults import InjectedFault
 from hoopmart.session import run_together
 from hoopmart.sources.files import FileSystem, literal_rows
 from hoopmart.sources.manifest import CommitConflict, Table
@@ -17,7 +18,6 @@ from hoopmart.sources.scratch import materialized, scratch_path
 from hoopmart.sources.store import REMOVED, Store, Transaction
 from hoopmart.sources.turns import writer_turn
 from tests.support.compare import plan_of, sorted_values
-from tests.support.faults import DiskFull
 
 COLUMNS = {"id": "bigint", "month": "int", "amount": "int"}
 PLAIN = Table("plain", COLUMNS, ["id"])
@@ -37,11 +37,11 @@ def upsert(store, table, *rows):
 
 def test_a_failed_transaction_leaves_nothing_visible(spark, store):
     upsert(store, PLAIN, (1, 1, 10))
-    with pytest.raises(DiskFull), store.transaction() as transaction:
+    with pytest.raises(InjectedFault), store.transaction() as transaction:
         transaction.upsert(PLAIN, rows_of(spark, (1, 1, 11)))
         transaction.append(LOG, rows_of(spark, (1, 1, 11)))
         assert sorted_values(store.read(PLAIN)) == [(1, 1, 10)]
-        raise DiskFull
+        raise InjectedFault
     assert sorted_values(store.read(PLAIN)) == [(1, 1, 10)]
     assert store.read(LOG).isEmpty()
 
@@ -112,7 +112,7 @@ def test_a_few_keys_filter_a_patched_table_before_its_patches_are_applied(spark,
 def test_a_failing_writer_loses_all_of_its_writes_and_none_of_the_others(spark, store):
     def fail_halfway(draft):
         draft.append(LOG, rows_of(spark, (1, 1, 1)))
-        raise DiskFull
+        raise InjectedFault
 
     def succeed(draft):
         draft.upsert(PLAIN, rows_of(spark, (1, 1, 1)))
