@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import Lookup, fits_broadcast, lookup
 from hoopmart.operators.skew import hot_key_test, salted_join
-from hoopmart.sources.scratch import materialize
+from hoopmart.sources.scratch import materialize, scratch_space
 
 _STEPS_PER_SWEEP = 8
 _MAX_SWEEPS = 50
@@ -28,27 +28,28 @@ def connected_components(links: DataFrame, within: Sequence[str] = ()) -> DataFr
     def lowest_neighbour(edges: DataFrame) -> Lookup:
         return Lookup(edges.groupBy(*node).agg(F.expr("min(other) AS lowest")), node, "inner")
 
-    # Each link is kept once, pointing from its higher node down to the lower.
-    down = materialize(
-        links.where("node <> other")
-        .selectExpr(*within, "greatest(node, other) AS node", "least(node, other) AS other")
-        .distinct()
-    )
     both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    while not _are_stars(edges := down.selectExpr(*within, both_ways), node):
-        # Large star: every node hands its higher neighbours to the lowest node that it knows.
-        handed_down = (
-            lookup(edges.where("other > node"), lowest_neighbour(edges))
-            .selectExpr(*within, "other AS node", "least(node, lowest) AS other")
-            .distinct()
-        )
-        # Small star: every node joins itself and its lower neighbours to the lowest of them.
-        down = materialize(
-            lookup(handed_down, lowest_neighbour(handed_down), keys_like=down)
-            .selectExpr(*within, "IF(other = lowest, node, other) AS node", "lowest AS other")
+    with scratch_space(links.sparkSession) as keep:
+        # Each link is kept once, pointing from its higher node down to the lower.
+        down = keep(
+            links.where("node <> other")
+            .selectExpr(*within, "greatest(node, other) AS node", "least(node, other) AS other")
             .distinct()
         )
-    return down.withColumnRenamed("other", "root")
+        while not _are_stars(edges := down.selectExpr(*within, both_ways), node):
+            # Large star: every node hands its higher neighbours to the lowest node that it knows.
+            handed_down = (
+                lookup(edges.where("other > node"), lowest_neighbour(edges))
+                .selectExpr(*within, "other AS node", "least(node, lowest) AS other")
+                .distinct()
+            )
+            # Small star: every node joins itself and its lower neighbours to the lowest of them.
+            down = keep(
+                lookup(handed_down, lowest_neighbour(handed_down), keys_like=down)
+                .selectExpr(*within, "IF(other = lowest, node, other) AS node", "lowest AS other")
+                .distinct()
+            )
+        return materialize(down.withColumnRenamed("other", "root"))
 
 
 def _are_stars(edges: DataFrame, node: Sequence[str]) -> bool:
@@ -75,26 +76,31 @@ def blend_with_neighbours(
     selves = own_values.selectExpr(
         "node", "node AS other", "-1D AS pull", f"{1 - damping}D * value AS base", "true AS is_self"
     )
-    system = materialize(pulls.unionByName(selves))
-    is_hub = None if fits_broadcast(system) else hot_key_test(system, ["other"])
+    with scratch_space(links.sparkSession) as keep:
+        system = keep(pulls.unionByName(selves))
+        is_hub = None if fits_broadcast(system) else hot_key_test(system, ["other"])
+        values = own_values
+        for _ in range(_MAX_SWEEPS):
+            values = keep(_sweep(system, values, damping, is_hub))
+            moved = values.selectExpr("coalesce(max(moved), 0)").first()[0]
+            if moved * damping / (1 - damping) <= tolerance:
+                return materialize(values.drop("moved"))
+    raise ArithmeticError(f"the values still move by {moved} and can't be brought to {tolerance}")
+
+
+def _sweep(
+    system: DataFrame, values: DataFrame, damping: float, is_hub: Column | None
+) -> DataFrame:
     angles = (math.pi * (step + 0.5) / _STEPS_PER_SWEEP for step in range(_STEPS_PER_SWEEP))
-    step_sizes = [*(1 / (1 - damping * math.cos(angle)) for angle in angles), 1.0]
-
-    values = own_values
-    for _ in range(_MAX_SWEEPS):
-        for size in step_sizes:
-            of_other = values.selectExpr("node AS other", "value")
-            residual = "sum(base + pull * value)"
-            values = (
-                salted_join(system, of_other, ["other"], "inner", is_hub)
-                .groupBy("node")
-                .agg(
-                    F.expr(f"sum(IF(is_self, value, 0)) + {size!r}D * {residual} AS value"),
-                    F.expr(f"abs({residual}) AS moved"),
-                )
+    residual = "sum(base + pull * value)"
+    for size in [*(1 / (1 - damping * math.cos(angle)) for angle in angles), 1.0]:
+        of_other = values.selectExpr("node AS other", "value")
+        values = (
+            salted_join(system, of_other, ["other"], "inner", is_hub)
+            .groupBy("node")
+            .agg(
+                F.expr(f"sum(IF(is_self, value, 0)) + {size!r}D * {residual} AS value"),
+                F.expr(f"abs({residual}) AS moved"),
             )
-        values = materialize(values)
-        moved = values.selectExpr("coalesce(max(moved), 0)").first()[0]
-        if moved * damping / (1 - damping) <= tolerance:
-            return values.drop("moved")
-    raise ArithmeticError(f"the values still move by {moved} and can't be brought to {tolerance}")
+        )
+    return values

@@ -40,6 +40,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files when it ends, for the length of a block.
+
+    A job of several large steps then needs the disk of its largest step, not of all together.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
+
+
 @contextmanager
 def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent actions, hand out their futures, and wait for all at the block's end.

@@ -1,20 +1,37 @@
 """Intermediate results in the shared folder that `spark.checkpoint.dir` names.
 
-Lineage is cut by writing Parquet there, so a lost executor costs a re-read and nothing more.
+Lineage is cut by writing Parquet there, so a lost executor costs a re-read and nothing more. A
+process writes below a folder of its own making, and removes that folder when it ends.
 """
 
+import atexit
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager, suppress
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.sources.files import FileSystem, write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
+_run_folders: dict[str, str] = {}
+_run_folders_lock = threading.Lock()
+_until_exit = ExitStack()
+
+
+@atexit.register
+def _release_run_folders() -> None:
+    # A JVM that has died can't remove anything, which is no reason to fail on the way out.
+    with suppress(Py4JError, ConnectionError):
+        _until_exit.close()
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -31,22 +48,42 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file:{_local_folder().name}"
 
 
+def _run_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    with _run_folders_lock:
+        if shared not in _run_folders:
+            own_folder = FileSystem(spark, shared).temporary_path(shared, "run")
+            _run_folders[shared] = _until_exit.enter_context(own_folder)
+        return _run_folders[shared]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing uses yet."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet, and whose content lasts as long as the process."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back, with no lineage and a known size."""
+    """Compute `rows` once and read them back, with no lineage and a known size.
+
+    They last as long as the process, so this is for what a job returns. Steps on the way there
+    belong in a `scratch_space`.
+    """
     return _write_and_read(rows, scratch_path(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Keep]:
+    """A function like `materialize` whose tables are removed at the end of the block."""
+    folder = _run_folder(spark)
+    with FileSystem(spark, folder).temporary_path(folder, "step") as path:
+        yield lambda rows: _write_and_read(rows, f"{path}/{uuid.uuid4().hex}")
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that an endless job leaves nothing behind."""
-    folder = _shared_folder(rows.sparkSession)
-    with FileSystem(rows.sparkSession, folder).temporary_path(folder, "rows") as path:
-        yield _write_and_read(rows, path)
+    with scratch_space(rows.sparkSession) as keep:
+        yield keep(rows)
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
