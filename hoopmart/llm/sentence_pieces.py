@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
@@ -28,14 +28,16 @@ from hoopmart.llm.arrays import (
     readable,
     text_runs,
 )
-from hoopmart.llm.documents import unused_name
+from hoopmart.llm.documents import unused_name, with_derived
 from hoopmart.llm.piece_lattice import segment_words
 from hoopmart.llm.piece_model import PieceModel
 from hoopmart.session import shuffle_partitions
 
 MAX_WORD_CHARS = 2048
 
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
+# The first character that Latin-1 lacks.
+_SEPARATOR = "\u0100"
 # A word is segmented once for this many blocks, which bounds the list of those that asked for it.
 _BLOCKS_PER_WORD = 1024
 # A word grows some thirtyfold as edges, so the lattice gets more tasks than its input suggests.
@@ -56,28 +58,24 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> D
     rows = docs.drop("ids").withColumn("text", readable("text"))
     total_bytes = rows.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = max(total_bytes // block_bytes + 1, partitions)
-    splitter = _Splitter(model.serialized, *model.adjacency())
+    splitter = _Splitter(model.serialized, pa.array(model.surfaces), *model.adjacency())
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = (
         rows.select("*", block.alias(unused_name(rows, "block")))
-        .mapInArrow(_pack, "block bigint, rows binary")
+        .mapInArrow(_pack, "block int, rows binary")
         .repartition(partitions, "block")
     )
     word_key = ["word", "block_group"]
     words = (
         blocks.groupBy("block")
-        .applyInArrow(lambda packed: splitter.list_words(packed), "word string, use bigint")
-        .withColumn("block_group", F.expr(f"shiftright(use, 32) DIV {_BLOCKS_PER_WORD}"))
+        .applyInArrow(lambda packed: splitter.list_words(packed), "word string, block int")
+        .withColumn("block_group", F.expr(f"block DIV {_BLOCKS_PER_WORD}"))
         .repartition(_LATTICE_TASKS_PER_PARTITION * partitions, *word_key)
         .groupBy(*word_key)
-        .agg(F.collect_list("use").alias("uses"))
-    )
-    answers = (
-        segment_words(words, model, word_key)
-        .selectExpr("explode(uses) AS use", "ids")
-        .selectExpr("shiftright(use, 32) AS block", "use", "ids")
+        .agg(F.collect_list("block").alias("blocks"))
     )
+    answers = segment_words(words, model, word_key).selectExpr("explode(blocks) AS block", "ids")
     encoded = StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
     return (
         blocks.groupBy("block")
@@ -93,23 +91,18 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     or no ids give an empty text. Control ids give nothing; a null or unknown id and a broken byte
     sequence give U+FFFD.
     """
-    surfaces = pa.array([*model.surfaces, "�".encode()])
-    unknown, prefix = len(model.surfaces), _SPACE_MARK * model.adds_prefix
-
-    def decode_run(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        spelled = surfaces.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        offsets = offsets_of(lists.value_lengths().to_numpy())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
-        marked = (data.decode(errors="replace").removeprefix(prefix) for data in joined)
-        return pa.array([text.replace(_SPACE_MARK, " ") for text in marked])
+    # Pieces can be single bytes, so they are joined as Latin-1, in which any byte is a character.
+    listed = _SEPARATOR.join(surface.decode("latin-1") for surface in model.surfaces)
+    surfaces, unknown = F.split(F.lit(listed), _SEPARATOR), "\ufffd".encode().decode("latin-1")
+    joined = F.array_join(F.transform("ids", lambda piece: F.get(surfaces, piece)), "", unknown)
+    marked = readable(F.encode(joined, "ISO-8859-1").cast("string"))
 
-    @F.arrow_udf("string")
-    def decode_batch(lists: pa.Array) -> pa.Array:
-        runs = bounded_runs(lists.value_lengths().to_numpy(), RUN_BYTES)
-        return pa.concat_arrays([decode_run(lists[run]) for run in runs])
+    def unmark(text: Column) -> dict[str, Column]:
+        has_prefix = text.startswith(_SPACE_MARK) & F.lit(model.adds_prefix)
+        bare = F.when(has_prefix, F.substr(text, F.lit(2))).otherwise(text)
+        return {"text": F.replace(bare, F.lit(_SPACE_MARK), F.lit(" "))}
 
-    return encoded.withColumn("text", decode_batch(F.coalesce("ids", F.array())))
+    return with_derived(encoded, marked, unmark)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +115,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
                 writer.write_batch(rows.take(order[start : start + length]))
-            packed = [[blocks[order[start]]], [sink.getvalue().to_pybytes()]]
+            packed = [blocks[order[start : start + 1]], [sink.getvalue().to_pybytes()]]
             yield pa.record_batch(packed, ["block", "rows"])
 
 
@@ -139,37 +132,37 @@ def _unpack(packed: pa.Table) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class _Splitter:
-    """Cuts the texts of a block into words, the same way each time that the block is opened."""
+    """Cuts the texts of a block into words."""
 
     serialized_model: bytes
+    surfaces: pa.Array
     classes: np.ndarray
     joined: np.ndarray
 
     def list_words(self, packed: pa.Table) -> pa.Table:
-        """The block's distinct words, each with a `use` made of the block and the word's rank."""
-        _, _, words = self._open(packed)
-        distinct = words.chunks[0].dictionary.sort() if len(words) else pa.array([], pa.string())
-        uses = (packed["block"][0].as_py() << 32) + np.arange(len(distinct))
-        return pa.table({"word": distinct, "use": uses})
+        """The block's distinct words. Sorted, they compress well in the shuffle."""
+        distinct = self._open(packed)[2].unique().sort()
+        return pa.table({"word": distinct, "block": pa.repeat(packed["block"][0], len(distinct))})
 
     def spell_out(self, packed: pa.Table, answered: pa.Table) -> pa.Table:
         """The block's rows, with the ids of their words in the place of their texts."""
         rows, word_counts, words = self._open(packed)
         if not len(words):
             return rows.append_column("ids", pa.array([[]] * len(rows), pa.list_(pa.int32())))
-        ranks = np.argsort(pc.sort_indices(words.chunks[0].dictionary).to_numpy())
-        lexicon = answered.sort_by("use")["ids"].combine_chunks().take(ranks)
-        entries = np.concatenate([chunk.indices.to_numpy() for chunk in words.chunks])
+        # An answer's ids spell its word, which therefore need not travel with it.
+        lexicon = answered["ids"].combine_chunks()
+        pieces = pa.ListArray.from_arrays(lexicon.offsets, self.surfaces.take(lexicon.values))
+        entries = pc.index_in(words, pc.binary_join(pieces, b"").cast(pa.string()))
         first_words, ids = offsets_of(word_counts), []
         for run in bounded_runs(word_counts, RUN_BYTES):
             borders = first_words[run.start : run.stop + 1]
-            spelled = lexicon.take(entries[borders[0] : borders[-1]])
+            spelled = lexicon.take(entries[borders[0] : borders[-1]].combine_chunks())
             offsets = spelled.offsets.take(borders - borders[0])
             ids.append(pa.ListArray.from_arrays(offsets, spelled.values))
         return rows.append_column("ids", pa.chunked_array(ids))
 
     def _open(self, packed: pa.Table) -> tuple[pa.Table, np.ndarray, pa.ChunkedArray]:
-        """The rows without texts, their numbers of words, and the words dictionary-encoded."""
+        """The rows without their texts, their numbers of words, and all the words in order."""
         normalizer = sentencepiece.SentencePieceProcessor(model_proto=self.serialized_model)
         others, word_counts, words = [], [], []
         for rows in _unpack(packed):
@@ -177,11 +170,7 @@ class _Splitter:
             others.append(rows.drop_columns("text"))
             word_counts.append(counts)
             words.append(found)
-        return (
-            pa.Table.from_batches(others).combine_chunks(),
-            np.concatenate(word_counts),
-            pa.chunked_array(words).dictionary_encode(),
-        )
+        return pa.Table.from_batches(others), np.concatenate(word_counts), pa.chunked_array(words)
 
     def _split(self, texts: list[str]) -> tuple[np.ndarray, pa.Array]:
         whole = "".join(texts)
