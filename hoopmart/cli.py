@@ -12,11 +12,14 @@ from hoopmart.plans import cache, maintenance, reports, warehouse_status
 from hoopmart.plans.extract import DEFAULT_LOOKBACK_DAYS, LoadMode
 from hoopmart.plans.integrity import constraint_violations
 from hoopmart.plans.load import run_load
+from hoopmart.plans.payload_load import load_payloads
 from hoopmart.plans.publish import STAR_TABLE_NAMES, publish_tables
 from hoopmart.plans.reconcile import reconcile
+from hoopmart.plans.repair import repair
+from hoopmart.plans.serving import ReportTables
 from hoopmart.queries import all_queries
 from hoopmart.session import build_session
-from hoopmart.sources.catalog import CACHE_COLUMNS, TABLE_NAMES
+from hoopmart.sources.catalog import CACHE_COLUMNS, PAYLOAD_COLUMNS, TABLE_NAMES, tables_named
 from hoopmart.sources.feed import stream_changes
 from hoopmart.sources.files import literal_rows, read_parquet
 from hoopmart.sources.jdbc import Database
@@ -32,7 +35,7 @@ from hoopmart.streaming.match_close import MatchCloser
 from hoopmart.streaming.monitors import LagMonitor, PassMonitor
 from hoopmart.streaming.polling import Poller
 from hoopmart.streaming.replicator import Replicator
-from hoopmart.warehouse.control import PASS_SECONDS
+from hoopmart.warehouse.control import LAG_ALERT_SECONDS, PASS_SECONDS, reset_position
 from hoopmart.warehouse.deletes import DeletePolicy
 
 PROBLEMS_FOUND = 1
@@ -67,17 +70,35 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the rows that changed in the source into the warehouse, and advance the watermark."""
-    run_load(
-        _source(spark, options),
-        Store(spark, options.warehouse),
-        options.run_at,
-        options.mode,
-        options.start,
-        options.end,
-        lookback_days=options.lookback_days,
-        tables=options.tables,
-    )
+    """Load the rows that changed in the source, and then refresh the reports if any are named."""
+    source, warehouse = _source(spark, options), Store(spark, options.warehouse)
+    names = ("mode", "start", "end", "lookback_days", "tables")
+    window = {name: getattr(options, name) for name in names}
+    if served := _report_tables(warehouse, options):
+        served.load(source, options.run_at, **window)
+    else:
+        run_load(source, warehouse, options.run_at, **window)
+
+
+def _load_payloads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the rows that loosely typed clients have sent into the warehouse."""
+    payloads = read_parquet(spark, PAYLOAD_COLUMNS, options.payloads)
+    load_payloads(payloads, Store(spark, options.warehouse), options.run_at)
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compare all tables with the source by value, and write whatever differs."""
+    _existing(spark, options.warehouse)
+    source, warehouse = _source(spark, options), Store(spark, options.warehouse)
+    for table, repairs in repair(source, warehouse, options.run_at, _deletes(options)).items():
+        print(f"{table}: {repairs} rows repaired")
+
+
+def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Have polling of the tables start again from the oldest change that the source retains."""
+    _existing(spark, options.warehouse)
+    for table in tables_named(options.tables):
+        reset_position(Store(spark, options.warehouse), table)
 
 
 def _replicate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -125,10 +146,21 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse_status.pending_backlog(warehouse).show(truncate=False)
 
 
-def _refresh_reports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the four reports and two KPIs as tables, replacing the earlier ones at once."""
+def _alerts(spark: SparkSession, options: argparse.Namespace) -> int | None:
+    """Fail if the replication of a table has fallen silent, is failing or lags."""
     warehouse = _existing(spark, options.warehouse)
-    reports.refresh_reports(warehouse, Store(spark, options.reports), options.run_at)
+    found = warehouse_status.replication_alerts(warehouse, options.run_at, options.silence)
+    alerts = found.collect()
+    for table, last_pass, alert in alerts:
+        print(f"{table} is {alert}; its last pass was at {last_pass}")
+    return PROBLEMS_FOUND if alerts else None
+
+
+def _refresh_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write those of the four reports and two KPIs as tables that are out of date."""
+    _existing(spark, options.warehouse)
+    served = ReportTables(Store(spark, options.warehouse), Store(spark, options.reports))
+    served.refresh(options.run_at)
 
 
 def _invalidate(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -146,13 +178,14 @@ def _invalidate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Upsert tables of the star into a relational database."""
-    warehouse, database = _existing(spark, options.warehouse), _database(spark, options.database)
-    publish_tables(warehouse, database, options.tables, options.schema)
+    """Upsert what has changed in tables of the star into a relational database."""
+    _existing(spark, options.warehouse)
+    warehouse, database = Store(spark, options.warehouse), _database(spark, options.database)
+    publish_tables(warehouse, database, options.tables, options.schema, whole=options.whole)
 
 
 def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Link facts to players that came late, and fold the day's patches into their tables."""
+    """Link facts to players that came late, and join the small files that passes have left."""
     store = Store(spark, options.warehouse)
     if set(STAR_TABLE_NAMES).issubset(_existing(spark, options.warehouse).tables):
         maintenance.link_late_players(store)
@@ -162,7 +195,7 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the folders that no recent commit lists, for a clean-up job to remove."""
+    """Print the folders that commits have superseded, for a clean-up job to remove."""
     for folder in Store(spark, options.warehouse).unused_folders(options.keep_commits):
         print(folder)
 
@@ -202,9 +235,23 @@ def _existing(spark: SparkSession, root: str) -> Snapshot:
     return snapshot
 
 
+def _deletes(options: argparse.Namespace) -> DeletePolicy:
+    return DeletePolicy(options.deleted_teams, options.deleted_facts)
+
+
+def _report_tables(warehouse: Store, options: argparse.Namespace) -> ReportTables | None:
+    if not options.reports:
+        return None
+    served = ReportTables(warehouse, Store(warehouse.spark, options.reports))
+    if options.listing:
+        served.adopt_cache_listing(read_parquet(warehouse.spark, CACHE_COLUMNS, options.listing))
+    return served
+
+
 def _replicator(spark: SparkSession, options: argparse.Namespace) -> Replicator:
-    deletes = DeletePolicy(options.deleted_teams, options.deleted_facts)
-    return Replicator(Store(spark, options.warehouse), options.tables, deletes)
+    warehouse = Store(spark, options.warehouse)
+    follower = _report_tables(warehouse, options)
+    return Replicator(warehouse, options.tables, _deletes(options), follower=follower)
 
 
 def _follow_feed(spark: SparkSession, job: StreamJob, options: argparse.Namespace) -> None:
@@ -231,14 +278,22 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    add = command("load", _load, _from_source, _on_warehouse, _for_tables, _at_time).add_argument
+    writing = (_on_warehouse, _for_tables, _with_reports)
+    add = command("load", _load, _from_source, *writing, _at_time).add_argument
     add("--mode", choices=[mode.value for mode in LoadMode], default=LoadMode.WATERMARK)
     add("--from", dest="start", type=to_datetime, help="backfill from this date or time")
     add("--to", dest="end", type=to_datetime, help="backfill up to this date or time")
     add("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS)
 
-    command("replicate", _replicate, _from_feed, _on_warehouse, _for_tables, _on_deletes, _repeated)
-    command("poll", _poll, _from_source, _on_warehouse, _for_tables, _on_deletes, _repeated)
+    add = command("load-payloads", _load_payloads, _on_warehouse, _at_time).add_argument
+    add("--payloads", required=True, help="Parquet with the rows as they were sent")
+
+    command("replicate", _replicate, _from_feed, *writing, _on_deletes, _repeated)
+    command("poll", _poll, _from_source, *writing, _on_deletes, _repeated)
+    command("repair", _repair, _from_source, _on_warehouse, _on_deletes, _at_time)
+
+    add = command("reset", _reset, _on_warehouse).add_argument
+    add("--tables", required=True, nargs="+", choices=TABLE_NAMES)
 
     follow = command("follow", _follow, _from_feed, _repeated)
     follow.add_argument("job", choices=list(_STREAM_JOBS))
@@ -251,6 +306,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, _on_warehouse)
     command("status", _status, _on_warehouse)
 
+    add = command("alerts", _alerts, _on_warehouse, _at_time).add_argument
+    add("--silence", type=int, default=LAG_ALERT_SECONDS, help="the seconds allowed without a pass")
+
     add = command("refresh-reports", _refresh_reports, _on_warehouse, _at_time).add_argument
     add("--reports", required=True, help="the folder of the report tables")
 
@@ -267,6 +325,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--database", required=True, help="a JDBC address")
     add("--schema", help="the schema in which to put the tables")
     add("--tables", required=True, nargs="+", choices=STAR_TABLE_NAMES)
+    add("--whole", action="store_true", help="send all rows, as for a database that was emptied")
 
     add = command("maintain", _maintain, _on_warehouse).add_argument
     add("--repair-team-names", action="store_true", help="also give matches their teams' new names")
@@ -300,6 +359,11 @@ def _for_tables(command: argparse.ArgumentParser) -> None:
     command.add_argument("--tables", nargs="+", choices=TABLE_NAMES, default=TABLE_NAMES)
 
 
+def _with_reports(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--reports", help="the folder of the report tables to keep up to date")
+    command.add_argument("--listing", help="Parquet that lists the keys of the report cache")
+
+
 def _at_time(command: argparse.ArgumentParser) -> None:
     command.add_argument("--run-at", type=to_datetime, default=utc_now(), help="default: now, UTC")
 

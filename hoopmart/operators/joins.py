@@ -7,11 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.skew import hot_key_test, salted_join
+from hoopmart.operators.skew import hot_key_tests, salted_join
 from hoopmart.sources.scratch import materialized
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Lookup:
     """A table to look rows up in.
 
@@ -59,23 +59,25 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
 
     `keys_like` is a cheaper DataFrame with the same keys, in which to search for the hot ones.
     """
+    large = [step for step in lookups if not fits_broadcast(step.table)]
+    are_few = bool(large) and fits_broadcast(rows)
+    keys = [tuple(step.on) for step in large if step.may_be_hot and not are_few]
+    tests = hot_key_tests(rows if keys_like is None else keys_like, keys) if keys else []
+    is_hot = dict(zip(keys, tests, strict=True))
+
     joined = rows
     for step in lookups:
         table, on = step.table, list(step.on)
-        if fits_broadcast(table):
-            if step.how == "left_semi":
-                joined = _among(joined, table, on)
-            else:
-                joined = joined.join(F.broadcast(table), on, step.how)
-            continue
-        is_hot = None
-        if fits_broadcast(rows):
-            table = _among(table, rows, on)
-        elif step.may_be_hot:
-            is_hot = hot_key_test(rows if keys_like is None else keys_like, on)
-        if step.how in ("left_semi", "left_anti"):
-            table = table.select(*on).distinct()
-        joined = salted_join(joined, table, on, step.how, is_hot)
+        if step in large:
+            if are_few:
+                table = _among(table, rows, on)
+            if step.how in ("left_semi", "left_anti"):
+                table = table.select(*on).distinct()
+            joined = salted_join(joined, table, on, step.how, is_hot.get(tuple(on)))
+        elif step.how == "left_semi":
+            joined = _among(joined, table, on)
+        else:
+            joined = joined.join(F.broadcast(table), on, step.how)
     return joined
 
 

@@ -9,9 +9,9 @@ _LANES = 4096
 
 
 def fill_surrogate_keys(
-    rows: DataFrame, stored: DataFrame, natural_key: Sequence[str], surrogate_key: str
+    rows: DataFrame, highest: int, natural_key: Sequence[str], surrogate_key: str
 ) -> DataFrame:
-    """Give each row whose `surrogate_key` is null a new one, above every key in `stored`.
+    """Give each row whose `surrogate_key` is null a new one, above the `highest` so far.
 
     Natural keys are hashed into lanes that are numbered in parallel and then interleaved. The
     keys are positive, distinct and nearly dense, and a task that is run again gives the same ones.
@@ -19,6 +19,5 @@ def fill_surrogate_keys(
     key = ", ".join(natural_key)
     lane = f"pmod(xxhash64({key}), {_LANES})"
     place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {surrogate_key} NULLS FIRST, {key})"
-    highest = stored.selectExpr(f"coalesce(max({surrogate_key}), 0)").scalar()
-    fresh = highest + F.expr(f"({place} - 1L) * {_LANES} + {lane} + 1")
+    fresh = F.expr(f"{highest}L + ({place} - 1L) * {_LANES} + {lane} + 1")
     return rows.withColumn(surrogate_key, F.coalesce(surrogate_key, fresh))

@@ -23,11 +23,11 @@ def merge_type1(
     incoming: DataFrame,
     key: Sequence[str],
     surrogate_key: str,
+    highest_key: int,
     *,
     as_of: datetime | None = None,
     tracked: Sequence[str] = (),
     insert_only: Sequence[str] = (),
-    keys_in_use: DataFrame | None = None,
 ) -> DataFrame:
     """The rows that merging `incoming`, one row per key, inserts into or changes in `stored`.
 
@@ -36,7 +36,7 @@ def merge_type1(
     `tracked` column changes. Rows that would stay as they are aren't returned, so a second merge
     of the same batch returns nothing.
 
-    `keys_in_use` is a cheaper DataFrame than `stored` in which to find the highest surrogate key.
+    `stored` need only hold the rows with incoming keys. New surrogate keys exceed `highest_key`.
     """
     sent = incoming.columns
     overwritten = [column for column in sent if column not in (*key, *insert_only)]
@@ -54,8 +54,7 @@ def merge_type1(
         .where(f"stored IS NULL OR {differs(overwritten, 'stored')}")
         .selectExpr(*(f"{merged(column)} AS {column}" for column in stored.columns))
     )
-    in_use = stored if keys_in_use is None else keys_in_use
-    return fill_surrogate_keys(changed, in_use, key, surrogate_key)
+    return fill_surrogate_keys(changed, highest_key, key, surrogate_key)
 
 
 def merge_outcomes(

@@ -13,27 +13,33 @@ _MAX_HOT_KEYS = 1_000
 _SALTS_PER_TASK = 4
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
-    """A condition that holds for the keys with over half a task's share of `rows`, if any.
+def hot_key_tests(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Column | None]:
+    """For each key, a condition that holds for the values with over half a task's share, if any.
 
-    The keys are estimated from a sample of the key columns, and any beyond the thousand hottest
-    hold under a thousandth of the rows. The answer only decides how rows are spread over tasks,
-    never what a job returns. A null key can be hot like any other.
+    One scan serves all keys. The values are estimated from a sample, and any beyond the thousand
+    hottest hold under a thousandth of the rows. The answer only decides how rows are spread over
+    tasks, never what a job returns. A null can be hot like any other value.
     """
-    key_hash = f"xxhash64({', '.join(key)})"
+    hashes = [f"xxhash64({number}, {', '.join(key)})" for number, key in enumerate(keys)]
     counts = (
-        rows.selectExpr(f"{key_hash} AS key_hash")
+        rows.selectExpr(f"array({', '.join(hashes)}) AS key_hashes")
         .sample(_SAMPLE_FRACTION, seed=0)
+        .selectExpr("explode(key_hashes) AS key_hash")
         .rollup("key_hash")
         .count()
         .where(f"count >= {_MIN_HOT_ROWS * _SAMPLE_FRACTION}")
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS + 1)
+        .limit(_MAX_HOT_KEYS * len(keys) + 1)
     )
     sampled = dict(counts.collect())
-    task_share = sampled.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    task_share = sampled.pop(None, 0) / len(keys) / shuffle_partitions(rows.sparkSession)
     hot = [f"{value}L" for value, count in sampled.items() if count > task_share / 2]
-    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None
+    return [F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else None for key_hash in hashes]
+
+
+def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """`hot_key_tests` for one key."""
+    return hot_key_tests(rows, [key])[0]
 
 
 def salted_join(

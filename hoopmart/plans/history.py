@@ -18,9 +18,9 @@ from hoopmart.operators.ordered import OrderedGroups
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.sources.catalog import PLAYER, SCORE, TEAM, SourceTable
 from hoopmart.sources.feed import changes_of, is_of, valid_changes_of
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.store import Store
+from hoopmart.sources.table import Table
 from hoopmart.warehouse.deletes import IGNORE_DELETES, DeletePolicy
 from hoopmart.warehouse.plays import as_plays, zero_deleted
 from hoopmart.warehouse.tables import FACTS, Fact

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from hoopmart.operators.constraints import ColumnRules
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import union_all
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.store import Snapshot
+from hoopmart.sources.table import Table
 from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,

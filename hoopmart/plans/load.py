@@ -2,16 +2,13 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hoopmart.functions.times import Moment, timestamp, to_datetime
-from hoopmart.operators.changes import apply_changes
-from hoopmart.operators.joins import Lookup, fits_broadcast, lookup, measured
+from hoopmart.functions.times import Moment, to_datetime
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.plans.extract import DEFAULT_LOOKBACK_DAYS, Extract, LoadMode, LoadWindow
 from hoopmart.session import in_background, run_together
@@ -25,11 +22,10 @@ from hoopmart.sources.catalog import (
     SourceTable,
     tables_named,
 )
-from hoopmart.sources.feed import valid_changes_of
 from hoopmart.sources.scoreboard import Scoreboard
-from hoopmart.sources.scratch import materialized
+from hoopmart.sources.scratch import Keep, scratch_space
 from hoopmart.sources.store import Snapshot, Store, Transaction
-from hoopmart.warehouse.control import BATCH_PROCESS, Checkpoints, append_log
+from hoopmart.warehouse.control import BATCH_PROCESS, Checkpoints, log_positions
 from hoopmart.warehouse.deletes import deletes_are_honoured
 from hoopmart.warehouse.dimensions import (
     extend_time_dimension,
@@ -37,22 +33,29 @@ from hoopmart.warehouse.dimensions import (
     merge_venues,
     reject_unscheduled,
 )
-from hoopmart.warehouse.facts import ChangedKeys, Context, candidate_plays, store_facts
+from hoopmart.warehouse.facts import (
+    ChangedKeys,
+    Context,
+    candidate_plays,
+    changed_keys,
+    store_facts,
+)
 from hoopmart.warehouse.tables import (
     ALL_TABLES,
-    CHANGE_LOG,
-    CONTROL_LOG,
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
     FACT_SOURCES,
     PERIODS,
+    ROW_VERSIONS,
     Fact,
 )
+from hoopmart.warehouse.versions import compare_with_replicated, overlay_replicated
 
 log = logging.getLogger(__name__)
 
 _PROGRESS_NOTE = "unfinished_load"
+_Errors = Mapping[SourceTable, BaseException]
 
 
 @dataclass(frozen=True)
@@ -79,6 +82,8 @@ def run_load(
 
     Each table is committed whole, dimensions before facts, and the watermark comes last. Running a
     window again changes nothing, and a run that stopped goes on after its last committed table.
+    The replicator may run meanwhile: nothing that it has applied is set back, and a step whose
+    partitions it changes is done again.
 
     The watermark moves to the end of the window only if that leaves no rows behind: never after a
     backfill (an explicit `start` or `end`), a load of only some `tables`, or a look-back that does
@@ -116,18 +121,16 @@ class _ReplicatedExtract(Extract):
         self, source: Scoreboard, window: LoadWindow, snapshot: Snapshot, taken_at: datetime
     ) -> None:
         super().__init__(source, window)
-        self._later = snapshot.read(CHANGE_LOG).where(f"commit_ts >= {timestamp(taken_at)}")
-        self._honours_deletes = partial(deletes_are_honoured, snapshot)
+        self._snapshot = snapshot
+        self._taken_at = taken_at
 
     def all_rows(self, table: SourceTable) -> DataFrame:
-        later = valid_changes_of(self._later, table)
-        rows = apply_changes(super().all_rows(table), later, table.key)
-        return rows.drop("is_changed", "is_deleted")
+        return overlay_replicated(self._snapshot, table, super().all_rows(table), self._taken_at)
 
     def taken(self, table: SourceTable) -> DataFrame:
-        later = valid_changes_of(self._later, table)
-        rows = apply_changes(super().taken(table), later, table.key).where("NOT is_changed")
-        return rows if self._honours_deletes(table) else rows.drop("is_deleted")
+        rows = compare_with_replicated(self._snapshot, table, super().taken(table), self._taken_at)
+        flag = ["is_deleted"] if deletes_are_honoured(self._snapshot, table) else []
+        return rows.where("NOT is_outdated").select(*table.columns, *flag)
 
 
 @dataclass(frozen=True)
@@ -153,35 +156,38 @@ class _Load:
             MATCH: self._write_matches,
             PERIOD: self._write_periods,
         }
-        with self.warehouse.transaction() as transaction:
+
+        def write(transaction: Transaction, due: Sequence[SourceTable]) -> _Errors:
             transaction.create(*ALL_TABLES)
             extract = self._extract(transaction)
-            self._commit(transaction, {table: partial(writers[table], extract) for table in tables})
+            return transaction.attempt_each({one: partial(writers[one], extract) for one in due})
+
+        self._step(tables, write)
 
     def write_facts(self, tables: Sequence[SourceTable]) -> None:
-        """Upsert facts, retry the pending ones, and re-credit those whose period has changed."""
-        if not tables:
-            return
-        facts = [FACT_SOURCES[table] for table in tables]
-        with self.warehouse.transaction() as transaction, ExitStack() as scratch:
-            extract = self._extract(transaction)
-            periods, matches = extract.all_rows(PERIOD), extract.all_rows(MATCH)
-            if any(transaction.is_written(table) for fact in facts for table in fact.tables):
-                plays = _gather_plays(transaction, extract, facts, scratch)
-                periods, matches = _cut_to_matches_of(union_all(plays), [periods, matches], scratch)
-            else:
-                plays = [candidate_plays(fact, extract.taken(fact.source)) for fact in facts]
-            context = Context.of_source(transaction, periods, matches)
-            writers = {
-                fact.source: partial(store_facts, fact=fact, plays=rows, context=context)
-                for fact, rows in zip(facts, plays, strict=True)
-            }
-            self._commit(transaction, writers)
+        """Upsert facts, retry the pending ones, and resolve again those that a change bears on."""
+
+        def write(transaction: Transaction, due: Sequence[SourceTable]) -> _Errors:
+            if not due:
+                return {}
+            extract, facts = self._extract(transaction), [FACT_SOURCES[table] for table in due]
+            with scratch_space(transaction.spark) as keep:
+                plays = _gather_plays(transaction, extract, facts, keep)
+                periods, matches = extract.all_rows(PERIOD), extract.all_rows(MATCH)
+                context = Context.of_source(transaction, union_all(plays), periods, matches, keep)
+                writers = {
+                    fact.source: partial(store_facts, fact=fact, plays=rows, context=context)
+                    for fact, rows in zip(facts, plays, strict=True)
+                }
+                return transaction.attempt_each(writers)
+
+        self._step(tables, write)
 
     def finish(self, report: LoadReport, records_watermark: bool) -> None:
         """Forget the run's progress, and log the new watermark in the same commit."""
-        with self.warehouse.transaction() as transaction:
-            transaction.notes.pop(_PROGRESS_NOTE, None)
+
+        def record(transaction: Transaction) -> None:
+            transaction.notes[_PROGRESS_NOTE] = {}
             if records_watermark:
                 entry = {
                     "id": Checkpoints.of_warehouse(transaction).next_id,
@@ -190,24 +196,31 @@ class _Load:
                     "processed": sum(report.rows_taken.values()),
                     "note": "OK",
                 }
-                append_log(transaction, CONTROL_LOG, [entry])
+                log_positions(transaction, [entry])
+
+        self.warehouse.update(record)
 
-    def _commit(
-        self, transaction: Transaction, writers: Mapping[SourceTable, Callable[[Transaction], None]]
+    def _step(
+        self,
+        tables: Sequence[SourceTable],
+        write: Callable[[Transaction, Sequence[SourceTable]], _Errors],
     ) -> None:
         """Write the tables that this run still owes. Those that succeed are kept if one fails."""
         run = f"{self.window} as of {self.run_at}"
-        done = transaction.notes.get(_PROGRESS_NOTE, {}).get(run, [])
-        due = {table.name: write for table, write in writers.items() if table.name not in done}
-        errors = transaction.attempt_each(due)
-        written = [name for name in due if name not in errors]
-        transaction.notes[_PROGRESS_NOTE] = {run: done + written}
-        transaction.commit()
-        for error in errors.values():
+
+        def attempt(transaction: Transaction) -> _Errors:
+            done = transaction.notes.get(_PROGRESS_NOTE, {}).get(run, [])
+            due = [table for table in tables if table.name not in done]
+            errors = write(transaction, due)
+            written = [table.name for table in due if table not in errors]
+            transaction.notes[_PROGRESS_NOTE] = {run: done + written}
+            return errors
+
+        for error in self.warehouse.update(attempt).values():
             raise error
 
     def _extract(self, snapshot: Snapshot) -> Extract:
-        if snapshot.is_written(CHANGE_LOG):
+        if snapshot.partitions(ROW_VERSIONS):
             return _ReplicatedExtract(self.source, self.window, snapshot, self.run_at)
         return Extract(self.source, self.window)
 
@@ -235,29 +248,16 @@ class _Load:
 
 
 def _gather_plays(
-    warehouse: Snapshot, extract: Extract, facts: Sequence[Fact], scratch: ExitStack
+    warehouse: Snapshot, extract: Extract, facts: Sequence[Fact], keep: Keep
 ) -> list[DataFrame]:
-    """Per kind: the window's plays, all pending ones, and those of changed periods and matches."""
-    keys = union_all(
-        extract.taken(table).selectExpr(f"'{table.name}' AS table_name", *table.key)
-        for table in (MATCH, PERIOD)
-    )
-    changed = ChangedKeys.of(scratch.enter_context(measured(keys)), warehouse)
+    """Per kind: the window's plays, all pending ones, and the loaded ones that it bears on."""
+    if not any(warehouse.is_written(table) for fact in facts for table in fact.tables):
+        return [candidate_plays(fact, extract.taken(fact.source)) for fact in facts]
+    keys = changed_keys({table: extract.taken(table) for table in (PLAYER, MATCH, PERIOD)})
+    changed = ChangedKeys.of(keep(keys), warehouse)
 
     def gather(fact: Fact) -> DataFrame:
-        revisited = changed.credited(warehouse, fact), warehouse.read(fact.pending)
-        plays = candidate_plays(fact, extract.taken(fact.source), *revisited)
-        return scratch.enter_context(materialized(plays))
+        revisited = changed.affected(warehouse, fact), warehouse.read(fact.pending)
+        return keep(candidate_plays(fact, extract.taken(fact.source), *revisited))
 
     return run_together(warehouse.spark, *(partial(gather, fact) for fact in facts))
-
-
-def _cut_to_matches_of(
-    plays: DataFrame, tables: Sequence[DataFrame], scratch: ExitStack
-) -> Sequence[DataFrame]:
-    """Cut large tables down to the plays' matches once, so that no later join moves them whole."""
-    if all(map(fits_broadcast, tables)):
-        return tables
-    match_ids = scratch.enter_context(measured(plays.select("match_id").distinct()))
-    is_played = Lookup(match_ids, ["match_id"], "left_semi")
-    return [scratch.enter_context(materialized(lookup(rows, is_played))) for rows in tables]

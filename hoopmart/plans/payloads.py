@@ -12,8 +12,9 @@ from hoopmart.functions.json_values import (
     json_documents,
     only_object,
 )
-from hoopmart.sources.manifest import Table
-from hoopmart.sources.store import TARGET, Store
+from hoopmart.sources.scratch import materialized
+from hoopmart.sources.store import Store
+from hoopmart.sources.table import Table
 
 Spellings = Mapping[str, Sequence[str]]
 
@@ -130,16 +131,11 @@ def times_in_utc(payloads: DataFrame) -> DataFrame:
 
 def store_payloads(store: Store, name: str, conformed: DataFrame) -> DataFrame:
     """Upsert sound payloads into `name` and quarantine the others. Returns both as stored."""
-    quarantine = Table.like(f"quarantined_{name}", conformed, key=["payload_id"])
-    accepted = Table.like(name, conformed.drop("payload"), key=["payload_id"])
-    routed = conformed.selectExpr(
-        "* EXCEPT (payload)",
-        "IF(status = 'ok', NULL, payload) AS payload",
-        f"IF(status = 'ok', '{accepted.name}', '{quarantine.name}') AS {TARGET}",
-    )
-    with store.transaction() as transaction:
-        transaction.create(accepted, quarantine)
-        transaction.upsert_many([accepted, quarantine], routed)
+    quarantine = Table.like(f"quarantined_{name}", conformed, ["payload_id"], "payload_id")
+    accepted = Table.like(name, conformed.drop("payload"), ["payload_id"], "payload_id")
+    with store.transaction() as transaction, materialized(conformed) as rows:
+        transaction.upsert(accepted, rows.where("status = 'ok'"))
+        transaction.upsert(quarantine, rows.where("status <> 'ok'"))
     return transaction.read(accepted).unionByName(transaction.read(quarantine).drop("payload"))
 
 

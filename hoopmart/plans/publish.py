@@ -1,22 +1,40 @@
 """Copying tables of the star to a relational database that serves the reports."""
 
+import hashlib
 from collections.abc import Iterable
+from functools import partial
 
 from hoopmart.sources.jdbc import Database
-from hoopmart.sources.store import Snapshot
+from hoopmart.sources.store import Store, Transaction
 from hoopmart.warehouse.tables import PRIMARY_KEYS
 
 STAR_TABLE_NAMES = tuple(table.name for table in PRIMARY_KEYS)
 
 
 def publish_tables(
-    warehouse: Snapshot, database: Database, names: Iterable[str], schema: str | None = None
+    warehouse: Store,
+    database: Database,
+    names: Iterable[str],
+    schema: str | None = None,
+    *,
+    whole: bool = False,
 ) -> None:
-    """Upsert the named tables by primary key, dimensions first, creating those that are absent."""
-    wanted = set(names)
+    """Upsert the named tables by primary key, dimensions first, creating those that are absent.
+
+    Unless `whole` is set, only the partitions written since the last publication there are sent.
+    """
+    wanted, snapshot = set(names), warehouse.snapshot()
     if unknown := wanted.difference(STAR_TABLE_NAMES):
         raise ValueError(f"not tables of the star: {', '.join(sorted(unknown))}")
+
+    def remember(note: str, transaction: Transaction) -> None:
+        transaction.notes[note] = snapshot.version
+
     for table, key in PRIMARY_KEYS.items():
         if table.name in wanted:
             target = f"{schema}.{table.name}" if schema else table.name
-            database.upsert(target, warehouse.read(table), [key])
+            # An address can hold a password, so only its digest is kept.
+            note = f"published {target} to {hashlib.sha256(database.url.encode()).hexdigest()}"
+            published = warehouse.snapshot(0 if whole else snapshot.notes.get(note, 0))
+            database.upsert(target, snapshot.written_since(published, table), [key])
+            warehouse.update(partial(remember, note))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from hoopmart.functions.times import Moment, timestamp
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.sources.catalog import MATCH, PLAYER, TEAM
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.store import Snapshot, Store
+from hoopmart.sources.table import Table
 from hoopmart.warehouse.tables import DIM_MATCH, DIM_PLAYER, DIM_TEAM, FACTS
 
 IDS_PER_BLOCK = 1000
+_VALUES = ("match_id", "player_id", "period_id", "measure")
 
 COUNTED_TABLES = {
     TEAM: DIM_TEAM,
@@ -73,7 +74,7 @@ def compare_checksums(
             "kind",
             f"id DIV {ids_per_block} * {ids_per_block} AS block_id",
             f"{sign} AS sign",
-            "xxhash64(id, match_id IS NULL, match_id, measure) AS row_hash",
+            f"xxhash64(id, {', '.join(f'{name} IS NULL, {name}' for name in _VALUES)}) AS row_hash",
         )
 
     return (

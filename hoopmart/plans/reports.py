@@ -4,8 +4,9 @@ Reports match teams by name, as the dimensions store them: teams that share a na
 together, and a renamed team loses the rows that still carry its old name.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from hoopmart.functions.times import Moment, timestamp, to_datetime, within
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import union_all
-from hoopmart.sources.store import Snapshot, Store
-from hoopmart.warehouse.facts import filed_with
+from hoopmart.sources.store import Snapshot
+from hoopmart.warehouse.facts import months_of
 from hoopmart.warehouse.star import Star, StoredStar
 from hoopmart.warehouse.tables import FACTS, FOULS, SCORES
 
@@ -65,18 +66,21 @@ def match_history(star: Star, start: Moment | None = None, end: Moment | None =
     matches, scores = star.matches, star.subtotals(SCORES)
     if start or end:
         matches = matches.where(within("starts_at", start, end))
-        scores = scores.where(filed_with(matches))
+        scores = _in_months_of(scores, matches)
     history = _side_points(matches.selectExpr(*_MATCH_COLUMNS), _named_points(star, scores), "left")
     return history.orderBy(F.desc("starts_at"), F.desc("match_id"))
 
 
-def match_roster(star: Star) -> DataFrame:
-    """Who scored or fouled in each match, under the name of the team that the play went to."""
-    appearances = (
-        union_all(star.facts(fact).selectExpr("match_id", "team_sk", "player_sk") for fact in FACTS)
-        .where("player_sk IS NOT NULL")
-        .distinct()
-    )
+def match_roster(star: Star, match_ids: DataFrame | None = None) -> DataFrame:
+    """Who scored or fouled in each match, under the name of the team that the play went to.
+
+    For the rosters of some `match_ids`, only the months of those matches are read.
+    """
+    facts = union_all(star.facts(fact) for fact in FACTS).where("player_sk IS NOT NULL")
+    if match_ids is not None:
+        is_wanted = Lookup(match_ids, ["match_id"], "left_semi")
+        facts = lookup(_in_months_of(facts, lookup(star.matches, is_wanted)), is_wanted)
+    appearances = facts.select("match_id", "team_sk", "player_sk").distinct()
     named = _with_team_names(star, appearances).selectExpr("match_id", "player_sk", "team_name")
     return (
         star.join(named.distinct(), star.players, "player_sk")
@@ -104,10 +108,14 @@ def top_scorers(star: Star) -> DataFrame:
 
 
 def recent_team_fouls(star: Star, today: Moment, days: int = RECENT_FOUL_DAYS) -> DataFrame:
-    """Foul entries per team name from `days` before today onwards, largest first."""
+    """Foul entries per team name from `days` before today onwards, largest first.
+
+    Only the months from then on are read from the facts.
+    """
     first_day = to_datetime(today).date() - timedelta(days=days)
     return (
         star.subtotals(FOULS)
+        .where(f"event_month >= DATE '{first_day.replace(day=1)}'")
         .where(f"event_ts >= {timestamp(first_day)}")
         .groupBy("team_sk")
         .agg(F.expr("sum(entries) AS entries"))
@@ -166,32 +174,29 @@ def key_lookups(star: Star) -> DataFrame:
     )
 
 
-def served_reports(star: Star, today: Moment) -> dict[str, DataFrame]:
-    """The four reports and two KPIs that the report service asks for, by name."""
+def served_reports(star: Star, today: Moment) -> dict[str, Callable[[], DataFrame]]:
+    """How to build the four reports and two KPIs that the report service asks for, by name."""
     return {
-        "active_teams": active_teams(star),
-        "players_by_team": players_by_team(star),
-        "match_history": match_history(star),
-        "match_roster": match_roster(star),
-        "top_scorers": top_scorers(star),
-        "team_fouls_30d": recent_team_fouls(star, today),
+        "active_teams": partial(active_teams, star),
+        "players_by_team": partial(players_by_team, star),
+        "match_history": partial(match_history, star),
+        "match_roster": partial(match_roster, star),
+        "top_scorers": partial(top_scorers, star),
+        "team_fouls_30d": partial(recent_team_fouls, star, today),
     }
 
 
 def register_views(warehouse: Snapshot, today: Moment) -> None:
     """Make the reports and the key lookups queryable in Spark SQL, as views of the warehouse."""
     star = StoredStar(warehouse)
-    for name, rows in {**served_reports(star, today), "key_lookups": key_lookups(star)}.items():
-        rows.createOrReplaceTempView(name)
-
+    for name, build in served_reports(star, today).items():
+        build().createOrReplaceTempView(name)
+    key_lookups(star).createOrReplaceTempView("key_lookups")
 
-def refresh_reports(warehouse: Snapshot, reports: Store, today: Moment) -> Mapping[str, DataFrame]:
-    """Write all six reports from one state of the warehouse, and replace the old ones at once.
 
-    The reports are returned as stored, and are registered as temporary views under their names.
-    """
-    stored = reports.save_all(served_reports(StoredStar(warehouse), today))
-    return reports.snapshot().register_views(stored)
+def _in_months_of(facts: DataFrame, matches: DataFrame) -> DataFrame:
+    listed = ", ".join(f"DATE '{month}'" for month in sorted(months_of(matches)["match_month"]))
+    return facts.where(f"match_month IN ({listed})" if listed else "false")
 
 
 def _with_team_names(star: Star, rows: DataFrame) -> DataFrame:

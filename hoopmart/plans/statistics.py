@@ -35,7 +35,8 @@ def box_scores(star: Star) -> DataFrame:
             F.expr("coalesce(sum(fouls), 0) AS fouls"),
         )
     )
-    return lines.join(star.players.selectExpr("player_sk", "player_id"), "player_sk").selectExpr(
+    players = star.players.selectExpr("player_sk", "player_id")
+    return star.join(lines, players, "player_sk").selectExpr(
         "match_id", "player_id", "* EXCEPT (match_id, player_id, player_sk)"
     )
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.times import month_of
-from hoopmart.operators.rows import union_all
+from hoopmart.functions.times import Moment, timestamp
+from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.sources.catalog import SOURCE_TABLES
 from hoopmart.sources.feed import IS_VALID, is_of, key_text, per_table
 from hoopmart.sources.store import Snapshot
-from hoopmart.warehouse.control import latest_checkpoints
+from hoopmart.warehouse.control import LAG_ALERT_SECONDS, LAG_TARGET_SECONDS, latest_checkpoints
 from hoopmart.warehouse.facts import current_facts
 from hoopmart.warehouse.plays import as_plays
 from hoopmart.warehouse.star import StoredStar
@@ -20,7 +20,7 @@ def facts_by_month(warehouse: Snapshot) -> DataFrame:
     star = StoredStar(warehouse)
     return (
         union_all(star.facts(fact) for fact in FACTS)
-        .groupBy("kind", F.expr(f"{month_of('event_ts')} AS event_month"))
+        .groupBy("kind", "event_month")
         .agg(
             F.expr("count(*) AS fact_rows"),
             F.expr("count(DISTINCT id) AS distinct_ids"),
@@ -89,6 +89,53 @@ def pass_totals(warehouse: Snapshot, from_id: int | None = None) -> DataFrame:
     )
 
 
+def heartbeats(warehouse: Snapshot) -> DataFrame:
+    """Per logged pass and table: what was read, how far the feed has come, the lag and backlog."""
+    return warehouse.read(RUN_LOG).selectExpr(
+        "run_at AS pass_at",
+        "table_name",
+        "rows_read",
+        "rows_applied",
+        "hex(feed_lsn) AS to_lsn",
+        "lag_seconds",
+        f"(lag_seconds > {LAG_ALERT_SECONDS}) IS TRUE AS lag_alert",
+        "pending_facts",
+    )
+
+
+def freshness(warehouse: Snapshot) -> DataFrame:
+    """Per logged pass: its changes and lag, and whether the day's average so far is on target."""
+    average = "avg(lag_seconds) OVER (PARTITION BY date(pass_at) ORDER BY pass_at)"
+    return (
+        heartbeats(warehouse)
+        .groupBy("pass_at")
+        .agg(
+            F.expr("sum(rows_read) AS changes"),
+            F.expr("max(to_lsn) AS to_lsn"),
+            F.expr("sum(pending_facts) AS pending_facts"),
+            F.expr("max(lag_seconds) AS lag_seconds"),
+        )
+        .selectExpr("*", f"{average} AS avg_lag_seconds")
+        .selectExpr("*", f"avg_lag_seconds < {LAG_TARGET_SECONDS} AS on_target")
+        .orderBy("pass_at")
+    )
+
+
+def replication_alerts(
+    warehouse: Snapshot, now: Moment, silence_seconds: int = LAG_ALERT_SECONDS
+) -> DataFrame:
+    """The replicated tables whose last pass calls for someone: 'silent', 'failing' or 'lagging'.
+
+    Idle passes are logged too, so a table with no pass for `silence_seconds` has no replicator.
+    """
+    heard_since = f"{timestamp(now)} - INTERVAL {silence_seconds} SECONDS"
+    alert = f"""CASE WHEN run_at < {heard_since} THEN 'silent'
+                     WHEN status <> 'OK' THEN 'failing'
+                     WHEN lag_seconds > {LAG_ALERT_SECONDS} THEN 'lagging' END AS alert"""
+    last_passes = latest_by(warehouse.read(RUN_LOG), ["table_name"], ["run_at", "id"])
+    return last_passes.selectExpr("table_name", "run_at", alert).where("alert IS NOT NULL")
+
+
 def _positions(warehouse: Snapshot) -> DataFrame:
     return (
         latest_checkpoints(warehouse.read(CONTROL_LOG))

@@ -1,11 +1,10 @@
 """Failures brought about on purpose, for the recovery drills."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from hoopmart.sources.manifest import Table
+from hoopmart.sources.pointer import Partitions
 from hoopmart.sources.store import Store
+from hoopmart.sources.table import Table
 from hoopmart.streaming.pass_log import TablePass
 from hoopmart.streaming.replicator import Replicator
 
@@ -22,10 +21,10 @@ class FaultyStore(Store):
         self._broken = broken
         self._message = message
 
-    def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
+    def write(self, table: Table, rows: DataFrame) -> Partitions:
         if table.name == self._broken.name:
             raise InjectedFault(self._message)
-        return super().write_folder(table, rows, partition_by)
+        return super().write(table, rows)
 
 
 class CrashingReplicator(Replicator):

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.plans.load import run_load
 from hoopmart.session import run_together
-from hoopmart.sources.catalog import TABLE_NAMES
+from hoopmart.sources.catalog import SOURCE_TABLES, TABLE_NAMES
+from hoopmart.sources.feed import in_lsn_range
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.scratch import scratch_path
 from hoopmart.sources.store import Store
 from hoopmart.streaming.replay import FeedReplay
 from hoopmart.streaming.replicator import Replicator
+from hoopmart.warehouse.control import Checkpoints, adopt_control_log
 from hoopmart.warehouse.deletes import IGNORE_DELETES, DeletePolicy
-from hoopmart.warehouse.star import SourceStar
+from hoopmart.warehouse.star import SourceStar, StoredStar
+from hoopmart.warehouse.tables import RUN_LOG
 
 # When the snapshot of the source was taken, when the feed that follows it ends, and the range that
 # backfills and range reports cover unless they are given another.
@@ -43,6 +46,11 @@ def loaded_warehouse(
     return warehouse
 
 
+def loaded_star(spark: SparkSession, data_dir: str, *tables: str) -> StoredStar:
+    """The stored star after a full load of the tables that a report needs."""
+    return StoredStar(loaded_warehouse(spark, data_dir, tables).snapshot())
+
+
 def warehouse_and_feed(spark: SparkSession, data_dir: str) -> tuple[Store, FeedReplay]:
     """A newly loaded warehouse, and the feed that continues its snapshot, ready to be played."""
     warehouse, feed = run_together(
@@ -74,6 +82,23 @@ def replicated_warehouse(
     return warehouse
 
 
+def warehouse_at_saved_positions(spark: SparkSession, data_dir: str) -> Store:
+    """A new warehouse with the snapshot, the exported control log and the changes up to it."""
+    source = ScoreboardFolder(spark, data_dir)
+    saved = Checkpoints.of_log(source.control_log())
+    already_read = [
+        in_lsn_range(table, None, saved.position(table))
+        for table in SOURCE_TABLES
+        if saved.position(table)
+    ]
+    warehouse = loaded_warehouse(spark, data_dir)
+    feed_replicator(warehouse).apply(source.changes().where(" OR ".join(already_read) or "false"))
+    # Metric rows share their ids with the control log, so they go with the log that is replaced.
+    warehouse.update(lambda transaction: transaction.clear(RUN_LOG))
+    adopt_control_log(warehouse, source.control_log())
+    return warehouse
+
+
 def with_hex_lsn(changes: DataFrame) -> DataFrame:
     """Show the binary `lsn` as the leading text column `lsn_hex`."""
     return changes.selectExpr("hex(lsn) AS lsn_hex", "* EXCEPT (lsn)")

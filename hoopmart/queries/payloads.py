@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.rows import union_all
 from hoopmart.plans import payloads
-from hoopmart.queries.inputs import new_store
+from hoopmart.plans.payload_load import load_payloads, typed_facts
+from hoopmart.queries.inputs import FEED_ENDS_AT, loaded_warehouse, new_store
 from hoopmart.sources.scoreboard import ScoreboardFolder
+from hoopmart.warehouse.facts import current_facts
+from hoopmart.warehouse.plays import as_plays
+from hoopmart.warehouse.tables import DIM_TEAM, FACTS
 
 _PARSED = """
 WITH parsed AS (
@@ -103,3 +109,31 @@ def normalize_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     status that says which it was.
     """
     return payloads.times_in_utc(ScoreboardFolder(spark, data_dir).payloads())
+
+
+def warehouse_payload_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the snapshot, apply the payloads to it, and list the facts that they brought as stored.
+
+    This is how clients that bypass the scoreboard database reach the reports. A fact that names its
+    own team and time keeps them.
+    """
+    sent = ScoreboardFolder(spark, data_dir).payloads()
+    warehouse = loaded_warehouse(spark, data_dir)
+    load_payloads(sent, warehouse, FEED_ENDS_AT)
+    stored = warehouse.snapshot()
+    resolved = ("team_id", "period_no", "player_sk", "event_ts", "status")
+    facts = union_all(as_plays(current_facts(stored, fact), fact, *resolved) for fact in FACTS)
+    ids = typed_facts(sent).where("status = 'ok'").selectExpr("table_name AS kind", "id")
+    names = Lookup(stored.read(DIM_TEAM).select("team_id", "team_name"), ["team_id"])
+    return lookup(facts.join(ids, ["kind", "id"], "left_semi"), names).selectExpr(
+        "kind",
+        "id",
+        "match_id",
+        "measure",
+        "team_id",
+        "team_name",
+        "period_no",
+        "IF(player_sk IS NULL, NULL, player_id) AS player_id",
+        "event_ts",
+        "status",
+    )

@@ -1,19 +1,17 @@
-"""The reports, their refresh, and the invalidation of their cached copies."""
+"""The reports of the stored warehouse, and the invalidation of their cached copies."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.times import Moment
 from hoopmart.operators.changes import IS_WRITE
-from hoopmart.operators.rows import row_counts
 from hoopmart.plans import cache, reports
 from hoopmart.queries.inputs import (
     RANGE_END,
     RANGE_START,
     SNAPSHOT_AT,
-    loaded_warehouse,
+    loaded_star,
     new_store,
     replicated_warehouse,
-    source_star,
 )
 from hoopmart.queries.shared_sql import LOADED, REPLICATED
 from hoopmart.sources.catalog import FOUL, SCORE
@@ -29,11 +27,11 @@ def match_history(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the main report. Points go to the side whose name the scoring team bears, and a match
     without scores shows 0 to 0.
     """
-    return reports.match_history(source_star(spark, data_dir))
+    return reports.match_history(loaded_star(spark, data_dir, "team", "match", "score"))
 
 
 MATCH_HISTORY_SQL = f"""{LOADED}
-SELECT m.match_id AS match_sk, m.*, NULL::TEXT AS tournament, NULL::TEXT AS season,
+SELECT m.*, NULL::TEXT AS tournament, NULL::TEXT AS season,
        coalesce(sum(measure) FILTER (team_name = home_team), 0)::BIGINT AS home_points,
        coalesce(sum(measure) FILTER (team_name = away_team), 0)::BIGINT AS away_points
 FROM matches m LEFT JOIN facts f ON f.match_id = m.match_id AND f.kind = 'score'
@@ -52,12 +50,11 @@ def match_history_range(
     It is what the report service runs for a date filter. Only the months that hold the range's
     matches are read, and either bound may be None.
     """
-    warehouse = loaded_warehouse(spark, data_dir, ["team", "match", "score"])
-    return reports.match_history(StoredStar(warehouse.snapshot()), start, end)
+    return reports.match_history(loaded_star(spark, data_dir, "team", "match", "score"), start, end)
 
 
 MATCH_HISTORY_RANGE_SQL = f"""
-SELECT * EXCLUDE (match_sk) FROM ({MATCH_HISTORY_SQL})
+SELECT * FROM ({MATCH_HISTORY_SQL})
 WHERE starts_at BETWEEN '2025-10-01' AND '2025-10-29'
 """
 
@@ -68,11 +65,12 @@ def match_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     The source records no line-ups, so they are inferred from the plays. The team is that of the
     play, which keeps old rosters right after a transfer.
     """
-    return reports.match_roster(source_star(spark, data_dir))
+    star = loaded_star(spark, data_dir, "team", "player", "match", "score", "foul")
+    return reports.match_roster(star)
 
 
 MATCH_ROSTER_SQL = f"""{LOADED}
-SELECT DISTINCT match_id, player_id AS player_sk, player_id, first_name, last_name, team_name
+SELECT DISTINCT match_id, player_id, first_name, last_name, team_name
 FROM facts JOIN players USING (player_id)
 """
 
@@ -83,7 +81,7 @@ def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     The ranking has no cut-off, so the report service can page through it. It is split by season
     once matches have one; no load fills that in.
     """
-    return reports.top_scorers(source_star(spark, data_dir))
+    return reports.top_scorers(loaded_star(spark, data_dir, "team", "player", "match", "score"))
 
 
 TOP_SCORERS_SQL = f"""{LOADED}
@@ -98,7 +96,7 @@ def team_fouls_30d(spark: SparkSession, data_dir: str, today: Moment = SNAPSHOT_
     This measure of discipline counts entries, not their foul counts. Teams with the same name are
     counted together.
     """
-    return reports.recent_team_fouls(source_star(spark, data_dir), today)
+    return reports.recent_team_fouls(loaded_star(spark, data_dir, "team", "match", "foul"), today)
 
 
 TEAM_FOULS_30D_SQL = f"""{LOADED}
@@ -157,27 +155,6 @@ UNION ALL SELECT 'match', match_id FROM matches
 """
 
 
-def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, write its six reports as tables, and count their rows.
-
-    The report service then reads small tables instead of the facts. All six come from one state of
-    the warehouse and replace the earlier ones together.
-    """
-    warehouse = loaded_warehouse(spark, data_dir).snapshot()
-    written = reports.refresh_reports(warehouse, new_store(spark, "reports"), SNAPSHOT_AT)
-    return row_counts(written, "report_name")
-
-
-REFRESH_REPORTS_SQL = f"""{LOADED}
-SELECT 'active_teams' AS report_name, count(*) AS row_count FROM teams
-UNION ALL SELECT 'players_by_team', count(*) FROM players JOIN teams ON team_name = current_team
-UNION ALL SELECT 'match_history', count(*) FROM matches
-UNION ALL SELECT 'match_roster', count(*) FROM ({MATCH_ROSTER_SQL})
-UNION ALL SELECT 'top_scorers', count(*) FROM ({TOP_SCORERS_SQL})
-UNION ALL SELECT 'team_fouls_30d', count(*) FROM ({TEAM_FOULS_30D_SQL})
-"""
-
-
 def invalidate_after_load(
     spark: SparkSession, data_dir: str, prefix: str = cache.REPORT_PREFIX
 ) -> DataFrame:

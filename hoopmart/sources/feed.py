@@ -17,7 +17,8 @@ def stream_changes(
     """Follow the Parquet files that a capture process adds in or below `folder`."""
     reader = spark.readStream.schema(ddl(CHANGE_COLUMNS)).option("recursiveFileLookup", True)
     # By default Spark skips a file that is a week older than the newest, as a restored one can be.
-    reader = reader.option("maxFileAge", "3650d")
+    # This age reaches back before any date that a file can have.
+    reader = reader.option("maxFileAge", f"{1 << 62}ms")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(folder)

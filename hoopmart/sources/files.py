@@ -1,5 +1,6 @@
 """Parquet folders and small files on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.sources.catalog import Columns, ddl
 
+_GLOB_SIGN = re.compile(r"[][{}*?\\]")
+
 
 def columns_of(rows: DataFrame) -> Columns:
     """The names and types of a DataFrame's columns."""
@@ -54,16 +57,14 @@ class FileSystem:
         """Whether there is a file or folder at `path`."""
         return self._hadoop.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes held in and below `path`."""
-        return self._hadoop.getContentSummary(self._path(path)).getLength()
-
-    def modified_times(self, folder: str) -> dict[str, float]:
-        """The paths in a folder, each with the second of its last change by the store's clock."""
-        return {
-            f"{folder}/{status.getPath().getName()}": status.getModificationTime() / 1000
-            for status in self._hadoop.listStatus(self._path(folder))
-        }
+    def partition_folders(self, folder: str, depth: int) -> list[str]:
+        """The paths of the `column=value` folders that lie `depth` levels below `folder`."""
+        if not depth:
+            return [""]
+        pattern = _GLOB_SIGN.sub(r"\\\g<0>", folder) + "/*=*" * depth
+        found = self._hadoop.globStatus(self._path(pattern))
+        paths = (status.getPath().toString() for status in found)
+        return ["/".join(path.split("/")[-depth:]) for path in paths]
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
@@ -82,19 +83,20 @@ class FileSystem:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small text file."""
-        stream = self._hadoop.create(self._path(path))
+    def claim(self, folder: str, file_name: str, text: str) -> bool:
+        """Create a folder that holds one file, at once. False if another writer was first.
+
+        A rename would replace a file, but never a folder with content, so one writer wins. The
+        text has to be unique, as it tells a writer whether it did.
+        """
+        draft = f"{folder}.{uuid.uuid4().hex}.draft"
+        stream = self._hadoop.create(self._path(f"{draft}/{file_name}"))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all, else raise `FileExistsError`."""
-        draft = f"{path}.{uuid.uuid4().hex}.draft"
-        self.write_text(draft, text)
-        self.rename(draft, path)
+        self._hadoop.rename(self._path(draft), self._path(folder))
+        return self.read_text(f"{folder}/{file_name}") == text
 
     @contextmanager
     def temporary_path(self, folder: str, label: str) -> Iterator[str]:

@@ -48,6 +48,9 @@ class Scoreboard(Protocol):
 class ChangeTables(Protocol):
     """Anything that can be polled for the changes of the source tables."""
 
+    def oldest_position(self) -> bytes | None:
+        """The position before which changes have been purged; None if none has been."""
+
     def newest_position(self) -> bytes | None:
         """The highest log position of any table."""
 
@@ -74,6 +77,10 @@ class ScoreboardFolder:
         """The archived change feed of all source tables."""
         return self._read("cdc_changes", CHANGE_COLUMNS)
 
+    def oldest_position(self) -> bytes | None:
+        """None, as an archived feed is never purged."""
+        return None
+
     def newest_position(self) -> bytes | None:
         """The highest log position in the feed."""
         return self.changes().selectExpr("max(lsn)").first()[0]

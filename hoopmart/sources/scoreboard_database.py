@@ -132,6 +132,10 @@ class ScoreboardDatabase:
                 self._fetched[table, span] = materialize(rows)
             return self._fetched[table, span]
 
+    def oldest_position(self) -> bytes | None:
+        """The position of the first transaction that the database's clean-up has left."""
+        return self._database.first_value("SELECT MIN(start_lsn) AS lsn FROM cdc.lsn_time_mapping")
+
     def newest_position(self) -> bytes | None:
         """The position of the last transaction that has been captured."""
         return self._database.first_value("SELECT MAX(start_lsn) AS lsn FROM cdc.lsn_time_mapping")

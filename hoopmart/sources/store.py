@@ -1,102 +1,80 @@
-"""Tables of plain Parquet that change together or not at all.
+"""Tables of plain partitioned Parquet, and one commit pointer that makes writes visible.
 
-Loads have to update rows and to hide half-finished writes, and Parquet can do neither. So every
-write goes to a new folder, and a manifest that is written last lists each table's folders. An
-upsert into a large table only adds a patch, whose rows replace earlier ones with the same key when
-the table is read; its cost follows the size of the batch. No data file is overwritten or removed.
+Parquet can neither update rows nor hide a half-finished write. So every write goes to a new
+folder, `<table>/write_id=<id>/<partition>`, and the pointer, which is written last, lists the
+current ones. An upsert rewrites only the partitions in which it replaces a row, so reading a table
+is always a single scan. No data file is overwritten or removed, and writers hold no lock.
 """
 
+import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import fits_broadcast
-from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.session import in_background, run_together
 from hoopmart.sources.files import FileSystem, no_rows, read_parquet, write_parquet
-from hoopmart.sources.manifest import Folder, Manifest, ManifestFolder, Table
-from hoopmart.sources.turns import writer_turn
+from hoopmart.sources.pointer import Partitions, Pointer, PointerFolder
+from hoopmart.sources.table import Among, Table, is_among, values_of
 
-REMOVED = "is_removed"
-"""An optional boolean column of upserted rows; true takes the row's key out of the table."""
+log = logging.getLogger(__name__)
 
-TARGET = "target_table"
-"""The column by which `Transaction.upsert_many` sends each row to its table."""
 
-_PATCH_NO = "patch_no"
-
-# A table up to this size is rewritten by an upsert, which keeps reading it a plain scan.
-_SMALL_TABLE_BYTES = 1 << 20
-# Once a table has this many patches under this size, they are joined into one.
-_MANY_PATCHES = 16
-_SMALL_FOLDER_BYTES = 128 << 20
-# A large write gives each partition at least this many tasks.
-_TASKS_PER_PARTITION = 8
-
-
-def routing(target: str, stored_in: str) -> str:
-    """SQL for the columns that send a row to its `target` table and out of another it is in."""
-    arrival = f"struct({target} AS {TARGET}, false AS {REMOVED})"
-    departure = f"struct({stored_in} AS {TARGET}, true AS {REMOVED})"
-    return f"inline(IF({stored_in} <> {target}, array({arrival}, {departure}), array({arrival})))"
+class CommitConflict(RuntimeError):
+    """Another writer changed what this one had read. Nothing was committed."""
 
 
 class Snapshot:
     """All tables as one commit left them. Later commits don't change what it reads."""
 
-    def __init__(self, store: "Store", manifest: Manifest) -> None:
+    def __init__(self, store: "Store", pointer: Pointer) -> None:
         self.spark = store.spark
         self._store = store
-        self._manifest = manifest
+        self._pointer = pointer
 
     @property
     def version(self) -> int:
         """The number of commits so far."""
-        return self._manifest.version
+        return self._pointer.version
 
     @property
     def tables(self) -> Mapping[str, Table]:
         """The tables that exist, by name."""
-        return self._manifest.tables
+        return self._pointer.tables
 
     @property
     def notes(self) -> dict[str, Any]:
         """Small JSON values that jobs commit along with their tables."""
-        return self._manifest.notes
+        return self._pointer.notes
 
-    def folders(self, table: Table) -> list[Folder]:
-        """The folders that hold the table's rows."""
-        return self._manifest.folders.get(table.name, [])
+    def partitions(self, table: Table, among: Among | None = None) -> Partitions:
+        """The table's partitions, or those `among` some values. Any write to them changes this."""
+        return _chosen(self._pointer, table.name, among)
 
     def is_written(self, table: Table) -> bool:
         """Whether the table has any files. This runs no job."""
-        return bool(self.folders(table))
+        return bool(self._pointer.partitions.get(table.name))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows; none if it does not exist. Filters reach the scan of every folder."""
-        folders = self.folders(table)
-        if not folders:
-            return no_rows(self.spark, table.columns)
-        rows = self._scan(table, folders)
-        if table.key and (patches := _patches(folders)):
-            keys = (f"{column} AS newer_{column}" for column in (*table.key, _PATCH_NO))
-            newer = self._scan(table, patches).selectExpr(*keys)
-            same_key = " AND ".join(f"{column} = newer_{column}" for column in table.key)
-            replaces = F.expr(f"{same_key} AND newer_{_PATCH_NO} > coalesce({_PATCH_NO}, 0)")
-            rows = rows.where(f"{REMOVED} IS NOT TRUE").join(newer, replaces, "left_anti")
+    def read(self, table: Table, among: Among | None = None) -> DataFrame:
+        """The table's rows, or only those of the partitions `among` some values."""
+        rows = self._scan(table, self.partitions(table, among))
+        for column in sorted(table.layout.keys() & (among or {}).keys()):
+            rows = rows.where(F.col(column).isin(sorted(among[column])))
         return rows.selectExpr(*table.columns)
 
-    def read_versions(self, table: Table) -> DataFrame:
-        """The table's rows together with those that patches have replaced, as a plain scan."""
-        if not self.is_written(table):
-            return no_rows(self.spark, table.columns)
-        return self._scan(table, self.folders(table)).selectExpr(*table.columns)
+    def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions in which these keys can be."""
+        among = values_of(keys, table.key_layout) if self.is_written(table) else None
+        return self.read(table, among)
+
+    def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The rows in files that an earlier state lacked, which include all changed ones."""
+        added = _without(self.partitions(table), earlier.partitions(table))
+        return self._scan(table, added).selectExpr(*table.columns)
 
     def register_views(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
         """Make the named tables, or all, queryable in Spark SQL as temporary views."""
@@ -105,104 +83,80 @@ class Snapshot:
             rows.createOrReplaceTempView(name)
         return views
 
-    def _scan(self, table: Table, folders: Sequence[Folder]) -> DataFrame:
-        """Every stored version of every row. Only base folders are split into partitions."""
-        read = partial(
-            read_parquet, self.spark, {**table.columns, _PATCH_NO: "bigint", REMOVED: "boolean"}
-        )
-        scans, flat = [], []
-        for folder in folders:
-            location = f"{self._store.root}/{folder.path}"
-            if folder.partitions:
-                paths = (f"{location}/{partition}" for partition in folder.partitions)
-                scans.append(read(*paths, basePath=location))
-            else:
-                flat.append(location)
-        if flat:
-            scans.append(read(*flat, recursiveFileLookup=True))
-        return union_all(scans)
+    def _scan(self, table: Table, partitions: Partitions) -> DataFrame:
+        columns = {**dict.fromkeys(table.layout, "int"), **table.columns, "write_id": "string"}
+        if not partitions:
+            return no_rows(self.spark, columns)
+        folders = self._store.folders(table.name, partitions)
+        return read_parquet(self.spark, columns, *folders, basePath=self._store.home(table.name))
 
 
 class Transaction(Snapshot):
     """A snapshot that sees its own writes. Nobody else sees them before `commit`."""
 
     def __init__(self, base: Snapshot) -> None:
-        super().__init__(base._store, base._manifest.copy())
-        self._base = base._manifest.copy()
+        super().__init__(base._store, base._pointer.copy())
+        self._base = base._pointer.copy()
+        self._relied_on = base._relied_on if isinstance(base, Transaction) else []
+
+    def partitions(self, table: Table, among: Among | None = None) -> Partitions:
+        self._relied_on.append((table.name, among))
+        return super().partitions(table, among)
 
     def create(self, *tables: Table) -> None:
         """Create those of the tables that don't exist yet, without rows."""
         for table in tables:
-            self._set_folders(table, self.folders(table))
+            _swap(self._pointer, table, {}, {})
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
-        self._set_folders(table, [])
+        _swap(self._pointer, table, self.partitions(table), {})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._set_folders(table, [self._write(table, rows)])
+        _swap(self._pointer, table, self.partitions(table), self._store.write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table as a patch, and return them as read from their new files."""
-        self._join_small_patches(table)
-        added = self._write(table, rows, self._next_patch_no(table))
-        self._set_folders(table, [*self.folders(table), added])
-        return self._scan(table, [added]).selectExpr(*table.columns)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or replace by key. `rows` must hold each key once."""
-        if not self.is_written(table):
-            self.replace(table, rows)
-        elif sum(folder.size for folder in self.folders(table)) > _SMALL_TABLE_BYTES:
-            self.append(table, rows)
-        else:
-            versions = union_all([self.read(table), rows.selectExpr("*", f"1 AS {_PATCH_NO}")])
-            self.replace(table, latest_by(versions, table.key, [_PATCH_NO]))
-
-    def upsert_many(self, tables: Sequence[Table], rows: DataFrame) -> None:
-        """Upsert each row into the table that its `TARGET` column names, computing `rows` once.
-
-        The first table, which should get most of the rows, decides the layout of the files.
-        """
-        for table in tables:
-            self._join_small_patches(table)
-        lead = tables[0]
-        patch_no = max(map(self._next_patch_no, tables))
-        if column := lead.partition_by:
-            rows = rows.withColumn(column, F.expr(f"IF({TARGET} = '{lead.name}', {column}, NULL)"))
-        path = self._write_files(lead, rows, patch_no, split_by=[TARGET])
-        for table in tables:
-            if folder := self._store.find_folder(table, f"{path}/{TARGET}={table.name}", patch_no):
-                self._set_folders(table, [*self.folders(table), folder])
+        """Add rows to the table, and return them as read from their new files."""
+        added = self._store.write(table, rows)
+        _swap(self._pointer, table, {}, added)
+        return self._scan(table, added).selectExpr(*table.columns)
 
-    def compact(self, table: Table) -> None:
-        """Fold the table's patches into its base, so that reading it is a plain scan again.
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+        """Replace the stored rows that have the keys of `rows` or `removed` by `rows`.
 
-        Only the partitions in which a patch adds or replaces a row are rewritten.
+        A null in a key equals a null. Returns `rows` as read from their new files.
         """
-        folders = self.folders(table)
-        bases = [folder for folder in folders if not folder.patch_no]
-        if bases == folders:
-            return
-        if table.partition_by:
-            touched = self._patched_partitions(table)
-            listed = ", ".join(map(repr, touched)) or "NULL"
-            rows = self.read(table).where(f"({_partition_name(table)}) IN ({listed})")
-            kept = [
-                Folder(base.path, base.size, partitions=untouched)
-                for base in bases
-                if (untouched := [name for name in base.partitions if name not in touched])
-            ]
-        elif table.key:
-            rows, kept = self.read(table).hint("rebalance"), []
-        else:
-            kept = [base for base in bases if base.size >= _SMALL_FOLDER_BYTES]
-            rows = self._scan(table, [one for one in folders if one not in kept]).hint("rebalance")
-        self._set_folders(table, [*kept, self._write(table, rows)])
+        added = self._store.write(table, rows)
+        written = self._scan(table, added).selectExpr(*table.columns)
+        keys, among = written.select(*table.key), _named_by(added, table)
+        if removed is not None and self.is_written(table):
+            keys = keys.union(removed.select(*table.key))
+            among = values_of(keys, table.key_layout)
+        keys = keys.toDF(*(f"new_{column}" for column in table.key))
+        same_key = F.expr(" AND ".join(f"{column} <=> new_{column}" for column in table.key))
+
+        touched, kept = self.partitions(table, among), {}
+        if touched:
+            replaced = self._scan(table, touched).join(keys, same_key, "left_semi")
+            names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
+            touched = {name: touched[name] for name in names}
+        if touched:
+            others = self._scan(table, touched).join(keys, same_key, "left_anti")
+            kept = self._store.write(table, others)
+        _swap(self._pointer, table, touched, kept, added)
+        return written
+
+    def consolidate(self, table: Table) -> list[str]:
+        """Rewrite each partition that several writes have added to as one, and name those."""
+        scattered = {name: ids for name, ids in self.partitions(table).items() if len(ids) > 1}
+        if scattered:
+            whole = self._store.write(table, self._scan(table, scattered))
+            _swap(self._pointer, table, scattered, whole)
+        return sorted(scattered)
 
     def attempt_each[Step](
-        self, writers: Mapping[Step, Callable[["Transaction"], None]]
+        self, writers: Mapping[Step, Callable[["Transaction"], object]]
     ) -> dict[Step, BaseException]:
         """Run writers of different tables side by side, and return the errors of those that fail.
 
@@ -215,97 +169,79 @@ class Transaction(Snapshot):
             for (step, draft), attempt in zip(drafts.items(), attempts, strict=True):
                 if error := attempt.exception():
                     errors[step] = error
-                    continue
-                for name, folders in draft._manifest.folders.items():
-                    if folders != draft._base.folders.get(name):
-                        self._set_folders(draft.tables[name], folders)
+                else:
+                    draft._carry_over(self._pointer)
         return errors
 
-    def roll_back(self) -> None:
-        """Forget everything since the last commit."""
-        self._manifest = self._base.copy()
-
     def commit(self) -> None:
-        """Publish everything since the last commit at once. The transaction can then go on."""
-        if self._manifest != self._base:
-            self._manifest.version += 1
-            self._store.manifests.publish(self._manifest)
-            self._base = self._manifest.copy()
-
-    def _set_folders(self, table: Table, folders: list[Folder]) -> None:
-        self._manifest.tables[table.name] = table
-        self._manifest.folders[table.name] = folders
-
-    def _next_patch_no(self, table: Table) -> int:
-        return max((folder.patch_no + 1 for folder in self.folders(table)), default=0)
-
-    def _patched_partitions(self, table: Table) -> list[str]:
-        """The partitions that a patch adds a row to or takes one from."""
-        rows = self._scan(table, _patches(self.folders(table)))
-        if table.key:
-            rows = self.read_versions(table).join(rows, list(table.key), "left_semi")
-        return rows.selectExpr(f"collect_set({_partition_name(table)})").first()[0]
-
-    def _join_small_patches(self, table: Table) -> None:
-        """Keep the folders few. Rows carry their patch's number, so their order is not lost."""
-        small = [one for one in _patches(self.folders(table)) if one.size < _SMALL_FOLDER_BYTES]
-        if len(small) >= _MANY_PATCHES:
-            path = self._store.write_folder(table, self._scan(table, small).hint("rebalance"), ())
-            joined = self._store.find_folder(table, path, max(folder.patch_no for folder in small))
-            others = [folder for folder in self.folders(table) if folder not in small]
-            self._set_folders(table, [*others, joined])
-
-    def _write(self, table: Table, rows: DataFrame, patch_no: int = 0) -> Folder:
-        rows = rows.selectExpr(*table.columns, *([REMOVED] if REMOVED in rows.columns else []))
-        return self._store.find_folder(table, self._write_files(table, rows, patch_no), patch_no)
-
-    def _write_files(
-        self, table: Table, rows: DataFrame, patch_no: int, split_by: Sequence[str] = ()
-    ) -> str:
-        if patch_no:
-            rows = rows.selectExpr("*", f"{patch_no}L AS {_PATCH_NO}")
-        elif REMOVED in rows.columns:
-            rows = rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
-        layout = [*split_by, table.partition_by] if table.partition_by else split_by
-        if layout:
-            rows = _gathered(rows, layout)
-        if order := [*layout, *table.sort_by]:
-            rows = rows.sortWithinPartitions(*order)
-        return self._store.write_folder(table, rows, split_by if patch_no else layout)
+        """Publish all writes at once, unless another writer has changed what they rest on."""
+        while self._pointer != self._base:
+            newest = self._store.snapshot()._pointer
+            is_outdated = any(
+                _chosen(newest, *read) != _chosen(self._base, *read) for read in self._relied_on
+            ) or any(newest.notes.get(at) != self._base.notes.get(at) for at in self._new_notes())
+            if is_outdated:
+                raise CommitConflict(f"commit {newest.version} of {self._store.root} came first")
+            self._carry_over(newest)
+            newest.version += 1
+            if self._store.pointers.publish(newest):
+                self._pointer, self._base = newest, newest.copy()
+
+    def _new_notes(self) -> dict[str, Any]:
+        return {key: note for key, note in self.notes.items() if self._base.notes.get(key) != note}
+
+    def _carry_over(self, pointer: Pointer) -> None:
+        for name, now in self._pointer.partitions.items():
+            if now != (before := self._base.partitions.get(name)):
+                dropped, added = _without(before or {}, now), _without(now, before or {})
+                _swap(pointer, self.tables[name], dropped, added)
+        pointer.notes.update(self._new_notes())
+
 
+def _chosen(pointer: Pointer, table_name: str, among: Among | None) -> Partitions:
+    partitions = pointer.partitions.get(table_name, {})
+    return {name: ids for name, ids in partitions.items() if is_among(name, among or {})}
 
-def _gathered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows into few tasks, so files are large, but a hot one into many.
 
-    The salt spreads every partition a little, and the rebalance splits whatever is still too large.
-    """
-    if fits_broadcast(rows):
-        return rows.hint("rebalance", *columns)
-    salted = rows.selectExpr("*", f"pmod(xxhash64(*), {_TASKS_PER_PARTITION}) AS salt")
-    return salted.hint("rebalance", *columns, "salt").drop("salt")
+def _without(partitions: Partitions, others: Partitions) -> Partitions:
+    return {
+        name: left
+        for name, ids in partitions.items()
+        if (left := sorted(set(ids).difference(others.get(name, ()))))
+    }
 
 
-def _patches(folders: Sequence[Folder]) -> list[Folder]:
-    return [folder for folder in folders if folder.patch_no]
+def _swap(pointer: Pointer, table: Table, dropped: Partitions, *added: Partitions) -> None:
+    partitions = _without(pointer.partitions.get(table.name, {}), dropped)
+    for written in added:
+        for name, ids in written.items():
+            partitions[name] = sorted([*partitions.get(name, ()), *ids])
+    pointer.tables[table.name], pointer.partitions[table.name] = table, partitions
+
+
+def _named_by(partitions: Partitions, table: Table) -> Among:
+    """The values that these partitions have in the columns that the table's key decides."""
+    parts = [part.partition("=") for name in partitions for part in name.split("/")]
+    return {key: {value for name, _, value in parts if name == key} for key in table.key_layout}
 
 
 def _partition_name(table: Table) -> str:
-    """SQL for the name of the subfolder that a row belongs in."""
-    return f"'{table.partition_by}=' || {table.partition_by}"
+    return " || '/' || ".join(f"'{column}=' || {column}" for column in table.layout) or "''"
 
 
 class Store:
-    """The tables under one root folder. Writers take turns, and readers never wait."""
+    """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._files = FileSystem(spark, self.root)
-        self.manifests = ManifestFolder(self._files, f"{self.root}/manifests")
+        self.pointers = PointerFolder(self._files, f"{self.root}/commits")
 
-    def snapshot(self) -> Snapshot:
-        """The newest committed state."""
-        return Snapshot(self, self.manifests.newest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The newest committed state, or that of an earlier commit."""
+        version = self.pointers.newest_version() if version is None else version
+        return Snapshot(self, self.pointers.read(version))
 
     def read(self, table: Table) -> DataFrame:
         """The newest committed rows of one table."""
@@ -325,42 +261,55 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """A transaction that commits if the block ends without an error."""
-        with writer_turn(self._files, f"{self.root}/writers"):
-            transaction = Transaction(self.snapshot())
-            yield transaction
-            transaction.commit()
+        """A transaction that commits if the block ends without an error, for a single writer."""
+        transaction = Transaction(self.snapshot())
+        yield transaction
+        transaction.commit()
+
+    def update[Result](self, work: Callable[[Transaction], Result]) -> Result:
+        """Do `work` in a transaction, and again whenever another writer's commit outdates it."""
+        while True:
+            try:
+                with self.transaction() as transaction:
+                    return work(transaction)
+            except CommitConflict as conflict:
+                log.warning("%s, so this step is done again", conflict)
+
+    def write(self, table: Table, rows: DataFrame) -> Partitions:
+        """Write rows of `table` to a new folder that no commit lists yet."""
+        write_id, layout = uuid.uuid4().hex, table.layout
+        derived = (f"{value} AS {name}" for name, value in layout.items() if name != value)
+        rows = rows.selectExpr(*table.columns, *derived)
+        if layout:
+            # Each partition goes to few tasks, so that its files are large, but a hot one to many.
+            rows = rows.hint("rebalance", *layout)
+        if order := [*layout, *table.sort_by]:
+            rows = rows.sortWithinPartitions(*order)
+        (folder,) = self.folders(table.name, {"": [write_id]})
+        write_parquet(rows, folder, list(layout))
+        return {name: [write_id] for name in self._files.partition_folders(folder, len(layout))}
+
+    def home(self, table_name: str) -> str:
+        """The folder below which all writes of a table lie."""
+        return f"{self.root}/{table_name}"
+
+    def folders(self, table_name: str, partitions: Partitions) -> list[str]:
+        """The folders that hold the files of these partitions."""
+        return [
+            f"{self.home(table_name)}/write_id={write_id}/{name}".rstrip("/")
+            for name, write_ids in partitions.items()
+            for write_id in write_ids
+        ]
 
     def unused_folders(self, keep_commits: int) -> list[str]:
-        """The folders that none of the last commits lists: replaced ones, and failed writes.
+        """The folders that were superseded before the last `keep_commits` commits.
 
-        Removing them is left to the caller, who knows how long readers hold on to a snapshot.
+        Removing them is left to the caller, who knows how long readers hold on to a snapshot. A
+        write that no commit has listed may still be under way, and is never named.
         """
-        with self.transaction() as now:
-            in_use, parents = set(), {f"{self.root}/{name}" for name in now.tables}
-            for manifest in self.manifests.recent(keep_commits):
-                for folder in chain.from_iterable(manifest.folders.values()):
-                    location = f"{self.root}/{folder.path}"
-                    in_use.add(location.partition(f"/{TARGET}=")[0])
-                    in_use.update(f"{location}/{partition}" for partition in folder.partitions)
-                    if folder.partitions:
-                        parents.add(location)
-            listings = map(self._files.modified_times, filter(self._files.exists, parents))
-            return sorted(set(chain.from_iterable(listings)) - in_use)
-
-    def write_folder(self, table: Table, rows: DataFrame, partition_by: Sequence[str]) -> str:
-        """Write rows of `table` to a new folder that no manifest lists yet, and return its path."""
-        path = f"{table.name}/{uuid.uuid4().hex}"
-        write_parquet(rows, f"{self.root}/{path}", partition_by)
-        return path
-
-    def find_folder(self, table: Table, path: str, patch_no: int) -> Folder | None:
-        """A folder of the table as manifests list it, if it exists."""
-        location = f"{self.root}/{path}"
-        if not self._files.exists(location):
-            return None
-        partitions = []
-        if table.partition_by and not patch_no:
-            names = (entry.rpartition("/")[2] for entry in self._files.modified_times(location))
-            partitions = sorted(name for name in names if name.startswith(f"{table.partition_by}="))
-        return Folder(path, self._files.size(location), patch_no, partitions)
+        newest, older, in_use = self.pointers.newest_version(), set(), set()
+        for version in range(1, newest + 1):
+            listed = in_use if version > newest - max(keep_commits, 1) else older
+            for table_name, partitions in self.pointers.read(version).partitions.items():
+                listed.update(self.folders(table_name, partitions))
+        return sorted(filter(self._files.exists, older - in_use))

@@ -1,33 +1,21 @@
 """How one pass's changes are applied to each table of the warehouse."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Container, Mapping, Sequence
 from concurrent.futures import Future
-from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hoopmart.operators.changes import IS_DELETE, IS_UPSERT, POSITION
-from hoopmart.operators.joins import Lookup, lookup, measured
-from hoopmart.operators.rows import struct_of, union_all
+from hoopmart.operators.changes import IS_UPSERT
+from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.rows import union_all
 from hoopmart.session import in_background, run_together
-from hoopmart.sources.catalog import (
-    AUDIT_COLUMNS,
-    IMAGE_COLUMNS,
-    MATCH,
-    PERIOD,
-    PLAYER,
-    TEAM,
-    VENUE,
-    SourceTable,
-)
-from hoopmart.sources.feed import IS_VALID, is_of, key_text, per_table, valid_changes_of
-from hoopmart.sources.scratch import materialized
+from hoopmart.sources.catalog import MATCH, PERIOD, PLAYER, TEAM, VENUE, SourceTable
+from hoopmart.sources.feed import is_of, valid_changes_of
+from hoopmart.sources.scratch import Keep, materialized, scratch_space
 from hoopmart.sources.store import Snapshot, Transaction
-from hoopmart.streaming.archive import log_since
 from hoopmart.warehouse.deletes import DeletePolicy
 from hoopmart.warehouse.dimensions import (
     conform_matches,
@@ -41,7 +29,7 @@ from hoopmart.warehouse.dimensions import (
 from hoopmart.warehouse.facts import (
     ChangedKeys,
     Context,
-    candidate_plays,
+    gather_plays,
     store_facts,
     zero_stored_facts,
 )
@@ -50,10 +38,13 @@ from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
+    FACT_SOURCES,
     FACTS,
     HELD_CHANGES,
     HELD_KEYS,
     PERIODS,
+    UNNAMED,
+    Dimension,
     Fact,
 )
 
@@ -61,64 +52,34 @@ from hoopmart.warehouse.tables import (
 # The facts follow the last stage.
 _DIMENSION_STAGES = ((VENUE, TEAM), (PLAYER, MATCH, PERIOD))
 
-# A change to one of these can release a pending fact or credit a loaded one to another team.
-FACT_CONTEXT = (TEAM, MATCH, PERIOD)
-
+# A change to one of these can release a pending fact, or give a loaded one a team or a player.
+_FACT_CONTEXT = (TEAM, PLAYER, MATCH, PERIOD)
 
-def newest_states(batch: DataFrame, held: DataFrame, earlier_log: DataFrame) -> DataFrame:
-    """One row per table and key for which the batch or the held changes bring something new.
+# The names that players and matches look up, each with the id that it belongs to.
+_PLAYER_NAMES = {"current_team": "team_id"}
+_MATCH_NAMES = {"home_team": "home_team_id", "away_team": "away_team_id", "venue": "venue_id"}
 
-    `has_image` is false if the key was only deleted, or if an earlier pass brought an image at
-    least as new; so a change that comes late or again never overwrites its successor.
-    """
-
-    def keyed(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.where(f"{IS_DELETE} OR {IS_VALID}").selectExpr(
-            "table_name", f"{per_table(key_text)} AS row_key", *POSITION, "op", *columns
-        )
-
-    # Among copies of one change, the log's shows that it was applied, unless it is still held.
-    changes = union_all([batch.selectExpr("*", "0 AS copy"), held.selectExpr("*", "2 AS copy")])
-    key = ["table_name", "row_key"]
-    image = struct_of(column for column in IMAGE_COLUMNS if column not in AUDIT_COLUMNS)
-    new = keyed(changes, "copy", f"{image} AS image").where("row_key IS NOT NULL")
-    earlier = lookup(
-        keyed(log_since(earlier_log, changes), "1 AS copy"),
-        Lookup(new.selectExpr(*key), key, "left_semi"),
-    )
-    order = struct_of([*POSITION, "copy"])
-    return (
-        union_all([new, earlier])
-        .groupBy(*key)
-        .agg(
-            F.expr(f"max_by(image, {order}) FILTER (WHERE {IS_UPSERT}) AS image"),
-            F.expr(f"max(image) FILTER (WHERE {IS_DELETE}) AS deleted_image"),
-            F.expr(f"max_by({IS_DELETE}, {order}) AS is_deleted"),
-        )
-        .selectExpr(
-            "table_name",
-            "is_deleted",
-            "image IS NOT NULL AS has_image",
-            "coalesce(image, deleted_image) AS image",
-        )
-        .where("image IS NOT NULL")
-        .selectExpr("* EXCEPT (image)", "image.*")
-    )
+_Plays = Mapping[Fact, DataFrame]
 
 
 @dataclass(frozen=True)
 class ChangeSet:
-    """The changes of one pass, and the `newest_states` that they come to.
-
-    `revisits_facts` says whether anything has changed that stored facts depend on.
-    """
+    """The changes of one pass, the `newest_states` that they come to, and their tables' names."""
 
     changes: DataFrame
     states: DataFrame
-    revisits_facts: bool
+    changed: Container[str]
     run_at: datetime
     deletes: DeletePolicy
 
+    def bears_on(self, snapshot: Snapshot, table: SourceTable) -> bool:
+        """Whether the table has changes of its own, or rows that wait for those of another."""
+        if table in FACT_SOURCES:
+            return self._has_any(table, *_FACT_CONTEXT)
+        if table in UNNAMED and snapshot.is_written(UNNAMED[table]):
+            return self._has_any(table, TEAM, VENUE)
+        return self._has_any(table)
+
     def apply(
         self, transaction: Transaction, tables: Sequence[SourceTable]
     ) -> dict[SourceTable, BaseException]:
@@ -135,29 +96,40 @@ class ChangeSet:
         }
         facts = [fact for fact in FACTS if fact.source in tables]
         errors = {}
-        with ExitStack() as scratch:
+        with scratch_space(transaction.spark) as keep:
             # Which facts to look at does not depend on the dimensions, so it is found meanwhile.
-            gather = (partial(self._gather_plays, transaction, fact, scratch) for fact in facts)
-            with in_background(transaction.spark, *gather) as gathered:
+            gather = partial(self._gather_plays, transaction, facts, keep)
+            with in_background(transaction.spark, gather) as (plays,):
                 for stage in _DIMENSION_STAGES:
                     due = {table: writers[table] for table in stage if table in tables}
                     errors |= transaction.attempt_each(due)
-            due = {
-                fact.source: partial(self._apply_facts, fact, plays)
-                for fact, plays in zip(facts, gathered, strict=True)
-            }
-            return errors | transaction.attempt_each(due)
+            if not facts:
+                return errors
+
+            def find_context() -> Context:
+                everything = union_all(plays.result().values())
+                return Context.of_warehouse(transaction, everything, keep, with_unscheduled=True)
+
+            # As futures, both hand their failure to the tables that depend on them.
+            with in_background(transaction.spark, find_context) as (context,):
+                due = {one.source: partial(self._apply_facts, one, plays, context) for one in facts}
+                return errors | transaction.attempt_each(due)
 
     def hold(self, transaction: Transaction, table: SourceTable) -> None:
         """Keep what a table that failed needs for its next attempt."""
         transaction.replace(HELD_CHANGES[table], self.changes.where(is_of([table])))
         if table in HELD_KEYS:
-            transaction.replace(HELD_KEYS[table], self._changed_keys(transaction, table).distinct())
+            keys = self._changed_keys(transaction, [table]).distinct()
+            transaction.replace(HELD_KEYS[table], keys)
+
+    def _has_any(self, *tables: SourceTable) -> bool:
+        return any(table.name in self.changed for table in tables)
 
-    def _changed_keys(self, snapshot: Snapshot, table: SourceTable) -> DataFrame:
-        """The teams, matches and periods whose scores or fouls have to be looked at again."""
-        changed = self.states.where(f"has_image AND {is_of(FACT_CONTEXT)}")
-        return changed.selectExpr(*CHANGED_KEY_COLUMNS).union(snapshot.read(HELD_KEYS[table]))
+    def _changed_keys(self, snapshot: Snapshot, tables: Sequence[SourceTable]) -> DataFrame:
+        """The teams, players, matches and periods whose facts have to be looked at again."""
+        changed = self.states.where(f"has_image AND {is_of(_FACT_CONTEXT)}")
+        held = (snapshot.read(HELD_KEYS[table]) for table in tables)
+        return union_all([changed.selectExpr(*CHANGED_KEY_COLUMNS), *held])
 
     def _images(self, table: SourceTable) -> DataFrame:
         """The table's new images, with the flag `is_deleted` if its deletes have an effect."""
@@ -182,33 +154,60 @@ class ChangeSet:
         merge_dimension(transaction, DIM_TEAM, conform_teams(teams), self.run_at)
 
     def _apply_players(self, transaction: Transaction) -> None:
-        teams = transaction.read(DIM_TEAM)
-        players = conform_players(self._images(PLAYER), teams, require_team=False)
-        merge_dimension(transaction, DIM_PLAYER, players, self.run_at)
+        conform = partial(conform_players, teams=transaction.read(DIM_TEAM), require_team=False)
+        self._merge_named(transaction, PLAYER, DIM_PLAYER, conform, _PLAYER_NAMES)
 
     def _apply_matches(self, transaction: Transaction) -> None:
         teams, venues = transaction.read(DIM_TEAM), current_venues(transaction)
-        matches = conform_matches(self._images(MATCH), teams, venues)
+        conform = partial(conform_matches, teams=teams, venues=venues)
         versions = self.changes.where(f"{is_of([MATCH])} AND {IS_UPSERT}")
         run_together(
             transaction.spark,
-            lambda: merge_dimension(transaction, DIM_MATCH, matches, self.run_at),
+            lambda: self._merge_named(transaction, MATCH, DIM_MATCH, conform, _MATCH_NAMES),
             lambda: extend_time_dimension(transaction, versions),
         )
 
+    def _merge_named(
+        self,
+        transaction: Transaction,
+        table: SourceTable,
+        dimension: Dimension,
+        conform: Callable[..., DataFrame],
+        names: Mapping[str, str],
+    ) -> None:
+        """Merge the table's images, and again the earlier ones for which a name has arrived."""
+        incoming = self._images(table)
+        is_newest = Lookup(incoming, table.key, "left_anti", may_be_hot=False)
+        images = union_all([incoming, lookup(transaction.read(UNNAMED[table]), is_newest)])
+        missing = (f"int({name} IS NULL AND image.{of} IS NOT NULL)" for name, of in names.items())
+        named = conform(images.selectExpr("*", "struct(*) AS image"), carried=["image"])
+        with materialized(named.selectExpr("*", f"{' + '.join(missing)} AS missing")) as rows:
+            has_news = "image.names_missing IS DISTINCT FROM missing"
+            due = rows.where(has_news).drop("image", "missing")
+            unnamed = rows.where("missing > 0").selectExpr(
+                *(f"image.{field}" for field in table.fields), "missing AS names_missing"
+            )
+            run_together(
+                transaction.spark,
+                partial(merge_dimension, transaction, dimension, due, self.run_at),
+                partial(transaction.replace, UNNAMED[table], unnamed),
+            )
+
     def _apply_periods(self, transaction: Transaction) -> None:
         transaction.upsert(PERIODS, self._images(PERIOD))
 
-    def _gather_plays(self, snapshot: Snapshot, fact: Fact, scratch: ExitStack) -> DataFrame:
-        """The changed scores or fouls, and the stored ones that other changes bear on."""
-        incoming, revisited = self._images(fact.source), []
-        if self.revisits_facts or snapshot.is_written(HELD_KEYS[fact.source]):
-            keys = scratch.enter_context(measured(self._changed_keys(snapshot, fact.source)))
-            changed = ChangedKeys.of(keys, snapshot)
-            revisited = [changed.credited(snapshot, fact), changed.waiting(snapshot, fact)]
-        return scratch.enter_context(materialized(candidate_plays(fact, incoming, *revisited)))
-
-    def _apply_facts(self, fact: Fact, plays: Future[DataFrame], transaction: Transaction) -> None:
-        store_facts(transaction, fact, plays.result(), Context.of_warehouse(transaction))
+    def _gather_plays(self, snapshot: Snapshot, facts: Sequence[Fact], keep: Keep) -> _Plays:
+        """The changed scores and fouls, and the stored ones that other changes bear on."""
+        held = [fact.source for fact in facts if snapshot.is_written(HELD_KEYS[fact.source])]
+        changed = None
+        if held or (facts and self._has_any(*_FACT_CONTEXT)):
+            changed = ChangedKeys.of(keep(self._changed_keys(snapshot, held)), snapshot)
+        incoming = {fact: self._images(fact.source) for fact in facts}
+        return gather_plays(snapshot, incoming, changed, keep)
+
+    def _apply_facts(
+        self, fact: Fact, plays: Future[_Plays], context: Future[Context], transaction: Transaction
+    ) -> None:
+        store_facts(transaction, fact, plays.result()[fact], context.result())
         if self.deletes.honours(fact.source):
             zero_stored_facts(transaction, fact, self._deleted(fact.source))

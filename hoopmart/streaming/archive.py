@@ -1,34 +1,37 @@
 """Turning a feed that repeats itself into a log that holds each change exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hoopmart.operators.changes import POSITION
-from hoopmart.operators.joins import Lookup, fits_broadcast, lookup
+from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.sources.feed import lsn_literal
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.store import Transaction
+from hoopmart.sources.table import Table
 from hoopmart.streaming.job import StreamJob
 from hoopmart.warehouse.tables import CHANGE_LOG
 
 
-def log_since(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """Cut a large log to the positions from the oldest of `changes` on.
+def possible_copies(transaction: Transaction, log: Table, batch: DataFrame) -> DataFrame:
+    """The logged changes that can be copies of the batch's: same day, same span of positions.
 
-    Parquet statistics then skip the older files, so a batch scans only as far back as its latest
-    straggler reaches.
+    A straggler therefore costs a look into its own day, not a scan of all the days since.
     """
-    if fits_broadcast(log):
-        return log
-    oldest = changes.selectExpr("min(lsn)").first()[0]
-    return log.where("false" if oldest is None else f"lsn >= {lsn_literal(oldest)}")
+    if not transaction.is_written(log):
+        return transaction.read(log)
+    by_day = batch.groupBy(F.expr("string(date(commit_ts))"))
+    days = by_day.agg(F.min("lsn"), F.max("lsn")).collect()
+    spans = (f"lsn BETWEEN {lsn_literal(low)} AND {lsn_literal(high)}" for _, low, high in days)
+    logged = transaction.read(log, {"commit_day": [day for day, _, _ in days]})
+    return logged.where(" OR ".join(spans) or "false")
 
 
 def append_unseen(transaction: Transaction, log: Table, batch: DataFrame) -> DataFrame:
-    """Append the batch's changes that the log does not hold yet, and return them."""
-    batch = batch.selectExpr(*log.columns)
-    seen = log_since(transaction.read(log), batch).selectExpr(*POSITION)
-    unseen = lookup(batch.distinct(), Lookup(seen, POSITION, "left_anti", may_be_hot=False))
-    return transaction.append(log, unseen)
+    """Append the batch's changes that a `change_log` does not hold yet, and return them."""
+    seen = possible_copies(transaction, log, batch).selectExpr(*POSITION)
+    dated = batch.selectExpr("*", "date(commit_ts) AS commit_day").selectExpr(*log.columns)
+    unseen = lookup(dated.distinct(), Lookup(seen, POSITION, "left_anti", may_be_hot=False))
+    return transaction.append(log, unseen).drop("commit_day")
 
 
 class ChangeArchive(StreamJob):
@@ -42,4 +45,4 @@ class ChangeArchive(StreamJob):
 
     def changes(self) -> DataFrame:
         """The archived changes."""
-        return self.store.read(CHANGE_LOG)
+        return self.store.read(CHANGE_LOG).drop("commit_day")

@@ -1,5 +1,7 @@
 """Holding back facts that arrive before their match, and measuring how long they wait."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,13 @@ from hoopmart.operators.changes import INSERT, IS_UPSERT, POSITION
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.merge import accumulate
 from hoopmart.operators.rows import union_all
+from hoopmart.session import run_together
 from hoopmart.sources.catalog import FOUL, MATCH, SCORE
 from hoopmart.sources.feed import is_complete, is_of
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import Snapshot, routing
+from hoopmart.sources.store import Snapshot
+from hoopmart.sources.table import Table, ranges_of
 from hoopmart.streaming.job import StreamJob
 
 _KEY = ["kind", "id"]
@@ -25,9 +28,14 @@ _FACT = {
     "match_id": "bigint",
     "arrived_at": "timestamp_ntz",
 }
-WAITING = Table("waiting_facts", _FACT, _KEY)
-RELEASED = Table("released_facts", _FACT, _KEY)
-_MATCHES = Table("known_matches", {"match_id": "bigint", "known_at": "timestamp_ntz"}, ["match_id"])
+WAITING = Table("waiting_facts", _FACT, _KEY, range_by="id")
+RELEASED = Table("released_facts", _FACT, _KEY, range_by="id")
+_MATCHES = Table(
+    "known_matches",
+    {"match_id": "bigint", "known_at": "timestamp_ntz"},
+    key=["match_id"],
+    range_by="match_id",
+)
 
 _FROM_THE_START = timestamp("0001-01-01")
 
@@ -61,13 +69,19 @@ class EarlyFactGate(StreamJob):
             self.store.transaction() as transaction,
             materialized(_undecided(transaction, facts, matches)) as undecided,
         ):
-            stored = transaction.read(_MATCHES)
+            stored = transaction.read_for(_MATCHES, matches)
             known = accumulate(stored, matches, _MATCHES.key, {"known_at": "min"})
             transaction.upsert(_MATCHES, known)
-            target = f"IF(known_at IS NULL, '{WAITING.name}', '{RELEASED.name}')"
-            decided = lookup(undecided, Lookup(transaction.read(_MATCHES), ["match_id"]))
-            routed = decided.selectExpr(*_FACT, routing(target, "stored_in"))
-            transaction.upsert_many([RELEASED, WAITING], routed)
+            known = transaction.read_for(_MATCHES, undecided)
+            released, waiting = (
+                lookup(undecided, Lookup(known, ["match_id"], how))
+                for how in ("left_semi", "left_anti")
+            )
+            run_together(
+                transaction.spark,
+                partial(transaction.upsert, RELEASED, released, removed=undecided),
+                partial(transaction.upsert, WAITING, waiting, removed=undecided),
+            )
 
     def waits(self) -> DataFrame:
         """Every fact's arrival and release, and its `status`: 'direct', 'retried' or 'pending'."""
@@ -87,10 +101,12 @@ class EarlyFactGate(StreamJob):
 
 
 def _undecided(snapshot: Snapshot, facts: DataFrame, matches: DataFrame) -> DataFrame:
-    """The first insert of each fact that the batch brings or may release, and where it is now."""
+    """The first insert of each fact that the batch brings or may release."""
+    id_ranges = ranges_of(facts, "id")
 
     def stored(table: Table, wanted: DataFrame, on: list[str]) -> DataFrame:
-        rows = snapshot.read(table).selectExpr("*", f"'{table.name}' AS stored_in")
+        rows = snapshot.read(table, id_ranges if on == _KEY else None)
+        rows = rows.selectExpr("*", f"'{table.name}' AS stored_in")
         return lookup(rows, Lookup(wanted.selectExpr(*on), on, "left_semi", may_be_hot=on != _KEY))
 
     versions = union_all(
@@ -105,10 +121,7 @@ def _undecided(snapshot: Snapshot, facts: DataFrame, matches: DataFrame) -> Data
     is_open = f"stored_in IS DISTINCT FROM '{RELEASED.name}' AS is_open"
     return (
         versions.groupBy(*_KEY)
-        .agg(
-            F.expr(f"min(struct(lsn, seq, {is_open}, match_id, arrived_at)) AS first_insert"),
-            F.expr("max(stored_in) AS stored_in"),
-        )
+        .agg(F.expr(f"min(struct(lsn, seq, {is_open}, match_id, arrived_at)) AS first_insert"))
         .where("first_insert.is_open")
-        .selectExpr(*_KEY, "stored_in", "first_insert.*")
+        .selectExpr(*_KEY, "first_insert.*")
     )

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.session import run_together
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.store import Store
+from hoopmart.sources.table import Table
 from hoopmart.warehouse.control import PASS_SECONDS
 
 PASS_INTERVAL = f"{PASS_SECONDS} seconds"

@@ -10,10 +10,9 @@ from hoopmart.operators.merge import accumulate, with_stored
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import SCORE
 from hoopmart.sources.feed import is_complete, is_of
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
-from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import REMOVED
+from hoopmart.sources.scratch import scratch_space
+from hoopmart.sources.table import Table
 from hoopmart.streaming.job import StreamJob
 
 _IMAGE = "struct(lsn, seq, player_id, points)"
@@ -28,11 +27,13 @@ _SCORES = Table(
         "deletion": "struct<lsn:binary,seq:int>",
     },
     key=["id"],
+    range_by="id",
 )
 TOTALS = Table(
     "scorer_totals",
     {"player_id": "bigint", "scores": "bigint", "total_points": "bigint"},
     key=["player_id"],
+    range_by="player_id",
 )
 
 
@@ -59,24 +60,26 @@ class LiveScorers(StreamJob):
             F.expr(f"max({_IMAGE}) FILTER (WHERE {IS_UPSERT}) AS image"),
             F.expr(f"max(struct(lsn, seq)) FILTER (WHERE {IS_DELETE}) AS deletion"),
         )
-        with self.store.transaction() as transaction:
-            merged = with_stored(latest, transaction.read(_SCORES), ["id"]).selectExpr(
-                "id",
-                "greatest(image, stored.image) AS image",
-                "greatest(deletion, stored.deletion) AS deletion",
-                "stored",
+        with self.store.transaction() as transaction, scratch_space(self.store.spark) as keep:
+            scores = keep(
+                with_stored(latest, transaction.read_for(_SCORES, batch), ["id"]).selectExpr(
+                    "id",
+                    "greatest(image, stored.image) AS image",
+                    "greatest(deletion, stored.deletion) AS deletion",
+                    "stored",
+                )
             )
-            with materialized(merged) as scores:
-                moves = scores.selectExpr("image", "deletion", "1 AS sign").union(
+            moves = _totals(
+                scores.selectExpr("image", "deletion", "1 AS sign").union(
                     scores.selectExpr("stored.image", "stored.deletion", "-1")
                 )
-                totals = accumulate(transaction.read(TOTALS), _totals(moves), TOTALS.key)
-                totals = totals.selectExpr("*", f"scores = 0 AS {REMOVED}")
-                run_together(
-                    transaction.spark,
-                    partial(transaction.upsert, _SCORES, scores.drop("stored")),
-                    partial(transaction.upsert, TOTALS, totals),
-                )
+            )
+            totals = accumulate(transaction.read_for(TOTALS, moves), moves, TOTALS.key)
+            run_together(
+                transaction.spark,
+                partial(transaction.upsert, _SCORES, scores),
+                partial(transaction.upsert, TOTALS, totals.where("scores <> 0"), removed=moves),
+            )
 
     def totals(self) -> DataFrame:
         """One row per player with a score: how many there are, and their points."""

@@ -12,10 +12,10 @@ from hoopmart.operators.rows import union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import MATCH, PERIOD, SCORE, SourceTable
 from hoopmart.sources.feed import is_complete, is_of
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.scratch import materialized
 from hoopmart.sources.store import Snapshot, Transaction
+from hoopmart.sources.table import Among, Table, ranges_of
 from hoopmart.streaming.job import StreamJob
 from hoopmart.warehouse.plays import SLOT, period_sides
 
@@ -23,7 +23,12 @@ _FOLLOWED = (MATCH, PERIOD, SCORE)
 
 # The current row of each source key, with the position of the change that it came from.
 _CURRENT = {
-    table: Table(f"live_{table.name}", {**table.fields, "lsn": "binary", "seq": "int"}, table.key)
+    table: Table(
+        f"live_{table.name}",
+        {**table.fields, "lsn": "binary", "seq": "int"},
+        key=table.key,
+        range_by=table.key[0],
+    )
     for table in _FOLLOWED
 }
 # The period is wrapped in a struct, so that the total of the scores without one has a key too.
@@ -31,6 +36,7 @@ _PERIOD_POINTS = Table(
     "live_period_points",
     {"match_id": "bigint", "period": "struct<period_id:bigint>", "points": "bigint"},
     key=["match_id", "period"],
+    range_by="match_id",
 )
 SCOREBOARD = Table(
     "live_scoreboard",
@@ -43,6 +49,7 @@ SCOREBOARD = Table(
         "away_points": "bigint",
     },
     key=["match_id"],
+    range_by="match_id",
 )
 
 
@@ -76,11 +83,13 @@ class LiveScores(StreamJob):
             self.store.transaction() as transaction,
             materialized(_newer_images(transaction, batch)) as newer,
         ):
+            touched = newer.selectExpr("explode(array(match_id, old_match_id)) AS match_id")
+            among = ranges_of(touched.dropna(), "match_id")
             scores = newer.where(is_of([SCORE]))
             moves = scores.selectExpr(*SLOT, "bigint(points) AS points").union(
                 scores.selectExpr("old_match_id", "old_period_id", "-bigint(old_points)")
             )
-            stored_points = transaction.read(_PERIOD_POINTS)
+            stored_points = transaction.read(_PERIOD_POINTS, among)
             points = accumulate(stored_points, _sum_by_period(moves), _PERIOD_POINTS.key)
             run_together(
                 transaction.spark,
@@ -90,8 +99,7 @@ class LiveScores(StreamJob):
                     for table, current in _CURRENT.items()
                 ),
             )
-            touched = newer.selectExpr("explode(array(match_id, old_match_id)) AS match_id")
-            _rescore(transaction, touched)
+            _rescore(transaction, touched, among)
 
     def scoreboard(self) -> DataFrame:
         """One row per scheduled match, with the points of both sides."""
@@ -100,6 +108,7 @@ class LiveScores(StreamJob):
 
 def _newer_images(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
     """The batch's images that follow the stored rows; scores with the values they replace."""
+    among = ranges_of(batch, "id", "match_id")
 
     def newer(table: SourceTable) -> DataFrame:
         changes = batch.where(is_of([table])).selectExpr(
@@ -108,7 +117,7 @@ def _newer_images(snapshot: Snapshot, batch: DataFrame) -> DataFrame:
         images = last_images(changes, table.key)
         replaced = (*SLOT, "points") if table is SCORE else ()
         return (
-            with_stored(images, snapshot.read(_CURRENT[table]), table.key)
+            with_stored(images, snapshot.read(_CURRENT[table], among), table.key)
             .where("struct(lsn, seq) > struct(stored.lsn, stored.seq)")
             .selectExpr("* EXCEPT (stored)", *(f"stored.{name} AS old_{name}" for name in replaced))
         )
@@ -125,11 +134,11 @@ def _sum_by_period(scores: DataFrame) -> DataFrame:
     )
 
 
-def _rescore(transaction: Transaction, matches: DataFrame) -> None:
+def _rescore(transaction: Transaction, matches: DataFrame, among: Among) -> None:
     """Recompute the scoreboard rows of the given matches from their period totals."""
     of_matches = Lookup(matches, ["match_id"], "left_semi")
     inputs = (_CURRENT[MATCH], _CURRENT[PERIOD], _PERIOD_POINTS)
-    rows = _scoreboard(*(lookup(transaction.read(table), of_matches) for table in inputs))
+    rows = _scoreboard(*(lookup(transaction.read(table, among), of_matches) for table in inputs))
     transaction.upsert(SCOREBOARD, rows)
 
 

@@ -10,18 +10,17 @@ from hoopmart.operators.rows import union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import FOUL, SCORE
 from hoopmart.sources.feed import is_of
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scratch import materialized
-from hoopmart.sources.store import REMOVED, Transaction
+from hoopmart.sources.store import Transaction
+from hoopmart.sources.table import Table
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import StreamJob
+from hoopmart.warehouse.tables import change_log
 
 QUIET_GAP = "30 minutes"
 
-_SEEN = Table(
-    "match_activity",
-    {"lsn": "binary", "seq": "int", "match_id": "bigint", "commit_ts": "timestamp_ntz"},
-)
+_ACTIVITY = {"lsn": "binary", "seq": "int", "match_id": "bigint", "commit_ts": "timestamp_ntz"}
+_SEEN = change_log("match_activity", _ACTIVITY)
 SESSIONS = Table(
     "match_sessions",
     {
@@ -32,6 +31,7 @@ SESSIONS = Table(
         "closes_at": "timestamp_ntz",
     },
     key=["match_id", "first_commit"],
+    range_by="match_id",
 )
 CLOSED_MATCHES = Table(
     "closed_matches",
@@ -53,17 +53,19 @@ class MatchCloser(StreamJob):
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         plays = changes.where(f"{is_of([SCORE, FOUL])} AND {IS_WRITE} AND match_id IS NOT NULL")
-        return plays.selectExpr(*_SEEN.columns, "table_name", "op", "captured_at")
+        return plays.selectExpr(*_ACTIVITY, "table_name", "op", "captured_at")
 
     def apply(self, batch: DataFrame) -> None:
         """Merge the unseen changes into the sessions, and announce those that are over."""
         with self.store.transaction() as transaction:
             unseen = append_unseen(transaction, _SEEN, batch)
             stored = transaction.read(SESSIONS)
-            with materialized(_merge_sessions(stored, unseen)) as changed:
+            merged = _merge_sessions(transaction.read_for(SESSIONS, unseen), unseen)
+            with materialized(merged) as changed:
+                remaining = changed.where("NOT is_absorbed")
                 run_together(
                     transaction.spark,
-                    lambda: transaction.upsert(SESSIONS, changed),
+                    lambda: transaction.upsert(SESSIONS, remaining, removed=changed),
                     lambda: _advance_clock(transaction, stored, changed),
                 )
 
@@ -86,7 +88,7 @@ class MatchCloser(StreamJob):
 
 
 def _merge_sessions(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sessions that the changes start, extend or bridge, and removals for those absorbed.
+    """The sessions that the changes start, extend or bridge, and the stored ones that they absorb.
 
     Changes are first summed in cells as long as the gap, which can't hold a break. However busy a
     match is, its window therefore sees at most two rows per hour.
@@ -116,7 +118,7 @@ def _merge_sessions(stored: DataFrame, changes: DataFrame) -> DataFrame:
             f"max(last_commit) {session} AS last_commit",
             f"sum(changes) {session} AS changes",
             f"max(last_commit) {session} + INTERVAL {QUIET_GAP} AS closes_at",
-            f"NOT is_first AS {REMOVED}",
+            "NOT is_first AS is_absorbed",
             f"(is_first OR is_stored) AND NOT bool_and(is_stored) {session} AS is_changed",
         )
         .where("is_changed")
@@ -138,6 +140,6 @@ def _advance_clock(transaction: Transaction, stored: DataFrame, changed: DataFra
     now = max(before, newest)
     is_untouched = Lookup(changed, SESSIONS.key, "left_anti", may_be_hot=False)
     were_open = lookup(stored.where(f"closes_at >= {timestamp(before)}"), is_untouched)
-    candidates = union_all([were_open, changed.where(f"NOT {REMOVED}")])
+    candidates = union_all([were_open, changed.where("NOT is_absorbed")])
     _announce(transaction, candidates.where(f"closes_at < {timestamp(now)}"))
     transaction.notes[_CLOCK_NOTE] = now.isoformat()

@@ -6,23 +6,25 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.times import whole_hour
+from hoopmart.functions.times import month_of, whole_hour
 from hoopmart.operators.changes import IS_DELETE, IS_UPSERT
 from hoopmart.operators.merge import accumulate
 from hoopmart.sources.catalog import CHANGE_COLUMNS, IMAGE_COLUMNS
 from hoopmart.sources.feed import CAPTURE_LAG
-from hoopmart.sources.manifest import Table
+from hoopmart.sources.table import Table
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import PASS_INTERVAL, StreamJob
 from hoopmart.warehouse.control import LAG_ALERT_SECONDS, LAG_TARGET_SECONDS
+from hoopmart.warehouse.tables import change_log
 
 _HEADER = {name: kind for name, kind in CHANGE_COLUMNS.items() if name not in IMAGE_COLUMNS}
 
 
 class _Monitor(StreamJob):
-    """Adds the totals of each batch's unseen changes to a table of running totals."""
+    """Adds each batch's unseen changes to running totals, kept by month of `dated_by`."""
 
     totals: Table
+    dated_by: str
     combine: Mapping[str, str]
 
     @abstractmethod
@@ -34,9 +36,10 @@ class _Monitor(StreamJob):
 
     def apply(self, batch: DataFrame) -> None:
         with self.store.transaction() as transaction:
-            unseen = append_unseen(transaction, Table(f"{self.name}_seen", _HEADER), batch)
-            stored = transaction.read(self.totals)
-            updated = accumulate(stored, self.summarize(unseen), self.totals.key, self.combine)
+            unseen = append_unseen(transaction, change_log(f"{self.name}_seen", _HEADER), batch)
+            dated = unseen.selectExpr("*", f"{month_of(self.dated_by)} AS month")
+            stored = transaction.read_for(self.totals, dated)
+            updated = accumulate(stored, self.summarize(dated), self.totals.key, self.combine)
             transaction.upsert(self.totals, updated)
 
 
@@ -47,6 +50,7 @@ class PassMonitor(_Monitor):
     totals = Table(
         name,
         {
+            "month": "date",
             "table_name": "string",
             "window_start": "timestamp_ntz",
             "from_lsn": "binary",
@@ -55,12 +59,14 @@ class PassMonitor(_Monitor):
             "rows_applied": "bigint",
             "rows_deleted": "bigint",
         },
-        key=["table_name", "window_start"],
+        key=["month", "table_name", "window_start"],
+        partition_by=["month"],
     )
+    dated_by = "captured_at"
     combine = {"from_lsn": "min", "to_lsn": "max"}
 
     def summarize(self, changes: DataFrame) -> DataFrame:
-        passes = changes.groupBy("table_name", F.window("captured_at", PASS_INTERVAL)).agg(
+        passes = changes.groupBy("month", "table_name", F.window("captured_at", PASS_INTERVAL)).agg(
             F.expr("min(lsn) AS from_lsn"),
             F.expr("max(lsn) AS to_lsn"),
             F.expr("count(*) AS rows_read"),
@@ -72,7 +78,7 @@ class PassMonitor(_Monitor):
     def metrics(self) -> DataFrame:
         """The stored metrics, with positions as hexadecimal text."""
         positions = {column: F.hex(column) for column in ("from_lsn", "to_lsn")}
-        return self.store.read(self.totals).withColumns(positions)
+        return self.store.read(self.totals).drop("month").withColumns(positions)
 
 
 class LagMonitor(_Monitor):
@@ -82,6 +88,7 @@ class LagMonitor(_Monitor):
     totals = Table(
         name,
         {
+            "month": "date",
             "table_name": "string",
             "hour_start": "timestamp_ntz",
             "changes": "bigint",
@@ -89,15 +96,17 @@ class LagMonitor(_Monitor):
             "max_lag": "decimal(18,6)",
             "late_changes": "bigint",
         },
-        key=["table_name", "hour_start"],
+        key=["month", "table_name", "hour_start"],
+        partition_by=["month"],
     )
+    dated_by = "commit_ts"
     combine = {"max_lag": "max"}
 
     def summarize(self, changes: DataFrame) -> DataFrame:
         lags = changes.selectExpr(
-            "table_name", f"{whole_hour('commit_ts')} AS hour_start", f"{CAPTURE_LAG} AS lag"
+            "*", f"{whole_hour('commit_ts')} AS hour_start", f"{CAPTURE_LAG} AS lag"
         )
-        return lags.groupBy("table_name", "hour_start").agg(
+        return lags.groupBy("month", "table_name", "hour_start").agg(
             F.expr("count(*) AS changes"),
             F.expr("sum(lag) AS total_lag"),
             F.expr("max(lag) AS max_lag"),

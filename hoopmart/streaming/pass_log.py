@@ -2,27 +2,34 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopmart.functions.times import to_datetime
 from hoopmart.operators.changes import IS_UPSERT
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import SourceTable
 from hoopmart.sources.feed import IS_INVALID
 from hoopmart.sources.store import Transaction
-from hoopmart.warehouse.control import MESSAGE_LENGTH, Checkpoints, append_log
-from hoopmart.warehouse.tables import CONTROL_LOG, RUN_LOG
+from hoopmart.warehouse.control import MESSAGE_LENGTH, Checkpoints, append_log, log_positions
+from hoopmart.warehouse.tables import FACT_SOURCES, RUN_LOG
 
 log = logging.getLogger(__name__)
 
+_PROGRESS_NOTE = "feed_progress"
+
 
 @dataclass(frozen=True)
 class TablePass:
-    """What one pass did for one table. `rows_applied` counts inserts and updates, valid or not."""
+    """What one pass did for one table. `rows_applied` counts inserts and updates, valid or not.
+
+    `feed_lsn` is the highest position that any table has reached, and `lag_seconds` the time since
+    the newest commit of any, so it grows while capture stalls. `pending_facts` is the backlog.
+    """
 
     table_name: str
     status: str
@@ -31,7 +38,9 @@ class TablePass:
     rows_read: int = 0
     rows_applied: int = 0
     message: str = "applied"
+    feed_lsn: bytes | None = None
     lag_seconds: float | None = None
+    pending_facts: int | None = None
 
 
 @dataclass(frozen=True)
@@ -63,18 +72,33 @@ def tally_changes(changes: DataFrame) -> dict[str, Tally]:
 class PassLog:
     """The makings of a pass's log entries. `feed_end` is the position up to which a poll read."""
 
-    saved: Checkpoints
     tallies: Mapping[str, Tally]
     errors: Mapping[SourceTable, BaseException]
     finished_at: datetime
     feed_end: bytes | None = None
+    is_poll: bool = False
+    is_idle: bool = False
 
     def record(self, transaction: Transaction, tables: Sequence[SourceTable]) -> list[TablePass]:
         """Append a position and a metric row for each table, which share their id."""
+        saved = Checkpoints.of_warehouse(transaction)
+        feed_lsn, lag_seconds = self._advance(transaction)
+        facts = [FACT_SOURCES[table] for table in tables if table in FACT_SOURCES]
+        pending = (transaction.read(fact.pending) for fact in facts)
+        counts = run_together(transaction.spark, *(rows.count for rows in pending))
+        backlog = {fact.source: count for fact, count in zip(facts, counts, strict=True)}
+
         passes, positions, metrics = [], [], []
-        for entry_id, table in enumerate(tables, start=self.saved.next_id):
-            done = self._outcome(table)
-            reached = [lsn for lsn in (self.saved.position(table), done.to_lsn) if lsn]
+        for entry_id, table in enumerate(tables, start=saved.next_id):
+            done = replace(
+                self._outcome(table, saved),
+                feed_lsn=feed_lsn,
+                lag_seconds=lag_seconds,
+                pending_facts=backlog.get(table),
+            )
+            reached = [lsn for lsn in (saved.position(table), done.to_lsn) if lsn]
+            # A stream's position never goes back for a straggler; a poll's is the end of the feed.
+            is_polled = self.is_poll and done.status == "OK"
             passes.append(done)
             metrics.append({"id": entry_id, "run_at": self.finished_at, **asdict(done)})
             positions.append(
@@ -82,36 +106,40 @@ class PassLog:
                     "id": entry_id,
                     "process_name": table.name,
                     "last_run_ts": self.finished_at,
-                    "last_lsn": max(reached, default=None),
+                    "last_lsn": self.feed_end if is_polled else max(reached, default=None),
                     "processed": done.rows_applied,
                     "note": done.status,
                 }
             )
         run_together(
             transaction.spark,
-            partial(append_log, transaction, CONTROL_LOG, positions),
+            partial(log_positions, transaction, positions),
             partial(append_log, transaction, RUN_LOG, metrics),
         )
         read = {done.table_name: done.rows_read for done in passes}
-        log.info("read %s, lag in seconds: %s", read, self.lag_seconds)
+        log.info("read %s, lag in seconds: %s", read, lag_seconds)
         return passes
 
-    @property
-    def lag_seconds(self) -> float | None:
-        """The time since the newest commit that the pass brought, for whichever table."""
-        newest = max((tally.last_commit for tally in self.tallies.values()), default=None)
-        return max((self.finished_at - newest).total_seconds(), 0.0) if newest else None
-
-    def _outcome(self, table: SourceTable) -> TablePass:
+    def _advance(self, transaction: Transaction) -> tuple[bytes | None, float | None]:
+        """Carry the feed's progress forward, and return its highest position and the lag."""
+        seen = [(tally.highest_lsn, tally.last_commit) for tally in self.tallies.values()]
+        if earlier := transaction.notes.get(_PROGRESS_NOTE):
+            seen.append((bytes.fromhex(earlier["lsn"]), to_datetime(earlier["commit"])))
+        if not seen:
+            return None, None
+        lsn, commit = map(max, zip(*seen, strict=True))
+        transaction.notes[_PROGRESS_NOTE] = {"lsn": lsn.hex(), "commit": commit.isoformat()}
+        return lsn, max((self.finished_at - commit).total_seconds(), 0.0)
+
+    def _outcome(self, table: SourceTable, saved: Checkpoints) -> TablePass:
         if table in self.errors:
             return TablePass(table.name, "ERROR", message=str(self.errors[table])[:MESSAGE_LENGTH])
         tally = self.tallies.get(table.name, Tally())
         return TablePass(
             table.name,
             "OK",
-            from_lsn=self.saved.position(table) or tally.lowest_lsn,
+            from_lsn=saved.position(table) or tally.lowest_lsn,
             to_lsn=self.feed_end or tally.highest_lsn,
             rows_read=tally.rows_read,
             rows_applied=tally.rows_applied,
-            lag_seconds=self.lag_seconds,
         )

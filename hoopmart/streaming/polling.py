@@ -1,9 +1,7 @@
 """Replicating from change tables that can only be queried, such as those inside a database."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,13 +11,18 @@ from hoopmart.session import run_together
 from hoopmart.sources.catalog import CHANGE_COLUMNS, SourceTable
 from hoopmart.sources.files import no_rows
 from hoopmart.sources.scoreboard import ChangeTables
-from hoopmart.sources.scratch import materialized, scratch_path
+from hoopmart.sources.scratch import scratch_path, scratch_space
+from hoopmart.sources.store import Transaction
 from hoopmart.streaming.job import PASS_INTERVAL
-from hoopmart.streaming.pass_log import PassLog, TablePass
+from hoopmart.streaming.pass_log import TablePass
 from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.control import Checkpoints
 
 
+class ExpiredPosition(RuntimeError):
+    """The source has purged changes that a table had yet to read."""
+
+
 @dataclass(frozen=True)
 class Poller:
     """Hands a replicator each table's changes from its saved position to the end of the feed.
@@ -32,25 +35,12 @@ class Poller:
     feed: ChangeTables
 
     def poll(self) -> list[TablePass]:
-        """Make one pass and log it, even if it finds nothing. An unreadable table stays behind."""
-        replicator = self.replicator
-        with replicator.store.transaction() as transaction, ExitStack() as scratch:
-            saved, feed_end = run_together(
-                transaction.spark,
-                partial(Checkpoints.of_warehouse, transaction),
-                self.feed.newest_position,
-            )
-
-            def fetch(*tables: SourceTable) -> DataFrame:
-                positions = {table: saved.position(table) for table in tables}
-                changes = self.feed.changes_after(positions, feed_end)
-                return scratch.enter_context(materialized(changes))
-
-            unread, unreadable = self._fetch_readable(fetch)
-            outcome = replicator.make_pass(transaction, unread)
-            outcome = outcome or PassLog(saved, {}, {}, replicator.clock())
-            outcome = replace(outcome, errors={**outcome.errors, **unreadable}, feed_end=feed_end)
-            return outcome.record(transaction, replicator.tables)
+        """Make one pass and log it, even if it finds nothing.
+
+        A table that can't be read stays behind. So does one whose position the source no longer
+        retains, in every pass until it has been repaired and its position reset.
+        """
+        return self.replicator.commit_pass(self._poll)
 
     def start(self, every: str = PASS_INTERVAL) -> StreamingQuery:
         """`poll` without end. Spark can't stream from a database, so a rate source keeps time."""
@@ -63,6 +53,31 @@ class Poller:
             .start()
         )
 
+    def _poll(self, transaction: Transaction) -> list[TablePass]:
+        saved, tables = Checkpoints.of_warehouse(transaction), self.replicator.tables
+        oldest, feed_end = run_together(
+            transaction.spark, self.feed.oldest_position, self.feed.newest_position
+        )
+        expired = {
+            table: ExpiredPosition(f"{position.hex()} is before the oldest change, {oldest.hex()}")
+            for table in tables
+            if oldest and (position := saved.position(table)) and position < oldest
+        }
+        for table, error in expired.items():
+            self.replicator.survive(error, f"{table.name} needs a repair and a new position")
+        with scratch_space(transaction.spark) as keep:
+
+            def fetch(*some: SourceTable) -> DataFrame:
+                positions = {table: saved.position(table) for table in some}
+                return keep(self.feed.changes_after(positions, feed_end))
+
+            current = [table for table in tables if table not in expired]
+            unread, unreadable = self._fetch_readable(fetch, current) if current else (None, {})
+            outcome = self.replicator.make_pass(transaction, unread)
+        errors = {**outcome.errors, **unreadable, **expired}
+        outcome = replace(outcome, errors=errors, feed_end=feed_end, is_poll=True)
+        return outcome.record(transaction, tables)
+
     def _on_tick(self, tick: DataFrame, batch_id: int) -> None:
         try:
             self.poll()
@@ -70,15 +85,15 @@ class Poller:
             self.replicator.survive(error, "the pass failed and is left to the next")
 
     def _fetch_readable(
-        self, fetch: Callable[..., DataFrame]
+        self, fetch: Callable[..., DataFrame], tables: Sequence[SourceTable]
     ) -> tuple[DataFrame, dict[SourceTable, BaseException]]:
         """Fetch all tables' changes at once or, if that fails, one by one with each one's error."""
         try:
-            return fetch(*self.replicator.tables), {}
+            return fetch(*tables), {}
         except Exception as error:
             self.replicator.survive(error, "reading the tables one by one")
         fetched, errors = [no_rows(self.replicator.store.spark, CHANGE_COLUMNS)], {}
-        for table in self.replicator.tables:
+        for table in tables:
             try:
                 fetched.append(fetch(table))
             except Exception as error:

@@ -1,11 +1,14 @@
 """The replicator, which keeps the star schema current from the change feed."""
 
 import logging
+import threading
+import time
 from collections.abc import Callable, Container, Iterable, Mapping
-from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
+from typing import Protocol
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,26 +17,36 @@ from hoopmart.session import run_together
 from hoopmart.sources.catalog import CHANGE_COLUMNS, TABLE_NAMES, SourceTable, tables_named
 from hoopmart.sources.feed import IS_INVALID, has_key, is_of, per_table
 from hoopmart.sources.files import no_rows
-from hoopmart.sources.scratch import materialized
+from hoopmart.sources.scratch import scratch_space
 from hoopmart.sources.store import Snapshot, Store, Transaction
-from hoopmart.streaming.apply import FACT_CONTEXT, ChangeSet, newest_states
+from hoopmart.streaming.apply import ChangeSet
 from hoopmart.streaming.archive import append_unseen
 from hoopmart.streaming.job import PASS_INTERVAL, StreamJob
 from hoopmart.streaming.pass_log import PassLog, TablePass, Tally, tally_changes
-from hoopmart.warehouse.control import Checkpoints
 from hoopmart.warehouse.deletes import IGNORE_DELETES, DeletePolicy
 from hoopmart.warehouse.tables import (
     ALL_TABLES,
     CHANGE_LOG,
-    FACT_SOURCES,
     HELD_CHANGES,
     HELD_KEYS,
     QUARANTINED_CHANGES,
+    ROW_VERSIONS,
 )
+from hoopmart.warehouse.versions import newest_states
 
 log = logging.getLogger(__name__)
 
 
+class Follower(Protocol):
+    """Work that follows each pass by itself, such as refreshing the reports that it made stale."""
+
+    def note(self, transaction: Transaction, changes: DataFrame) -> None:
+        """Record what the changes call for, in the same commit as the changes themselves."""
+
+    def catch_up(self) -> None:
+        """Do all that has been noted and not yet done."""
+
+
 class Replicator(StreamJob):
     """Applies changes of the chosen tables to the warehouse, dimensions before facts.
 
@@ -51,57 +64,88 @@ class Replicator(StreamJob):
         *,
         isolate_errors: bool = True,
         clock: Callable[[], datetime] = utc_now,
+        follower: Follower | None = None,
     ) -> None:
         super().__init__(warehouse)
         self.tables = tables_named(tables)
         # The name also names the stream's checkpoint, which only holds for this choice of tables.
         self.name = "-".join(["replicator", *(table.name for table in self.tables)])
+        self.clock = clock
         self._deletes = deletes
         self._isolate_errors = isolate_errors
-        self.clock = clock
+        self._follower = follower
+        self._one_pass_at_a_time = threading.RLock()
+        self._last_pass = time.monotonic()
 
     def narrow(self, changes: DataFrame) -> DataFrame:
         return changes.where(is_of(self.tables))
 
     def start(self, changes: DataFrame, every: str | None = PASS_INTERVAL) -> StreamingQuery:
-        """Apply what an earlier run had to hold, then follow the stream."""
+        """Apply what an earlier run had to hold, then follow the stream.
+
+        Spark runs no batch while no file arrives. For as long as the stream lives, an idle pass
+        fills each such interval, so the log tells a quiet feed from a dead replicator.
+        """
         self.catch_up()
-        return super().start(changes, every)
+        query = super().start(changes, every)
+        if every:
+            in_seconds = f"SELECT double(timestamp_seconds(0) + INTERVAL '{every}')"
+            if seconds := self.store.spark.sql(in_seconds).first()[0]:
+                beat = partial(self._fill_idle_intervals, query, seconds)
+                InheritableThread(beat, session=self.store.spark, daemon=True).start()
+        return query
 
     def catch_up(self) -> list[TablePass]:
         """Apply the held changes of tables that failed, without waiting for new ones."""
-        if self._held_tables(self.store.snapshot()):
-            return self.apply(no_rows(self.store.spark, CHANGE_COLUMNS))
-        return []
+        return self._apply(None, logs_idle=False)
 
     def apply(self, batch: DataFrame) -> list[TablePass]:
-        """Make one pass over any batch of changes. A batch with nothing new leaves no trace."""
-        with self.store.transaction() as transaction:
-            outcome = self.make_pass(transaction, self.narrow(batch))
-            return outcome.record(transaction, self.tables) if outcome else []
-
-    def make_pass(self, transaction: Transaction, batch: DataFrame) -> PassLog | None:
-        """Apply the batch and what is held. Returns what to log, or None if nothing was due."""
-        held = no_rows(transaction.spark, CHANGE_COLUMNS)
-        for table in self._held_tables(transaction):
+        """Make one pass over a batch. One with nothing new, such as a repeat, leaves no trace."""
+        return self._apply(batch, logs_idle=False)
+
+    def run_pass(self, batch: DataFrame | None = None) -> list[TablePass]:
+        """Make one pass, also without a batch, and log position, lag and backlog in any case."""
+        return self._apply(batch, logs_idle=True)
+
+    def commit_pass(self, work: Callable[[Transaction], list[TablePass]]) -> list[TablePass]:
+        """Do the work of a pass, again if a load commits in its way, and then the follower's."""
+        with self._one_pass_at_a_time:
+            passes = self.store.update(work)
+            self._last_pass = time.monotonic()
+            if self._follower:
+                try:
+                    self._follower.catch_up()
+                except Exception as error:
+                    self.survive(error, "what follows the pass is left to the next")
+            return passes
+
+    def make_pass(self, transaction: Transaction, batch: DataFrame | None) -> PassLog:
+        """Apply the batch and what is held, and return what to log."""
+        held_tables = self._held_tables(transaction)
+        nothing = no_rows(transaction.spark, CHANGE_COLUMNS)
+        if batch is None and not held_tables:
+            return PassLog({}, {}, self.clock(), is_idle=True)
+        batch, held = self.narrow(nothing if batch is None else batch), nothing
+        for table in held_tables:
             held = held.union(transaction.read(HELD_CHANGES[table]))
-        newest = partial(newest_states, batch, held, transaction.read(CHANGE_LOG))
-        with ExitStack() as scratch:
-            (unseen, tallies), states, saved = run_together(
+        with scratch_space(transaction.spark) as keep:
+            (unseen, tallies), states = run_together(
                 transaction.spark,
                 partial(_land, transaction, batch, held),
-                lambda: scratch.enter_context(materialized(newest())),
-                partial(Checkpoints.of_warehouse, transaction),
+                lambda: keep(newest_states(transaction, batch, held)),
             )
-            if not tallies and not self._held_tables(transaction):
-                transaction.roll_back()
-                return None
-            errors, _ = run_together(
+            if not tallies and not held_tables:
+                return PassLog({}, {}, self.clock(), is_idle=True)
+            transaction.create(*ALL_TABLES)
+            changes = unseen.union(held)
+            errors, *_ = run_together(
                 transaction.spark,
-                partial(self._write_tables, transaction, unseen.union(held), states, tallies),
+                partial(self._write_tables, transaction, changes, states, tallies),
+                partial(transaction.upsert, ROW_VERSIONS, states),
                 partial(_quarantine, transaction, unseen, tallies),
+                lambda: self._follower and self._follower.note(transaction, changes),
             )
-        return PassLog(saved, tallies, errors, self.clock())
+        return PassLog(tallies, errors, self.clock())
 
     def survive(self, error: BaseException, consequence: str) -> None:
         """Log an error and what follows from it, or raise it if errors are not to be isolated."""
@@ -109,8 +153,27 @@ class Replicator(StreamJob):
             raise error
         log.error(consequence, exc_info=error)
 
+    def _apply(self, batch: DataFrame | None, logs_idle: bool) -> list[TablePass]:
+        def work(transaction: Transaction) -> list[TablePass]:
+            outcome = self.make_pass(transaction, batch)
+            is_logged = logs_idle or not outcome.is_idle
+            return outcome.record(transaction, self.tables) if is_logged else []
+
+        return self.commit_pass(work)
+
+    def _fill_idle_intervals(self, query: StreamingQuery, seconds: float) -> None:
+        while query.isActive:
+            time.sleep(max(self._last_pass + seconds - time.monotonic(), 0))
+            with self._one_pass_at_a_time:
+                if time.monotonic() >= self._last_pass + seconds and query.isActive:
+                    try:
+                        self.run_pass()
+                    except Exception:
+                        log.exception("an idle pass failed and is left to the next")
+                        self._last_pass = time.monotonic()
+
     def _held_tables(self, snapshot: Snapshot) -> list[SourceTable]:
-        return [table for table in self.tables if snapshot.is_written(HELD_CHANGES[table])]
+        return [table for table in self.tables if snapshot.partitions(HELD_CHANGES[table])]
 
     def _write_tables(
         self,
@@ -121,15 +184,9 @@ class Replicator(StreamJob):
     ) -> dict[SourceTable, BaseException]:
         """Write each table that has work due, hold the work of those that fail, and return why."""
         held = self._held_tables(transaction)
-        revisits_facts = any(table.name in changed for table in FACT_CONTEXT)
-        due = [
-            table
-            for table in self.tables
-            if table.name in changed or table in held or (revisits_facts and table in FACT_SOURCES)
-        ]
-        transaction.create(*ALL_TABLES)
+        change_set = ChangeSet(changes, states, changed, self.clock(), self._deletes)
+        due = [one for one in self.tables if one in held or change_set.bears_on(transaction, one)]
         self._deletes.record(transaction, self.tables)
-        change_set = ChangeSet(changes, states, revisits_facts, self.clock(), self._deletes)
         errors = change_set.apply(transaction, due)
         for table, error in errors.items():
             self.survive(error, f"holding the changes of {table.name}")

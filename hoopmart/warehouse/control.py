@@ -1,22 +1,24 @@
 """The append-only control log, in which the newest row of a process is its saved position."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
+from hoopmart.functions.times import to_datetime
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.sources.catalog import TABLE_NAMES, SourceTable
 from hoopmart.sources.files import literal_rows
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.store import Snapshot, Store, Transaction
+from hoopmart.sources.table import Table
 from hoopmart.warehouse.tables import CONTROL_LOG
 
 BATCH_PROCESS = "main"
 PROCESSES = (BATCH_PROCESS, *TABLE_NAMES)
 _PROCESS_LIST = ", ".join(map(repr, PROCESSES))
+_NOTE = "checkpoints"
 
 # The replicator's service levels: the time between passes, the average lag to stay under, the lag
 # that raises an alert, and the length to which logged error messages are cut.
@@ -39,47 +41,73 @@ def latest_checkpoints(control_log: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Checkpoints:
-    """The saved positions of the batch load and the seven tables, and the log's highest id."""
+    """The batch load's `watermark`, each table's saved position, and the log's next id."""
 
-    rows: Mapping[str | None, Row]
+    watermark: datetime | None = None
+    positions: Mapping[str, bytes | None] = field(default_factory=dict)
+    next_id: int = 1
 
     @classmethod
     def of_log(cls, control_log: DataFrame) -> "Checkpoints":
         """Read at most nine rows: all other processes count as one, for their highest id."""
-        process = f"IF(process_name IN ({_PROCESS_LIST}), process_name, NULL) AS process"
+        process = f"IF(process_name IN ({_PROCESS_LIST}), process_name, NULL) AS process_name"
         log = control_log.selectExpr(process, "id", "last_run_ts", "last_lsn")
-        return cls({row.process: row for row in latest_by(log, ["process"], ["id"]).collect()})
+        newest = latest_by(log, ["process_name"], ["id"]).collect()
+        return cls().after([row.asDict() for row in newest])
 
     @classmethod
     def of_warehouse(cls, snapshot: Snapshot) -> "Checkpoints":
-        """Read the warehouse's own control log."""
-        if not snapshot.is_written(CONTROL_LOG):
-            return cls({})
-        return cls.of_log(snapshot.read(CONTROL_LOG))
-
-    @property
-    def watermark(self) -> datetime | None:
-        """The time up to which batch loads have taken the source's rows."""
-        row = self.rows.get(BATCH_PROCESS)
-        return row.last_run_ts if row else None
+        """Where the warehouse's own log ends. That is committed with it, so no pass scans it."""
+        if not (note := snapshot.notes.get(_NOTE)):
+            return cls()
+        positions = {name: bytes.fromhex(at) for name, at in note["positions"].items()}
+        return cls(note["watermark"] and to_datetime(note["watermark"]), positions, note["next_id"])
 
     def position(self, table: SourceTable) -> bytes | None:
         """The log position up to which a table has been replicated."""
-        row = self.rows.get(table.name)
-        return bytes(row.last_lsn) if row and row.last_lsn else None
+        return self.positions.get(table.name) or None
+
+    def after(self, entries: Sequence[Mapping[str, Any]]) -> "Checkpoints":
+        """The checkpoints once these rows, at most one per process, have been logged."""
+        by_process = {entry["process_name"]: entry for entry in entries}
+        watermark = by_process.get(BATCH_PROCESS, {"last_run_ts": self.watermark})["last_run_ts"]
+        positions = {name: by_process[name]["last_lsn"] for name in by_process.keys() & TABLE_NAMES}
+        next_id = max([self.next_id, *(entry["id"] + 1 for entry in entries)])
+        return Checkpoints(watermark, {**self.positions, **positions}, next_id)
 
-    @property
-    def next_id(self) -> int:
-        """The id for the next row of the log."""
-        return 1 + max((row.id for row in self.rows.values()), default=0)
+    def save(self, transaction: Transaction) -> None:
+        """Commit these checkpoints with the transaction."""
+        transaction.notes[_NOTE] = {
+            "watermark": self.watermark and self.watermark.isoformat(),
+            "positions": {name: at.hex() for name, at in self.positions.items() if at},
+            "next_id": self.next_id,
+        }
 
 
 def append_log(transaction: Transaction, log: Table, rows: Sequence[Mapping[str, Any]]) -> None:
-    """Append a few rows to the control log or the run log."""
+    """Append a few rows to a log."""
     transaction.append(log, literal_rows(transaction.spark, log.columns, rows))
 
 
+def log_positions(transaction: Transaction, entries: Sequence[Mapping[str, Any]]) -> None:
+    """Append rows to the control log, which makes them their processes' checkpoints."""
+    append_log(transaction, CONTROL_LOG, entries)
+    Checkpoints.of_warehouse(transaction).after(entries).save(transaction)
+
+
+def reset_position(warehouse: Store, table: SourceTable, lsn: bytes | None = None) -> None:
+    """Have polling go on after `lsn` or, by default, from the oldest change that is retained."""
+
+    def reset(transaction: Transaction) -> None:
+        entry_id = Checkpoints.of_warehouse(transaction).next_id
+        entry = {"id": entry_id, "process_name": table.name, "last_lsn": lsn, "note": "RESET"}
+        log_positions(transaction, [entry])
+
+    warehouse.update(reset)
+
+
 def adopt_control_log(warehouse: Store, control_log: DataFrame) -> None:
     """Carry on from the positions in an existing control log, by storing a copy of it."""
     with warehouse.transaction() as transaction:
         transaction.replace(CONTROL_LOG, control_log)
+        Checkpoints.of_log(control_log).save(transaction)

@@ -1,5 +1,6 @@
 """How source rows are conformed to dimension rows and merged into the warehouse."""
 
+from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import datetime
 
@@ -39,8 +40,10 @@ def conform_teams(teams: DataFrame, venues: DataFrame | None = None) -> DataFram
     )
 
 
-def conform_players(players: DataFrame, teams: DataFrame, *, require_team: bool) -> DataFrame:
-    """Player rows for the dimension, with the name of their team.
+def conform_players(
+    players: DataFrame, teams: DataFrame, *, require_team: bool, carried: Sequence[str] = ()
+) -> DataFrame:
+    """Player rows for the dimension, with the name of their team, and the `carried` columns.
 
     Batch loads set `require_team` and drop the players of unknown teams; replication keeps them.
     """
@@ -54,10 +57,13 @@ def conform_players(players: DataFrame, teams: DataFrame, *, require_team: bool)
         "int(height) AS height_cm",
         "nationality",
         "nullif(current_team, '') AS current_team",
+        *carried,
     )
 
 
-def conform_matches(matches: DataFrame, teams: DataFrame, venues: DataFrame) -> DataFrame:
+def conform_matches(
+    matches: DataFrame, teams: DataFrame, venues: DataFrame, carried: Sequence[str] = ()
+) -> DataFrame:
     """Match rows for the dimension, with the names of both teams and the venue, null if unknown."""
     return lookup(
         matches,
@@ -73,6 +79,7 @@ def conform_matches(matches: DataFrame, teams: DataFrame, venues: DataFrame) ->
         "home_team_id",
         "away_team_id",
         f"{month_of('starts_at')} AS match_month",
+        *carried,
     )
 
 
@@ -83,8 +90,8 @@ def merge_dimension(
     as_of: datetime | None = None,
     *,
     whole_rows: bool = False,
-) -> None:
-    """Merge conformed rows into a stored dimension.
+) -> DataFrame:
+    """Merge conformed rows into a stored dimension, and return the new and the changed ones.
 
     Replication sends some columns and leaves the rest, such as a team's code, as stored. A batch
     load sends `whole_rows`: it blanks what the source lacks, and a change in a tracked column
@@ -92,18 +99,23 @@ def merge_dimension(
     """
     if whole_rows:
         rows = as_whole_rows(dimension, rows)
+    note = f"highest_key_of_{dimension.name}"
+    highest_key = transaction.notes.get(note, 0)
     with measured(rows) if transaction.is_written(dimension) else nullcontext(rows) as incoming:
         changed = merge_type1(
-            transaction.read(dimension),
+            transaction.read_for(dimension, incoming),
             incoming,
             dimension.key,
             dimension.surrogate_key,
+            highest_key,
             as_of=as_of,
             tracked=dimension.tracked if whole_rows else (),
             insert_only=dimension.insert_only,
-            keys_in_use=transaction.read_versions(dimension),
         )
-        transaction.upsert(dimension, changed)
+        written = transaction.upsert(dimension, changed)
+    highest_now = f"greatest(max({dimension.surrogate_key}), {highest_key}L)"
+    transaction.notes[note] = written.selectExpr(highest_now).first()[0]
+    return written
 
 
 def as_whole_rows(dimension: Dimension, rows: DataFrame) -> DataFrame:
@@ -126,7 +138,8 @@ def reject_unscheduled(transaction: Transaction, matches: DataFrame) -> None:
 def key_map(table: SourceTable) -> Dimension:
     """The smallest dimension of a table: its ids and their surrogate keys."""
     columns = {"natural_key": "bigint", "surrogate_key": "bigint"}
-    return Dimension(f"{table.name}_keys", columns, ["natural_key"], surrogate_key="surrogate_key")
+    name, key = f"{table.name}_keys", "natural_key"
+    return Dimension(name, columns, [key], range_by=key, surrogate_key="surrogate_key")
 
 
 def extend_key_map(transaction: Transaction, table: SourceTable, rows: DataFrame) -> None:
@@ -135,10 +148,11 @@ def extend_key_map(transaction: Transaction, table: SourceTable, rows: DataFrame
     merge_dimension(transaction, key_map(table), ids)
 
 
-def merge_venues(transaction: Transaction, seen: DataFrame, latest: DataFrame) -> None:
+def merge_venues(transaction: Transaction, seen: DataFrame, latest: DataFrame) -> DataFrame:
     """Add each unseen pair of venue and name in `seen`, and mark the names in `latest` current.
 
-    A rename adds a row. A venue that takes an earlier name again gets its earlier row back.
+    A rename adds a row. A venue that takes an earlier name again gets its earlier row back. Returns
+    the rows that were added or changed.
     """
     pair = ["venue_id", "venue_name"]
     seen = seen.where("venue_name <> ''").selectExpr(*pair, "false AS is_current")
@@ -153,7 +167,7 @@ def merge_venues(transaction: Transaction, seen: DataFrame, latest: DataFrame) -
     flagged = lookup(pairs, Lookup(latest, ["venue_id"])).selectExpr(
         *pair, "coalesce(venue_name = latest_name, was_current) AS is_current"
     )
-    merge_dimension(transaction, DIM_VENUE, flagged)
+    return merge_dimension(transaction, DIM_VENUE, flagged)
 
 
 def current_venues(snapshot: Snapshot) -> DataFrame:

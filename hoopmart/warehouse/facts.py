@@ -1,82 +1,120 @@
 """Resolving scores and fouls to the star's keys, and loading, parking or rejecting them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.times import time_key
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.functions.times import month_of, time_key
+from hoopmart.operators.joins import Lookup, lookup, measured
 from hoopmart.operators.rows import latest_by, union_all
-from hoopmart.sources.store import Snapshot, Transaction, routing
-from hoopmart.warehouse.plays import as_plays, credit_teams, zero_deleted
+from hoopmart.session import run_together
+from hoopmart.sources.catalog import SourceTable
+from hoopmart.sources.files import no_rows
+from hoopmart.sources.scratch import Keep, materialized, scratch_space
+from hoopmart.sources.store import Snapshot, Transaction
+from hoopmart.sources.table import Among, ranges_of, values_of
+from hoopmart.warehouse.plays import SLOT, as_plays, period_sides, zero_deleted
 from hoopmart.warehouse.tables import (
+    CHANGED_KEY_COLUMNS,
     DIM_MATCH,
     DIM_PLAYER,
     DIM_TEAM,
     FACTS,
+    OWN_COLUMNS,
     PERIODS,
     REJECTED_MATCH,
     Fact,
 )
 
-# What a fact takes from the row of its match.
-_FROM_MATCH = (
-    "match_sk",
-    f"{time_key('starts_at')} AS time_sk",
-    "starts_at AS event_ts",
-    "match_month",
-)
+# Plays that agree in these get the same match, team and period. Structs treat nulls as equal.
+_PLACE = "struct(match_id, period_id, own_team_id) AS place"
+_FROM_MATCH = ("match_id", "match_sk", "starts_at", "match_month")
 # A stored fact that is resolved again is only rewritten if one of these comes out differently.
-_OUTCOME = "struct(team_id, period_no, is_home_fallback, {reason} AS reason)"
+_OUTCOME = "struct(team_id, player_sk, period_no, is_home_fallback, {reason} AS reason)"
 # Stands for "no period" in a join. A real period with this id only gets a needless second look.
 _NO_PERIOD = "-1L"
 
 
 @dataclass(frozen=True)
 class Context:
-    """What plays are resolved against: periods, matches, and the keys of teams and players."""
+    """What plays are resolved against: the `places` that they name, and the keys of `players`.
+
+    Periods, matches and teams are joined to the distinct places, once for scores and fouls
+    together. The plays themselves are then shuffled at most by place, by player and for the write.
+    """
 
-    periods: DataFrame
-    matches: DataFrame
-    teams: DataFrame
+    places: DataFrame
     players: DataFrame
 
     @classmethod
-    def of_source(cls, snapshot: Snapshot, periods: DataFrame, matches: DataFrame) -> "Context":
+    def of_source(
+        cls,
+        snapshot: Snapshot,
+        plays: DataFrame,
+        periods: DataFrame,
+        matches: DataFrame,
+        keep: Keep,
+    ) -> "Context":
         """A batch load knows all periods and matches of the source, loaded yet or not."""
-        keys = snapshot.read(DIM_MATCH).selectExpr("match_id", *_FROM_MATCH)
-        matches = matches.selectExpr("match_id", "home_team_id").join(keys, "match_id", "left")
-        return cls(periods, matches, snapshot.read(DIM_TEAM), snapshot.read(DIM_PLAYER))
+        homes = Lookup(matches.selectExpr("match_id", "home_team_id"), ["match_id"])
+        keys = Lookup(snapshot.read(DIM_MATCH).select(*_FROM_MATCH), ["match_id"])
+        places = _resolved_places(snapshot, plays, periods, [homes, keys], keep)
+        return cls(places, snapshot.read(DIM_PLAYER))
 
     @classmethod
-    def of_warehouse(cls, snapshot: Snapshot) -> "Context":
-        """Replication knows what is stored, including the matches rejected for lack of a start."""
-        loaded = snapshot.read(DIM_MATCH).selectExpr("match_id", "home_team_id", *_FROM_MATCH)
-        rejected = lookup(
-            snapshot.read(REJECTED_MATCH).selectExpr("match_id", "home_team_id"),
-            Lookup(loaded, ["match_id"], "left_anti", may_be_hot=False),
+    def of_warehouse(
+        cls, snapshot: Snapshot, plays: DataFrame, keep: Keep, *, with_unscheduled: bool = False
+    ) -> "Context":
+        """Other writers know what is stored, of which only the ranges that the plays name are read.
+
+        `with_unscheduled` also lets the matches that lack a start give their plays a home team.
+        """
+        among = ranges_of(plays, "match_id", "player_id")
+        matches = snapshot.read(DIM_MATCH, among).select(*_FROM_MATCH, "home_team_id")
+        if with_unscheduled and snapshot.partitions(REJECTED_MATCH, among):
+            unscheduled = snapshot.read(REJECTED_MATCH, among).select("match_id", "home_team_id")
+            is_absent = Lookup(matches, ["match_id"], "left_anti", may_be_hot=False)
+            matches = union_all([matches, lookup(unscheduled, is_absent)])
+        periods, of_match = snapshot.read(PERIODS, among), [Lookup(matches, ["match_id"])]
+        places = _resolved_places(snapshot, plays, periods, of_match, keep)
+        return cls(places, snapshot.read(DIM_PLAYER, among))
+
+
+def _resolved_places(
+    snapshot: Snapshot, plays: DataFrame, periods: DataFrame, of_match: list[Lookup], keep: Keep
+) -> DataFrame:
+    sides = period_sides(periods).withColumnRenamed("team_id", "side_team_id")
+    team_keys = Lookup(snapshot.read(DIM_TEAM).select("team_id", "team_sk"), ["team_id"])
+    with measured(plays.select(*SLOT, "own_team_id").distinct()) as places:
+        credited = lookup(places, Lookup(sides, SLOT), *of_match).selectExpr(
+            _PLACE,
+            "coalesce(own_team_id, side_team_id, home_team_id) AS team_id",
+            "period_rows IS NULL AS is_home_fallback",
+            "period_no",
+            *_FROM_MATCH[1:],
         )
-        periods, matches = snapshot.read(PERIODS), union_all([loaded, rejected])
-        return cls(periods, matches, snapshot.read(DIM_TEAM), snapshot.read(DIM_PLAYER))
+        return keep(lookup(credited, team_keys))
 
 
 @dataclass(frozen=True)
 class ChangedKeys:
-    """New or changed teams, matches and periods, which can release or re-credit stored facts.
+    """New or changed teams, players, matches and periods, which stored facts may be waiting for.
 
-    `keys` has the columns `table_name`, `match_id`, `period_id` and `team_id`. `in_months` is the
-    partition filter for the facts of those matches.
+    `keys` has the `CHANGED_KEY_COLUMNS`, and `months` holds the facts of its matches.
     """
 
     keys: DataFrame
-    in_months: str
+    months: Among
 
     @classmethod
     def of(cls, keys: DataFrame, snapshot: Snapshot) -> "ChangedKeys":
         """Find the months in which the keys can have loaded facts."""
-        is_changed = Lookup(keys, ["match_id"], "left_semi", may_be_hot=False)
-        return cls(keys, filed_with(lookup(snapshot.read_versions(DIM_MATCH), is_changed)))
+        of_matches = keys.where("match_id IS NOT NULL")
+        is_changed = Lookup(of_matches, ["match_id"], "left_semi", may_be_hot=False)
+        return cls(keys, months_of(lookup(snapshot.read_for(DIM_MATCH, of_matches), is_changed)))
 
     def waiting(self, snapshot: Snapshot, fact: Fact) -> DataFrame:
         """The pending facts of the changed teams and matches; a fact can be listed twice."""
@@ -86,99 +124,154 @@ class ChangedKeys:
             for keys, column in ((teams, "team_id"), (self.keys, "match_id"))
         )
 
-    def credited(self, snapshot: Snapshot, fact: Fact) -> DataFrame:
-        """The loaded facts of the changed periods, and those of their matches that have none."""
+    def affected(self, snapshot: Snapshot, fact: Fact) -> DataFrame:
+        """The loaded facts that may get another team, period number or player.
+
+        Those are the facts of the changed periods, those of their matches that have no period, and
+        those whose player has just arrived. One with a deferred correction is out of date already.
+        """
         own_period = f"IF(table_name = 'period', period_id, {_NO_PERIOD})"
         slots = self.keys.selectExpr(
             "match_id", f"explode(array({own_period}, {_NO_PERIOD})) AS slot"
         )
+        in_months = snapshot.read(fact.loaded, self.months).selectExpr(
+            "*", f"IF(is_home_fallback, {_NO_PERIOD}, period_id) AS slot"
+        )
+        credited = lookup(in_months, Lookup(slots, ["match_id", "slot"], "left_semi"))
+        unlinked = unlinked_facts(snapshot, fact, self.keys.where("table_name = 'player'"))
+        deferred = snapshot.read(fact.pending).select("id")
+        return union_all([credited, unlinked]).join(deferred, "id", "left_anti")
 
-        def with_slot(loaded: DataFrame) -> DataFrame:
-            slot = f"IF(is_home_fallback, {_NO_PERIOD}, period_id) AS slot"
-            return loaded.where(self.in_months).selectExpr("*", slot)
 
-        return lookup(
-            with_slot(snapshot.read(fact.loaded)),
-            Lookup(slots, ["match_id", "slot"], "left_semi"),
-            keys_like=with_slot(snapshot.read_versions(fact.loaded)),
-        )
+def changed_keys(rows: Mapping[SourceTable, DataFrame]) -> DataFrame:
+    """The keys of rows of teams, players, matches and periods, in the shape of `ChangedKeys`."""
+    keys = [part.selectExpr(f"'{of.name}' AS table_name", *of.key) for of, part in rows.items()]
+    return union_all([no_rows(keys[0].sparkSession, CHANGED_KEY_COLUMNS), *keys])
 
 
-def filed_with(matches: DataFrame) -> str:
-    """A partition filter for the months under which the facts of these matches are stored."""
-    months = sorted(matches.selectExpr("collect_set(string(match_month))").first()[0])
-    listed = ", ".join(f"DATE '{month}'" for month in months)
-    return f"match_month IN ({listed})" if months else "false"
+def months_of(matches: DataFrame) -> Among:
+    """The months under which the facts of these matches are stored."""
+    return values_of(matches, {"match_month": "match_month"})
+
+
+def unlinked_facts(snapshot: Snapshot, fact: Fact, players: DataFrame) -> DataFrame:
+    """The loaded facts that name one of the `players` but were stored before that player."""
+    ids = lookup(snapshot.read(fact.unlinked), Lookup(players, ["player_id"], "left_semi"))
+    is_named = Lookup(ids, ["id"], "left_semi", may_be_hot=False)
+    return lookup(snapshot.read_for(fact.loaded, ids).where("player_sk IS NULL"), is_named)
 
 
 def candidate_plays(fact: Fact, incoming: DataFrame, *revisited: DataFrame) -> DataFrame:
     """The plays to resolve: source rows, one per id, and stored facts that get another look.
 
     Give loaded facts before pending ones: for one id the last counts, and an incoming row beats
-    them all. If `incoming` has the column `is_deleted`, the flagged rows get a measure of 0.
+    them all. If `incoming` has the column `is_deleted`, the flagged rows get a measure of 0. If it
+    has `own_team_id` or `own_ts`, those win over what the period and the match say.
     """
     if "is_deleted" in incoming.columns:
         incoming = zero_deleted(incoming, fact)
+    own = [
+        name if name in incoming.columns else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in OWN_COLUMNS.items()
+    ]
     if not revisited:
-        return as_plays(incoming, fact)
-    versions = [as_plays(incoming, fact, f"{len(revisited)} AS rank")]
+        return as_plays(incoming, fact, *own)
+    versions = [as_plays(incoming, fact, *own, f"{len(revisited)} AS rank")]
     for rank, stored in enumerate(revisited):
         outcome = _OUTCOME.format(reason="reason" if "reason" in stored.columns else "string(NULL)")
-        versions.append(as_plays(stored, fact, f"{rank} AS rank", f"{outcome} AS old_outcome"))
+        more = (*OWN_COLUMNS, f"{rank} AS rank", f"{outcome} AS old_outcome")
+        versions.append(as_plays(stored, fact, *more))
     return latest_by(union_all(versions), ["id"], ["rank"])
 
 
-def store_facts(transaction: Transaction, fact: Fact, plays: DataFrame, context: Context) -> None:
-    """Upsert `candidate_plays` by id as loaded, pending or rejected facts.
+def gather_plays(
+    snapshot: Snapshot, incoming: Mapping[Fact, DataFrame], changed: ChangedKeys | None, keep: Keep
+) -> dict[Fact, DataFrame]:
+    """Per kind, the `candidate_plays` of the incoming rows and of the keys that have `changed`."""
+    finders = (changed.affected, changed.waiting) if changed else ()
+
+    def gather(fact: Fact) -> DataFrame:
+        revisited = (find(snapshot, fact) for find in finders)
+        return keep(candidate_plays(fact, incoming[fact], *revisited))
+
+    gathered = run_together(snapshot.spark, *(partial(gather, fact) for fact in incoming))
+    return dict(zip(incoming, gathered, strict=True))
+
+
+def store_facts(
+    transaction: Transaction, fact: Fact, plays: DataFrame, context: Context, *, defer: bool = False
+) -> None:
+    """Upsert `candidate_plays` by id, each into exactly one of loaded, pending and rejected.
 
-    A stored fact is only written again if its team, period number or status has changed. A
-    correction that can't be loaded waits beside the loaded version, which stays in the star.
+    A stored fact is only written again if its team, player, period number or status has changed.
+    With `defer`, a correction that can't be loaded waits beside the loaded version instead, which
+    stays in the star until then.
     """
-    resolved = _resolve(transaction, fact, plays, context)
-    if "old_outcome" in plays.columns:
-        has_changed = f"old_outcome <> {_OUTCOME.format(reason='reason')}"
-        # A loaded fact with a parked correction is out of date, and must not displace it.
-        is_newest = "old_outcome.reason IS NOT NULL OR parked_in IS NULL"
-        resolved = resolved.where(f"old_outcome IS NULL OR {has_changed} AND ({is_newest})")
-    target = f"""CASE WHEN reason IS NULL THEN '{fact.loaded.name}'
-                      WHEN reason = 'no_measure' THEN '{fact.rejected.name}'
-                      ELSE '{fact.pending.name}' END"""
-    routed = resolved.selectExpr(*fact.loaded.columns, "reason", routing(target, "parked_in"))
-    transaction.upsert_many(fact.tables, routed)
+    is_loaded = "reason IS NULL"
+    tests = {
+        fact.loaded: is_loaded,
+        fact.pending: "reason <> 'no_measure'",
+        fact.rejected: "reason = 'no_measure'",
+        fact.unlinked: f"{is_loaded} AND player_sk IS NULL AND player_id IS NOT NULL",
+    }
+    with materialized(_resolve(fact, plays, context)) as resolved:
+        leaving = {table: resolved.where(f"({test}) IS NOT TRUE") for table, test in tests.items()}
+        if defer:
+            leaving[fact.loaded] = None
+        writes = (
+            partial(transaction.upsert, table, resolved.where(test), leaving[table])
+            for table, test in tests.items()
+        )
+        run_together(transaction.spark, *writes)
+
+
+def upsert_against_stored(
+    transaction: Transaction, incoming: Mapping[Fact, DataFrame], keys: DataFrame
+) -> None:
+    """Store facts by what the warehouse knows, and resolve again those that `keys` bear on."""
+    with scratch_space(transaction.spark) as keep:
+        changed = ChangedKeys.of(keep(keys), transaction)
+        plays = gather_plays(transaction, incoming, changed, keep)
+        context = Context.of_warehouse(transaction, union_all(plays.values()), keep)
+        writes = (partial(store_facts, transaction, *content, context) for content in plays.items())
+        run_together(transaction.spark, *writes)
 
 
 def zero_stored_facts(transaction: Transaction, fact: Fact, deleted: DataFrame) -> None:
     """Set the measure to 0 in the loaded and in the pending version of each deleted `id`."""
-    if deleted.isEmpty():
-        return
+    among = ranges_of(deleted, "id")
     is_deleted = Lookup(deleted, ["id"], "left_semi", may_be_hot=False)
     for table in (fact.loaded, fact.pending):
-        counting = lookup(transaction.read(table).where(f"{fact.measure} <> 0"), is_deleted)
-        transaction.append(table, counting.withColumn(fact.measure, F.lit(0)))
-
-
-def _resolve(snapshot: Snapshot, fact: Fact, plays: DataFrame, context: Context) -> DataFrame:
-    """Fact rows with their keys, the `reason` they can't load, and where they are `parked_in`."""
-    parked = union_all(
-        snapshot.read(table).selectExpr("id", f"'{table.name}' AS parked_in")
-        for table in (fact.pending, fact.rejected)
-    )
-    return credit_teams(
-        plays,
-        context.periods,
-        context.matches,
-        context.teams,
-        Lookup(context.players.selectExpr("player_id", "player_sk"), ["player_id"]),
-        Lookup(parked, ["id"], may_be_hot=False),
-    ).selectExpr(
-        "*",
-        f"measure AS {fact.measure}",
-        f"string(NULL) AS {fact.type_column}",
-        "period_rows IS NULL AS is_home_fallback",
-        """CASE WHEN measure IS NULL THEN 'no_measure'
-                WHEN match_sk IS NULL THEN 'no_match'
-                WHEN team_sk IS NULL THEN 'no_team' END AS reason""",
+        if transaction.partitions(table, among):
+            counting = transaction.read(table, among).where(f"{fact.measure} <> 0")
+            zeroed = lookup(counting, is_deleted).withColumn(fact.measure, F.lit(0))
+            transaction.upsert(table, zeroed)
+
+
+def _resolve(fact: Fact, plays: DataFrame, context: Context) -> DataFrame:
+    """The fact rows that have to be written, with their keys and the `reason` they can't load."""
+    resolved = (
+        lookup(
+            plays.selectExpr("*", _PLACE),
+            Lookup(context.places, ["place"]),
+            Lookup(context.players.select("player_id", "player_sk"), ["player_id"]),
+        )
+        .selectExpr("*", "coalesce(own_ts, starts_at) AS event_ts")
+        .selectExpr(
+            "*",
+            f"{time_key('event_ts')} AS time_sk",
+            f"{month_of('event_ts')} AS event_month",
+            f"measure AS {fact.measure}",
+            f"string(NULL) AS {fact.type_column}",
+            """CASE WHEN measure IS NULL THEN 'no_measure'
+                    WHEN match_sk IS NULL THEN 'no_match'
+                    WHEN team_sk IS NULL THEN 'no_team' END AS reason""",
+        )
     )
+    if "old_outcome" in plays.columns:
+        outcome = _OUTCOME.format(reason="reason")
+        resolved = resolved.where(f"old_outcome IS DISTINCT FROM {outcome}")
+    return resolved.selectExpr(*fact.loaded.columns, "reason")
 
 
 def current_facts(snapshot: Snapshot, fact: Fact) -> DataFrame:

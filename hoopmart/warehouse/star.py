@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.times import month_of
 from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.rows import union_all
 from hoopmart.sources.catalog import MATCH, PERIOD, PLAYER, TEAM, VENUE
 from hoopmart.sources.scoreboard import Scoreboard
 from hoopmart.sources.store import Snapshot
@@ -19,9 +20,18 @@ from hoopmart.warehouse.dimensions import (
 )
 from hoopmart.warehouse.facts import current_facts
 from hoopmart.warehouse.plays import SLOT, as_plays, credit_teams
-from hoopmart.warehouse.tables import DIM_MATCH, DIM_PLAYER, DIM_TEAM, SCORES, Dimension, Fact
+from hoopmart.warehouse.tables import (
+    DIM_MATCH,
+    DIM_PLAYER,
+    DIM_TEAM,
+    FACTS,
+    SCORES,
+    Dimension,
+    Fact,
+)
 
-_CONTEXT = ("match_sk", "match_id", "team_sk", "team_id", "period_no", "event_ts", "match_month")
+_TIMES = ("event_ts", "match_month", "event_month")
+_CONTEXT = ("match_sk", "match_id", "team_sk", "team_id", "period_no", *_TIMES)
 _IS_LOADABLE = "measure IS NOT NULL AND match_sk IS NOT NULL AND team_sk IS NOT NULL"
 
 
@@ -47,12 +57,13 @@ class Star(ABC):
     def join(
         self, rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
     ) -> DataFrame:
-        """Join rows made from facts to a dimension, salting the keys that are hot among scores."""
-        return lookup(rows, Lookup(dimension, [key], how), keys_like=self._score_keys(key))
+        """Join rows made from facts to a dimension, salting the keys that are hot among those."""
+        keys = union_all(self._keys(fact, key) for fact in FACTS)
+        return lookup(rows, Lookup(dimension, [key], how), keys_like=keys)
 
     @abstractmethod
-    def _score_keys(self, key: str) -> DataFrame:
-        """A surrogate key column that is spread as it is among the scores, and cheap to scan."""
+    def _keys(self, fact: Fact, key: str) -> DataFrame:
+        """A surrogate key column that is spread as it is among the facts, and cheap to scan."""
 
 
 class StoredStar(Star):
@@ -76,15 +87,15 @@ class StoredStar(Star):
         scores = current_facts(self._snapshot, SCORES).where("points IS NOT NULL")
         return scores.selectExpr("match_id", "team_id", "points AS measure")
 
-    def _score_keys(self, key: str) -> DataFrame:
-        return self._snapshot.read(SCORES.loaded).select(key)
+    def _keys(self, fact: Fact, key: str) -> DataFrame:
+        return self._snapshot.read(fact.loaded).select(key)
 
 
 class SourceStar(Star):
     """The star that a full load would build, as views over the source. Nothing is written.
 
-    With no earlier load to stay consistent with, the natural keys serve as surrogate keys. A
-    fact's `player_sk` may then name a player who is not in `players`.
+    It is for analyses that show no surrogate key: natural keys stand in for those, so a fact's
+    `player_sk` may name a player who is not in `players`. Reports and checks read a `StoredStar`.
     """
 
     def __init__(self, source: Scoreboard) -> None:
@@ -119,8 +130,8 @@ class SourceStar(Star):
         """The plays that a load would accept, with their team and both teams of their match."""
         return self._credit(plays).where(_IS_LOADABLE)
 
-    def _score_keys(self, key: str) -> DataFrame:
-        rows = self._source.read(PERIOD if key == "team_sk" else SCORES.source)
+    def _keys(self, fact: Fact, key: str) -> DataFrame:
+        rows = self._source.read(PERIOD if key == "team_sk" else fact.source)
         return rows.selectExpr(f"{key.removesuffix('_sk')}_id AS {key}")
 
     def _period_sums(self, fact: Fact) -> DataFrame:
@@ -139,6 +150,7 @@ class SourceStar(Star):
             "away_team_id",
             "starts_at AS event_ts",
             f"{month_of('starts_at')} AS match_month",
+            f"{month_of('starts_at')} AS event_month",
         )
         teams = self._source.read(TEAM).selectExpr("team_id", "team_id AS team_sk")
         return credit_teams(plays, self._source.read(PERIOD), matches, teams, keys_like=keys_like)

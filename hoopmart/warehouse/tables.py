@@ -6,7 +6,7 @@ from functools import cached_property
 
 from hoopmart.sources import catalog
 from hoopmart.sources.catalog import SourceTable
-from hoopmart.sources.manifest import Table
+from hoopmart.sources.table import Table
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -35,6 +35,7 @@ DIM_VENUE = Dimension(
         "is_current": "boolean",
     },
     key=["venue_id", "venue_name"],
+    range_by="venue_id",
     surrogate_key="venue_sk",
 )
 DIM_TEAM = Dimension(
@@ -49,6 +50,7 @@ DIM_TEAM = Dimension(
         **_VALIDITY,
     },
     key=["team_id"],
+    range_by="team_id",
     surrogate_key="team_sk",
     tracked=["team_name", "city", "code"],
 )
@@ -68,6 +70,7 @@ DIM_PLAYER = Dimension(
         **_VALIDITY,
     },
     key=["player_id"],
+    range_by="player_id",
     surrogate_key="player_sk",
     tracked=["first_name", "last_name", "jersey", "court_position", "current_team"],
 )
@@ -90,6 +93,7 @@ DIM_MATCH = Dimension(
         **_VALIDITY,
     },
     key=["match_id"],
+    range_by="match_id",
     surrogate_key="match_sk",
     insert_only=["match_month"],
 )
@@ -112,11 +116,17 @@ DIM_TIME = Table(
 )
 
 # Not part of the star: periods give a replicated fact its team and its period number.
-PERIODS = Table("periods", catalog.PERIOD.fields, key=catalog.PERIOD.key)
+PERIODS = Table("periods", catalog.PERIOD.fields, catalog.PERIOD.key, range_by="match_id")
 REJECTED_MATCH = Table(
-    "rejected_match", {**catalog.MATCH.fields, "reason": "string"}, key=["match_id"]
+    "rejected_match",
+    {**catalog.MATCH.fields, "reason": "string"},
+    key=["match_id"],
+    range_by="match_id",
 )
 
+# The team and the time that a fact can bring along, as those sent by loosely typed clients do.
+OWN_COLUMNS = {"own_team_id": "bigint", "own_ts": "timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class Fact:
@@ -133,19 +143,31 @@ class Fact:
 
     @cached_property
     def loaded(self) -> Table:
-        """The fact table of the star."""
-        columns = {**self._columns(), "match_month": "date"}
-        return Table(f"fact_{self.kind}", columns, ["id"], "match_month", sort_by=["match_id"])
+        """The fact table of the star.
+
+        A fact can be found by its match, by its time or by its id without reading the others. The
+        two months differ only for the few facts whose match was moved or that have their own time.
+        """
+        months = {"match_month": "date", "event_month": "date"}
+        columns = {**self._columns(), **months}
+        return Table(f"fact_{self.kind}", columns, ["id"], list(months), "id", sort_by=["match_id"])
 
     @cached_property
     def pending(self) -> Table:
         """Rows that wait for their match or team."""
-        return Table(f"pending_{self.kind}", {**self._columns(), "reason": "string"}, ["id"])
+        columns = {**self._columns(), "reason": "string"}
+        return Table(f"pending_{self.kind}", columns, ["id"], range_by="id")
 
     @cached_property
     def rejected(self) -> Table:
         """Rows without a measure."""
-        return Table(f"rejected_{self.kind}", {**self._columns(), "reason": "string"}, ["id"])
+        return Table(f"rejected_{self.kind}", self.pending.columns, ["id"], range_by="id")
+
+    @cached_property
+    def unlinked(self) -> Table:
+        """The ids of the loaded rows whose player is not in the warehouse yet."""
+        columns = {"id": "bigint", "player_id": "bigint"}
+        return Table(f"unlinked_{self.kind}", columns, ["id"], range_by="id")
 
     @property
     def tables(self) -> tuple[Table, Table, Table]:
@@ -169,6 +191,7 @@ class Fact:
             "team_id": "bigint",
             "player_id": "bigint",
             "is_home_fallback": "boolean",
+            **OWN_COLUMNS,
         }
 
 
@@ -177,18 +200,59 @@ FOULS = Fact(catalog.FOUL, measure="foul_count", type_column="foul_type")
 FACTS = (SCORES, FOULS)
 FACT_SOURCES = {fact.source: fact for fact in FACTS}
 
+
+def change_log(name: str, columns: catalog.Columns) -> Table:
+    """A table of distinct changes, by day of commit and in the order of their positions."""
+    dated = {**columns, "commit_day": "date"}
+    return Table(name, dated, partition_by=["commit_day"], sort_by=["lsn"])
+
+
 CONTROL_LOG = Table("control_log", catalog.CONTROL_COLUMNS)
-RUN_LOG = Table("cdc_metrics", {**catalog.METRIC_COLUMNS, "lag_seconds": "double"})
-CHANGE_LOG = Table("change_log", catalog.CHANGE_COLUMNS)
+RUN_LOG = Table(
+    "cdc_metrics",
+    {
+        **catalog.METRIC_COLUMNS,
+        "feed_lsn": "binary",
+        "lag_seconds": "double",
+        "pending_facts": "bigint",
+    },
+)
+CHANGE_LOG = change_log("change_log", catalog.CHANGE_COLUMNS)
 QUARANTINED_CHANGES = Table("quarantined_changes", {**catalog.CHANGE_COLUMNS, "reason": "string"})
 
+# The last image and the last delete of each replicated row. Both start with their position, so of
+# two versions the greater is the later. `row_id` is the first part of the key.
+VERSION_COLUMNS = {
+    name: kind
+    for name, kind in catalog.CHANGE_COLUMNS.items()
+    if name not in ("table_name", "op", "captured_at", *catalog.AUDIT_COLUMNS)
+}
+ROW_VERSIONS = Table(
+    "row_versions",
+    {
+        "table_name": "string",
+        "row_id": "bigint",
+        "row_key": "string",
+        **dict.fromkeys(("image", "deletion"), f"struct<{catalog.ddl(VERSION_COLUMNS)}>"),
+    },
+    key=["table_name", "row_id", "row_key"],
+    partition_by=["table_name"],
+    range_by="row_id",
+)
+# Replicated players and matches that point at a team or venue whose name has not arrived yet.
+UNNAMED = {
+    table: Table(f"unnamed_{table.name}", {**table.fields, "names_missing": "int"})
+    for table in (catalog.PLAYER, catalog.MATCH)
+}
+
 # What the replicator still owes a table that failed: its changes and, for scores and fouls, the
-# keys of the teams, matches and periods whose facts it could not look at again.
+# keys of the teams, players, matches and periods whose facts it could not look at again.
 CHANGED_KEY_COLUMNS = {
     "table_name": "string",
     "match_id": "bigint",
     "period_id": "bigint",
     "team_id": "bigint",
+    "player_id": "bigint",
 }
 HELD_CHANGES = {
     table: Table(f"held_{table.name}", catalog.CHANGE_COLUMNS) for table in catalog.SOURCE_TABLES
@@ -207,9 +271,13 @@ ALL_TABLES = (
     REJECTED_MATCH,
     *SCORES.tables,
     *FOULS.tables,
+    SCORES.unlinked,
+    FOULS.unlinked,
     CONTROL_LOG,
     RUN_LOG,
     CHANGE_LOG,
+    ROW_VERSIONS,
+    *UNNAMED.values(),
     QUARANTINED_CHANGES,
     *HELD_CHANGES.values(),
     *HELD_KEYS.values(),

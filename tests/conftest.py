@@ -47,10 +47,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure: Callable, monkeypatch: pytest.MonkeyPatch) -> None:
-    """Take the paths of large tables: nothing is broadcast, and every upsert becomes a patch."""
+def as_if_large(configure: Callable) -> None:
+    """Plan joins as for large tables, none of which can be broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr("hoopmart.sources.store._SMALL_TABLE_BYTES", 0)
 
 
 @pytest.fixture
@@ -59,16 +58,22 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+def _sample(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample exports")
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest sample export."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """A sample export with enough games and players to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -18,13 +18,14 @@ from pyspark.sql import SparkSession
 from hoopmart.plans import reports
 from hoopmart.plans.load import run_load
 from hoopmart.sources.catalog import FOUL, MATCH, PERIOD, PLAYER, SCORE, TEAM, VENUE, SourceTable
-from hoopmart.sources.manifest import Table
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.store import Store
+from hoopmart.sources.table import Table
 from hoopmart.streaming.pass_log import TablePass
 from hoopmart.streaming.replicator import Replicator
 from hoopmart.warehouse.star import StoredStar
-from tests.support.compare import values
+from hoopmart.warehouse.tables import DIMENSION_TABLES, FOULS, PERIODS, SCORES
+from tests.support.compare import sorted_values, values
 from tests.support.tables import Record, batch_of, write_export
 
 ENTERED_AT = datetime(2025, 9, 1)
@@ -98,13 +99,16 @@ class League:
     def star(self) -> StoredStar:
         return StoredStar(self.warehouse.snapshot())
 
-    def edited_source(self, edited_at: datetime, **edits: list[tuple]) -> ScoreboardFolder:
-        """The source after rows of the named tables have been added or overwritten."""
+    def edited_source(
+        self, edited_at: datetime, without: dict[str, list[int]] | None = None, **edits: list[tuple]
+    ) -> ScoreboardFolder:
+        """The source after rows have been added or overwritten, and `without` some ids."""
         tables = {}
         for table in ROWS:
             edited = (_record(table, row, edited_at) for row in edits.get(table.name, []))
             rows = {tuple(map(row.get, table.key)): row for row in (*source_rows(table), *edited)}
-            tables[f"src_{table.name}"] = rows.values()
+            gone = (without or {}).get(table.name, [])
+            tables[f"src_{table.name}"] = [row for key, row in rows.items() if key[0] not in gone]
         return ScoreboardFolder(self.spark, write_export(self.folder / uuid.uuid4().hex, **tables))
 
     def replicator(self, warehouse: Store | None = None, **options: Any) -> Replicator:
@@ -121,6 +125,12 @@ class League:
         assert len(rows) <= 1
         return rows[0].asDict() if rows else None
 
+    def contents(self) -> dict[str, list[tuple]]:
+        """All rows of the dimensions, the periods and the facts."""
+        stored, tables = self.warehouse.snapshot(), (*DIMENSION_TABLES, PERIODS)
+        tables += (*SCORES.tables, *FOULS.tables)
+        return {table.name: sorted_values(stored.read(table)) for table in tables}
+
     def results(self) -> dict[int, tuple[int, int]]:
         """Each match's home and away points as the match history reports them."""
         history = values(reports.match_history(self.star), "match_id", "home_points", "away_points")

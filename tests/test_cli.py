@@ -11,6 +11,7 @@ from hoopmart.sources.jdbc import embedded_database
 from hoopmart.sources.store import Store
 from hoopmart.warehouse.tables import DIM_TEAM
 from tests.support.compare import sorted_values
+from tests.support.league import LOADED_AT
 from tests.support.tables import change, deliver, write_export
 
 
@@ -53,6 +54,19 @@ def test_a_day_of_the_warehouse(run, select, loaded_league, tmp_path, capsys):
     assert select(tmp_path / "reports", first_match) == [(2, 4)]
 
 
+def test_an_outage_is_noticed_and_repaired_and_a_load_serves_reports(run, select, league, tmp_path):
+    warehouse, source = f"--warehouse {league.warehouse.root}", f"--source {league.folder}/source"
+    league.replicate(change(1, AFTER_UPDATE, SCORE, 1, 1, 100, 1, 9), clock=lambda: LOADED_AT)
+    assert run(f"alerts {warehouse} --run-at 2025-11-01T00:04") == 0
+    assert run(f"alerts {warehouse} --run-at 2025-11-01T00:06") == PROBLEMS_FOUND
+    assert run(f"reset {warehouse} --tables score") == 0
+    assert run(f"repair {source} {warehouse}") == 0
+    payloads = f"--payloads {league.folder}/source/raw_payloads.parquet"
+    assert run(f"load-payloads {payloads} {warehouse}") == 0
+    assert run(f"load {source} {warehouse} --reports {tmp_path}/reports") == 0
+    assert select(tmp_path / "reports", "SELECT max(home_points) FROM match_history") == [(4,)]
+
+
 def test_poll_and_publish(spark, run, league, tmp_path):
     rename = change(1, AFTER_UPDATE, TEAM, 10, "Hawks", 1, "Alba")
     export = write_export(tmp_path / "export", cdc_changes=[rename])

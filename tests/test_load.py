@@ -102,6 +102,24 @@ def test_a_routine_load_merges_corrects_and_retries(league, request, is_large):
     assert league.warehouse.read(SCORES.pending).isEmpty()
 
 
+def test_a_routine_load_ends_like_a_full_one_and_stores_each_fact_once(league, store):
+    source = league.edited_source(
+        EDITED_AT,
+        player=[(900, "Di", "Lee", 4, 22, None, "US", 10)],
+        score=[(3, 1, 200, 2, None), (2, 98, 100, 1, 2), (7, 1, 100, 1, 1)],
+    )
+    run_load(source, league.warehouse, NEXT_RUN)
+    run_load(source, store, NEXT_RUN)
+
+    def facts(warehouse):
+        columns = ("id", "match_id", "team_id", "player_sk IS NULL", "points")
+        return [sorted_values(warehouse.read(table), *columns) for table in SCORES.tables]
+
+    assert facts(league.warehouse) == facts(store)
+    assert list(map(len, facts(store))) == [5, 1, 1]
+    assert league.results()[1] == (3, 1)
+
+
 def test_later_surrogate_keys_exceed_the_earlier_which_stay(spark, messy_dir):
     keys = surrogate_key_maps(spark, messy_dir).collect()
     assert all(row.first_sk == (row.surrogate_key if row.load_no == 1 else None) for row in keys)
@@ -114,7 +132,7 @@ def test_an_empty_window_writes_only_the_watermark(league):
     before = league.warehouse.snapshot()
     run_load(league.source, league.warehouse, NEXT_RUN)
     after = league.warehouse.snapshot()
-    written = [name for name, t in after.tables.items() if after.folders(t) != before.folders(t)]
+    written = [t.name for t in after.tables.values() if after.partitions(t) != before.partitions(t)]
     assert written == [CONTROL_LOG.name]
 
 

@@ -2,28 +2,35 @@
 
 import random
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hoopmart.functions.times import utc_now
 from hoopmart.operators.changes import AFTER_UPDATE, BEFORE_UPDATE, DELETE, INSERT
 from hoopmart.plans import maintenance, reports
 from hoopmart.plans.integrity import constraint_violations
 from hoopmart.plans.load import run_load
-from hoopmart.queries.faults import CrashingReplicator, FaultyStore
+from hoopmart.plans.warehouse_status import replication_alerts
+from hoopmart.queries.faults import CrashingReplicator, FaultyStore, InjectedFault
 from hoopmart.queries.inputs import feed_replicator, loaded_warehouse
 from hoopmart.queries.replication import CDC_REPLICATE_SQL, stream_continuous_freshness
+from hoopmart.session import run_together
 from hoopmart.sources.catalog import FOUL, MATCH, PERIOD, PLAYER, SCORE, TEAM, VENUE
 from hoopmart.sources.feed import stream_changes
 from hoopmart.sources.scoreboard import ScoreboardFolder
+from hoopmart.sources.scratch import materialize
+from hoopmart.sources.store import Store
 from hoopmart.streaming.polling import Poller
-from hoopmart.streaming.replay import FeedReplay, measure_freshness
+from hoopmart.streaming.replay import FeedReplay
 from hoopmart.streaming.replicator import Replicator
-from hoopmart.warehouse.control import Checkpoints
+from hoopmart.warehouse.control import Checkpoints, reset_position
 from hoopmart.warehouse.deletes import DeletePolicy
-from hoopmart.warehouse.facts import current_plays
+from hoopmart.warehouse.facts import Context, candidate_plays, current_plays, store_facts
+from hoopmart.warehouse.star import StoredStar
 from hoopmart.warehouse.tables import (
     DIM_MATCH,
     DIM_PLAYER,
@@ -35,7 +42,7 @@ from hoopmart.warehouse.tables import (
 )
 from tests.support.compare import assert_matches_sql, sorted_values, values
 from tests.support.league import LOADED_AT
-from tests.support.tables import batch_of, change, deliver, lsn, write_export
+from tests.support.tables import FEED_STARTS_AT, batch_of, change, deliver, lsn, write_export
 
 
 def renaming(position, name):
@@ -49,7 +56,7 @@ def test_no_tables_or_an_unknown_one_is_an_error(store):
 
 
 def test_dimension_updates_keep_their_keys_and_rewrite_no_fact(league):
-    match, facts = league.row(DIM_MATCH, 1), league.warehouse.snapshot().folders(SCORES.loaded)
+    match, facts = league.row(DIM_MATCH, 1), league.warehouse.snapshot().partitions(SCORES.loaded)
     moved_to = datetime(2025, 12, 24, 19)
     league.replicate(
         renaming(1, "Hawks"),
@@ -65,7 +72,7 @@ def test_dimension_updates_keep_their_keys_and_rewrite_no_fact(league):
     names = league.warehouse.read(DIM_VENUE).where("venue_id = 1")
     is_current = dict(values(names, "venue_name", "is_current"))
     assert is_current == {"North Hall": True, "East Hall": False}
-    assert league.warehouse.snapshot().folders(SCORES.loaded) == facts
+    assert league.warehouse.snapshot().partitions(SCORES.loaded) == facts
     # Match 2 still has the old name, so the renamed visitors lose their points there.
     assert league.results() == {1: (4, 4), 2: (2, 0), 3: (0, 0)}
     in_december = reports.match_history(league.star, start="2025-12-01")
@@ -80,6 +87,28 @@ def test_an_early_fact_waits_for_its_match_and_then_for_its_team(league):
     league.replicate(change(1, INSERT, TEAM, 40, "Elks", None, None))
     assert league.row(SCORES.pending, 8) is None
     assert league.row(SCORES.loaded, 8)["team_sk"] == league.row(DIM_TEAM, 40)["team_sk"]
+    assert league.results()[4] == (3, 0)
+
+
+def test_a_late_player_gets_earlier_facts_and_a_late_team_names_earlier_players(league):
+    league.replicate(change(2, AFTER_UPDATE, PLAYER, 900, "Di", "Lee", 4, 22, None, "US", 99))
+    assert (900, 3) in values(reports.top_scorers(league.star), "player_id", "total_points")
+    assert league.row(DIM_PLAYER, 900)["current_team"] is None
+    league.replicate(change(1, INSERT, TEAM, 99, "Elks", None, None))
+    assert league.row(DIM_PLAYER, 900)["current_team"] == "Elks"
+    league.replicate(change(3, AFTER_UPDATE, TEAM, 99, "Moose", None, None))
+    assert league.row(DIM_PLAYER, 900)["current_team"] == "Elks"
+
+
+def test_top_scorers_do_not_depend_on_how_the_feed_is_cut(spark, messy_dir):
+    def top_scorers(deliveries):
+        warehouse = loaded_warehouse(spark, messy_dir)
+        feed = FeedReplay(ScoreboardFolder(spark, messy_dir).changes(), deliveries)
+        feed.play(feed_replicator(warehouse))
+        return values(reports.top_scorers(StoredStar(warehouse.snapshot())))
+
+    at_once, in_five = run_together(spark, partial(top_scorers, 1), partial(top_scorers, 5))
+    assert at_once and at_once == in_five
 
 
 def test_a_late_or_repeated_change_never_overwrites_its_successor(league):
@@ -110,27 +139,50 @@ def test_deletes_are_ignored_unless_a_policy_says_otherwise(league):
     assert league.row(SCORES.loaded, 77) is None
 
 
-def test_a_delete_also_zeroes_the_version_that_a_parked_correction_left_in_the_star(league):
-    league.replicate(
-        change(1, AFTER_UPDATE, SCORE, 1, 99, 100, 1, 3),
-        change(2, DELETE, SCORE, 1, 99, 100, 1, 3),
-        deletes=DeletePolicy(facts="zero"),
-    )
+def test_a_delete_also_zeroes_the_version_that_a_parked_correction_left_in_the_star(spark, league):
+    correction = change(1, AFTER_UPDATE, SCORE, 1, 99, 100, 1, 3)
+    moved = candidate_plays(SCORES, batch_of(spark, correction))
+    with league.warehouse.transaction() as transaction:
+        context = Context.of_warehouse(transaction, moved, materialize)
+        store_facts(transaction, SCORES, moved, context, defer=True)
+    league.replicate(change(2, DELETE, SCORE, 1, 99, 100, 1, 3), deletes=DeletePolicy(facts="zero"))
     assert [league.row(table, 1)["points"] for table in (SCORES.loaded, SCORES.pending)] == [0, 0]
 
 
-def test_a_load_from_an_older_snapshot_undoes_nothing_that_was_replicated(league):
+@pytest.mark.parametrize("run_at", [LOADED_AT, utc_now()], ids=["export_time", "now"])
+def test_a_load_from_an_older_snapshot_undoes_nothing_that_was_replicated(league, run_at):
     league.replicate(
         change(1, AFTER_UPDATE, SCORE, 3, 1, 200, 2, 1),
         change(2, DELETE, SCORE, 1, 1, 100, 1, 2),
         change(3, DELETE, TEAM, 30, "Bears", None, None),
         deletes=DeletePolicy(teams="deactivate", facts="zero"),
     )
-    run_load(league.source, league.warehouse, LOADED_AT, start="2025-01-01")
+    run_load(league.source, league.warehouse, run_at, start="2025-01-01")
     assert league.results()[1] == (2, 2)
     assert league.row(DIM_TEAM, 30)["active"] is False
 
 
+def test_a_row_that_was_edited_after_its_last_replicated_change_is_loaded(league):
+    league.replicate(change(1, AFTER_UPDATE, SCORE, 3, 1, 200, 2, 1))
+    source = league.edited_source(datetime(2025, 11, 3), score=[(3, 1, 200, 2, 2)])
+    run_load(source, league.warehouse, datetime(2025, 11, 4))
+    assert league.results()[1] == (4, 3)
+
+
+def test_a_pass_commits_while_a_load_is_writing_and_neither_loses_a_row(spark, league):
+    correction, passes = [change(1, AFTER_UPDATE, SCORE, 3, 1, 200, 2, 1)], []
+
+    class Overtaken(Store):
+        def write(self, table, rows):
+            if table is SCORES.loaded and correction:
+                passes.extend(league.replicate(correction.pop()))
+            return super().write(table, rows)
+
+    source = league.edited_source(LOADED_AT, score=[(8, 1, 100, 1, 3)])
+    run_load(source, Overtaken(spark, league.warehouse.root), utc_now(), start="2025-01-01")
+    assert passes and league.results()[1] == (7, 2)
+
+
 def test_incomplete_changes_are_counted_and_quarantined(league):
     (done,) = league.replicate(
         renaming(1, ""),
@@ -165,6 +217,70 @@ def test_a_failing_table_is_held_while_the_others_go_on(league):
     assert league.replicator().catch_up() == []
 
 
+def test_a_quiet_stream_retries_what_is_held_and_logs_a_growing_lag(spark, league, tmp_path):
+    class Repairable(Store):
+        is_broken = True
+
+        def write(self, table, rows):
+            if table is DIM_TEAM and self.is_broken:
+                raise InjectedFault
+            return super().write(table, rows)
+
+    def wait_for_passes(status, count):
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline:
+            logged = league.warehouse.read(RUN_LOG).where(f"status = '{status}'")
+            if len(lags := sorted_values(logged, "id", "lag_seconds")) >= count:
+                return [lag for _, lag in lags]
+            query.awaitTermination(0.3)
+        raise TimeoutError(status)
+
+    warehouse = Repairable(spark, league.warehouse.root)
+    deliver(tmp_path / "feed", renaming(1, "Hawks"))
+    changes = stream_changes(spark, str(tmp_path / "feed"))
+    query = Replicator(warehouse, ["team"]).start(changes, every="1 second")
+    try:
+        wait_for_passes("ERROR", 1)
+        warehouse.is_broken = False
+        lags = wait_for_passes("OK", 3)
+    finally:
+        query.stop()
+    assert league.row(DIM_TEAM, 10)["team_name"] == "Hawks"
+    assert lags[0] < lags[1] < lags[2]
+
+
+def test_alerts_tell_a_stalled_feed_from_a_dead_replicator(league):
+    def alerts_after(pass_minute, now_minute, *changes):
+        at, now = (FEED_STARTS_AT + timedelta(minutes=m) for m in (pass_minute, now_minute))
+        replicator = league.replicator(tables=["score"], clock=lambda: at)
+        (done,) = replicator.run_pass(batch_of(league.spark, *changes))
+        alerts = values(replication_alerts(league.warehouse.snapshot(), now), "alert")
+        return done.lag_seconds, done.pending_facts, alerts
+
+    assert alerts_after(2, 2, change(1, INSERT, SCORE, 8, 98, 100, 1, 3)) == (60, 2, [])
+    assert alerts_after(7, 8) == (360, 2, [("lagging",)])
+    assert alerts_after(8, 14) == (420, 2, [("silent",)])
+
+
+def test_a_purged_position_fails_until_it_is_reset(spark, league, tmp_path):
+    class Purged(ScoreboardFolder):
+        def oldest_position(self):
+            return lsn(5)
+
+    def poll():
+        replicator = league.replicator(tables=["venue", "team"], isolate_errors=True)
+        return [(done.status, done.rows_read) for done in Poller(replicator, feed).poll()]
+
+    league.replicate(renaming(1, "Hawks"), tables=["team"])
+    retained = [renaming(5, "Kites"), change(6, INSERT, VENUE, 3, "West Gym")]
+    feed = Purged(spark, write_export(tmp_path / "export", cdc_changes=retained))
+    assert [poll(), poll()] == [[("OK", 1), ("ERROR", 0)], [("OK", 0), ("ERROR", 0)]]
+    assert Checkpoints.of_warehouse(league.warehouse.snapshot()).position(TEAM) == lsn(1)
+    reset_position(league.warehouse, TEAM)
+    assert poll() == [("OK", 0), ("OK", 1)]
+    assert league.row(DIM_TEAM, 10)["team_name"] == "Kites"
+
+
 def test_a_replicator_of_other_tables_keeps_what_is_held(league):
     broken = FaultyStore(league.warehouse, DIM_TEAM)
     league.replicate(renaming(1, "Hawks"), warehouse=broken, isolate_errors=True, tables=["team"])
@@ -200,14 +316,13 @@ def test_polling_goes_on_from_the_saved_position(spark, league, tmp_path):
     assert [done[1:] for done in passes[:2]] == [(lsn(1), lsn(2), 1), (lsn(2), lsn(2), 0)]
 
 
-def test_freshness_is_measured_for_every_delivery(spark, league):
-    feed = FeedReplay(batch_of(spark, renaming(1, "Hawks"), renaming(9, "Kites")), deliveries=2)
-    report = measure_freshness(feed, league.replicator(tables=["team"]), every="1 second")
-    assert values(report, "delivery_no", "changes", "lag_seconds > 0", "on_target") == [
-        (1, 1, True, True),
-        (2, 1, True, True),
+def test_freshness_is_read_from_the_log_of_an_endless_run(spark, tmp_path):
+    export = write_export(tmp_path, cdc_changes=[renaming(1, "Hawks"), renaming(9, "Kites")])
+    passes = stream_continuous_freshness(spark, export, every="1 second").where("changes > 0")
+    assert values(passes, "changes", "unhex(to_lsn)", "lag_seconds > 0", "on_target") == [
+        (1, lsn(1), True, True),
+        (1, lsn(9), True, True),
     ]
-    assert league.row(DIM_TEAM, 10)["team_name"] == "Kites"
 
 
 def test_an_empty_feed_has_no_freshness_to_report(spark, empty_dir):

@@ -7,6 +7,7 @@ import pytest
 
 from hoopmart.plans import cache, reports
 from hoopmart.plans.reconcile import RECONCILIATIONS, reconcile
+from hoopmart.queries.reports import match_history, match_history_range
 from hoopmart.sources.catalog import CACHE_COLUMNS
 from hoopmart.sources.files import literal_rows
 from hoopmart.warehouse.star import SourceStar
@@ -42,6 +43,16 @@ def test_a_range_of_the_history_reads_only_its_months(loaded_league):
     assert re.search(r"PartitionFilters: \[.*match_month#\d+ = 2025-10-01", plan)
 
 
+def test_a_range_has_the_same_rows_as_the_whole_history(spark, messy_dir):
+    in_range = values(match_history_range(spark, messy_dir))
+    assert in_range and set(in_range) < set(values(match_history(spark, messy_dir)))
+
+
+def test_recent_fouls_read_only_recent_months(loaded_league):
+    plan = plan_of(reports.recent_team_fouls(loaded_league.star, "2025-11-15"))
+    assert re.search(r"PartitionFilters: \[.*event_month#\d+ >= 2025-10-01", plan)
+
+
 def test_match_roster(star):
     assert values(reports.match_roster(star), "match_id", "team_name", "player_id") == [
         (1, "Foxes", 200),
@@ -74,13 +85,6 @@ def test_post_load_checks(star):
     assert values(reports.players_per_team(star)) == [("Owls", 2), ("Foxes", 1)]
 
 
-def test_a_refresh_replaces_the_reports_and_names_them_in_sql(spark, loaded_league, store):
-    for today, teams in ((TODAY, 2), ("2025-11-15", 1)):
-        reports.refresh_reports(loaded_league.warehouse.snapshot(), store, today)
-        assert spark.table("team_fouls_30d").count() == teams
-    assert store.snapshot().version == 2
-
-
 def test_reconciliation_is_recorded_and_changes_neither_side(loaded_league, store):
     warehouse = loaded_league.warehouse.snapshot()
     assert sorted_values(reconcile(loaded_league.source, warehouse, store, LOADED_AT)) == [

@@ -1,7 +1,7 @@
-"""Stored tables: what readers see, how upserts add up, and how writers take turns."""
+"""Stored tables: what readers see, what an upsert rewrites, and how writers get along."""
 
-import os
 import random
+import re
 import time
 from functools import partial
 from pathlib import Path
@@ -9,30 +9,29 @@ from urllib.parse import urlparse
 
 import pytest
 
-from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.queries.faults import InjectedFault
 from hoopmart.session import run_together
-from hoopmart.sources.files import FileSystem, literal_rows
-from hoopmart.sources.manifest import CommitConflict, Table
-from hoopmart.sources.scratch import materialized, scratch_path
-from hoopmart.sources.store import REMOVED, Store, Transaction
-from hoopmart.sources.turns import writer_turn
+from hoopmart.sources.files import literal_rows
+from hoopmart.sources.scratch import scratch_path, scratch_space
+from hoopmart.sources.store import CommitConflict, Store, Transaction
+from hoopmart.sources.table import IDS_PER_RANGE, Table
 from tests.support.compare import plan_of, sorted_values
 
 COLUMNS = {"id": "bigint", "month": "int", "amount": "int"}
 PLAIN = Table("plain", COLUMNS, ["id"])
-MONTHLY = Table("monthly", COLUMNS, ["id"], "month")
+MONTHLY = Table("monthly", COLUMNS, ["id"], ["month"], range_by="id")
 LOG = Table("log", COLUMNS)
+FAR = 5 * IDS_PER_RANGE
 
 
 def rows_of(spark, *rows):
-    columns = {**COLUMNS, REMOVED: "boolean"}
-    return literal_rows(spark, columns, [dict(zip(columns, row, strict=False)) for row in rows])
+    return literal_rows(spark, COLUMNS, [dict(zip(COLUMNS, row, strict=True)) for row in rows])
 
 
-def upsert(store, table, *rows):
+def upsert(store, table, *rows, removed=()):
     with store.transaction() as transaction:
-        transaction.upsert(table, rows_of(store.spark, *rows))
+        gone = rows_of(store.spark, *removed) if removed else None
+        transaction.upsert(table, rows_of(store.spark, *rows), gone)
 
 
 def test_a_failed_transaction_leaves_nothing_visible(spark, store):
@@ -55,39 +54,55 @@ def test_a_snapshot_does_not_see_later_commits(store):
 
 
 @pytest.mark.parametrize("table", [PLAIN, MONTHLY], ids=lambda table: table.name)
-def test_patches_and_compactions_add_up_like_a_dictionary(store, as_if_large, monkeypatch, table):
-    monkeypatch.setattr("hoopmart.sources.store._MANY_PATCHES", 3)
+def test_upserts_add_up_like_a_dictionary_and_reading_stays_one_scan(store, as_if_large, table):
     pick, expected = random.Random(7), {}
-    for step in range(12):
-        keys = pick.sample(range(15), 4)
-        batch = [(key, pick.randrange(9), step, pick.random() < 0.3) for key in keys]
-        upsert(store, table, *batch)
-        for *row, is_removed in batch:
-            expected[row[0]] = None if is_removed else tuple(row)
-        if step in (1, 7, 8):
-            with store.transaction() as transaction:
-                transaction.compact(table)
-        assert sorted_values(store.read(table)) == sorted(filter(None, expected.values()))
-        assert sum(folder.patch_no > 0 for folder in store.snapshot().folders(table)) <= 3
-
-
-def test_compaction_rewrites_only_the_months_that_a_row_left_or_entered(store, as_if_large):
-    upsert(store, MONTHLY, (1, 1, 10), (2, 2, 20), (3, 2, 30), (4, 3, 40))
-    upsert(store, MONTHLY, (2, 4, 21))
+    for step in range(20):
+        batch = [(key * FAR // 20, pick.randrange(3), step) for key in pick.sample(range(-3, 9), 4)]
+        upsert(store, table, *batch[:3], removed=batch[3 : 3 + step % 2])
+        expected |= {row[0]: row for row in batch[:3]}
+        if step % 2:
+            expected.pop(batch[3][0], None)
+    assert sorted_values(store.read(table)) == sorted(expected.values())
+    plan = plan_of(store.read(table))
+    assert plan.count("Location:") == 1 and not re.search("Join|Exchange", plan)
+
+
+@pytest.mark.parametrize("stored_rows", [10, 300_000])
+def test_an_upsert_means_the_same_at_any_size(spark, store, stored_rows):
     with store.transaction() as transaction:
-        transaction.compact(MONTHLY)
-    first, rewritten = store.snapshot().folders(MONTHLY)
-    assert first.partitions == ["month=1", "month=3"]
-    assert sorted(os.listdir(f"{store.root}/{rewritten.path}")) == ["month=2", "month=4"]
-    assert sorted_values(store.read(MONTHLY)) == [(1, 1, 10), (2, 4, 21), (3, 2, 30), (4, 3, 40)]
+        columns = ("nullif(id, 0) AS id", "1 AS month", "hash(id) AS amount")
+        rows = spark.range(stored_rows).selectExpr(*columns)
+        transaction.upsert(PLAIN, rows)
+    batch = [(None, 1, 1), (None, 1, 2), (1, 1, 3), (1, 1, 4)]
+    upsert(store, PLAIN, *batch)
+    assert sorted_values(store.read(PLAIN).where("id IS NULL OR id = 1")) == batch
 
 
-def test_without_its_unused_folders_a_store_holds_each_row_once(spark, store, as_if_large):
+def test_only_partitions_that_lose_a_row_are_rewritten_and_only_pieces_are_joined(store):
+    upsert(store, MONTHLY, (1, 1, 10), (2, 2, 20), (3, 2, 30), (FAR, 2, 40))
+    first = store.snapshot()
+    upsert(store, MONTHLY, (2, 1, 21))
+    moved = store.snapshot()
+    assert sorted_values(moved.written_since(first, MONTHLY)) == [(2, 1, 21), (3, 2, 30)]
+
+    consolidate = partial(Transaction.consolidate, table=MONTHLY)
+    assert [store.update(consolidate) for _ in range(2)] == [["month=1/id_range=0"], []]
+    assert sorted_values(store.snapshot().written_since(moved, MONTHLY)) == [(1, 1, 10), (2, 1, 21)]
+    assert sorted_values(store.read(MONTHLY)) == sorted_values(moved.read(MONTHLY))
+
+
+def test_reading_for_some_keys_lists_and_filters_only_their_ranges(spark, store):
+    upsert(store, MONTHLY, (1, 1, 10), (FAR, 2, 40), (FAR + 1, 3, 50))
+    rows = store.snapshot().read_for(MONTHLY, rows_of(spark, (FAR, None, None)))
+    assert sorted_values(rows, "amount") == [(40,), (50,)] and len(rows.inputFiles()) == 2
+    assert re.search(r"PartitionFilters: \[.*id_range", plan_of(rows))
+
+
+def test_without_its_unused_folders_a_store_holds_each_row_once(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
     upsert(store, MONTHLY, (1, 1, 10), (2, 2, 20))
     for amount in (21, 22):
         upsert(store, MONTHLY, (2, 2, amount))
-        with store.transaction() as transaction:
-            transaction.compact(MONTHLY)
     assert store.unused_folders(keep_commits=5) == []
 
     unused = store.unused_folders(keep_commits=1)
@@ -96,17 +111,8 @@ def test_without_its_unused_folders_a_store_holds_each_row_once(spark, store, as
     assert kept == {urlparse(file).path for file in store.read(MONTHLY).inputFiles()}
     assert sorted_values(spark.read.parquet(*kept), "amount") == [(10,), (22,)]
 
-
-def test_a_few_keys_filter_a_patched_table_before_its_patches_are_applied(spark, store, configure):
-    with store.transaction() as transaction:
-        for amount in (1, 2):
-            rows = spark.range(50_000).selectExpr("id", "1 AS month", f"{amount} AS amount")
-            transaction.append(PLAIN, rows)
-    configure("spark.sql.autoBroadcastJoinThreshold", 10_000)
-    found = lookup(spark.range(3), Lookup(store.read(PLAIN), ["id"]))
-    plan = plan_of(found)
-    assert plan.index("SortMergeJoin LeftAnti") < plan.index("BroadcastHashJoin LeftSemi")
-    assert sorted_values(found, "amount") == [(2,)] * 3
+    Transaction(store.snapshot()).append(MONTHLY, rows_of(spark, (3, 3, 30)))
+    assert store.unused_folders(keep_commits=1) == unused
 
 
 def test_a_failing_writer_loses_all_of_its_writes_and_none_of_the_others(spark, store):
@@ -123,54 +129,36 @@ def test_a_failing_writer_loses_all_of_its_writes_and_none_of_the_others(spark,
     assert (store.read(LOG).count(), store.read(PLAIN).count()) == (0, 1)
 
 
-def test_a_writer_that_lost_its_turn_cannot_overwrite_a_commit(spark, store):
-    stalled = Transaction(store.snapshot())
-    stalled.upsert(PLAIN, rows_of(spark, (1, 1, 1)))
-    upsert(store, PLAIN, (2, 2, 2))
+def test_a_slow_writer_loses_only_to_a_commit_in_its_own_ranges(spark, store):
+    near, far = Transaction(store.snapshot()), Transaction(store.snapshot())
+    near.upsert(MONTHLY, rows_of(spark, (1, 1, 1)))
+    far.upsert(MONTHLY, rows_of(spark, (FAR, 2, 3)))
+    upsert(store, MONTHLY, (1, 2, 2))
+    far.commit()
     with pytest.raises(CommitConflict):
-        stalled.commit()
-    assert sorted_values(store.read(PLAIN)) == [(2, 2, 2)]
+        near.commit()
+    assert sorted_values(store.read(MONTHLY)) == [(1, 2, 2), (FAR, 2, 3)]
 
 
 def test_writers_that_share_only_the_folder_lose_no_update(spark, store):
+    def add_one(transaction):
+        count = transaction.notes.get("count", 0)
+        time.sleep(0.002)
+        transaction.notes["count"] = count + 1
+
     def count_up(own_view):
-        for _ in range(3):
-            with own_view.transaction() as transaction:
-                count = transaction.notes.get("count", 0)
-                time.sleep(0.02)
-                transaction.notes["count"] = count + 1
+        for _ in range(15):
+            own_view.update(add_one)
 
     run_together(spark, *(partial(count_up, Store(spark, store.root)) for _ in range(4)))
-    assert Store(spark, store.root).snapshot().notes == {"count": 12}
-
-
-def test_a_killed_writer_holds_the_others_up_for_one_lease(spark, tmp_path):
-    (tmp_path / "0-abandoned").touch()
-    started = time.monotonic()
-    with writer_turn(FileSystem(spark, str(tmp_path)), str(tmp_path), lease_seconds=1):
-        assert time.monotonic() - started > 0.5
-    assert os.listdir(tmp_path) == ["0-abandoned"]
-
-
-def test_a_slow_writer_keeps_its_turn_beyond_the_lease(spark, tmp_path):
-    turn = partial(writer_turn, FileSystem(spark, str(tmp_path)), str(tmp_path), lease_seconds=1.5)
-    events = []
-
-    def work():
-        with turn():
-            events.append("start")
-            time.sleep(2.5 if len(events) == 1 else 0)
-            events.append("end")
-
-    run_together(spark, work, work)
-    assert events == ["start", "end", "start", "end"]
+    assert Store(spark, store.root).snapshot().notes == {"count": 60}
 
 
 def test_scratch_rows_go_to_the_shared_folder_and_only_they_are_removed(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(scratch_path(spark, "rows")).parent == shared
-    before = set(shared.iterdir())
-    with materialized(spark.range(3)) as rows:
-        assert rows.count() == 3
-        assert len(set(shared.iterdir()) - before) == 1
-    assert set(shared.iterdir()) == before
+    own_folder = Path(scratch_path(spark, "rows")).parent
+    assert own_folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(own_folder.glob("*"))
+    with scratch_space(spark) as keep:
+        assert keep(keep(spark.range(3))).count() == 3
+        assert len(set(own_folder.glob("*")) - before) == 1
+    assert set(own_folder.glob("*")) == before

@@ -2,7 +2,6 @@
 
 import os
 import random
-import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -58,14 +57,27 @@ def test_order_cuts_and_restarts_do_not_matter(
     assert_matches_sql(result_of(job), sql, messy_dir)
 
 
-def test_a_file_that_turns_up_with_an_old_date_is_still_read(spark, store, tmp_path):
+def test_a_file_of_any_date_is_read_by_a_running_and_by_a_restarted_stream(spark, store, tmp_path):
     archive, folder = ChangeArchive(store), tmp_path / "feed"
-    deliver(folder, basket(2, 1))
-    archive.drain(stream_changes(spark, str(folder)))
-    deliver(folder, basket(1, 1))
-    os.utime(folder / "1.parquet", (0, time.time() - 30 * 86_400))
+
+    def restore(minute):
+        deliver(tmp_path / "backup", basket(minute, 1))
+        (file,) = (tmp_path / "backup").iterdir()
+        os.utime(file, (0, 0))
+        file.rename(folder / f"restored_{minute}.parquet")
+
+    deliver(folder, basket(3, 1))
+    query = archive.start(stream_changes(spark, str(folder)), every="0 seconds")
+    try:
+        query.processAllAvailable()
+        restore(2)
+        query.processAllAvailable()
+        assert archive.changes().count() == 2
+    finally:
+        query.stop()
+    restore(1)
     archive.drain(stream_changes(spark, str(folder)))
-    assert sorted_values(archive.changes(), "id") == [(1,), (2,)]
+    assert sorted_values(archive.changes(), "id") == [(1,), (2,), (3,)]
 
 
 def test_a_waiting_fact_is_released_once(store):
@@ -74,9 +86,9 @@ def test_a_waiting_fact_is_released_once(store):
     feed(gate, basket(1, 4))
     assert (store.read(WAITING).count(), store.read(RELEASED).count()) == (1, 0)
     feed(gate, match)
-    released = store.snapshot().folders(RELEASED)
+    released = store.snapshot().partitions(RELEASED)
     feed(gate, basket(1, 4), match)
-    assert store.snapshot().folders(RELEASED) == released
+    assert store.snapshot().partitions(RELEASED) == released
     waits = sorted_values(gate.waits(), "status", "released_at")
     assert waits == [("retried", match["captured_at"])]
 

@@ -1,12 +1,16 @@
 """The integrity check and the nightly repairs."""
 
-from hoopmart.operators.changes import AFTER_UPDATE
+import pytest
+
+from hoopmart.operators.changes import AFTER_UPDATE, INSERT
 from hoopmart.plans import maintenance, reports
 from hoopmart.plans.integrity import constraint_violations
+from hoopmart.queries.faults import FaultyStore, InjectedFault
 from hoopmart.queries.shared_sql import LOADED
 from hoopmart.queries.upkeep import check_star_integrity
-from hoopmart.sources.catalog import PLAYER, TEAM
-from hoopmart.warehouse.tables import DIM_PLAYER, DIM_TEAM, SCORES
+from hoopmart.sources.catalog import FOUL, PLAYER, TEAM
+from hoopmart.warehouse.control import Checkpoints
+from hoopmart.warehouse.tables import DIM_PLAYER, DIM_TEAM, FOULS, SCORES
 from tests.support.compare import assert_matches_sql, sorted_values, values
 from tests.support.tables import change
 
@@ -61,4 +65,20 @@ def test_repairs_give_the_points_back_and_have_nothing_left_to_do(league):
     assert (900, 3) in values(reports.top_scorers(league.star), "player_id", "total_points")
     stored = league.warehouse.snapshot()
     for table in stored.tables.values():
-        assert not any(folder.patch_no for folder in stored.folders(table))
+        assert all(len(pieces) == 1 for pieces in stored.partitions(table).values())
+
+
+def test_compaction_changes_no_row_and_no_other_month_even_if_it_is_stopped(league):
+    for number in (1, 2):
+        league.replicate(change(number, INSERT, FOUL, 10 + number, 1, 100, 1, 1), tables=["foul"])
+    rows, saved = league.contents(), Checkpoints.of_warehouse(league.warehouse.snapshot())
+    with pytest.raises(InjectedFault):
+        maintenance.compact_tables(FaultyStore(league.warehouse, FOULS.loaded))
+    assert league.contents() == rows
+
+    october = "match_month=2025-10-01/event_month=2025-10-01/id_range=0"
+    assert maintenance.compact_tables(league.warehouse)["fact_foul"] == [october]
+    assert not any(maintenance.compact_tables(league.warehouse).values())
+    assert league.contents() == rows
+    assert Checkpoints.of_warehouse(league.warehouse.snapshot()) == saved
+    assert sum(october in folder for folder in league.warehouse.unused_folders(1)) == 3
