@@ -34,13 +34,19 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def text_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column that `kernel` computes from bounded runs of the column `text`."""
+def text_function(
+    kernel: Callable[[pa.Array], pa.Array], result_type: str, *, once: bool = False
+) -> Column:
+    """A column that `kernel` computes from bounded runs of the column `text`.
+
+    `once` keeps the optimiser from computing it a second time for a filter or a join on it.
+    """
 
     def over_runs(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[run]) for run in text_runs(texts)])
 
-    return F.arrow_udf(over_runs, result_type)(readable("text"))
+    function = F.arrow_udf(over_runs, result_type)
+    return (function.asNondeterministic() if once else function)(readable("text"))
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,12 +1,11 @@
 """Exact links among shingle sets that have much in common with many others.
 
-Such sets are large groups of copies, or are mostly boilerplate. Their pairs are never listed:
+Such sets are large groups of near copies, or are mostly boilerplate. Their pairs are never listed:
 
-1. Equal sets are linked to their lowest id, and go on as one.
-2. A set whose rarest shingles occur in no other can't be similar to any, and drops out.
-3. The rest gather around leaders. Sets that are similar to the same leader are connected through
+1. A set whose rarest shingles occur in no other can't be similar to any, and drops out.
+2. The rest gather around leaders. Sets that are similar to the same leader are connected through
    it and need not meet, which settles a group of near copies with one comparison each.
-4. Sets that may still be similar meet in tiles of two bounded blocks, which return only the links
+3. Sets that may still be similar meet in tiles of two bounded blocks, which return only the links
    that connect something new.
 """
 
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.llm.shingle_sets import merge_similar
+from hoopmart.llm.shingle_sets import Similarity, merge_similar
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.sources.scratch import Keep
 
@@ -22,37 +21,16 @@ from hoopmart.sources.scratch import Keep
 _SET_WEIGHT = 100
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` (`doc_id`, `other_id`) whose `sets` (`doc_id`, `shingles`) are similar."""
-    return (
-        pairs.join(sets.selectExpr("doc_id AS other_id", "shingles AS other"), "other_id")
-        .join(sets.select("doc_id", "shingles"), "doc_id")
-        .where(_is_similar("shingles", "other", percent))
-        .select("doc_id", "other_id")
-    )
-
-
-def crowded_links(sets: DataFrame, percent: int, block_shingles: int, keep: Keep) -> DataFrame:
-    """Links (`doc_id`, `other_id`) that connect `sets` just as all their similar pairs would."""
-    digest = F.expr("struct(xxhash64(shingles) AS one, xxhash64(0, shingles) AS two) AS digest")
-    digested = sets.select("doc_id", digest, "shingles")
-    distinct = keep(
-        digested.groupBy("digest").agg(
-            F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
-        )
-    )
-    originals = distinct.selectExpr("digest", "doc_id AS other_id")
-    copies = lookup(digested.drop("shingles"), Lookup(originals, ["digest"], "inner"))
-
-    blocks = keep(_blocks(keep(_probed(distinct, percent, keep)), percent, block_shingles, keep))
-    return (
-        copies.select("doc_id", "other_id")
-        .union(blocks.select("doc_id", "label"))
-        .union(_tile_links(blocks, percent, keep))
-    )
+def crowded_links(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Pairs of ids that connect `sets` (`doc_id`, `digest`, `shingles`) as all similar pairs do."""
+    percent = similarity.percent
+    probed = keep(_probed(sets, percent, keep))
+    blocks = keep(_blocks(probed, percent, similarity.block_shingles, keep))
+    return blocks.select("doc_id", "label").union(keep(_tile_links(blocks, percent, keep)))
 
 
-def _is_similar(one: str, other: str, percent: int) -> str:
+def is_similar(one: str, other: str, percent: int) -> str:
+    """SQL for whether two arrays of distinct shingles have `percent` Jaccard similarity."""
     overlap = f"size(array_intersect({one}, {other}))"
     return f"{100 + percent}L * {overlap} >= {percent}L * (size({one}) + size({other}))"
 
@@ -104,7 +82,7 @@ def _blocks(sets: DataFrame, percent: int, block_shingles: int, keep: Keep) -> D
             F.expr("max_by(struct(doc_id, shingles), struct(central, digest)) AS head")
         )
     )
-    follows = _is_similar("shingles", "head.shingles", percent)
+    follows = is_similar("shingles", "head.shingles", percent)
     led = keep(
         lookup(sets, Lookup(leaders, ["family"], "inner")).selectExpr(
             "* EXCEPT (head, family, central)",
@@ -117,7 +95,7 @@ def _blocks(sets: DataFrame, percent: int, block_shingles: int, keep: Keep) -> D
         "* EXCEPT (party, n_blocks)",
         "party.leader",
         "coalesce(party.leader, doc_id) AS label",
-        "xxhash64(party, pmod(digest.one, n_blocks)) AS block",
+        "xxhash64(party, pmod(digest, n_blocks)) AS block",
     )
 
 

@@ -12,13 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.llm.documents import document_key, unused_name, with_findings
+from hoopmart.llm.prefilter import likely_among
 from hoopmart.sources.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-# The seed filter has at most this many rows of 16 bytes, however large the benchmark is.
-_FILTER_CELLS = 1 << 22
-_FILTER_CELL = f"seed & {_FILTER_CELLS - 1}"
-_FILTER_BITS = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (32, 38, 44))
 
 
 @dataclass(frozen=True)
@@ -130,7 +127,7 @@ def _matching_windows(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds)
     equal_words = " + ".join(f"IF(word_{at} = item.word_{at}, 1, 0)" for at in range(seeds.window))
     allowed = f"IF(item.{is_full}, {seeds.substitutions}, 0)"
     return (
-        _likely_among(document_seeds, item_seeds)
+        likely_among(document_seeds, item_seeds, "seed")
         .join(item_seeds, "seed")
         .where(f"length >= item.length AND {equal_words} >= item.length - {allowed}")
     )
@@ -150,18 +147,3 @@ def _windows(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFrame:
             *(f"get(words, position + {at}) AS word_{at}" for at in range(seeds.window)),
         )
     )
-
-
-def _likely_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most rows whose `seed` is not wanted, and none that is, before anything is shuffled.
-
-    This is a blocked Bloom filter held as a table, whose size is bounded by `_FILTER_CELLS`.
-    """
-    cell = F.expr(_FILTER_CELL).alias("cell")
-    cells = wanted.groupBy(cell).agg(F.expr(f"bit_or({_FILTER_BITS}) AS bits"))
-    return (
-        rows.select("*", cell)
-        .join(F.broadcast(cells), "cell")
-        .where(f"(({_FILTER_BITS}) & ~bits) = 0")
-        .drop("cell", "bits")
-    )

@@ -1,51 +1,27 @@
 """An exact Jaccard self-join on word shingles, and the groups of near copies that it links.
 
-Candidates are the documents that share a PartEnum signature, and every candidate is verified on
-its whole set. A signature that many documents share, through boilerplate or a large group of
-copies, is never expanded into pairs. Most documents have enough other signatures to do without it.
-The rest are *crowded*, and `crowded_links` finds the links among those exactly.
+Documents with equal sets are linked to their lowest id, and go on as one. Candidates are the sets
+that share enough PartEnum signatures, and each is verified in full. A signature that many sets
+share, through boilerplate or a large group of near copies, is never expanded into pairs. Most sets
+have enough other signatures to do without it. The rest are *crowded*, and `crowded_links` finds the
+links among those exactly.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hoopmart.llm.arrays import equal_runs, offsets_of, readable, text_function, text_runs
-from hoopmart.llm.crowded_sets import crowded_links, verified
+from hoopmart.llm.arrays import offsets_of, readable, text_function
+from hoopmart.llm.crowded_sets import crowded_links, is_similar
 from hoopmart.llm.documents import unused_name
-from hoopmart.llm.shingle_sets import partenum_signatures, shingle_sets
+from hoopmart.llm.prefilter import likely_among
+from hoopmart.llm.shingle_sets import Similarity, partenum_signatures, set_digests, shingle_sets
+from hoopmart.llm.signature_counts import HOLDER_MASK, shared_signatures
 from hoopmart.operators.graph import connected_components
-from hoopmart.session import releasing_shuffle_files, shuffle_partitions
-from hoopmart.sources.scratch import materialize, scratch_space
-
-_TEXT_BYTES_PER_PARCEL = 4 << 20
-_SIGNATURES_PER_BUCKET = 1 << 20
-# Stands in for a signature that is already known to have too many holders.
-_COMMON = 0
-_PARCEL_COLUMNS = "bucket bigint, signatures binary, ids binary"
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents link if their sets of `width`-word shingles have `percent` Jaccard similarity.
-
-    The other fields only divide the work: signatures with up to `max_holders` documents become
-    pairs, and crowded documents are compared in blocks of about `block_shingles`.
-    """
-
-    percent: int = 75
-    width: int = 5
-    max_holders: int = 8
-    block_shingles: int = 1 << 19
-
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.width, self.max_holders) < 1:
-            raise ValueError("percent must be 1 to 100, and width and max_holders at least 1")
+from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.session import releasing_shuffle_files
+from hoopmart.sources.scratch import Keep, materialize, scratch_space
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -81,158 +57,74 @@ def _measures_and_roots(docs: DataFrame, similarity: Similarity) -> tuple[DataFr
     texts = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
     measured = texts.select("doc_id", _measure(similarity).alias("measure"))
     measures = materialize(measured.select("doc_id", "measure.*"))
-    n_shingles = measures.select(F.sum("n_shingles")).first()[0] or 0
-    n_buckets = max(n_shingles // _SIGNATURES_PER_BUCKET + 1, 2 * shuffle_partitions(spark))
-    texts = texts.where("doc_id IS NOT NULL")
-
+    worded = measures.where("doc_id IS NOT NULL AND n_shingles > 0")
+    same_set = ["digest", "n_shingles", "slack"]
     with releasing_shuffle_files(spark), scratch_space(spark) as keep:
-        # A row is a candidate pair or, without `other_id`, a count of common signatures.
-        met = keep(
-            texts.mapInArrow(partial(_sign, similarity, n_buckets), _PARCEL_COLUMNS)
-            .groupBy("bucket")
-            .applyInArrow(_matcher(similarity), "doc_id bigint, other_id bigint, n_common bigint")
-            .groupBy("doc_id", "other_id")
-            .agg(F.sum("n_common").alias("n_common"))
-        )
-        crowded = keep(
-            measures.selectExpr("doc_id", "slack", "0L AS n_common")
-            .union(met.where("other_id IS NULL").selectExpr("doc_id", "NULL", "n_common"))
-            .groupBy("doc_id")
-            .agg(F.expr("sum(n_common) > min(slack) AS is_crowded"))
-            .where("is_crowded")
-        )
-        # A document that isn't crowded shares an uncommon signature with each of its partners.
-        pairs = keep(
-            met.where("other_id IS NOT NULL")
-            .join(crowded, "doc_id", "left")
-            .join(crowded.toDF("other_id", "is_other_crowded"), "other_id", "left")
-            .where("is_crowded IS NULL OR is_other_crowded IS NULL")
-            .select("doc_id", "other_id")
-        )
-        needed = keep(
-            crowded.union(pairs.selectExpr("explode(array(doc_id, other_id))", "false"))
-            .groupBy("doc_id")
-            .agg(F.max("is_crowded").alias("is_crowded"))
-        )
-        sets = keep(
-            texts.join(needed, "doc_id")
-            .distinct()
-            .select("doc_id", "is_crowded", _shingles(similarity).alias("shingles"))
-        )
-        links = verified(pairs, sets, similarity.percent).union(
-            crowded_links(
-                sets.where("is_crowded"), similarity.percent, similarity.block_shingles, keep
-            )
-        )
-        roots = connected_components(links.toDF("node", "other"))
+        originals = keep(worded.groupBy(*same_set).agg(F.min("doc_id").alias("original")))
+        copies = lookup(worded, Lookup(originals, same_set, "inner")).select("doc_id", "original")
+        similar = _links(texts.where("doc_id IS NOT NULL"), originals, similarity, keep)
+        roots = connected_components(copies.union(similar).toDF("node", "other"))
     return measures, roots.withColumnRenamed("node", "doc_id")
 
 
+def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+    """Pairs of ids that connect the distinct sets just as all their similar pairs would."""
+    n_shingles = originals.select(F.sum("n_shingles")).first()[0] or 0
+    met = keep(shared_signatures(texts.select("text"), n_shingles, similarity))
+    # Each partner of a set shares more uncommon signatures with it than it has to spare.
+    budgets = keep(
+        originals.selectExpr("*", f"digest & {HOLDER_MASK} AS holder")
+        .join(met.where("holder = other_holder"), "holder", "left")
+        .selectExpr(
+            "holder", "digest", "original AS doc_id", "slack - coalesce(n_signatures, 0) AS spare"
+        )
+    )
+    others = budgets.toDF("other_holder", "other_digest", "other_id", "other_spare")
+    pairs = keep(
+        met.where("holder <> other_holder")
+        .join(budgets, "holder")
+        .join(others, "other_holder")
+        .where("greatest(spare, other_spare) BETWEEN 0 AND n_signatures - 1")
+    )
+    needed = keep(
+        budgets.where("spare < 0")
+        .drop("holder")
+        .union(pairs.select("digest", "doc_id", "spare"))
+        .union(pairs.select("other_digest", "other_id", "other_spare"))
+        .distinct()
+    )
+    sets = keep(
+        likely_among(texts, needed, "xxhash64(doc_id)")
+        .select("doc_id", _shingle_set(similarity).alias("set"))
+        .select("doc_id", "set.*")
+        .dropDuplicates(["doc_id", "digest"])
+        .join(needed, ["doc_id", "digest"])
+    )
+    verified = (
+        pairs.join(sets.selectExpr("digest AS other_digest", "shingles AS other"), "other_digest")
+        .join(sets.select("digest", "shingles"), "digest")
+        .where(is_similar("shingles", "other", similarity.percent))
+        .select("doc_id", "other_id")
+    )
+    crowded = sets.where("spare < 0").select("doc_id", "digest", "shingles")
+    return keep(verified).union(crowded_links(crowded, similarity, keep))
+
+
 def _measure(similarity: Similarity) -> Column:
     def measure(texts: pa.Array) -> pa.Array:
         shingles, sizes = shingle_sets(texts, similarity.width)
         _, _, slack = partenum_signatures(shingles, sizes, similarity.percent)
-        return pa.StructArray.from_arrays([sizes, slack], ["n_shingles", "slack"])
+        columns = [set_digests(shingles, sizes), sizes, slack]
+        return pa.StructArray.from_arrays(columns, ["digest", "n_shingles", "slack"])
 
-    return text_function(measure, "n_shingles bigint, slack bigint")
+    return text_function(measure, "digest bigint, n_shingles bigint, slack bigint")
 
 
-def _shingles(similarity: Similarity) -> Column:
-    def as_lists(texts: pa.Array) -> pa.Array:
+def _shingle_set(similarity: Similarity) -> Column:
+    def with_digest(texts: pa.Array) -> pa.Array:
         shingles, sizes = shingle_sets(texts, similarity.width)
-        return pa.ListArray.from_arrays(offsets_of(sizes), shingles.view(np.int64))
-
-    return text_function(as_lists, "array<bigint>")
-
-
-def _trim(
-    signatures: list[np.ndarray], ids: list[np.ndarray], max_holders: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort by signature, and split off the holders beyond those that show it to be common."""
-    all_signatures = np.concatenate(signatures)
-    order = np.argsort(all_signatures)
-    ordered, holders = all_signatures[order], np.concatenate(ids)[order]
-    is_extra = np.zeros(len(ordered), bool)
-    is_extra[max_holders + 1 :] = ordered[max_holders + 1 :] == ordered[: -max_holders - 1]
-    return ordered[~is_extra], holders[~is_extra], holders[is_extra]
+        lists = pa.ListArray.from_arrays(offsets_of(sizes), shingles.view(np.int64))
+        columns = [set_digests(shingles, sizes), lists]
+        return pa.StructArray.from_arrays(columns, ["digest", "shingles"])
 
-
-def _sign(
-    similarity: Similarity, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Parcels of signatures and their holders' ids, as packed arrays, for each range of hashes.
-
-    The extra holders of a common signature go elsewhere, so that it overloads no bucket.
-    """
-    for batch in batches:
-        for parcel in text_runs(batch["text"], _TEXT_BYTES_PER_PARCEL):
-            texts, doc_ids = batch["text"][parcel], batch["doc_id"][parcel].to_numpy()
-            found, holders = [], []
-            for run in text_runs(texts):
-                sets = shingle_sets(texts[run], similarity.width)
-                signatures, owners, _ = partenum_signatures(*sets, similarity.percent)
-                found.append(signatures | 1)
-                holders.append(owners + run.start)
-            signatures, owners, extra = _trim(found, holders, similarity.max_holders)
-            buckets = (signatures >> 33).astype(int) * n_buckets >> 31
-            buckets = np.concatenate([buckets, doc_ids[extra] % n_buckets])
-            signatures = np.concatenate([signatures, np.full(len(extra), _COMMON, np.uint64)])
-            owners = np.concatenate([owners, extra])
-            # Equal ids side by side compress to almost nothing in the shuffle.
-            order = np.argsort(buckets * len(doc_ids) + owners)
-            starts, lengths = equal_runs(buckets[order])
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[order[starts]],
-                    "signatures": _packed(signatures[order], lengths),
-                    "ids": _packed(doc_ids[owners[order]], lengths),
-                }
-            )
-
-
-def _packed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    offsets = offsets_of(lengths * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
-
-
-def _matcher(similarity: Similarity) -> Callable:
-    """The function that turns a bucket's parcels into pairs and counts of common signatures."""
-    max_holders = similarity.max_holders
-
-    def match(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, holders = [], []
-        for batch in parcels:
-            found.append(np.frombuffer(b"".join(batch["signatures"].to_pylist()), np.uint64))
-            holders.append(np.frombuffer(b"".join(batch["ids"].to_pylist()), np.int64))
-            if sum(map(len, found)) > 2 * _SIGNATURES_PER_BUCKET:
-                signatures, ids, extra = _trim(found, holders, max_holders)
-                found, holders = [signatures], [ids]
-                yield _common_counts(extra)
-        signatures, ids, extra = _trim(found, holders, max_holders)
-        _, lengths = equal_runs(signatures)
-        n_holders = np.repeat(lengths, lengths)
-        is_common = (n_holders > max_holders) | (signatures == _COMMON)
-        yield _common_counts(np.concatenate([extra, ids[is_common]]))
-        is_paired = (n_holders > 1) & ~is_common
-        yield _pairs(signatures[is_paired], ids[is_paired], max_holders)
-
-    return match
-
-
-def _common_counts(ids: np.ndarray) -> pa.RecordBatch:
-    distinct, counts = np.unique(ids, return_counts=True)
-    no_partner = pa.nulls(len(distinct), pa.int64())
-    return pa.record_batch([distinct, no_partner, counts], ["doc_id", "other_id", "n_common"])
-
-
-def _pairs(signatures: np.ndarray, ids: np.ndarray, max_holders: int) -> pa.RecordBatch:
-    distinct, numbers = np.unique(ids, return_inverse=True)
-    codes = [np.empty(0, int)]
-    for gap in range(1, max_holders):
-        one, other = numbers[gap:], numbers[:-gap]
-        is_pair = (signatures[gap:] == signatures[:-gap]) & (one != other)
-        codes.append((np.maximum(one, other) << 32 | np.minimum(one, other))[is_pair])
-    higher, lower = np.divmod(np.unique(np.concatenate(codes)), 1 << 32)
-    columns = [distinct[higher], distinct[lower], np.zeros(len(lower), int)]
-    return pa.record_batch(columns, ["doc_id", "other_id", "n_common"])
+    return text_function(with_digest, "digest bigint, shingles array<bigint>", once=True)

@@ -3,6 +3,8 @@
 Many sets are held as one array of 64-bit hashes, sorted within each set, and an array of sizes.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,6 +18,24 @@ _SMALLEST_BAND = 16
 _SPARE_GROUPS = 1.2
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two documents link if their sets of `width`-word shingles have `percent` Jaccard similarity.
+
+    The other fields only divide the work: signatures with up to `max_holders` documents become
+    pairs, and crowded documents are compared in blocks of about `block_shingles`.
+    """
+
+    percent: int = 75
+    width: int = 5
+    max_holders: int = 8
+    block_shingles: int = 1 << 19
+
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100 or min(self.width, self.max_holders) < 1:
+            raise ValueError("percent must be 1 to 100, and width and max_holders at least 1")
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct runs of `width` words of each text, or all its words as one if it has fewer."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -43,6 +63,12 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept[:-1]], np.diff(np.searchsorted(kept, offsets))
 
 
+def set_digests(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A signed 64-bit digest of each set: the sum of its hashes."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
+    return np.diff(sums[offsets_of(sizes)]).view(np.int64)
+
+
 def partenum_signatures(
     shingles: np.ndarray, sizes: np.ndarray, percent: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
