@@ -29,9 +29,10 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that three or more documents share, and bring `n_chars` up to date.
 
-    Every row stays, even if its text becomes empty. A null text stays null.
+    A document of which no more than white space is left goes, as do null and empty ones.
     """
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = drop_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
