@@ -106,12 +106,15 @@ class ReportTables:
             return
         closed = warehouse.read(_CLOSED)
         star = StoredStar(self.warehouse.snapshot(warehouse.version))
-        history, rosters = reports.match_history(star), reports.match_roster(star, closed)
+        is_published = "match_roster" in self.store.snapshot().tables
+        history = reports.match_history(star)
+        rosters = reports.match_roster(star, closed if is_published else None)
+        by_match = _table_for("match_roster", rosters)
         with self.store.transaction() as transaction:
             run_together(
                 warehouse.spark,
                 partial(transaction.replace, _table_for("match_history", history), history),
-                partial(transaction.upsert, _table_for("match_roster", rosters), rosters, closed),
+                partial(transaction.replace_keys, by_match, closed, rosters),
             )
         cache.invalidate_matches(self.store, self.store.read(CACHE_LISTING), closed)
         warehouse.clear(_CLOSED)

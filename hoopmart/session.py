@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A replication pass repeats more generated stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing the few dozen folders of a pass is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

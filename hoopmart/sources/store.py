@@ -68,8 +68,7 @@ class Snapshot:
 
     def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows of the partitions in which these keys can be."""
-        among = values_of(keys, table.key_layout) if self.is_written(table) else None
-        return self.read(table, among)
+        return self.read(table, self._homes_of(table, keys))
 
     def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The rows in files that an earlier state lacked, which include all changed ones."""
@@ -83,6 +82,12 @@ class Snapshot:
             rows.createOrReplaceTempView(name)
         return views
 
+    def _homes_of(self, table: Table, keys: DataFrame) -> Among:
+        """Where the keys can be. A column in which all partitions agree rules none of them out."""
+        stored = _named_by(self._pointer.partitions.get(table.name, {}), table)
+        telling = {name: value for name, value in table.key_layout.items() if len(stored[name]) > 1}
+        return values_of(keys, telling)
+
     def _scan(self, table: Table, partitions: Partitions) -> DataFrame:
         columns = {**dict.fromkeys(table.layout, "int"), **table.columns, "write_id": "string"}
         if not partitions:
@@ -122,31 +127,25 @@ class Transaction(Snapshot):
         _swap(self._pointer, table, {}, added)
         return self._scan(table, added).selectExpr(*table.columns)
 
-    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-        """Replace the stored rows that have the keys of `rows` or `removed` by `rows`.
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the stored rows that have the keys of `rows`, null equal to null, by `rows`.
 
-        A null in a key equals a null. Returns `rows` as read from their new files.
+        Returns them as read from their new files.
         """
         added = self._store.write(table, rows)
         written = self._scan(table, added).selectExpr(*table.columns)
-        keys, among = written.select(*table.key), _named_by(added, table)
-        if removed is not None and self.is_written(table):
-            keys = keys.union(removed.select(*table.key))
-            among = values_of(keys, table.key_layout)
-        keys = keys.toDF(*(f"new_{column}" for column in table.key))
-        same_key = F.expr(" AND ".join(f"{column} <=> new_{column}" for column in table.key))
-
-        touched, kept = self.partitions(table, among), {}
-        if touched:
-            replaced = self._scan(table, touched).join(keys, same_key, "left_semi")
-            names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
-            touched = {name: touched[name] for name in names}
-        if touched:
-            others = self._scan(table, touched).join(keys, same_key, "left_anti")
-            kept = self._store.write(table, others)
-        _swap(self._pointer, table, touched, kept, added)
+        _swap(self._pointer, table, *self._take_out(table, written, _named_by(added, table)), added)
         return written
 
+    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace the stored rows with these `keys` by `rows`, which may leave some of them out."""
+        added, taken_out = run_together(
+            self.spark,
+            partial(self._store.write, table, rows),
+            lambda: self._take_out(table, keys, self._homes_of(table, keys)),
+        )
+        _swap(self._pointer, table, *taken_out, added)
+
     def consolidate(self, table: Table) -> list[str]:
         """Rewrite each partition that several writes have added to as one, and name those."""
         scattered = {name: ids for name, ids in self.partitions(table).items() if len(ids) > 1}
@@ -187,6 +186,21 @@ class Transaction(Snapshot):
             if self._store.pointers.publish(newest):
                 self._pointer, self._base = newest, newest.copy()
 
+    def _take_out(
+        self, table: Table, keys: DataFrame, among: Among
+    ) -> tuple[Partitions, Partitions]:
+        """The partitions that hold any of the keys, and the same rewritten without those."""
+        unwanted = keys.selectExpr(*(f"{column} AS old_{column}" for column in table.key))
+        same_key = F.expr(" AND ".join(f"{column} <=> old_{column}" for column in table.key))
+        if touched := self.partitions(table, among):
+            replaced = self._scan(table, touched).join(unwanted, same_key, "left_semi")
+            names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
+            touched = {name: touched[name] for name in names}
+        if not touched:
+            return {}, {}
+        others = self._scan(table, touched).join(unwanted, same_key, "left_anti")
+        return touched, self._store.write(table, others)
+
     def _new_notes(self) -> dict[str, Any]:
         return {key: note for key, note in self.notes.items() if self._base.notes.get(key) != note}
 
@@ -301,15 +315,16 @@ class Store:
             for write_id in write_ids
         ]
 
-    def unused_folders(self, keep_commits: int) -> list[str]:
-        """The folders that were superseded before the last `keep_commits` commits.
+    def unused_folders(self, keep_commits: int, look_back: int = 100_000) -> list[str]:
+        """The folders that `look_back` older commits list, but none of the last `keep_commits`.
 
         Removing them is left to the caller, who knows how long readers hold on to a snapshot. A
         write that no commit has listed may still be under way, and is never named.
         """
         newest, older, in_use = self.pointers.newest_version(), set(), set()
-        for version in range(1, newest + 1):
-            listed = in_use if version > newest - max(keep_commits, 1) else older
+        last_old = newest - max(keep_commits, 1)
+        for version in range(max(last_old - look_back, 0) + 1, newest + 1):
+            listed = in_use if version > last_old else older
             for table_name, partitions in self.pointers.read(version).partitions.items():
                 listed.update(self.folders(table_name, partitions))
         return sorted(filter(self._files.exists, older - in_use))

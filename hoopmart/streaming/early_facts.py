@@ -79,8 +79,8 @@ class EarlyFactGate(StreamJob):
             )
             run_together(
                 transaction.spark,
-                partial(transaction.upsert, RELEASED, released, removed=undecided),
-                partial(transaction.upsert, WAITING, waiting, removed=undecided),
+                partial(transaction.replace_keys, RELEASED, undecided, released),
+                partial(transaction.replace_keys, WAITING, undecided, waiting),
             )
 
     def waits(self) -> DataFrame:

@@ -78,7 +78,7 @@ class LiveScorers(StreamJob):
             run_together(
                 transaction.spark,
                 partial(transaction.upsert, _SCORES, scores),
-                partial(transaction.upsert, TOTALS, totals.where("scores <> 0"), removed=moves),
+                partial(transaction.replace_keys, TOTALS, moves, totals.where("scores <> 0")),
             )
 
     def totals(self) -> DataFrame:

@@ -65,7 +65,7 @@ class MatchCloser(StreamJob):
                 remaining = changed.where("NOT is_absorbed")
                 run_together(
                     transaction.spark,
-                    lambda: transaction.upsert(SESSIONS, remaining, removed=changed),
+                    lambda: transaction.replace_keys(SESSIONS, changed, remaining),
                     lambda: _advance_clock(transaction, stored, changed),
                 )
 

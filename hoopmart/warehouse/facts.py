@@ -215,12 +215,11 @@ def store_facts(
         fact.unlinked: f"{is_loaded} AND player_sk IS NULL AND player_id IS NOT NULL",
     }
     with materialized(_resolve(fact, plays, context)) as resolved:
-        leaving = {table: resolved.where(f"({test}) IS NOT TRUE") for table, test in tests.items()}
-        if defer:
-            leaving[fact.loaded] = None
+        arriving = {table: resolved.where(test) for table, test in tests.items()}
+        replaced = {fact.loaded: arriving[fact.loaded]} if defer else {}
         writes = (
-            partial(transaction.upsert, table, resolved.where(test), leaving[table])
-            for table, test in tests.items()
+            partial(transaction.replace_keys, table, replaced.get(table, resolved), rows)
+            for table, rows in arriving.items()
         )
         run_together(transaction.spark, *writes)
 

@@ -30,8 +30,11 @@ def rows_of(spark, *rows):
 
 def upsert(store, table, *rows, removed=()):
     with store.transaction() as transaction:
-        gone = rows_of(store.spark, *removed) if removed else None
-        transaction.upsert(table, rows_of(store.spark, *rows), gone)
+        if removed:
+            keys = rows_of(store.spark, *rows, *removed)
+            transaction.replace_keys(table, keys, rows_of(store.spark, *rows))
+        else:
+            transaction.upsert(table, rows_of(store.spark, *rows))
 
 
 def test_a_failed_transaction_leaves_nothing_visible(spark, store):
