@@ -2,16 +2,18 @@
 
 import math
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
+SPACE_MARK = "\u2581"
 
 _Piece = ModelProto.SentencePiece
 _PIECE_ROW = pa.struct(
@@ -36,6 +38,7 @@ class PieceModel:
     serialized: bytes
     is_bpe: bool
     adds_prefix: bool
+    only_marks_spaces: bool
     pieces: pa.Table
     surfaces: list[bytes]
     byte_ids: list[int]
@@ -70,8 +73,19 @@ class PieceModel:
             else:
                 surfaces.append(spec.unk_surface.encode() if entry.type == _Piece.UNKNOWN else b"")
         pieces = pa.Table.from_struct_array(pa.array(rows, _PIECE_ROW))
-        adds_prefix = proto.normalizer_spec.add_dummy_prefix
-        return cls(serialized, is_bpe, adds_prefix, pieces, surfaces, byte_ids)
+        rules = proto.normalizer_spec
+        only_marks_spaces = rules.escape_whitespaces and not (
+            rules.precompiled_charsmap or rules.remove_extra_whitespaces
+        )
+        traits = is_bpe, rules.add_dummy_prefix, only_marks_spaces
+        return cls(serialized, *traits, pieces, surfaces, byte_ids)
+
+    def normalizer(self) -> Callable[[str], str]:
+        """The model's normalisation of a text, as a function that can be sent to tasks."""
+        if not self.only_marks_spaces:
+            return SentencePieceProcessor(model_proto=self.serialized).normalize
+        prefix = SPACE_MARK * self.adds_prefix
+        return lambda text: text and prefix + text.replace(" ", SPACE_MARK)
 
     def longest_piece(self) -> int:
         """The number of code points in the longest piece."""

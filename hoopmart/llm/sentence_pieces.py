@@ -8,16 +8,15 @@ Nearly all words of a corpus are repeats, so the lattice is built for distinct w
 4. Each block spells out its documents from its own word list.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructField, StructType
 
 from hoopmart.llm.arrays import (
     ROW_BYTES,
@@ -30,12 +29,11 @@ from hoopmart.llm.arrays import (
 )
 from hoopmart.llm.documents import unused_name, with_derived
 from hoopmart.llm.piece_lattice import segment_words
-from hoopmart.llm.piece_model import PieceModel
+from hoopmart.llm.piece_model import SPACE_MARK, PieceModel
 from hoopmart.session import shuffle_partitions
 
 MAX_WORD_CHARS = 2048
 
-_SPACE_MARK = "\u2581"
 # The first character that Latin-1 lacks.
 _SEPARATOR = "\u0100"
 # A word is segmented once for this many blocks, which bounds the list of those that asked for it.
@@ -58,13 +56,13 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> D
     rows = docs.drop("ids").withColumn("text", readable("text"))
     total_bytes = rows.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = max(total_bytes // block_bytes + 1, partitions)
-    splitter = _Splitter(model.serialized, pa.array(model.surfaces), *model.adjacency())
+    splitter = _Splitter(model.normalizer(), pa.array(model.surfaces), *model.adjacency())
 
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = (
         rows.select("*", block.alias(unused_name(rows, "block")))
-        .mapInArrow(_pack, "block int, rows binary")
-        .repartition(partitions, "block")
+        .mapInArrow(lambda batches: map(_pack, batches), "block int, rows binary")
+        .repartitionById(n_blocks, "block")
     )
     word_key = ["word", "block_group"]
     words = (
@@ -75,12 +73,19 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> D
         .groupBy(*word_key)
         .agg(F.collect_list("block").alias("blocks"))
     )
-    answers = segment_words(words, model, word_key).selectExpr("explode(blocks) AS block", "ids")
-    encoded = StructType([*rows.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
+    narrow_ids = ArrayType(ShortType() if len(model.surfaces) <= 1 << 15 else IntegerType())
+    answers = (
+        segment_words(words, model, word_key)
+        .withColumn("ids", F.col("ids").cast(narrow_ids))
+        .selectExpr("explode(blocks) AS block", "ids")
+        .repartitionById(n_blocks, "block")
+    )
+    encoded = StructType([*rows.drop("text").schema, StructField("ids", narrow_ids)])
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
         .applyInArrow(lambda packed, answered: splitter.spell_out(packed, answered), encoded)
+        .withColumn("ids", F.col("ids").cast("array<int>"))
     )
 
 
@@ -98,25 +103,28 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     marked = readable(F.encode(joined, "ISO-8859-1").cast("string"))
 
     def unmark(text: Column) -> dict[str, Column]:
-        has_prefix = text.startswith(_SPACE_MARK) & F.lit(model.adds_prefix)
+        has_prefix = text.startswith(SPACE_MARK) & F.lit(model.adds_prefix)
         bare = F.when(has_prefix, F.substr(text, F.lit(2))).otherwise(text)
-        return {"text": F.replace(bare, F.lit(_SPACE_MARK), F.lit(" "))}
+        return {"text": F.replace(bare, F.lit(SPACE_MARK), F.lit(" "))}
 
     return with_derived(encoded, marked, unmark)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compress the rows of each block, which the last column names, into one value per batch."""
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
-    for batch in batches:
-        blocks = batch.columns[-1].to_numpy()
-        rows, order = batch.remove_column(batch.num_columns - 1), np.argsort(blocks)
-        for start, length in zip(*equal_runs(blocks[order]), strict=True):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-                writer.write_batch(rows.take(order[start : start + length]))
-            packed = [blocks[order[start : start + 1]], [sink.getvalue().to_pybytes()]]
-            yield pa.record_batch(packed, ["block", "rows"])
+def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Compress the rows of each block, which the last column names, into one value."""
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
+    blocks, rows = batch.columns[-1].to_numpy(), batch.remove_column(batch.num_columns - 1)
+    order = np.argsort(blocks)
+    starts, _ = equal_runs(blocks[order])
+
+    def compressed(members: np.ndarray) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+            writer.write_batch(rows.take(members))
+        return sink.getvalue().to_pybytes()
+
+    packed = list(map(compressed, np.split(order, starts[1:])))
+    return pa.record_batch({"block": blocks[order[starts]], "rows": packed})
 
 
 def _unpack(packed: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -134,43 +142,39 @@ def _unpack(packed: pa.Table) -> Iterator[pa.RecordBatch]:
 class _Splitter:
     """Cuts the texts of a block into words."""
 
-    serialized_model: bytes
+    normalize: Callable[[str], str]
     surfaces: pa.Array
     classes: np.ndarray
     joined: np.ndarray
 
     def list_words(self, packed: pa.Table) -> pa.Table:
         """The block's distinct words. Sorted, they compress well in the shuffle."""
-        distinct = self._open(packed)[2].unique().sort()
+        found = pa.chunked_array([words.dictionary for _, _, words in self._open(packed)])
+        distinct = found.unique().sort()
         return pa.table({"word": distinct, "block": pa.repeat(packed["block"][0], len(distinct))})
 
     def spell_out(self, packed: pa.Table, answered: pa.Table) -> pa.Table:
         """The block's rows, with the ids of their words in the place of their texts."""
-        rows, word_counts, words = self._open(packed)
-        if not len(words):
-            return rows.append_column("ids", pa.array([[]] * len(rows), pa.list_(pa.int32())))
+        runs, lexicon = list(self._open(packed)), answered["ids"].combine_chunks()
         # An answer's ids spell its word, which therefore need not travel with it.
-        lexicon = answered["ids"].combine_chunks()
-        pieces = pa.ListArray.from_arrays(lexicon.offsets, self.surfaces.take(lexicon.values))
-        entries = pc.index_in(words, pc.binary_join(pieces, b"").cast(pa.string()))
-        first_words, ids = offsets_of(word_counts), []
-        for run in bounded_runs(word_counts, RUN_BYTES):
-            borders = first_words[run.start : run.stop + 1]
-            spelled = lexicon.take(entries[borders[0] : borders[-1]].combine_chunks())
-            offsets = spelled.offsets.take(borders - borders[0])
-            ids.append(pa.ListArray.from_arrays(offsets, spelled.values))
-        return rows.append_column("ids", pa.chunked_array(ids))
-
-    def _open(self, packed: pa.Table) -> tuple[pa.Table, np.ndarray, pa.ChunkedArray]:
-        """The rows without their texts, their numbers of words, and all the words in order."""
-        normalizer = sentencepiece.SentencePieceProcessor(model_proto=self.serialized_model)
-        others, word_counts, words = [], [], []
+        offsets = offsets_of(lexicon.value_lengths().to_numpy())
+        pieces = pa.ListArray.from_arrays(offsets, self.surfaces.take(lexicon.flatten()))
+        asked = pa.concat_arrays([words.dictionary for _, _, words in runs])
+        entries, encoded = pc.index_in(asked, pc.binary_join(pieces, b"").cast(pa.string())), []
+        for rows, first_words, words in runs:
+            spelled = lexicon.take(entries.take(words.indices))
+            ids = pa.ListArray.from_arrays(spelled.offsets.take(first_words), spelled.values)
+            encoded.append(rows.append_column("ids", ids))
+            entries = entries[len(words.dictionary) :]
+        return pa.Table.from_batches(encoded)
+
+    def _open(
+        self, packed: pa.Table
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.DictionaryArray]]:
+        """Runs of rows without their texts, with where each one's words start, and those words."""
         for rows in _unpack(packed):
-            counts, found = self._split([normalizer.normalize(t) for t in rows["text"].to_pylist()])
-            others.append(rows.drop_columns("text"))
-            word_counts.append(counts)
-            words.append(found)
-        return pa.Table.from_batches(others), np.concatenate(word_counts), pa.chunked_array(words)
+            first_words, words = self._split(list(map(self.normalize, rows["text"].to_pylist())))
+            yield rows.drop_columns("text"), first_words, words.dictionary_encode()
 
     def _split(self, texts: list[str]) -> tuple[np.ndarray, pa.Array]:
         whole = "".join(texts)
@@ -188,4 +192,4 @@ class _Splitter:
         char_starts = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80)
         offsets = pa.py_buffer(char_starts[cuts].astype(np.int32))
         words = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(data))
-        return np.diff(np.searchsorted(cuts, text_starts)), words
+        return np.searchsorted(cuts, text_starts), words

@@ -64,6 +64,15 @@ def test_unigram_ids_equal_the_librarys(spark, piece_model, tmp_path):
     assert_encodes_like_the_library(spark, unigram, texts)
 
 
+def test_a_model_that_normalises_more_than_spaces_is_followed(spark, piece_model, tmp_path):
+    def trimming(proto):
+        proto.normalizer_spec.remove_extra_whitespaces = True
+
+    model = edited(piece_model, tmp_path / "trimming.model", trimming)
+    decoded = decode(encode(docs_of(spark, [(1, "  far   apart "), (2, "  ")]), model), model)
+    assert sorted_values(decoded, "doc_id", "text") == [(1, "far apart"), (2, "")]
+
+
 def test_null_and_repeated_rows_and_other_columns_stay(spark, piece_model):
     docs = docs_of(spark, [(None, "the"), (1, None), (2, "the"), (2, "the"), (2, "of")])
     encoded = encode(docs.selectExpr("*", "0 AS ids"), piece_model)
