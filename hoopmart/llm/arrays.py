@@ -1,6 +1,7 @@
 """Array helpers for the work that tasks do on Arrow batches."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,27 @@ RUN_BYTES = 1 << 19
 ROW_BYTES = 128
 
 
+def returns_memory(kernel: Callable) -> Callable:
+    """Have a function give the memory that it frees back to the system.
+
+    Python workers outlive their tasks. With Arrow's own allocator each would keep the most that it
+    ever used, also while the executor's JVM needs all of its heap.
+    """
+
+    @wraps(kernel)
+    def returning(*arguments: object) -> object:
+        earlier, pool = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(pool)
+        try:
+            return kernel(*arguments)
+        finally:
+            # This acts on whichever pool is the default, so it has to come first.
+            pool.release_unused()
+            pa.set_memory_pool(earlier)
+
+    return returning
+
+
 def bounded_runs(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs that weigh at most `limit`. A heavier item is a run of its own."""
     ends = np.cumsum(weights, dtype=np.int64)
@@ -42,6 +64,7 @@ def text_function(
     `once` keeps the optimiser from computing it a second time for a filter or a join on it.
     """
 
+    @returns_memory
     def over_runs(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(texts[run]) for run in text_runs(texts)])
 

@@ -25,6 +25,7 @@ from hoopmart.llm.arrays import (
     equal_runs,
     offsets_of,
     readable,
+    returns_memory,
     text_runs,
 )
 from hoopmart.llm.documents import unused_name, with_derived
@@ -110,6 +111,7 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return with_derived(encoded, marked, unmark)
 
 
+@returns_memory
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Compress the rows of each block, which the last column names, into one value."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
@@ -147,12 +149,14 @@ class _Splitter:
     classes: np.ndarray
     joined: np.ndarray
 
+    @returns_memory
     def list_words(self, packed: pa.Table) -> pa.Table:
         """The block's distinct words. Sorted, they compress well in the shuffle."""
         found = pa.chunked_array([words.dictionary for _, _, words in self._open(packed)])
         distinct = found.unique().sort()
         return pa.table({"word": distinct, "block": pa.repeat(packed["block"][0], len(distinct))})
 
+    @returns_memory
     def spell_out(self, packed: pa.Table, answered: pa.Table) -> pa.Table:
         """The block's rows, with the ids of their words in the place of their texts."""
         runs, lexicon = list(self._open(packed)), answered["ids"].combine_chunks()

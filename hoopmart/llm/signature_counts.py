@@ -7,13 +7,12 @@ which makes more candidates and never fewer.
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from hoopmart.llm.arrays import equal_runs, offsets_of, text_runs
+from hoopmart.llm.arrays import equal_runs, offsets_of, returns_memory, text_runs
 from hoopmart.llm.shingle_sets import Similarity, partenum_signatures, set_digests, shingle_sets
 from hoopmart.session import shuffle_partitions
 
@@ -34,7 +33,12 @@ def shared_signatures(texts: DataFrame, n_shingles: int, similarity: Similarity)
     all `texts`, which sizes the buckets.
     """
     n_tasks = shuffle_partitions(texts.sparkSession)
-    n_buckets = max(n_shingles // _SIGNATURES_PER_BUCKET + 1, 2 * n_tasks) | 1
+    n_buckets = max(n_shingles // _SIGNATURES_PER_BUCKET + 1, n_tasks) | 1
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel in text_runs(batch["text"], _TEXT_BYTES_PER_PARCEL):
+                yield _signed(batch["text"][parcel], similarity, n_buckets)
 
     def match(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ones, others in _meetings(parcels, similarity.max_holders):
@@ -46,11 +50,11 @@ def shared_signatures(texts: DataFrame, n_shingles: int, similarity: Similarity)
     def add_up(parcels: pa.Table) -> pa.Table:
         return _summed(*(_unpacked(parcels[name]) for name in ("ones", "others", "counts")))
 
-    sign = partial(_sign, similarity, n_buckets)
     return (
-        texts.mapInArrow(sign, "bucket bigint, signatures binary, holders binary")
+        texts.mapInArrow(sign, "bucket int, signatures binary, holders binary")
+        .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(match, "bucket bigint, ones binary, others binary, counts binary")
+        .applyInArrow(match, "bucket int, ones binary, others binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(add_up, "holder bigint, other_holder bigint, n_signatures bigint")
     )
@@ -67,7 +71,7 @@ def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
         return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(data)])
 
     contents = {name: packed(values) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]], **contents})
+    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **contents})
 
 
 def _unpacked(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -75,6 +79,7 @@ def _unpacked(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.pad(data, ((0, 0), (0, 8 - _VALUE_BYTES))).view("<i8").ravel()
 
 
+@returns_memory
 def _summed(ones: np.ndarray, others: np.ndarray, counts: np.ndarray) -> pa.Table:
     pair = ["holder", "other_holder"]
     pairs = pa.table([ones, others, counts], [*pair, "n"]).group_by(pair, use_threads=False)
@@ -88,22 +93,19 @@ def _is_extra(ordered: np.ndarray, max_holders: int) -> np.ndarray:
     return is_extra
 
 
-def _sign(
-    similarity: Similarity, n_buckets: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for parcel in text_runs(batch["text"], _TEXT_BYTES_PER_PARCEL):
-            texts, signed = batch["text"][parcel].unique(), []
-            for run in text_runs(texts):
-                sets = shingle_sets(texts[run], similarity.width)
-                found, owners, _ = partenum_signatures(*sets, similarity.percent)
-                signed.append([found.view(np.int64) | 1, set_digests(*sets)[owners]])
-            signatures, holders = np.hstack(signed)
-            # The extra holders of a common signature go elsewhere, so it overloads no bucket.
-            order = np.argsort(signatures)
-            signatures[order[_is_extra(signatures[order], similarity.max_holders)]] = _COMMON
-            buckets = np.where(signatures == _COMMON, holders, signatures >> 1) % n_buckets
-            yield _parcels(buckets, signatures=signatures, holders=holders)
+@returns_memory
+def _signed(texts: pa.Array, similarity: Similarity, n_buckets: int) -> pa.RecordBatch:
+    distinct, signed = texts.unique(), []
+    for run in text_runs(distinct):
+        sets = shingle_sets(distinct[run], similarity.width)
+        found, owners, _ = partenum_signatures(*sets, similarity.percent)
+        signed.append([found.view(np.int64) | 1, set_digests(*sets)[owners]])
+    signatures, holders = np.hstack(signed)
+    # The extra holders of a common signature go elsewhere, so that it overloads no bucket.
+    order = np.argsort(signatures)
+    signatures[order[_is_extra(signatures[order], similarity.max_holders)]] = _COMMON
+    buckets = np.where(signatures == _COMMON, holders, signatures >> 1) % n_buckets
+    return _parcels(buckets, signatures=signatures, holders=holders)
 
 
 def _meetings(
