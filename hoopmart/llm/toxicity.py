@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm.arrays import ROW_BYTES, readable, text_function, text_runs
 from hoopmart.llm.text_cnn import TextCnn, hashed_words
+from hoopmart.operators.rows import union_all
+from hoopmart.sources.files import literal_rows
 
 DEFAULT_THRESHOLD = 0.7
 
@@ -31,23 +33,24 @@ def train_classifier(
     is the only text that leaves the executors. Labels with a null id or value are ignored, an id
     is toxic if any of its labels says so, and repeated rows count once.
     """
-    by_class = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"))
-    ranked = _verdicts(labels).withColumn("rank", F.row_number().over(by_class))
-    size = F.octet_length("text") + ROW_BYTES
-    so_far = Window.partitionBy("toxic").orderBy("rank", "text")
-    sample = (
-        docs.select("doc_id", readable("text").alias("text"))
-        .join(F.broadcast(ranked.where(F.col("rank") <= max_rows // 2)), "doc_id")
-        .where(size <= max_bytes // 2)
-        .distinct()
-        .withColumn("bytes_so_far", F.sum(size).over(so_far))
-        .where(F.col("bytes_so_far") <= max_bytes // 2)
-        .select("toxic", "bytes_so_far", "text")
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("bytes_so_far", "ascending")])
+    known, texts = _label_per_id(labels), docs.select("doc_id", readable("text").alias("text"))
+    drawn = union_all(
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
+        for label in (0, 1)
     )
-    texts = sample["text"].combine_chunks()
-    words = [matrix for run in text_runs(texts) for matrix in hashed_words(texts[run])]
+    candidates = texts.join(F.broadcast(drawn), "doc_id").select(
+        "toxic", F.xxhash64("doc_id", "text").alias("draw"), "text"
+    )
+    sizes = candidates.select("draw", "toxic", F.octet_length("text") + ROW_BYTES).distinct()
+    room, chosen = [max_bytes // 2] * 2, []
+    for draw, label, size in sizes.orderBy("draw").limit(max_rows).collect():
+        if size <= room[label]:
+            room[label] -= size
+            chosen.append({"draw": draw})
+    wanted = literal_rows(docs.sparkSession, {"draw": "bigint"}, chosen)
+    sample = candidates.join(F.broadcast(wanted), "draw").distinct().toArrow().sort_by("draw")
+    examples = sample["text"].combine_chunks()
+    words = [matrix for run in text_runs(examples) for matrix in hashed_words(examples[run])]
     return TextCnn.fit(words, sample["toxic"].to_numpy(), steps)
 
 
@@ -75,7 +78,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame) -> dict[str, floa
     best = (
         scored.where("lang IS NOT NULL AND score IS NOT NULL")
         .select("doc_id", "lang", F.floor(F.col("score") * _SCORE_BINS).alias("bin"))
-        .join(_verdicts(labels), "doc_id")
+        .join(_label_per_id(labels), "doc_id")
         .groupBy("lang", "bin")
         .agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n_rows"))
         .select(
@@ -102,7 +105,7 @@ def flag_toxic(
     return scored.withColumns({"threshold": threshold, "flagged": F.col("score") >= threshold})
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def _label_per_id(labels: DataFrame) -> DataFrame:
     known = labels.select("doc_id", "toxic").dropna()
     return known.groupBy("doc_id").agg(F.expr("int(max(boolean(toxic))) AS toxic"))
 
