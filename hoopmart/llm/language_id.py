@@ -16,6 +16,8 @@ from hoopmart.llm.documents import with_derived
 
 UNDETERMINED = "und"
 
+# A language's n-grams are ranked in this many shares side by side, whose winners then compete.
+_SHARES = 16
 _LONGEST_GRAM = 4
 _GRAM_MULTIPLIER = 0x9E3779B1
 
@@ -34,23 +36,24 @@ def learn_profiles(docs: DataFrame, size: int = 400) -> LanguageProfiles:
     N-grams have one to four characters, are taken in lower case and can include a word's borders.
     Rows without `lang` or without letters teach nothing, repeated rows count each time, and equal
     counts rank by hash. Tasks sum up before the shuffle, so a language may hold any share of the
-    rows. Only `size` numbers per language are collected.
+    rows. At most sixteen times `size` counts per language are collected.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"), readable("text").alias("text")
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    ranked = (
+    by_share = Window.partitionBy("lang", "share").orderBy(F.desc("count"), "gram")
+    finalists = (
         labelled.mapInArrow(_count_by_language, "lang string, gram bigint, count bigint")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .select("lang", rank.alias("rank"), "gram")
+        .withColumn("share", F.col("gram") % _SHARES)
+        .select("lang", -F.col("count"), "gram", F.row_number().over(by_share).alias("rank"))
         .where(F.col("rank") <= size)
     )
     grams: dict[str, list[int]] = {}
-    for lang, _, gram in sorted(ranked.collect()):
+    for lang, _, gram, _ in sorted(finalists.collect()):
         grams.setdefault(lang, []).append(gram)
-    return LanguageProfiles(grams, size)
+    return LanguageProfiles({lang: ranked[:size] for lang, ranked in grams.items()}, size)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
