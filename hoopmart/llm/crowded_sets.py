@@ -47,27 +47,31 @@ def _probed(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
     )
     shared = keep(
         held.groupBy("shingle")
-        .agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("first_holder"))
+        .agg(
+            F.count("*").alias("n_holders"),
+            F.min("doc_id").alias("first_holder"),
+            F.min("size").alias("smallest"),
+        )
         .where("n_holders > 1")
     )
+    entry = "struct(n_holders, shingle, first_holder, smallest)"
+    # From a probe on, enough shared shingles are left to overlap with its smallest holder.
+    needed = f"{percent}L * (size + greatest(s.smallest, {percent}L * size DIV 100))"
+    probes = f"filter(shared, (s, at) -> {100 + percent}L * (size(shared) - at) >= {needed})"
     typical = "filter(shared, s -> s.n_holders BETWEEN median / 2 AND median * 2)"
     return (
         lookup(held.drop("doc_id"), Lookup(shared, ["shingle"], "inner"))
         .repartition("digest")
         .groupBy("digest", "size")
-        .agg(F.expr("sort_array(collect_list(struct(n_holders, shingle, first_holder))) AS shared"))
-        .selectExpr(
-            "*",
-            f"int(size(shared) - ({percent}L * size + 99) DIV 100 + 1) AS n_probes",
-            "shared[int(size(shared) / 2)].n_holders AS median",
-        )
-        .where("n_probes > 0")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS shared"))
+        .selectExpr("*", "shared[int(size(shared) / 2)].n_holders AS median")
         .selectExpr(
             "digest",
-            "slice(shared.shingle, 1, n_probes) AS probes",
+            f"{probes}.shingle AS probes",
             f"array_min({typical}.first_holder) AS family",
             f"aggregate({typical}, 0L, (total, s) -> total + s.n_holders) / size AS central",
         )
+        .where("size(probes) > 0")
         .join(sets, "digest")
     )
 
