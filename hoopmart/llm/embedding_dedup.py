@@ -58,8 +58,10 @@ def near_duplicate_vectors(rows: DataFrame, search: VectorSearch = VectorSearch(
     """
     is_finite = "coalesce(abs(x) < double('inf'), false)"
     is_usable = f"forall(vector, x -> {is_finite}) AND exists(vector, x -> x <> 0)"
+    # Single-precision input is widened only inside the tasks, which halves every shuffle.
+    kind = "float" if dict(rows.dtypes)["embedding"] == "array<float>" else "double"
     vectors = rows.selectExpr(
-        "bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector"
+        "bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{kind}>) AS vector"
     ).selectExpr(
         "*",
         f"IF(vec_id IS NOT NULL AND {is_usable}, xxhash64(vector), NULL) AS digest",
@@ -79,7 +81,7 @@ def near_duplicate_vectors(rows: DataFrame, search: VectorSearch = VectorSearch(
         found = keep(_search_shards(keep(_build_shards(distinct, search)), search))
         roots = connected_components(found.select("node", "other"))
         n_found = found.groupBy("node", "digest").agg(F.sum("n_found").alias("n_found"))
-        verdicts = keep(
+        outcomes = keep(
             distinct.join(n_found, ["node", "digest"], "left")
             .join(roots, "node", "left")
             .selectExpr(
@@ -89,7 +91,7 @@ def near_duplicate_vectors(rows: DataFrame, search: VectorSearch = VectorSearch(
             )
         )
         return materialize(
-            lookup(vectors.drop("vector"), Lookup(verdicts, same_vector)).selectExpr(
+            lookup(vectors.drop("vector"), Lookup(outcomes, same_vector)).selectExpr(
                 "vec_id",
                 "coalesce(n_links, 0) AS n_links",
                 "coalesce(root, vec_id) AS component_id",
@@ -109,14 +111,13 @@ def _build_shards(distinct: DataFrame, search: VectorSearch) -> DataFrame:
     def build(members: pa.Table) -> pa.Table:
         members = members.sort_by("second_digest")
         values = members["vector"].combine_chunks().flatten().to_numpy()
-        vectors = _unit(values.reshape(len(members), -1))
-        graph = Hnsw.build(vectors.astype(np.float32))
+        graph = Hnsw.build(_unit(values.reshape(len(members), -1)).astype(np.float32))
         shard = {name: members[name][:1] for name in ("dimensions", "n_shards", "shard")}
         content = {
             "ids": members["node"].to_numpy(),
             "digests": members["digest"].to_numpy(),
             "copies": members["copies"].to_numpy(),
-            "vectors": vectors.tobytes(),
+            "vectors": values.tobytes(),
             "layers": [layer.tobytes() for layer in graph.layers],
             "clumps": _clumps(graph, search.min_cosine),
         }
@@ -176,7 +177,9 @@ class _Shard:
     def read(cls, rows: pa.Table, row: int) -> "_Shard":
         names = ("ids", "digests", "copies", "clumps")
         columns = [rows[name][row].values.to_numpy() for name in names]
-        vectors = np.frombuffer(rows["vectors"][row].as_buffer()).reshape(len(columns[0]), -1)
+        data = rows["vectors"][row].as_buffer()
+        shape = len(columns[0]), rows["dimensions"][row].as_py()
+        vectors = _unit(np.frombuffer(data, f"f{len(data) // math.prod(shape)}").reshape(shape))
         layers = [
             np.frombuffer(layer.as_buffer(), np.int32).reshape(-1, DEGREE)
             for layer in rows["layers"][row].values
@@ -193,7 +196,7 @@ class _Shard:
 def _unit(vectors: np.ndarray) -> np.ndarray:
     # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    scaled = np.ldexp(vectors, -exponents)
+    scaled = np.ldexp(vectors.astype(float), -exponents)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
