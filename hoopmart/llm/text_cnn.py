@@ -1,8 +1,9 @@
 """A small convolutional text classifier in numpy.
 
 It follows Kim, "Convolutional Neural Networks for Sentence Classification" (2014): word
-embeddings, filters of several widths, the maximum of each filter over the whole text, and a
-logistic output. A word's embedding is the sum of hashed rows for the word and for its first
+embeddings, filters of several widths, max pooling over the whole text, and a logistic output. The
+pooling also keeps each filter's runners-up (Kalchbrenner et al., 2014), so one stray word can count
+for less than several. A word's embedding is the sum of hashed rows for the word and for its first
 letters, so that inflections that were never seen are still recognised.
 """
 
@@ -16,6 +17,7 @@ from hoopmart.llm.arrays import letters_of, mix, offsets_of, ranges
 
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+PEAKS_PER_FILTER = 3
 DIMENSIONS = 8
 STEM_LENGTHS = (4, 5)
 HASH_BITS = 22
@@ -24,8 +26,9 @@ _REACH = max(FILTER_WIDTHS)
 _WORDS_PER_SLAB = 1 << 14
 _TEXTS_PER_STEP = 32
 _LEARNING_RATE = 0.01
-# The number of made-up texts, split between the classes, that smooth each feature's counts.
-_PRIOR_TEXTS = 8
+_BLAME_ITERATIONS = 6
+# The number of harmless occurrences that every feature is credited with beforehand.
+_PRIOR_COUNT = 8
 
 
 def hashed_words(texts: pa.Array) -> list[np.ndarray]:
@@ -96,19 +99,17 @@ class TextCnn:
     def _initial(
         cls, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator
     ) -> "TextCnn":
-        """Start the first embedding dimension at each feature's log ratio of class frequencies.
+        """Start the first embedding dimension at each feature's share of the blame.
 
-        Max pooling passes a gradient to one word per filter, so from a random start it would take
-        very many texts to find the few words that matter.
+        Max pooling passes a gradient to a few words per filter, so from a random start it would
+        take very many texts to find the words that matter. Features of one text only are left out.
         """
-        counts = np.zeros((2, 1 << HASH_BITS), np.int32)
-        for words, label in zip(texts, labels, strict=True):
-            counts[label, words.ravel()] += 1
-        buckets = np.flatnonzero(counts[0] + counts[1] > 1).astype(np.int32)
-        share = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-        negative, positive = np.log(counts[:, buckets] / share + _PRIOR_TEXTS)
+        n_texts = np.zeros(1 << HASH_BITS, np.int32)
+        for words in texts:
+            n_texts[words.ravel()] += 1
+        buckets = np.flatnonzero(n_texts > 1).astype(np.int32)
         embeddings = random.normal(0, 0.01, (len(buckets) + 1, DIMENSIONS))
-        embeddings[1:, 0] = (positive - negative).clip(min=0) / (1 + len(STEM_LENGTHS))
+        embeddings[1:, 0] = _blame(texts, labels)[buckets]
         embeddings[0] = 0
         filters = random.normal(0, 0.1, _filter_mask().shape)
         filters[:, 0] += 1
@@ -117,15 +118,16 @@ class TextCnn:
             embeddings,
             filters * _filter_mask(),
             np.zeros(n_filters),
-            np.full(n_filters, 2 / n_filters),
+            np.full((PEAKS_PER_FILTER, n_filters), 1 / n_filters),
             np.array([-2.0]),
         ]
         return cls(buckets, *(part.astype(np.float32) for part in weights))
 
     def _peaks(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The highest response of each filter in one text, and the word at which it starts."""
+        """The highest responses of each filter in one text, and the words at which they start."""
         each = np.arange(len(self.filters))
-        peaks, places = np.full(len(each), -np.inf, np.float32), np.zeros(len(each), int)
+        peaks = np.full((PEAKS_PER_FILTER, len(each)), -np.inf, np.float32)
+        places = np.zeros(peaks.shape, int)
         for start in range(0, len(rows), _WORDS_PER_SLAB):
             slab = rows[start : start + _WORDS_PER_SLAB + _REACH - 1]
             vectors = self.embeddings.take(slab.T, axis=0).sum(axis=0)
@@ -133,14 +135,20 @@ class TextCnn:
             for shift in range(min(_REACH, len(slab))):
                 windows[: len(slab) - shift, shift] = vectors[shift:]
             responses = self.filters @ windows.reshape(len(slab), -1)[:_WORDS_PER_SLAB].T
-            best = responses.argmax(axis=1)
-            places = np.where(responses[each, best] > peaks, start + best, places)
-            peaks = np.maximum(peaks, responses[each, best])
+
+            # The peaks of earlier slabs compete as the last columns.
+            width, earlier = responses.shape[1], places.copy()
+            responses = np.hstack([responses, peaks.T])
+            for rank in range(PEAKS_PER_FILTER):
+                places[rank] = best = responses.argmax(axis=1)
+                peaks[rank], responses[each, best] = responses[each, best], -np.inf
+            carried = earlier[(places - width).clip(min=0), each]
+            places = np.where(places < width, start + places, carried)
         return peaks, places
 
     def _from_peaks(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(peaks + self.filter_bias, 0)
-        logits = pooled.astype(float) @ self.output + self.output_bias
+        logits = (pooled * self.output).sum(axis=(1, 2), dtype=float) + self.output_bias
         return pooled, np.exp(-np.logaddexp(0, -logits))
 
     def _learn_embeddings(self, texts: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
@@ -150,19 +158,46 @@ class TextCnn:
             peak, places = self._peaks(rows)
             padded = np.concatenate([rows, np.zeros((_REACH, rows.shape[1]), rows.dtype)])
             peaks.append(peak)
-            pooled_rows.append(padded[places[:, None] + np.arange(_REACH)])
+            pooled_rows.append(padded[places[..., None] + np.arange(_REACH)])
         pooled, predicted = self._from_peaks(np.array(peaks))
         by_logit = (predicted - labels) / len(labels)
-        by_peak = by_logit[:, None] * self.output * (pooled > 0)
+        by_peak = by_logit[:, None, None] * self.output * (pooled > 0)
 
-        # Axes: text, filter, word in the window, feature of the word, dimension.
+        # Axes: text, peak, filter, word in the window, feature of the word, dimension.
         chosen = np.array(pooled_rows)
-        windows = self.embeddings[chosen].sum(axis=3).reshape(*by_peak.shape, -1)
-        by_filter = np.einsum("tf,tfw->fw", by_peak, windows) * _filter_mask()
-        by_word = (by_peak[:, :, None] * self.filters).reshape(*chosen.shape[:3], 1, DIMENSIONS)
+        windows = self.embeddings[chosen].sum(axis=4).reshape(*by_peak.shape, -1)
+        by_filter = np.einsum("tpf,tpfw->fw", by_peak, windows) * _filter_mask()
+        by_word = (by_peak[..., None] * self.filters).reshape(*chosen.shape[:4], 1, DIMENSIONS)
         np.subtract.at(self.embeddings, chosen, by_word.astype(np.float32))
         self.embeddings[0] = 0
-        return [by_filter, by_peak.sum(axis=0), by_logit @ pooled, by_logit.sum(keepdims=True)]
+        by_output = np.tensordot(by_logit, pooled, 1)
+        return [by_filter, by_peak.sum(axis=(0, 1)), by_output, by_logit.sum(keepdims=True)]
+
+
+def _blame(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """How far each hash bucket accounts for the label 1, from 0 to 1.
+
+    Each positive text shares out one unit of blame among its features, in proportion to what they
+    got the last time. Words that merely stand beside the guilty ones soon get nothing.
+    """
+    counts, positive = np.zeros((2, 1 << HASH_BITS), np.int32), []
+    for words, label in zip(texts, labels, strict=True):
+        features = words[np.unique(words[:, 0], return_index=True)[1]].ravel()
+        np.add.at(counts[label], features, np.int32(1))
+        if label and len(features):
+            positive.append(features)
+    blame = np.zeros(1 << HASH_BITS, np.float32)
+    if positive:
+        suspects = np.flatnonzero(counts[1])
+        which = np.concatenate([np.searchsorted(suspects, features) for features in positive])
+        text_of = np.repeat(np.arange(len(positive)), list(map(len, positive)))
+        seen = counts[:, suspects].sum(axis=0) + _PRIOR_COUNT
+        rates = np.ones(len(suspects))
+        for _ in range(_BLAME_ITERATIONS):
+            shares = rates[which] / np.bincount(text_of, rates[which])[text_of]
+            rates = np.bincount(which, shares) / seen
+        blame[suspects] = (rates / rates.max()) ** 0.25
+    return blame
 
 
 def _filter_mask() -> np.ndarray:
