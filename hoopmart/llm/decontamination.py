@@ -85,13 +85,13 @@ def flag_contaminated(
     id, null included, count as one.
     """
 
-    def verdict(finding: Column) -> dict[str, Column]:
+    def flags(finding: Column) -> dict[str, Column]:
         return {
             "contaminated": finding.isNotNull(),
             "n_items": F.coalesce(finding["n_items"], F.lit(0)),
         }
 
-    return with_findings(docs, _contaminated(docs, benchmark, seeds), verdict)
+    return with_findings(docs, _contaminated(docs, benchmark, seeds), flags)
 
 
 def drop_contaminated(

@@ -49,7 +49,7 @@ def test_only_what_the_assistant_says_is_under_the_loss_mask(spark):
 
 
 def test_the_machine_names_the_first_turn_out_of_order(spark):
-    verdicts = {
+    outcomes = {
         "system user assistant tool tool assistant": (None, True),
         "user assistant user": (None, False),
         "assistant": (0, True),
@@ -57,10 +57,10 @@ def test_the_machine_names_the_first_turn_out_of_order(spark):
         "user assistant system user assistant": (2, True),
         "user narrator assistant": (1, True),
     }
-    roles = [order.split() for order in verdicts]
+    roles = [order.split() for order in outcomes]
     rows = [(no, at, role, "") for no, order in enumerate(roles) for at, role in enumerate(order)]
     formatted = format_conversations(turns_of(spark, rows)).orderBy("conv_id")
-    assert values(formatted, "first_misplaced_turn", "is_final") == list(verdicts.values())
+    assert values(formatted, "first_misplaced_turn", "is_final") == list(outcomes.values())
 
 
 @pytest.mark.parametrize("template", [CHATML, BRACKETS])
