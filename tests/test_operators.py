@@ -89,13 +89,12 @@ def test_scans_over_sliced_groups_equal_window_functions(skewed):
 
 
 def test_surrogate_keys_are_new_distinct_and_repeatable(spark):
-    stored = spark.range(1, 101).selectExpr("id", "id * 3 AS sk")
     rows = spark.range(1, 20_001).selectExpr("id", "IF(id <= 50, id * 3, NULL) AS sk")
-    keyed = dict(sorted_values(fill_surrogate_keys(rows, stored, ["id"], "sk")))
+    keyed = dict(sorted_values(fill_surrogate_keys(rows, 300, ["id"], "sk")))
     assert all(keyed[key] == key * 3 for key in range(1, 51))
     assert min(keyed[key] for key in range(51, 20_001)) > 300
     assert len(set(keyed.values())) == 20_000
-    again = fill_surrogate_keys(rows.repartition(3), stored, ["id"], "sk")
+    again = fill_surrogate_keys(rows.repartition(3), 300, ["id"], "sk")
     assert dict(sorted_values(again)) == keyed
 
 
@@ -105,7 +104,7 @@ def test_a_merge_returns_only_changes_and_resets_valid_from_for_tracked_ones(spa
     columns = {"sk": "bigint", **sent, "code": "string", "valid_from": "timestamp_ntz"}
     stored = frame(spark, columns, [(key, key, "a", 20, "kept", old) for key in (1, 2, 3)])
     incoming = frame(spark, sent, [(1, "a", 20), (2, "a", 21), (3, None, 20), (4, None, None)])
-    merged = merge_type1(stored, incoming, ["id"], "sk", as_of=now, tracked=["name"])
+    merged = merge_type1(stored, incoming, ["id"], "sk", 3, as_of=now, tracked=["name"])
     assert sorted_values(merged, "id", "least(sk, 4)", "name", "age", "code", "valid_from") == [
         (2, 2, "a", 21, "kept", old),
         (3, 3, None, 20, "kept", now),
