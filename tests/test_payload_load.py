@@ -7,13 +7,20 @@ from hoopmart.operators.changes import INSERT
 from hoopmart.plans import reports
 from hoopmart.plans.integrity import constraint_violations
 from hoopmart.plans.payload_load import QUARANTINED_PAYLOADS, load_payloads
-from hoopmart.queries.payloads import CONFORM_FACT_PAYLOADS_SQL, warehouse_payload_load
+from hoopmart.queries.payloads import (
+    CONFORM_DIM_PAYLOADS_SQL,
+    CONFORM_FACT_PAYLOADS_SQL,
+    conform_match_payloads,
+    warehouse_payload_load,
+)
+from hoopmart.queries.shared_sql import LOADED
 from hoopmart.sources.catalog import MATCH, PAYLOAD_COLUMNS
 from hoopmart.sources.files import literal_rows
 from hoopmart.warehouse.tables import DIM_MATCH, DIM_PLAYER, DIM_TEAM, FOULS, SCORES
-from tests.support.compare import assert_matches_sql, sorted_values, values
+from tests.support.compare import duckdb_over, sorted_values, values
 from tests.support.league import REPLICATED_AT
 from tests.support.tables import change
+from tests.test_payloads import in_utc_by_hand
 
 IN_DECEMBER = "2025-12-24T18:00:00"
 
@@ -71,10 +78,43 @@ def test_a_facts_own_team_and_time_win_also_after_it_has_waited(league):
     assert values(constraint_violations(league.warehouse.snapshot()).where("violations > 0")) == []
 
 
-def test_the_last_sound_payload_of_each_sample_fact_is_stored(spark, sample_dir, empty_dir):
-    last_sound = f"""
-        SELECT table_name AS kind, id, match_id, measure::INT AS measure
-        FROM ({CONFORM_FACT_PAYLOADS_SQL}) WHERE status = 'ok' AND abs(measure + 0.5) < 2 ** 31
-        QUALIFY row_number() OVER (PARTITION BY table_name, id ORDER BY payload_id DESC) = 1"""
-    assert assert_matches_sql(warehouse_payload_load(spark, sample_dir), last_sound, sample_dir)
+def test_sample_payloads_end_as_in_a_load_worked_out_in_plain_python(spark, larger_sample_dir):
+    def rows(sql):
+        return duckdb_over(larger_sample_dir).execute(sql).fetchall()
+
+    def sound(columns, conformed):
+        return rows(f"SELECT {columns} FROM ({conformed}) WHERE status = 'ok' ORDER BY payload_id")
+
+    sent = rows("SELECT payload_id, payload, tz_name FROM raw_payloads")
+    times = {number: in_utc_by_hand(text, zone)[1] for number, text, zone in sent}
+    names = {
+        "venue": {},
+        "team": dict(rows(f"{LOADED} SELECT team_id, team_name FROM teams")),
+        "player": dict(rows(f"{LOADED} SELECT player_id, first_name FROM players")),
+    }
+    for of, key, name in sound("table_name, natural_key, entity_name", CONFORM_DIM_PAYLOADS_SQL):
+        names[of][key] = name
+    listed = rows("SELECT 0, match_id, home_team_id, starts_at FROM src_match")
+    typed = conform_match_payloads(spark, larger_sample_dir).where("status = 'ok'")
+    listed += sorted_values(typed, "payload_id", "match_id", "home_team_id", "starts_at")
+    matches = {match_id: (home, start) for _, match_id, home, start in listed if start}
+    sides = {row[:2]: row[2:4] for row in rows(f"{LOADED} FROM sides")}
+
+    expected = {}
+    columns = "payload_id, table_name, id, match_id, measure, team_id, player_id, period_ref"
+    for number, *fact, own_team, player, period in sound(columns, CONFORM_FACT_PAYLOADS_SQL):
+        kind, fact_id, match_id, measure = fact
+        home, start = matches.get(match_id, (None, None))
+        side, period_no = sides.get((match_id, period), (None, None))
+        team = next((one for one in (own_team, side, home) if one is not None), None)
+        status = "loaded" if start and team in names["team"] else "pending"
+        player = player if player in names["player"] else None
+        if -(2**31) <= measure < 2**31:
+            resolved = names["team"].get(team), period_no, player, times[number] or start, status
+            expected[kind, fact_id] = (*fact, team, *resolved)
+    stored = sorted_values(warehouse_payload_load(spark, larger_sample_dir))
+    assert stored and stored == sorted(expected.values())
+
+
+def test_no_payloads_bring_no_facts(spark, empty_dir):
     assert warehouse_payload_load(spark, empty_dir).isEmpty()
