@@ -28,9 +28,10 @@ def returns_memory(kernel: Callable) -> Callable:
         try:
             return kernel(*arguments)
         finally:
-            # This acts on whichever pool is the default, so it has to come first.
+            # A pool is only released while it is the default one.
             pool.release_unused()
             pa.set_memory_pool(earlier)
+            earlier.release_unused()
 
     return returning
 

@@ -100,9 +100,13 @@ def _links(texts: DataFrame, originals: DataFrame, similarity: Similarity, keep:
         .dropDuplicates(["doc_id", "digest"])
         .join(needed, ["doc_id", "digest"])
     )
+
+    def side(digest: str, shingles: str) -> DataFrame:
+        return likely_among(sets.select("digest", "shingles").toDF(digest, shingles), pairs, digest)
+
     verified = (
-        pairs.join(sets.selectExpr("digest AS other_digest", "shingles AS other"), "other_digest")
-        .join(sets.select("digest", "shingles"), "digest")
+        pairs.join(side("other_digest", "other"), "other_digest")
+        .join(side("digest", "shingles"), "digest")
         .where(is_similar("shingles", "other", similarity.percent))
         .select("doc_id", "other_id")
     )

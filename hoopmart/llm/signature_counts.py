@@ -2,8 +2,8 @@
 
 A corpus has about as many signatures as words, so they are shuffled as packed arrays, a parcel per
 task and range of hashes, instead of a row each. A set goes by the end of its digest, its *holder*,
-so copies count once. Signatures and holders are cut to five bytes: a clash can only add to a count,
-which makes more candidates and never fewer.
+so copies count once. Only the last bytes of signatures and holders travel: a clash between two sets
+adds to a count, which makes more candidates, not fewer.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,9 @@ from hoopmart.llm.arrays import equal_runs, offsets_of, returns_memory, text_run
 from hoopmart.llm.shingle_sets import Similarity, partenum_signatures, set_digests, shingle_sets
 from hoopmart.session import shuffle_partitions
 
-_VALUE_BYTES = 5
-HOLDER_MASK = (1 << 8 * _VALUE_BYTES) - 1
+# The bytes per value in each packed column. Signatures need only differ within their bucket.
+_WIDTHS = {"signatures": 4, "holders": 5, "others": 5, "counts": 4}
+HOLDER_MASK = (1 << 8 * _WIDTHS["holders"]) - 1
 
 _TEXT_BYTES_PER_PARCEL = 4 << 20
 _SIGNATURES_PER_BUCKET = 1 << 20
@@ -41,20 +42,20 @@ def shared_signatures(texts: DataFrame, n_shingles: int, similarity: Similarity)
                 yield _signed(batch["text"][parcel], similarity, n_buckets)
 
     def match(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ones, others in _meetings(parcels, similarity.max_holders):
-            ones, others, counts = (
-                column.to_numpy() for column in _summed(ones, others, np.ones_like(ones)).columns
-            )
-            yield _parcels((ones + 2 * others) % n_tasks, ones=ones, others=others, counts=counts)
+        for met in _meetings(parcels, similarity.max_holders):
+            summed = _summed(*met, np.ones_like(met[0]))
+            holders, others, counts = (column.to_numpy() for column in summed.columns)
+            buckets = (holders ^ others >> 1) % n_tasks
+            yield _parcels(buckets, holders=holders, others=others, counts=counts)
 
     def add_up(parcels: pa.Table) -> pa.Table:
-        return _summed(*(_unpacked(parcels[name]) for name in ("ones", "others", "counts")))
+        return _summed(*(_unpacked(parcels, name) for name in ("holders", "others", "counts")))
 
     return (
         texts.mapInArrow(sign, "bucket int, signatures binary, holders binary")
         .repartitionById(n_buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(match, "bucket int, ones binary, others binary, counts binary")
+        .applyInArrow(match, "bucket int, holders binary, others binary, counts binary")
         .groupBy("bucket")
         .applyInArrow(add_up, "holder bigint, other_holder bigint, n_signatures bigint")
     )
@@ -64,25 +65,24 @@ def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """A row per bucket, with its values of each column packed in their present order."""
     order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
     starts, lengths = equal_runs(buckets[order])
-    offsets = pa.py_buffer(offsets_of(_VALUE_BYTES * lengths).astype(np.int32))
+    contents = {"bucket": buckets[order[starts]].astype(np.int32)}
+    for name, values in columns.items():
+        data = values[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, : _WIDTHS[name]].copy()
+        offsets = offsets_of(_WIDTHS[name] * lengths).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        contents[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch(contents)
 
-    def packed(values: np.ndarray) -> pa.Array:
-        data = values[order].astype("<i8").view(np.uint8).reshape(-1, 8)[:, :_VALUE_BYTES].copy()
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(data)])
 
-    contents = {name: packed(values) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int32), **contents})
-
-
-def _unpacked(parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    data = np.frombuffer(b"".join(parcels.to_pylist()), np.uint8).reshape(-1, _VALUE_BYTES)
-    return np.pad(data, ((0, 0), (0, 8 - _VALUE_BYTES))).view("<i8").ravel()
+def _unpacked(parcels: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
+    data = np.frombuffer(b"".join(parcels[name].to_pylist()), np.uint8).reshape(-1, _WIDTHS[name])
+    return np.pad(data, ((0, 0), (0, 8 - _WIDTHS[name]))).view("<i8").ravel()
 
 
 @returns_memory
-def _summed(ones: np.ndarray, others: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _summed(holders: np.ndarray, others: np.ndarray, counts: np.ndarray) -> pa.Table:
     pair = ["holder", "other_holder"]
-    pairs = pa.table([ones, others, counts], [*pair, "n"]).group_by(pair, use_threads=False)
+    pairs = pa.table([holders, others, counts], [*pair, "n"]).group_by(pair, use_threads=False)
     return pairs.aggregate([("n", "sum")]).rename_columns([*pair, "n_signatures"])
 
 
@@ -114,7 +114,7 @@ def _meetings(
     """Every two holders of each uncommon signature, and each holder of a common one with itself."""
     held = np.empty((2, 0), np.int64)
     for batch in parcels:
-        arrived = np.stack([_unpacked(batch["signatures"]), _unpacked(batch["holders"])])
+        arrived = np.stack([_unpacked(batch, "signatures"), _unpacked(batch, "holders")])
         is_marked = arrived[0] == _COMMON
         held = _distinct_in_order(np.hstack([held, arrived[:, ~is_marked]]))
         is_extra = _is_extra(held[0], max_holders)
