@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructField, StructType
 
 from hoopmart.llm.arrays import (
@@ -28,7 +29,7 @@ from hoopmart.llm.arrays import (
     returns_memory,
     text_runs,
 )
-from hoopmart.llm.documents import unused_name, with_derived
+from hoopmart.llm.documents import with_derived
 from hoopmart.llm.piece_lattice import segment_words
 from hoopmart.llm.piece_model import SPACE_MARK, PieceModel
 from hoopmart.session import shuffle_partitions
@@ -54,14 +55,15 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> D
     stay, whatever their ids. Tasks hold one block of about `block_bytes` of text at a time.
     """
     partitions = shuffle_partitions(docs.sparkSession)
-    rows = docs.drop("ids").withColumn("text", readable("text"))
+    others = F.struct("*").dropFields("text").alias("others")
+    rows = docs.drop("ids").select(others, readable("text").alias("text"))
     total_bytes = rows.select(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     n_blocks = max(total_bytes // block_bytes + 1, partitions)
     splitter = _Splitter(model.normalizer(), pa.array(model.surfaces), *model.adjacency())
 
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
+    block = F.pmod(F.xxhash64("others.doc_id", "text"), F.lit(n_blocks)).cast("int")
     blocks = (
-        rows.select("*", block.alias(unused_name(rows, "block")))
+        rows.withColumn("block", block)
         .mapInArrow(lambda batches: map(_pack, batches), "block int, rows binary")
         .repartitionById(n_blocks, "block")
     )
@@ -81,12 +83,18 @@ def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> D
         .selectExpr("explode(blocks) AS block", "ids")
         .repartitionById(n_blocks, "block")
     )
-    encoded = StructType([*rows.drop("text").schema, StructField("ids", narrow_ids)])
+    encoded = StructType([rows.schema["others"], StructField("ids", narrow_ids)])
+    # Times reach a task in the session's zone, and have to leave it in UTC.
+    as_declared = to_arrow_schema(encoded)
+
+    def spell_out(packed: pa.Table, answered: pa.Table) -> pa.Table:
+        return splitter.spell_out(packed, answered).cast(as_declared)
+
     return (
         blocks.groupBy("block")
         .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda packed, answered: splitter.spell_out(packed, answered), encoded)
-        .withColumn("ids", F.col("ids").cast("array<int>"))
+        .applyInArrow(spell_out, encoded)
+        .select("others.*", F.col("ids").cast("array<int>"))
     )
 
 
@@ -113,9 +121,9 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 @returns_memory
 def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Compress the rows of each block, which the last column names, into one value."""
+    """Compress the rows of each block into one value."""
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
-    blocks, rows = batch.columns[-1].to_numpy(), batch.remove_column(batch.num_columns - 1)
+    blocks, rows = batch["block"].to_numpy(), batch.drop_columns("block")
     order = np.argsort(blocks)
     starts, _ = equal_runs(blocks[order])
 

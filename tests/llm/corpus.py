@@ -14,8 +14,8 @@ SYLLABLES = {
 }
 # Names that the operators give to columns of their own, in results or on the way there.
 CLASHING = (
-    "block copy copy_ count digest document finding key line other position rank root rows seed "
-    "shingles size value word words"
+    "block copy copy_ count digest document finding key line other others position rank root rows "
+    "seed shingles size value word words"
 ).split()
 
 

@@ -75,7 +75,7 @@ def test_a_model_that_normalises_more_than_spaces_is_followed(spark, piece_model
 
 def test_null_and_repeated_rows_and_other_columns_stay(spark, piece_model):
     docs = docs_of(spark, [(None, "the"), (1, None), (2, "the"), (2, "the"), (2, "of")])
-    encoded = encode(docs.selectExpr("*", "0 AS ids"), piece_model)
+    encoded = encode(docs.selectExpr("*", "0 AS ids", "now() AS `seen.at`"), piece_model)
     the, of = SentencePieceProcessor(model_proto=piece_model.serialized).encode(["the", "of"])
     expected = [(None, the), (1, []), (2, the), (2, the), (2, of)]
     assert sorted_values(encoded, "doc_id", "ids") == expected
