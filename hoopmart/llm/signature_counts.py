@@ -95,12 +95,17 @@ def _is_extra(ordered: np.ndarray, max_holders: int) -> np.ndarray:
 
 @returns_memory
 def _signed(texts: pa.Array, similarity: Similarity, n_buckets: int) -> pa.RecordBatch:
-    distinct, signed = texts.unique(), []
+    distinct, signed, digests = texts.unique(), [], []
     for run in text_runs(distinct):
         sets = shingle_sets(distinct[run], similarity.width)
         found, owners, _ = partenum_signatures(*sets, similarity.percent)
-        signed.append([found.view(np.int64) | 1, set_digests(*sets)[owners]])
-    signatures, holders = np.hstack(signed)
+        signed.append([found.view(np.int64) | 1, run.start + owners])
+        digests.append(set_digests(*sets))
+    # Texts that differ can have one set, which must not make its own signatures look common.
+    holder_of = np.concatenate(digests) & HOLDER_MASK
+    signatures, owners = np.hstack(signed)
+    is_first = np.isin(owners, np.unique(holder_of, return_index=True)[1], kind="table")
+    signatures, holders = signatures[is_first], holder_of[owners[is_first]]
     # The extra holders of a common signature go elsewhere, so that it overloads no bucket.
     order = np.argsort(signatures)
     signatures[order[_is_extra(signatures[order], similarity.max_holders)]] = _COMMON

@@ -91,5 +91,12 @@ def test_null_ids_repeated_rows_and_very_long_texts(spark):
     assert_clashes_survive(kept)
 
 
+def test_many_spellings_of_one_set_hide_no_near_copy(spark):
+    original = words(1, 150)
+    texts = [(" " * width).join(original) for width in range(1, 200)]
+    docs = docs_of(spark, enumerate([*texts, " ".join([*original, "more"])])).coalesce(1)
+    assert sorted_values(near_duplicate_groups(docs).select("component_id").distinct()) == [(0,)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_groups(docs_of(spark, [])).isEmpty()
