@@ -26,6 +26,8 @@ _REACH = max(FILTER_WIDTHS)
 _WORDS_PER_SLAB = 1 << 14
 _TEXTS_PER_STEP = 32
 _LEARNING_RATE = 0.01
+# The share of features that each step takes for unknown, as many are in new texts.
+_DROPOUT = 0.05
 _BLAME_ITERATIONS = 6
 # The number of harmless occurrences that every feature is credited with beforehand.
 _PRIOR_COUNT = 8
@@ -80,7 +82,8 @@ class TextCnn:
         optimisers = [_Adam(weights) for weights in dense]
         for _ in range(steps):
             batch = np.concatenate([random.choice(ids, _TEXTS_PER_STEP // 2) for ids in classes])
-            gradients = model._learn_embeddings([rows[text] for text in batch], labels[batch])
+            thinned = [rows[no] * (random.random(rows[no].shape) >= _DROPOUT) for no in batch]
+            gradients = model._learn_embeddings(thinned, labels[batch])
             for optimiser, gradient in zip(optimisers, gradients, strict=True):
                 optimiser.step(gradient)
         return model
