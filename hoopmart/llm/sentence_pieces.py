@@ -41,7 +41,7 @@ _SEPARATOR = "\u0100"
 # A word is segmented once for this many blocks, which bounds the list of those that asked for it.
 _BLOCKS_PER_WORD = 1024
 # A word grows some thirtyfold as edges, so the lattice gets more tasks than its input suggests.
-_LATTICE_TASKS_PER_PARTITION = 2
+_LATTICE_TASKS_PER_PARTITION = 5
 
 
 def encode(docs: DataFrame, model: PieceModel, block_bytes: int = 16 << 20) -> DataFrame:
