@@ -3,13 +3,21 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.skew import hot_key_tests, salted_join
+from hoopmart.session import shuffle_partitions
 from hoopmart.sources.scratch import materialized
 
+# About how many times larger a join's hash table is than the Parquet files that it is built from.
+_UNPACKING = 16
+# What a hash table spends on a row besides its values.
+_ENTRY_BYTES = 48
+_TASK_HASH_BYTES = 192 << 20
+
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
@@ -24,21 +32,30 @@ class Lookup:
     how: str = "left"
     may_be_hot: bool = field(default=True, kw_only=True)
 
+    @property
+    def only_filters(self) -> bool:
+        """Whether the lookup keeps or drops rows without adding columns."""
+        return self.how in ("left_semi", "left_anti")
+
+    @cached_property
+    def needed(self) -> DataFrame:
+        """The columns of the table that the join reads."""
+        return self.table.select(*self.on) if self.only_filters else self.table
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all inputs of `rows` together stay under `spark.sql.autoBroadcastJoinThreshold`.
+    """Whether a hash table of `rows` stays under `spark.sql.autoBroadcastJoinThreshold`.
 
-    This bounds any plan that only filters, aggregates and looks up. Spark's own estimate
-    multiplies the sizes of joined inputs, so it takes a small dimension for a huge one.
+    The size of the inputs decides if it is very small or over the threshold, which holds for any
+    plan that only filters, aggregates and looks up. In between the rows are counted, since a few
+    megabytes of Parquet can hold millions of them.
     """
-    session = rows.sparkSession._jsparkSession
-    room = session.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    for position in range(inputs.size()):
-        room -= int(str(inputs.apply(position).computeStats().sizeInBytes()))
-        if room < 0:
-            return False
-    return True
+    room, size = _broadcast_room(rows), _input_bytes(rows)
+    if size > room:
+        return False
+    if size * _UNPACKING <= room:
+        return True
+    return rows.count() * (_ENTRY_BYTES + rows._jdf.schema().defaultSize()) <= room
 
 
 def measured(rows: DataFrame) -> AbstractContextManager[DataFrame]:
@@ -46,7 +63,20 @@ def measured(rows: DataFrame) -> AbstractContextManager[DataFrame]:
 
     A few rows that come out of large tables then pass the size check of later lookups.
     """
-    return nullcontext(rows) if fits_broadcast(rows) else materialized(rows)
+    are_few = _input_bytes(rows) <= _broadcast_room(rows)
+    return nullcontext(rows) if are_few else materialized(rows)
+
+
+def sized_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str] | Column, how: str = "inner"
+) -> DataFrame:
+    """A plain join, which broadcasts `table` if it is checked to be small and else shuffles both.
+
+    Left to itself, Spark judges a table by its columns' share of the compressed files, and so
+    collects millions of keys on the driver.
+    """
+    side = F.broadcast(table) if fits_broadcast(table) else _shuffled(table, rows)
+    return rows.join(side, on, how)
 
 
 def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
@@ -59,20 +89,20 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
 
     `keys_like` is a cheaper DataFrame with the same keys, in which to search for the hot ones.
     """
-    large = [step for step in lookups if not fits_broadcast(step.table)]
-    are_few = bool(large) and fits_broadcast(rows)
+    large = [step for step in lookups if not fits_broadcast(step.needed)]
+    wanted = sorted({column for step in large for column in step.on})
+    are_few = bool(large) and fits_broadcast(rows.select(*wanted))
     keys = [tuple(step.on) for step in large if step.may_be_hot and not are_few]
     tests = hot_key_tests(rows if keys_like is None else keys_like, keys) if keys else []
     is_hot = dict(zip(keys, tests, strict=True))
 
     joined = rows
     for step in lookups:
-        table, on = step.table, list(step.on)
+        table, on = step.needed, list(step.on)
         if step in large:
             if are_few:
                 table = _among(table, rows, on)
-            if step.how in ("left_semi", "left_anti"):
-                table = table.select(*on).distinct()
+            table = _shuffled(table.distinct() if step.only_filters else table, rows)
             joined = salted_join(joined, table, on, step.how, is_hot.get(tuple(on)))
         elif step.how == "left_semi":
             joined = _among(joined, table, on)
@@ -85,3 +115,21 @@ def _among(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
     """A broadcast semi-join, written as a filter because only a filter is pushed down to a scan."""
     keys = few.selectExpr(*(f"{column} AS wanted_{column}" for column in on))
     return rows.where(F.struct(*on).isin(F.broadcast(keys)))
+
+
+def _shuffled(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Hashing the table spares sorting `rows`, but can't spill, so a task's share must be small."""
+    room = _TASK_HASH_BYTES * shuffle_partitions(rows.sparkSession) // _UNPACKING
+    is_hashed = _input_bytes(table) <= min(room, _input_bytes(rows))
+    return table.hint("shuffle_hash" if is_hashed else "merge")
+
+
+def _broadcast_room(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of all inputs together. Spark's own estimate multiplies those that are joined."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(number).computeStats().sizeInBytes() for number in range(inputs.size()))
+    return sum(int(str(size)) for size in sizes)

@@ -9,16 +9,18 @@ is always a single scan. No data file is overwritten or removed, and writers hol
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import fits_broadcast, sized_join
 from hoopmart.session import in_background, run_together
 from hoopmart.sources.files import FileSystem, no_rows, read_parquet, write_parquet
 from hoopmart.sources.pointer import Partitions, Pointer, PointerFolder
+from hoopmart.sources.scratch import materialized
 from hoopmart.sources.table import Among, Table, is_among, values_of
 
 log = logging.getLogger(__name__)
@@ -190,16 +192,23 @@ class Transaction(Snapshot):
         self, table: Table, keys: DataFrame, among: Among
     ) -> tuple[Partitions, Partitions]:
         """The partitions that hold any of the keys, and the same rewritten without those."""
-        unwanted = keys.selectExpr(*(f"{column} AS old_{column}" for column in table.key))
+        if not (partitions := self.partitions(table, among)):
+            return {}, {}
+        renamed = [f"{column} AS old_{column}" for column in table.key]
         same_key = F.expr(" AND ".join(f"{column} <=> old_{column}" for column in table.key))
-        if touched := self.partitions(table, among):
-            replaced = self._scan(table, touched).join(unwanted, same_key, "left_semi")
+        stored, unwanted = self._scan(table, partitions), keys.selectExpr(*renamed)
+        replaced = sized_join(stored, unwanted, same_key, "left_semi")
+        with ExitStack() as scratch:
+            if not fits_broadcast(unwanted):
+                # Of many keys only a few may be stored, and then whole rows need no shuffle by key.
+                located = replaced.select(*dict.fromkeys([*table.key, *table.layout]))
+                replaced = scratch.enter_context(materialized(located))
+                unwanted = replaced.selectExpr(*renamed)
             names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
-            touched = {name: touched[name] for name in names}
-        if not touched:
-            return {}, {}
-        others = self._scan(table, touched).join(unwanted, same_key, "left_anti")
-        return touched, self._store.write(table, others)
+            if not (touched := {name: partitions[name] for name in names}):
+                return {}, {}
+            others = sized_join(self._scan(table, touched), unwanted, same_key, "left_anti")
+            return touched, self._store.write(table, others)
 
     def _new_notes(self) -> dict[str, Any]:
         return {key: note for key, note in self.notes.items() if self._base.notes.get(key) != note}

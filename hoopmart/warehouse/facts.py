@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.times import month_of, time_key
-from hoopmart.operators.joins import Lookup, lookup, measured
+from hoopmart.operators.joins import Lookup, lookup, measured, sized_join
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import SourceTable
@@ -140,7 +140,7 @@ class ChangedKeys:
         credited = lookup(in_months, Lookup(slots, ["match_id", "slot"], "left_semi"))
         unlinked = unlinked_facts(snapshot, fact, self.keys.where("table_name = 'player'"))
         deferred = snapshot.read(fact.pending).select("id")
-        return union_all([credited, unlinked]).join(deferred, "id", "left_anti")
+        return sized_join(union_all([credited, unlinked]), deferred, "id", "left_anti")
 
 
 def changed_keys(rows: Mapping[SourceTable, DataFrame]) -> DataFrame:

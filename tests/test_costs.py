@@ -24,9 +24,18 @@ MINUTES_PER_ERA = 40 * 24 * 60
 TWENTY_DAYS = 20 * 24 * 60
 
 
+def broadcast_counters(plan):
+    """The ids of the metrics that count the rows of a plan's broadcasts."""
+    if plan["nodeName"] == "BroadcastExchange":
+        counts = (one for one in plan["metrics"] if one["name"] == "number of output rows")
+        yield from (one["accumulatorId"] for one in counts)
+    for child in plan["children"]:
+        yield from broadcast_counters(child)
+
+
 @contextmanager
 def counted_rows(spark, folder):
-    """The rows that the block's tasks have `read` from files and `shuffled`, from an event log."""
+    """The rows that the block has `read`, `shuffled` and `broadcast`, from an event log."""
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -43,7 +52,12 @@ def counted_rows(spark, folder):
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(recorder)
         recorder.stop()
+    counters = set()
     for event in map(json.loads, (folder / "events").read_text().splitlines()):
+        if plan := event.get("sparkPlanInfo"):
+            counters.update(broadcast_counters(plan))
+        updates = event.get("accumUpdates", ())
+        totals["broadcast"] += sum(count for counter, count in updates if counter in counters)
         if metrics := event.get("Task Metrics"):
             totals["read"] += metrics["Input Metrics"]["Records Read"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
