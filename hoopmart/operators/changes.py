@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import Lookup, lookup
-from hoopmart.operators.rows import latest_by, struct_of
+from hoopmart.operators.rows import latest_by, struct_of, union_of_shuffled
 
 # The operation codes of the change feed.
 DELETE = 1
@@ -58,6 +58,10 @@ def apply_changes(snapshot: DataFrame, changes: DataFrame, key: Sequence[str]) -
     net = net_changes(changes.selectExpr(*POSITION, "op", *snapshot.columns), key)
     flags = net.selectExpr(*key, "op IS NOT NULL AS is_changed", "is_deleted")
     kept = lookup(snapshot, Lookup(flags, key, may_be_hot=False)).where("is_changed IS NOT TRUE")
-    return kept.selectExpr(
+    unchanged = kept.selectExpr(
         *snapshot.columns, "false AS is_changed", "is_deleted IS TRUE AS is_deleted"
-    ).union(net.where("op IS NOT NULL").selectExpr(*snapshot.columns, "true", "is_deleted"))
+    )
+    changed = net.where("op IS NOT NULL").selectExpr(
+        *snapshot.columns, "true AS is_changed", "is_deleted"
+    )
+    return union_of_shuffled(unchanged, changed)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.times import timestamp
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.keys import fill_surrogate_keys
-from hoopmart.operators.rows import differs
+from hoopmart.operators.rows import differs, union_of_shuffled
 
 
 def with_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,4 +83,4 @@ def accumulate(
         for column in stored.columns
         if column not in key
     )
-    return lookup(stored, touched).unionByName(increments).groupBy(*key).agg(*totals)
+    return union_of_shuffled(lookup(stored, touched), increments).groupBy(*key).agg(*totals)

@@ -12,6 +12,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_of_shuffled(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """Stack two DataFrames that may both have been shuffled by one key.
+
+    Spark 4.1 skips the next shuffle by that key, yet may run the stack with the partitions of both
+    sides, on which a join fails. Dealing the smaller side out anew makes it plan that shuffle.
+    """
+    return rows.unionByName(few.hint("rebalance"))
+
+
 def struct_of(columns: Iterable[str]) -> str:
     """SQL for a struct of the columns. Structs compare field by field, with nulls equal."""
     return f"struct({', '.join(columns)})"

@@ -4,13 +4,16 @@ from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.functions.times import Moment, timestamp, to_datetime
+from hoopmart.operators.joins import sized_join
 from hoopmart.operators.rows import row_counts, struct_of, union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import MATCH, PERIOD, PLAYER, TEAM, VENUE, SourceTable
 from hoopmart.sources.scoreboard import Scoreboard
+from hoopmart.sources.scratch import Keep, scratch_space
 from hoopmart.sources.store import Snapshot, Store, Transaction
 from hoopmart.sources.table import Table
 from hoopmart.warehouse import dimensions
@@ -28,6 +31,7 @@ from hoopmart.warehouse.tables import (
 )
 
 _VALUES = {"match_id": "bigint", "player_id": "bigint", "period_id": "bigint", "measure": "int"}
+_Rows = Mapping[SourceTable, DataFrame]
 
 REPAIRS = Table("repairs", {"run_at": "timestamp_ntz", "table_name": "string", "repairs": "bigint"})
 REPAIRED_FACTS = Table(
@@ -50,7 +54,9 @@ def repair(
 
     def apply(transaction: Transaction) -> dict[str, int]:
         transaction.create(*ALL_TABLES)
-        repaired = _repair_dimensions(transaction, source, to_datetime(run_at), deletes)
+        with scratch_space(transaction.spark) as keep:
+            live = _read_dimensions(transaction.spark, source, keep)
+            repaired = _repair_dimensions(transaction, live, to_datetime(run_at), deletes)
         differences = union_all(_differences(transaction, source, fact, deletes) for fact in FACTS)
         noted = transaction.append(REPAIRED_FACTS, differences.selectExpr("*", stamp))
         facts = {
@@ -68,15 +74,27 @@ def repair(
     return warehouse.update(apply)
 
 
+def _read_dimensions(spark: SparkSession, source: Scoreboard, keep: Keep) -> _Rows:
+    """Read each table once, so that all merges see the same rows of a source that moves on."""
+
+    def read(table: SourceTable) -> DataFrame:
+        return keep(source.read(table).select(*table.fields))
+
+    tables = (VENUE, TEAM, PLAYER, MATCH, PERIOD)
+    copies = run_together(spark, *(partial(read, table) for table in tables))
+    return dict(zip(tables, copies, strict=True))
+
+
 def _repair_dimensions(
-    transaction: Transaction, source: Scoreboard, run_at: datetime, deletes: DeletePolicy
-) -> Mapping[SourceTable, DataFrame]:
+    transaction: Transaction, live: _Rows, run_at: datetime, deletes: DeletePolicy
+) -> _Rows:
     """Merge the whole source, and return the rows that this changed."""
     merge = partial(dimensions.merge_dimension, transaction, as_of=run_at, whole_rows=True)
-    live_venues, live_teams = source.read(VENUE), source.read(TEAM)
+    live_venues, live_teams = live[VENUE], live[TEAM]
     # Teams and venues that have vanished still name the matches and players that point at them.
-    lost_venues = dimensions.current_venues(transaction).join(live_venues, "venue_id", "left_anti")
-    lost_teams = transaction.read(DIM_TEAM).join(live_teams, "team_id", "left_anti")
+    stored_venues = dimensions.current_venues(transaction)
+    lost_venues = sized_join(stored_venues, live_venues, "venue_id", "left_anti")
+    lost_teams = sized_join(transaction.read(DIM_TEAM), live_teams, "team_id", "left_anti")
     venues = union_all([live_venues, lost_venues]).select("venue_id", "venue_name")
     names = union_all([live_teams, lost_teams]).select("team_id", "team_name")
 
@@ -84,9 +102,11 @@ def _repair_dimensions(
     if deletes.honours(TEAM):
         inactive = lost_teams.selectExpr("team_id", "team_name", "city", "code", "false AS active")
         teams = union_all([teams, inactive])
-    players = dimensions.conform_players(source.read(PLAYER), names, require_team=True)
-    scheduled = source.read(MATCH).where("starts_at IS NOT NULL")
-    periods = source.read(PERIOD).select(*PERIOD.fields).subtract(transaction.read(PERIODS))
+    players = dimensions.conform_players(live[PLAYER], names, require_team=True)
+    scheduled = live[MATCH].where("starts_at IS NOT NULL")
+    period = struct_of(PERIOD.fields)
+    known = transaction.read(PERIODS).selectExpr(f"{period} AS known")
+    periods = sized_join(live[PERIOD], known, F.expr(f"{period} = known"), "left_anti").distinct()
     writers = {
         VENUE: partial(dimensions.merge_venues, transaction, live_venues, latest=live_venues),
         TEAM: partial(merge, DIM_TEAM, teams),

@@ -1,6 +1,7 @@
 """The general operators against plain Spark and Python, with a third of the rows on one key."""
 
 import random
+import re
 from datetime import datetime
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoopmart.operators.audit import stamp_changes
-from hoopmart.operators.changes import AFTER_UPDATE, INSERT
+from hoopmart.operators.changes import AFTER_UPDATE, INSERT, apply_changes
 from hoopmart.operators.graph import blend_with_neighbours, connected_components
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.keys import fill_surrogate_keys
@@ -72,6 +73,18 @@ def test_few_rows_filter_a_large_table_before_it_is_shuffled(skewed, labels, con
     assert_same_rows(joined, labels.join(table, "key", "left"))
 
 
+def test_a_large_changed_snapshot_can_be_joined_by_its_key(spark, labels, as_if_large, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    columns = ("binary('a') AS lsn", "int(id) AS seq", f"{INSERT} AS op", "id AS key")
+    changes = materialize(spark.range(800, 1000).selectExpr(*columns, "'new' AS label"))
+    live = apply_changes(labels, changes.where("key IS NOT NULL"), ["key"]).where("NOT is_deleted")
+    wanted = materialize(spark.range(2000).selectExpr("id AS key"))
+    joined = wanted.join(live.select("key", "label"), "key", "left")
+    expected = dict.fromkeys(range(2000)) | {key: str(key) for key in range(1, 800, 2)}
+    assert dict(joined.collect()) == expected | dict.fromkeys(range(800, 1000), "new")
+    assert re.search(r"Exchange .*\n.*Union", plan_of(joined))
+
+
 def test_scans_over_sliced_groups_equal_window_functions(skewed):
     groups = OrderedGroups.of(skewed, ["key"], ["id"])
     largest_slice = groups.sliced.groupBy("slice_no").count().selectExpr("max(count)").first()[0]
