@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.times import Moment, timestamp, to_datetime, within
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.joins import Lookup, lookup, sized_join
 from hoopmart.operators.rows import union_all
 from hoopmart.sources.store import Snapshot
 from hoopmart.warehouse.facts import months_of
@@ -98,10 +98,10 @@ def top_scorers(star: Star) -> DataFrame:
         scores = scores.selectExpr("*", "string(NULL) AS season")
     else:
         scores = star.join(scores, seasons, "match_sk", "left")
+    totals = scores.groupBy("season", "player_sk").agg(F.expr("sum(measure) AS total_points"))
+    names = star.players.select("player_sk", "player_id", "first_name", "last_name")
     return (
-        scores.groupBy("season", "player_sk")
-        .agg(F.expr("sum(measure) AS total_points"))
-        .join(star.players, "player_sk")
+        sized_join(totals, names, "player_sk")
         .selectExpr("season", "player_id", "first_name", "last_name", "total_points")
         .orderBy(F.asc_nulls_last("season"), F.desc("total_points"), "player_id")
     )
@@ -113,13 +113,15 @@ def recent_team_fouls(star: Star, today: Moment, days: int = RECENT_FOUL_DAYS) -
     Only the months from then on are read from the facts.
     """
     first_day = to_datetime(today).date() - timedelta(days=days)
-    return (
+    entries = (
         star.subtotals(FOULS)
         .where(f"event_month >= DATE '{first_day.replace(day=1)}'")
         .where(f"event_ts >= {timestamp(first_day)}")
         .groupBy("team_sk")
         .agg(F.expr("sum(entries) AS entries"))
-        .join(star.teams, "team_sk")
+    )
+    return (
+        sized_join(entries, star.teams.select("team_sk", "team_name"), "team_sk")
         .groupBy("team_name")
         .agg(F.expr(f"sum(entries) AS fouls_{days}d"))
         .orderBy(F.desc(f"fouls_{days}d"), "team_name")
@@ -218,4 +220,4 @@ def _points_of(side: str, scorer_name: str = "team_name") -> str:
 def _side_points(matches: DataFrame, named_points: DataFrame, how: str) -> DataFrame:
     """Add `home_points` and `away_points`, which go to whichever side bears the scorer's name."""
     totals = (F.expr(f"{_points_of(side)} AS {side}_points") for side in ("home", "away"))
-    return matches.join(named_points, "match_sk", how).groupBy(*matches.columns).agg(*totals)
+    return sized_join(matches, named_points, "match_sk", how).groupBy(*matches.columns).agg(*totals)

@@ -1,8 +1,11 @@
 """What jobs collect on the driver when their tables are small as files but large in memory."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.plans import reports
 from hoopmart.sources.scratch import materialize
 from hoopmart.sources.table import Table
 from tests.support.compare import plan_of
@@ -43,3 +46,16 @@ def test_a_large_upsert_broadcasts_only_a_few_replaced_keys(
     assert rows["broadcast"] == broadcast
     amounts = store.read(AMOUNTS).groupBy("amount").count()
     assert dict(amounts.collect()) == {1: ROWS - replaced, 2: ROWS}
+
+
+def test_the_top_scorers_of_many_players_need_no_broadcast(spark):
+    scores = numbered(spark, 0, "id AS player_sk", "2 AS measure")
+    names = ("player_sk AS player_id", "'Ana' AS first_name", "'Paz' AS last_name")
+    star = SimpleNamespace(
+        facts=lambda fact: scores,
+        players=scores.selectExpr("player_sk", *names),
+        matches=spark.sql("SELECT 1L AS match_sk, string(NULL) AS season"),
+    )
+    scorers = reports.top_scorers(star)
+    assert [row.player_id for row in scorers.collect()] == list(range(ROWS))
+    assert "Broadcast" not in plan_of(scorers)
