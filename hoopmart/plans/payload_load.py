@@ -45,7 +45,9 @@ def load_payloads(payloads: DataFrame, warehouse: Store, run_at: Moment) -> None
             lambda: keep(mapping.conform_match_payloads(payloads)),
             lambda: keep(typed_facts(payloads)),
         )
-        sent = _newest_rows(*conformed)
+        newest = _newest_rows(*conformed)
+        kept = run_together(warehouse.spark, *(partial(keep, rows) for rows in newest.values()))
+        sent = dict(zip(newest, kept, strict=True))
         unsound = union_all(conformed).where("status <> 'ok'")
 
         def apply(transaction: Transaction) -> None:
@@ -63,11 +65,9 @@ def load_payloads(payloads: DataFrame, warehouse: Store, run_at: Moment) -> None
 
 def typed_facts(payloads: DataFrame) -> DataFrame:
     """Conformed facts with their `own_ts` in UTC. One whose measure exceeds 32 bits is rejected."""
-    times = mapping.times_in_utc(payloads).selectExpr("payload_id", "utc_ts AS own_ts")
     status = "IF(status = 'ok' AND measure IS NULL, 'rejected', status)"
     return (
-        mapping.conform_fact_payloads(payloads)
-        .join(times, "payload_id")
+        mapping.conform_fact_payloads(payloads, with_time=True)
         .withColumn("measure", F.expr("try_cast(measure AS int)"))
         .withColumn("status", F.expr(status))
     )

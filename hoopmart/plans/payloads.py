@@ -81,16 +81,21 @@ def conform_match_payloads(payloads: DataFrame, columns: Spellings = MATCH_COLUM
     spellings = {**columns, "starts_at": TIME_KEYS}
     values = {column: first_filled("fields", keys) for column, keys in spellings.items()}
     typed = {column: as_integer(column, "drop") for column in columns}
-    typed["starts_at"] = f"convert_timezone(zone, 'UTC', {as_local_time('starts_at')})"
+    typed["starts_at"] = _in_utc("starts_at")
     return _conform(_parse_with_zone(payloads, ["match"]), values, typed, ["match_id", "starts_at"])
 
 
 def conform_fact_payloads(
-    payloads: DataFrame, measures: Spellings = FACT_MEASURES, columns: Spellings = FACT_COLUMNS
+    payloads: DataFrame,
+    measures: Spellings = FACT_MEASURES,
+    columns: Spellings = FACT_COLUMNS,
+    *,
+    with_time: bool = False,
 ) -> DataFrame:
     """Typed scores and fouls, each with its `status` and its original `payload`.
 
     A bad number becomes null. A payload is 'rejected' without an id, a match or a measure.
+    `with_time` adds its `own_ts` in UTC, which is null without a real time in a known zone.
     """
     defaults = (
         f"""WHEN table_name = '{table}'
@@ -106,7 +111,10 @@ def conform_fact_payloads(
                             ELSE {_by_table(measures)} END""",
     }
     typed = {column: as_integer(column, "nearest") for column in values}
-    return _conform(_parse(payloads, list(measures)), values, typed, ["id", "match_id", "measure"])
+    if with_time:
+        values["own_ts"], typed["own_ts"] = first_filled("fields", TIME_KEYS), _in_utc("own_ts")
+    parse = _parse_with_zone if with_time else _parse
+    return _conform(parse(payloads, list(measures)), values, typed, ["id", "match_id", "measure"])
 
 
 def times_in_utc(payloads: DataFrame) -> DataFrame:
@@ -157,6 +165,10 @@ def _parse_with_zone(payloads: DataFrame, tables: Sequence[str]) -> DataFrame:
     return _parse(payloads, tables, f"{zone} AS zone")
 
 
+def _in_utc(value: str) -> str:
+    return f"convert_timezone(zone, 'UTC', {as_local_time(value)})"
+
+
 def _by_table(spellings: Spellings) -> str:
     cases = (
         f"WHEN '{table}' THEN {first_filled('fields', keys)}" for table, keys in spellings.items()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.times import Moment, whole_second
+from hoopmart.operators.joins import sized_join
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.plans.extract import DEFAULT_LOOKBACK_DAYS, Extract, LoadMode, LoadWindow, audit_scan
 from hoopmart.plans.load import run_load
@@ -14,7 +15,7 @@ from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.store import Snapshot
 from hoopmart.warehouse.control import Checkpoints, adopt_control_log, latest_checkpoints
 from hoopmart.warehouse.dimensions import calendar_rows
-from hoopmart.warehouse.facts import current_facts, current_plays
+from hoopmart.warehouse.facts import current_facts
 from hoopmart.warehouse.plays import as_plays
 from hoopmart.warehouse.tables import DIMENSION_TABLES, FACTS, FOULS, SCORES, Fact
 
@@ -68,25 +69,25 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     adopt_control_log(warehouse, source.control_log())
     if watermark := Checkpoints.of_warehouse(warehouse.snapshot()).watermark:
         run_load(source, warehouse, watermark, LoadMode.SEED)
-    seeded = current_plays(warehouse.snapshot())
-    earlier = seeded.selectExpr("kind", "id", "status AS earlier_status")
-
+    seeded = warehouse.snapshot()
     extract = Extract(source, run_load(source, warehouse, SNAPSHOT_AT).window)
-    taken = union_all(as_plays(extract.taken(fact.source), fact) for fact in FACTS)
-    return (
-        current_plays(warehouse.snapshot())
-        .join(taken.selectExpr("kind", "id", "true AS is_taken"), ["kind", "id"], "left")
-        .join(earlier, ["kind", "id"], "left")
-        .selectExpr(
-            "kind",
-            "id",
-            "match_id",
-            "measure",
-            "team_id",
-            "is_taken IS TRUE AS in_window",
-            "status",
-            "earlier_status",
-        )
+
+    def trace(fact: Fact) -> DataFrame:
+        """Within one kind all joins are on the id, so they share one shuffle of the facts."""
+        taken = extract.taken(fact.source).selectExpr("id", "true AS is_taken")
+        earlier = current_facts(seeded, fact).selectExpr("id", "status AS earlier_status")
+        now = as_plays(current_facts(warehouse.snapshot(), fact), fact, "team_id", "status")
+        return sized_join(sized_join(now, taken, "id", "left"), earlier, "id", "left")
+
+    return union_all(map(trace, FACTS)).selectExpr(
+        "kind",
+        "id",
+        "match_id",
+        "measure",
+        "team_id",
+        "is_taken IS TRUE AS in_window",
+        "status",
+        "earlier_status",
     )
 
 

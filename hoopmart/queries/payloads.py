@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.joins import Lookup, lookup, sized_join
 from hoopmart.operators.rows import union_all
 from hoopmart.plans import payloads
 from hoopmart.plans.payload_load import load_payloads, typed_facts
 from hoopmart.queries.inputs import FEED_ENDS_AT, loaded_warehouse, new_store
 from hoopmart.sources.scoreboard import ScoreboardFolder
+from hoopmart.sources.scratch import materialize, materialized
 from hoopmart.warehouse.facts import current_facts
 from hoopmart.warehouse.plays import as_plays
-from hoopmart.warehouse.tables import DIM_TEAM, FACTS
+from hoopmart.warehouse.tables import DIM_TEAM, FACTS, Fact
 
 _PARSED = """
 WITH parsed AS (
@@ -122,10 +123,17 @@ def warehouse_payload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load_payloads(sent, warehouse, FEED_ENDS_AT)
     stored = warehouse.snapshot()
     resolved = ("team_id", "period_no", "player_sk", "event_ts", "status")
-    facts = union_all(as_plays(current_facts(stored, fact), fact, *resolved) for fact in FACTS)
-    ids = typed_facts(sent).where("status = 'ok'").selectExpr("table_name AS kind", "id")
     names = Lookup(stored.read(DIM_TEAM).select("team_id", "team_name"), ["team_id"])
-    return lookup(facts.join(ids, ["kind", "id"], "left_semi"), names).selectExpr(
+
+    def brought(fact: Fact, typed: DataFrame) -> DataFrame:
+        ids = typed.where(f"status = 'ok' AND table_name = '{fact.kind}'").select("id")
+        plays = as_plays(current_facts(stored, fact), fact, *resolved)
+        return sized_join(plays, ids, "id", "left_semi")
+
+    # Unless the status is stored first, a filter on it parses a payload anew for every field.
+    with materialized(typed_facts(sent).select("table_name", "id", "status")) as typed:
+        facts = materialize(union_all(brought(fact, typed) for fact in FACTS))
+    return lookup(facts, names).selectExpr(
         "kind",
         "id",
         "match_id",

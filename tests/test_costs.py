@@ -8,8 +8,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from hoopmart.operators.changes import AFTER_UPDATE, INSERT
+from hoopmart.operators.rows import union_all
 from hoopmart.plans.load import run_load
+from hoopmart.plans.payload_load import typed_facts
+from hoopmart.plans.payloads import times_in_utc
 from hoopmart.sources.catalog import MATCH, PERIOD, SCORE, TEAM
+from hoopmart.sources.files import no_rows
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.store import Store
 from hoopmart.sources.table import IDS_PER_RANGE
@@ -17,6 +21,9 @@ from hoopmart.streaming.early_facts import EarlyFactGate
 from hoopmart.streaming.live_scorers import LiveScorers
 from hoopmart.streaming.live_scores import LiveScores
 from hoopmart.streaming.replicator import Replicator
+from hoopmart.warehouse.facts import current_facts
+from hoopmart.warehouse.tables import SCORES
+from tests.support.compare import plan_of, sorted_values
 from tests.support.league import LOADED_AT, ROWS, source_rows
 from tests.support.tables import batch_of, change, write_export
 
@@ -61,6 +68,7 @@ def counted_rows(spark, folder):
         if metrics := event.get("Task Metrics"):
             totals["read"] += metrics["Input Metrics"]["Records Read"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def era(number):
@@ -101,3 +109,28 @@ def test_a_full_load_shuffles_the_facts_at_most_three_times(spark, store, tmp_pa
     with counted_rows(spark, tmp_path / "log") as rows:
         run_load(source, store, LOADED_AT)
     assert 30_000 <= rows["shuffled"] < 3.1 * 30_000
+
+
+def test_fact_payloads_are_parsed_once_for_their_values_and_their_time(spark, messy_dir):
+    sent = ScoreboardFolder(spark, messy_dir).payloads()
+    typed = typed_facts(sent)
+    assert plan_of(typed).count("from_json") == 1
+    times = times_in_utc(sent.where("table_name <> 'match'"))
+    assert sorted_values(typed, "payload_id", "own_ts") == sorted_values(
+        times, "payload_id", "utc_ts"
+    )
+
+
+def test_joining_the_current_facts_by_id_shuffles_them_once(spark, store, tmp_path, as_if_large):
+    def scores(count):
+        rows = spark.range(count).selectExpr("id", "DATE '2025-01-01' AS match_month")
+        dated = rows.selectExpr("*", "match_month AS event_month")
+        return union_all([dated, no_rows(spark, SCORES.pending.columns)])
+
+    with store.transaction() as transaction:
+        transaction.append(SCORES.loaded, scores(10_000))
+        transaction.append(SCORES.pending, scores(1))
+    with counted_rows(spark, tmp_path / "log") as rows:
+        joined = current_facts(store.snapshot(), SCORES).join(spark.range(2), "id")
+        assert sorted_values(joined, "id", "status") == [(0, "pending"), (1, "loaded")]
+    assert rows["shuffled"] < 1.1 * 10_000
