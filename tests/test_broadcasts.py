@@ -4,11 +4,17 @@ from types import SimpleNamespace
 
 import pytest
 
+from hoopmart.operators.changes import INSERT
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.plans import reports
+from hoopmart.queries.faults import FaultyStore
+from hoopmart.sources.catalog import PLAYER, SCORE
 from hoopmart.sources.scratch import materialize
 from hoopmart.sources.table import Table
+from hoopmart.streaming.replicator import Replicator
+from hoopmart.warehouse.tables import DIM_PLAYER, HELD_CHANGES, SCORES
 from tests.support.compare import plan_of
+from tests.support.tables import batch_of, change
 from tests.test_costs import counted_rows
 
 ROWS = 20_000
@@ -59,3 +65,14 @@ def test_the_top_scorers_of_many_players_need_no_broadcast(spark):
     scorers = reports.top_scorers(star)
     assert [row.player_id for row in scorers.collect()] == list(range(ROWS))
     assert "Broadcast" not in plan_of(scorers)
+
+
+def test_a_large_pass_with_a_failing_table_keeps_its_keys_on_the_executors(spark, league, tmp_path):
+    scores = (change(no, INSERT, SCORE, 100 + no, 1, 100, 1, 2) for no in range(ROWS))
+    player = change(ROWS, INSERT, PLAYER, 102, "Eva", *[None] * 5, 10)
+    batch = batch_of(spark, player, *scores)
+    with counted_rows(spark, tmp_path / "log") as rows:
+        Replicator(FaultyStore(league.warehouse, DIM_PLAYER)).apply(batch)
+    assert league.warehouse.read(SCORES.loaded).where("id >= 100").count() == ROWS
+    assert league.warehouse.read(HELD_CHANGES[PLAYER]).count() == 1
+    assert rows["broadcast"] < ROWS / 10
