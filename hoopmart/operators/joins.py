@@ -17,6 +17,8 @@ _UNPACKING = 16
 # What a hash table spends on a row besides its values.
 _ENTRY_BYTES = 48
 _TASK_HASH_BYTES = 192 << 20
+# Rows are only worth sifting if they are this many times larger than the sieve that is broadcast.
+_SIEVE_PAYOFF = 8
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,7 +87,8 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
     * A table that is checked to be small is broadcast.
     * Otherwise, if `rows` are checked to be few, as in a micro-batch, their keys are broadcast to
       filter the table during its scan, so the table is not shuffled.
-    * Otherwise both sides are shuffled, with the rows of hot keys salted over all tasks.
+    * Otherwise both sides are shuffled, with the rows of hot keys salted over all tasks. A
+      semi-join first sifts out most of the rows that it would drop.
 
     `keys_like` is a cheaper DataFrame with the same keys, in which to search for the hot ones.
     """
@@ -102,6 +105,8 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
         if step in large:
             if are_few:
                 table = _among(table, rows, on)
+            elif step.how == "left_semi":
+                joined, _ = _sift(joined, table, on)
             table = _shuffled(table.distinct() if step.only_filters else table, rows)
             joined = salted_join(joined, table, on, step.how, is_hot.get(tuple(on)))
         elif step.how == "left_semi":
@@ -117,6 +122,26 @@ def _among(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.where(F.struct(*on).isin(F.broadcast(keys)))
 
 
+def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, part the rows that may have one of the `keys` from those that can't.
+
+    Each key sets two bits in a Bloom filter that stays small enough to broadcast, however many keys
+    there are. Where that doesn't pay, or the two sides would hash differently, all rows may match.
+    """
+    room = _broadcast_room(rows)
+    words = room // (_ENTRY_BYTES + 16)
+    pays = words > 0 and _input_bytes(rows) > max(_SIEVE_PAYOFF * room, 2 * _input_bytes(keys))
+    if not pays or rows.select(*on).dtypes != keys.select(*on).dtypes:
+        return rows, rows.where("false")
+    hashed = f"xxhash64({', '.join(on)})"
+    word = f"pmod({hashed}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (52, 58))
+    sieve = keys.groupBy(F.expr(f"{word} AS sieve_word")).agg(F.expr(f"bit_or({bits}) AS sieve"))
+    passes = F.expr(f"{word} = sieve_word AND (sieve | {bits}) = sieve")
+    doubtful = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return doubtful, rows.join(F.broadcast(sieve), passes, "left_anti")
+
+
 def _shuffled(table: DataFrame, rows: DataFrame) -> DataFrame:
     """Hashing the table spares sorting `rows`, but can't spill, so a task's share must be small."""
     room = _TASK_HASH_BYTES * shuffle_partitions(rows.sparkSession) // _UNPACKING

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.operators.joins import Lookup, lookup, sized_join
 from hoopmart.sources.store import Store
 
 # The report service's key format: a namespace, a colon, and the SHA-256 of the report's parameters
@@ -50,7 +50,7 @@ def invalidate_matches(store: Store, listing: DataFrame, closed: DataFrame) -> D
     """Store the keys of the closed matches as stale, and the listing without them."""
     keys = keys_of_closed_matches(closed)
     cached = listing.selectExpr("cache_key", "true AS was_cached").distinct()
-    stale = keys.join(cached, "cache_key", "left").fillna({"was_cached": False})
+    stale = sized_join(keys, cached, "cache_key", "left").fillna({"was_cached": False})
     surviving = lookup(listing, Lookup(keys, ["cache_key"], "left_anti"))
     return _store_outcome(store, stale, surviving)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopmart.operators.joins import sized_join
 from hoopmart.operators.rows import row_counts, union_all
 from hoopmart.plans import cache
 from hoopmart.plans.extract import LoadMode
@@ -145,21 +146,18 @@ def refresh_closed_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     Replicator(served.warehouse, **options).apply(source.changes())
 
     rosters = served.read("match_roster").groupBy("match_id").agg(F.expr("count(*) AS listed"))
-    return (
-        served.read("match_history")
-        .join(served.store.read(_STALE_KEYS), "match_id", "left")
-        .join(rosters, "match_id", "left")
-        .selectExpr(
-            "match_id",
-            "starts_at",
-            "home_team",
-            "away_team",
-            "home_points",
-            "away_points",
-            "was_cached IS NOT NULL AS is_closed",
-            "coalesce(listed, 0) AS roster_rows",
-            "was_cached IS TRUE AS key_dropped",
-        )
+    stale = served.store.read(_STALE_KEYS)
+    history = sized_join(served.read("match_history"), stale, "match_id", "left")
+    return sized_join(history, rosters, "match_id", "left").selectExpr(
+        "match_id",
+        "starts_at",
+        "home_team",
+        "away_team",
+        "home_points",
+        "away_points",
+        "was_cached IS NOT NULL AS is_closed",
+        "coalesce(listed, 0) AS roster_rows",
+        "was_cached IS TRUE AS key_dropped",
     )
 
 

@@ -7,6 +7,7 @@ import pytest
 from hoopmart.operators.changes import INSERT
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.plans import reports
+from hoopmart.plans.cache import invalidate_matches
 from hoopmart.queries.faults import FaultyStore
 from hoopmart.sources.catalog import PLAYER, SCORE
 from hoopmart.sources.scratch import materialize
@@ -76,3 +77,11 @@ def test_a_large_pass_with_a_failing_table_keeps_its_keys_on_the_executors(spark
     assert league.warehouse.read(SCORES.loaded).where("id >= 100").count() == ROWS
     assert league.warehouse.read(HELD_CHANGES[PLAYER]).count() == 1
     assert rows["broadcast"] < ROWS / 10
+
+
+def test_a_long_cache_listing_is_not_broadcast(spark, store, tmp_path):
+    listing = numbered(spark, 0, "string(id) AS cache_key")
+    with counted_rows(spark, tmp_path / "log") as rows:
+        stale = invalidate_matches(store, listing, spark.sql("SELECT 1L AS match_id"))
+    assert [row.was_cached for row in stale.collect()] == [False, False]
+    assert rows["broadcast"] < ROWS / 10
