@@ -81,6 +81,20 @@ def sized_join(
     return rows.join(side, on, how)
 
 
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the `keys`, null equal to null, and the other rows."""
+    wanted = keys.selectExpr(*(f"{column} AS wanted_{column}" for column in on))
+    same_key = F.expr(" AND ".join(f"{column} <=> wanted_{column}" for column in on))
+    if fits_broadcast(wanted):
+        side, (doubtful, ruled_out) = F.broadcast(wanted), (rows, rows.where("false"))
+    else:
+        side, (doubtful, ruled_out) = _shuffled(wanted, rows), _sift(rows, keys, on)
+    others = ruled_out.union(doubtful.join(side, same_key, "left_anti"))
+    return doubtful.join(side, same_key, "left_semi"), others
+
+
 def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
     """Join each lookup table to `rows`, which must hold all the join columns.
 

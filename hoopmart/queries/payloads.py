@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.operators.joins import Lookup, lookup, sized_join
+from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.operators.rows import union_all
 from hoopmart.plans import payloads
 from hoopmart.plans.payload_load import load_payloads, typed_facts
@@ -128,7 +128,7 @@ def warehouse_payload_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def brought(fact: Fact, typed: DataFrame) -> DataFrame:
         ids = typed.where(f"status = 'ok' AND table_name = '{fact.kind}'").select("id")
         plays = as_plays(current_facts(stored, fact), fact, *resolved)
-        return sized_join(plays, ids, "id", "left_semi")
+        return lookup(plays, Lookup(ids, ["id"], "left_semi", may_be_hot=False))
 
     # Unless the status is stored first, a filter on it parses a payload anew for every field.
     with materialized(typed_facts(sent).select("table_name", "id", "status")) as typed:

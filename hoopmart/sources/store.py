@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.operators.joins import fits_broadcast, sized_join
+from hoopmart.operators.joins import fits_broadcast, split_by_keys
 from hoopmart.session import in_background, run_together
 from hoopmart.sources.files import FileSystem, no_rows, read_parquet, write_parquet
 from hoopmart.sources.pointer import Partitions, Pointer, PointerFolder
@@ -194,20 +194,17 @@ class Transaction(Snapshot):
         """The partitions that hold any of the keys, and the same rewritten without those."""
         if not (partitions := self.partitions(table, among)):
             return {}, {}
-        renamed = [f"{column} AS old_{column}" for column in table.key]
-        same_key = F.expr(" AND ".join(f"{column} <=> old_{column}" for column in table.key))
-        stored, unwanted = self._scan(table, partitions), keys.selectExpr(*renamed)
-        replaced = sized_join(stored, unwanted, same_key, "left_semi")
+        unwanted = keys.select(*table.key)
+        replaced, _ = split_by_keys(self._scan(table, partitions), unwanted, table.key)
         with ExitStack() as scratch:
             if not fits_broadcast(unwanted):
                 # Of many keys only a few may be stored, and then whole rows need no shuffle by key.
                 located = replaced.select(*dict.fromkeys([*table.key, *table.layout]))
-                replaced = scratch.enter_context(materialized(located))
-                unwanted = replaced.selectExpr(*renamed)
+                unwanted = replaced = scratch.enter_context(materialized(located))
             names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
             if not (touched := {name: partitions[name] for name in names}):
                 return {}, {}
-            others = sized_join(self._scan(table, touched), unwanted, same_key, "left_anti")
+            _, others = split_by_keys(self._scan(table, touched), unwanted, table.key)
             return touched, self._store.write(table, others)
 
     def _new_notes(self) -> dict[str, Any]:

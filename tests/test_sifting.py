@@ -4,6 +4,7 @@ import pytest
 
 from hoopmart.operators.joins import Lookup, lookup
 from hoopmart.sources.scratch import materialize
+from hoopmart.sources.table import Table
 from tests.support.compare import sorted_values
 from tests.test_costs import counted_rows
 
@@ -27,3 +28,15 @@ def test_a_semi_join_shuffles_little_besides_its_matches(spark, tmp_path, key_ty
         found = sorted_values(lookup(stored, Lookup(keys, ["id"], "left_semi")))
     assert found == [(no,) for no in range(0, STORED, STEP)]
     assert rows["shuffled"] < shuffled_share * STORED
+
+
+def test_an_upsert_shuffles_the_rows_that_stay_only_to_write_them(spark, store, tmp_path):
+    amounts = Table("amounts", {"id": "bigint", "amount": "int"}, ["id"], range_by="id")
+    with store.transaction() as transaction:
+        transaction.append(amounts, every(spark, 1, "nullif(id, 0) AS id", "1 AS amount"))
+        batch = every(spark, STEP, "nullif(id, 0) AS id", "2 AS amount")
+        with counted_rows(spark, tmp_path / "log") as rows:
+            transaction.upsert(amounts, batch)
+    expected = [(no or None, 1 if no % STEP else 2) for no in range(STORED)]
+    assert sorted_values(store.read(amounts)) == expected
+    assert rows["shuffled"] < 1.3 * STORED
