@@ -3,9 +3,15 @@
 import pytest
 
 from hoopmart.operators.joins import Lookup, lookup
+from hoopmart.plans.load import run_load
+from hoopmart.sources.catalog import SCORE
+from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.scratch import materialize
 from hoopmart.sources.table import Table
+from hoopmart.warehouse.tables import SCORES
 from tests.support.compare import sorted_values
+from tests.support.league import LOADED_AT, REPLICATED_AT, ROWS, source_rows
+from tests.support.tables import write_export
 from tests.test_costs import counted_rows
 
 STORED = 60_000
@@ -40,3 +46,20 @@ def test_an_upsert_shuffles_the_rows_that_stay_only_to_write_them(spark, store,
     expected = [(no or None, 1 if no % STEP else 2) for no in range(STORED)]
     assert sorted_values(store.read(amounts)) == expected
     assert rows["shuffled"] < 1.3 * STORED
+
+
+def test_a_routine_load_shuffles_the_untouched_facts_once(spark, store, tmp_path):
+    def export(name, **correction):
+        tables = {f"src_{table.name}": source_rows(table) for table in ROWS}
+        score = source_rows(SCORE)[0]
+        tables["src_score"] = [
+            {**score, "id": no, **({} if no % STEP else correction)} for no in range(STORED)
+        ]
+        return ScoreboardFolder(spark, write_export(tmp_path / name, **tables))
+
+    run_load(export("first"), store, LOADED_AT)
+    with counted_rows(spark, tmp_path / "log") as rows:
+        run_load(export("second", points=3, updated_at=REPLICATED_AT), store, REPLICATED_AT)
+    expected = [(no, 2 if no % STEP else 3) for no in range(STORED)]
+    assert sorted_values(store.read(SCORES.loaded), "id", "points") == expected
+    assert rows["shuffled"] < 1.5 * STORED
