@@ -13,7 +13,7 @@ from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.operators.joins import fits_broadcast, split_by_keys
@@ -194,8 +194,9 @@ class Transaction(Snapshot):
         """The partitions that hold any of the keys, and the same rewritten without those."""
         if not (partitions := self.partitions(table, among)):
             return {}, {}
-        unwanted = keys.select(*table.key)
-        replaced, _ = split_by_keys(self._scan(table, partitions), unwanted, table.key)
+        # The driver keeps the file listing of every scan, so one scan serves both steps.
+        stored, unwanted = self._scan(table, partitions), keys.select(*table.key)
+        replaced, _ = split_by_keys(stored, unwanted, table.key)
         with ExitStack() as scratch:
             if not fits_broadcast(unwanted):
                 # Of many keys only a few may be stored, and then whole rows need no shuffle by key.
@@ -204,7 +205,7 @@ class Transaction(Snapshot):
             names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
             if not (touched := {name: partitions[name] for name in names}):
                 return {}, {}
-            _, others = split_by_keys(self._scan(table, touched), unwanted, table.key)
+            _, others = split_by_keys(stored.where(_lies_in(table, touched)), unwanted, table.key)
             return touched, self._store.write(table, others)
 
     def _new_notes(self) -> dict[str, Any]:
@@ -249,6 +250,12 @@ def _partition_name(table: Table) -> str:
     return " || '/' || ".join(f"'{column}=' || {column}" for column in table.layout) or "''"
 
 
+def _lies_in(table: Table, partitions: Partitions) -> Column:
+    """A filter by which a scan skips the files outside these partitions and their writes."""
+    pieces = [f"{write_id}/{name}" for name, ids in partitions.items() for write_id in ids]
+    return F.expr(f"write_id || '/' || {_partition_name(table)}").isin(pieces)
+
+
 class Store:
     """The tables under one root folder."""
 

@@ -94,6 +94,16 @@ def test_only_partitions_that_lose_a_row_are_rewritten_and_only_pieces_are_joine
     assert sorted_values(store.read(MONTHLY)) == sorted_values(moved.read(MONTHLY))
 
 
+def test_an_upsert_lists_each_stored_file_once(spark, store):
+    rows = [(no, no % 10, 1) for no in range(20)]
+    upsert(store, MONTHLY, *rows)
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    upsert(store, MONTHLY, removed=rows[:9])
+    assert listed.getCount() - before == 10
+    assert sorted_values(store.read(MONTHLY)) == rows[9:]
+
+
 def test_reading_for_some_keys_lists_and_filters_only_their_ranges(spark, store):
     upsert(store, MONTHLY, (1, 1, 10), (FAR, 2, 40), (FAR + 1, 3, 50))
     rows = store.snapshot().read_for(MONTHLY, rows_of(spark, (FAR, None, None)))
