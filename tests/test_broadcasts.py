@@ -13,6 +13,7 @@ from hoopmart.sources.catalog import PLAYER, SCORE
 from hoopmart.sources.scratch import materialize
 from hoopmart.sources.table import Table
 from hoopmart.streaming.replicator import Replicator
+from hoopmart.warehouse.facts import ChangedKeys, changed_keys, gather_plays
 from hoopmart.warehouse.tables import DIM_PLAYER, HELD_CHANGES, SCORES
 from tests.support.compare import plan_of
 from tests.support.tables import batch_of, change
@@ -79,6 +80,16 @@ def test_a_large_pass_with_a_failing_table_keeps_its_keys_on_the_executors(spark
     assert rows["broadcast"] < ROWS / 10
 
 
+def test_the_search_for_facts_of_late_players_broadcasts_the_players_once(spark, league, tmp_path):
+    players = materialize(spark.range(900, 2_900, 1, 1).selectExpr("id AS player_id"))
+    stored, nothing = league.warehouse.snapshot(), league.source.read(SCORE).where("false")
+    changed = ChangedKeys.of(materialize(changed_keys({PLAYER: players})), stored)
+    with counted_rows(spark, tmp_path / "log") as rows:
+        plays = gather_plays(stored, {SCORES: nothing}, changed, materialize)[SCORES]
+    assert [(play.player_id, play.measure) for play in plays.collect()] == [(900, 3)]
+    assert rows["broadcast"] < 1.1 * players.count()
+
+
 def test_a_long_cache_listing_is_not_broadcast(spark, store, tmp_path):
     listing = numbered(spark, 0, "string(id) AS cache_key")
     with counted_rows(spark, tmp_path / "log") as rows:
