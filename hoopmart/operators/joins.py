@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ _ENTRY_BYTES = 48
 _TASK_HASH_BYTES = 192 << 20
 # Rows are only worth sifting if they are this many times larger than the sieve that is broadcast.
 _SIEVE_PAYOFF = 8
+_SIEVE_WORD_BYTES = _ENTRY_BYTES + 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,16 +84,19 @@ def sized_join(
 
 def split_by_keys(
     rows: DataFrame, keys: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of the `keys`, null equal to null, and the other rows."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows that have one of the `keys`, null equal to null, and the others in two parts.
+
+    The first part is still in the tasks that read it. The second has been shuffled by key.
+    """
     wanted = keys.selectExpr(*(f"{column} AS wanted_{column}" for column in on))
     same_key = F.expr(" AND ".join(f"{column} <=> wanted_{column}" for column in on))
     if fits_broadcast(wanted):
-        side, (doubtful, ruled_out) = F.broadcast(wanted), (rows, rows.where("false"))
-    else:
-        side, (doubtful, ruled_out) = _shuffled(wanted, rows), _sift(rows, keys, on)
-    others = ruled_out.union(doubtful.join(side, same_key, "left_anti"))
-    return doubtful.join(side, same_key, "left_semi"), others
+        join = partial(rows.join, F.broadcast(wanted), same_key)
+        return join("left_semi"), join("left_anti"), rows.where("false")
+    doubtful, ruled_out = sift(rows, keys, on)
+    join = partial(doubtful.join, _shuffled(wanted, rows), same_key)
+    return join("left_semi"), ruled_out, join("left_anti")
 
 
 def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None) -> DataFrame:
@@ -120,7 +124,7 @@ def lookup(rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None
             if are_few:
                 table = _among(table, rows, on)
             elif step.how == "left_semi":
-                joined, _ = _sift(joined, table, on)
+                joined, _ = sift(joined, table, on)
             table = _shuffled(table.distinct() if step.only_filters else table, rows)
             joined = salted_join(joined, table, on, step.how, is_hot.get(tuple(on)))
         elif step.how == "left_semi":
@@ -136,15 +140,20 @@ def _among(rows: DataFrame, few: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.where(F.struct(*on).isin(F.broadcast(keys)))
 
 
-def _sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def is_worth_sifting(rows: DataFrame) -> bool:
+    """Whether a sieve may be broadcast, and `rows` are so many that it pays to build one."""
+    room = _broadcast_room(rows)
+    return room >= _SIEVE_WORD_BYTES and _input_bytes(rows) > _SIEVE_PAYOFF * room
+
+
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, part the rows that may have one of the `keys` from those that can't.
 
     Each key sets two bits in a Bloom filter that stays small enough to broadcast, however many keys
     there are. Where that doesn't pay, or the two sides would hash differently, all rows may match.
     """
-    room = _broadcast_room(rows)
-    words = room // (_ENTRY_BYTES + 16)
-    pays = words > 0 and _input_bytes(rows) > max(_SIEVE_PAYOFF * room, 2 * _input_bytes(keys))
+    words = _broadcast_room(rows) // _SIEVE_WORD_BYTES
+    pays = is_worth_sifting(rows) and _input_bytes(rows) > 2 * _input_bytes(keys)
     if not pays or rows.select(*on).dtypes != keys.select(*on).dtypes:
         return rows, rows.where("false")
     hashed = f"xxhash64({', '.join(on)})"

@@ -25,6 +25,9 @@ from hoopmart.sources.table import Among, Table, is_among, values_of
 
 log = logging.getLogger(__name__)
 
+# Smaller files are joined with the rest of their partition whenever it is rewritten.
+_LARGE_FILE_BYTES = 1 << 20
+
 
 class CommitConflict(RuntimeError):
     """Another writer changed what this one had read. Nothing was committed."""
@@ -121,11 +124,11 @@ class Transaction(Snapshot):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        _swap(self._pointer, table, self.partitions(table), self._store.write(table, rows))
+        _swap(self._pointer, table, self.partitions(table), self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as read from their new files."""
-        added = self._store.write(table, rows)
+        added = self._write(table, rows)
         _swap(self._pointer, table, {}, added)
         return self._scan(table, added).selectExpr(*table.columns)
 
@@ -134,7 +137,7 @@ class Transaction(Snapshot):
 
         Returns them as read from their new files.
         """
-        added = self._store.write(table, rows)
+        added = self._write(table, rows)
         written = self._scan(table, added).selectExpr(*table.columns)
         _swap(self._pointer, table, *self._take_out(table, written, _named_by(added, table)), added)
         return written
@@ -143,7 +146,7 @@ class Transaction(Snapshot):
         """Replace the stored rows with these `keys` by `rows`, which may leave some of them out."""
         added, taken_out = run_together(
             self.spark,
-            partial(self._store.write, table, rows),
+            partial(self._write, table, rows),
             lambda: self._take_out(table, keys, self._homes_of(table, keys)),
         )
         _swap(self._pointer, table, *taken_out, added)
@@ -152,7 +155,7 @@ class Transaction(Snapshot):
         """Rewrite each partition that several writes have added to as one, and name those."""
         scattered = {name: ids for name, ids in self.partitions(table).items() if len(ids) > 1}
         if scattered:
-            whole = self._store.write(table, self._scan(table, scattered))
+            whole = self._write(table, self._scan(table, scattered))
             _swap(self._pointer, table, scattered, whole)
         return sorted(scattered)
 
@@ -188,25 +191,49 @@ class Transaction(Snapshot):
             if self._store.pointers.publish(newest):
                 self._pointer, self._base = newest, newest.copy()
 
-    def _take_out(
-        self, table: Table, keys: DataFrame, among: Among
-    ) -> tuple[Partitions, Partitions]:
-        """The partitions that hold any of the keys, and the same rewritten without those."""
+    def _take_out(self, table: Table, keys: DataFrame, among: Among) -> tuple[Partitions, ...]:
+        """The partitions that hold any of the keys, and the writes that hold their other rows."""
         if not (partitions := self.partitions(table, among)):
             return {}, {}
         # The driver keeps the file listing of every scan, so one scan serves both steps.
         stored, unwanted = self._scan(table, partitions), keys.select(*table.key)
-        replaced, _ = split_by_keys(stored, unwanted, table.key)
+        located = stored.selectExpr(
+            *dict.fromkeys([*table.key, *table.layout]), "write_id", "_metadata.file_size"
+        )
+        replaced, *_ = split_by_keys(located, unwanted, table.key)
         with ExitStack() as scratch:
             if not fits_broadcast(unwanted):
                 # Of many keys only a few may be stored, and then whole rows need no shuffle by key.
-                located = replaced.select(*dict.fromkeys([*table.key, *table.layout]))
-                unwanted = replaced = scratch.enter_context(materialized(located))
-            names = values_of(replaced, {"partition": _partition_name(table)})["partition"]
-            if not (touched := {name: partitions[name] for name in names}):
+                unwanted = replaced = scratch.enter_context(materialized(replaced))
+            by_partition = replaced.groupBy(F.expr(_partition_name(table)))
+            largest = by_partition.agg(F.max(F.struct("file_size", "write_id"))).collect()
+            if not (touched := {name: partitions[name] for name, _ in largest}):
                 return {}, {}
-            _, others = split_by_keys(stored.where(_lies_in(table, touched)), unwanted, table.key)
-            return touched, self._store.write(table, others)
+            bulk = {name: [write] for name, (size, write) in largest if size >= _LARGE_FILE_BYTES}
+            _, *others = split_by_keys(stored.where(_lies_in(table, touched)), unwanted, table.key)
+            return touched, *self._rewrite(table, bulk, *others)
+
+    def _rewrite(
+        self, table: Table, bulk: Partitions, unmoved: DataFrame, moved: DataFrame
+    ) -> list[Partitions]:
+        """Write what stays of some partitions, of which `bulk` names one large piece each, or none.
+
+        That piece is copied file by file, without a shuffle. All the rest becomes a second piece.
+        """
+        if not (bulk and table.layout):
+            return [self._write(table, unmoved.union(moved))]
+        is_bulk = _lies_in(table, bulk)
+        return run_together(
+            self.spark,
+            partial(self._store.write, table, unmoved.where(is_bulk)),
+            partial(self._write, table, unmoved.where(~is_bulk).union(moved)),
+        )
+
+    def _write(self, table: Table, rows: DataFrame) -> Partitions:
+        if table.layout:
+            # Each partition goes to few tasks, so that its files are large, but a hot one to many.
+            rows = _with_layout(table, rows).hint("rebalance", *table.layout)
+        return self._store.write(table, rows)
 
     def _new_notes(self) -> dict[str, Any]:
         return {key: note for key, note in self.notes.items() if self._base.notes.get(key) != note}
@@ -246,6 +273,11 @@ def _named_by(partitions: Partitions, table: Table) -> Among:
     return {key: {value for name, _, value in parts if name == key} for key in table.key_layout}
 
 
+def _with_layout(table: Table, rows: DataFrame) -> DataFrame:
+    derived = (f"{value} AS {name}" for name, value in table.layout.items() if name != value)
+    return rows.selectExpr(*table.columns, *derived)
+
+
 def _partition_name(table: Table) -> str:
     return " || '/' || ".join(f"'{column}=' || {column}" for column in table.layout) or "''"
 
@@ -303,13 +335,9 @@ class Store:
                 log.warning("%s, so this step is done again", conflict)
 
     def write(self, table: Table, rows: DataFrame) -> Partitions:
-        """Write rows of `table` to a new folder that no commit lists yet."""
+        """Write rows, from the tasks that hold them, to a new folder that no commit lists yet."""
         write_id, layout = uuid.uuid4().hex, table.layout
-        derived = (f"{value} AS {name}" for name, value in layout.items() if name != value)
-        rows = rows.selectExpr(*table.columns, *derived)
-        if layout:
-            # Each partition goes to few tasks, so that its files are large, but a hot one to many.
-            rows = rows.hint("rebalance", *layout)
+        rows = _with_layout(table, rows)
         if order := [*layout, *table.sort_by]:
             rows = rows.sortWithinPartitions(*order)
         (folder,) = self.folders(table.name, {"": [write_id]})

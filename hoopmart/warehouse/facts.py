@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.times import month_of, time_key
-from hoopmart.operators.joins import Lookup, lookup, measured, sized_join
+from hoopmart.operators.joins import Lookup, is_worth_sifting, lookup, measured, sift, sized_join
 from hoopmart.operators.rows import latest_by, union_all
 from hoopmart.session import run_together
 from hoopmart.sources.catalog import SourceTable
@@ -39,6 +39,10 @@ _OUTCOME = "struct(team_id, player_sk, period_no, is_home_fallback, {reason} AS
 _NO_PERIOD = "-1L"
 # Keys of teams and players find no fact by its match, but would be broadcast all the same.
 _HAS_MATCH = "match_id IS NOT NULL"
+_IS_LOADED = "reason IS NULL"
+_IS_PENDING = "reason <> 'no_measure'"
+_IS_REJECTED = "reason = 'no_measure'"
+_IS_UNLINKED = "player_sk IS NULL AND player_id IS NOT NULL"
 
 
 @dataclass(frozen=True)
@@ -213,13 +217,15 @@ def store_facts(
     With `defer`, a correction that can't be loaded waits beside the loaded version instead, which
     stays in the star until then.
     """
-    is_loaded = "reason IS NULL"
     tests = {
-        fact.loaded: is_loaded,
-        fact.pending: "reason <> 'no_measure'",
-        fact.rejected: "reason = 'no_measure'",
-        fact.unlinked: f"{is_loaded} AND player_sk IS NULL AND player_id IS NOT NULL",
+        fact.loaded: _IS_LOADED,
+        fact.pending: _IS_PENDING,
+        fact.rejected: _IS_REJECTED,
+        fact.unlinked: f"{_IS_LOADED} AND {_IS_UNLINKED}",
     }
+    if not any(map(transaction.is_written, tests)) and is_worth_sifting(plays):
+        _store_first_facts(transaction, fact, plays, context)
+        return
     with materialized(_resolve(fact, plays, context)) as resolved:
         arriving = {table: resolved.where(test) for table, test in tests.items()}
         replaced = {fact.loaded: arriving[fact.loaded]} if defer else {}
@@ -230,6 +236,34 @@ def store_facts(
         run_together(transaction.spark, *writes)
 
 
+def _store_first_facts(
+    transaction: Transaction, fact: Fact, plays: DataFrame, context: Context
+) -> None:
+    """Fill empty tables. The facts that load replace nothing, so they go straight to their table.
+
+    The few others are sifted out of the plays and resolved by themselves, which costs less than a
+    copy of all facts in scratch space.
+    """
+
+    def load() -> None:
+        transaction.replace(fact.loaded, _resolve(fact, plays, context).where(_IS_LOADED))
+        transaction.replace(fact.unlinked, transaction.read(fact.loaded).where(_IS_UNLINKED))
+
+    def park(keep: Keep) -> None:
+        unknown = keep(context.places.where("match_sk IS NULL OR team_sk IS NULL").select("place"))
+        placed = plays.selectExpr("*", _PLACE)
+        doubtful, _ = sift(placed.where("measure IS NOT NULL"), unknown, ["place"])
+        suspects = keep(doubtful.union(placed.where("measure IS NULL")))
+        places, _ = sift(context.places, suspects, ["place"])
+        resolved = _resolve(fact, suspects.drop("place"), Context(places, context.players))
+        parked = keep(resolved.where(f"NOT {_IS_LOADED}"))
+        transaction.replace(fact.pending, parked.where(_IS_PENDING))
+        transaction.replace(fact.rejected, parked.where(_IS_REJECTED))
+
+    with scratch_space(transaction.spark) as keep:
+        run_together(transaction.spark, load, partial(park, keep))
+
+
 def upsert_against_stored(
     transaction: Transaction, incoming: Mapping[Fact, DataFrame], keys: DataFrame
 ) -> None:

@@ -42,7 +42,7 @@ def broadcast_counters(plan):
 
 @contextmanager
 def counted_rows(spark, folder):
-    """The rows that the block has `read`, `shuffled` and `broadcast`, from an event log."""
+    """The rows that the block has `read`, `written`, `shuffled` and `broadcast`, as logged."""
     jvm, context, totals = spark._jvm, spark.sparkContext._jsc.sc(), Counter()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -67,6 +67,7 @@ def counted_rows(spark, folder):
         totals["broadcast"] += sum(count for counter, count in updates if counter in counters)
         if metrics := event.get("Task Metrics"):
             totals["read"] += metrics["Input Metrics"]["Records Read"]
+            totals["written"] += metrics["Output Metrics"]["Records Written"]
             totals["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             totals["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 

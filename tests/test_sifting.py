@@ -7,6 +7,7 @@ from hoopmart.plans.load import run_load
 from hoopmart.sources.catalog import SCORE
 from hoopmart.sources.scoreboard import ScoreboardFolder
 from hoopmart.sources.scratch import materialize
+from hoopmart.sources.store import Store
 from hoopmart.sources.table import Table
 from hoopmart.warehouse.tables import SCORES
 from tests.support.compare import sorted_values
@@ -63,3 +64,47 @@ def test_a_routine_load_shuffles_the_untouched_facts_once(spark, store, tmp_path
     expected = [(no, 2 if no % STEP else 3) for no in range(STORED)]
     assert sorted_values(store.read(SCORES.loaded), "id", "points") == expected
     assert rows["shuffled"] < 1.5 * STORED
+
+
+@pytest.mark.parametrize("step", [STEP, 10 * STEP])
+def test_an_upsert_copies_large_files_without_a_shuffle(spark, store, tmp_path, step):
+    notes = Table("notes", {"id": "bigint", "note": "string"}, ["id"], range_by="id")
+    first = every(spark, 1, "nullif(id, 0) AS id", "md5(string(id)) AS note")
+    with store.transaction() as transaction:
+        for part in ("id IS NULL OR id > 500", "id <= 100", "id BETWEEN 101 AND 500"):
+            transaction.append(notes, first.where(part))
+        batch = every(spark, step, "nullif(id, 0) AS id", "'new' AS note")
+        with counted_rows(spark, tmp_path / "log") as rows:
+            transaction.upsert(notes, batch)
+    expected = [(no, note if no and no % step else "new") for no, note in sorted_values(first)]
+    assert sorted_values(store.read(notes)) == expected
+    assert rows["shuffled"] < 0.3 * STORED
+    assert len(store.read(notes).inputFiles()) <= 3
+
+    store.update(lambda transaction: transaction.consolidate(notes))
+    assert sorted_values(store.read(notes)) == expected
+    assert len(store.read(notes).inputFiles()) == 1
+
+
+def test_a_large_first_load_writes_the_facts_once_and_parks_the_same(
+    spark, store, tmp_path, configure
+):
+    flaws = [{column: None} for column in ("points", "match_id", "period_id", "player_id")]
+    flaws += [{"match_id": 404}, {"player_id": 404}, {"match_id": 404, "points": None}]
+    flaws += [{"period_id": 404}]
+    tables = {f"src_{table.name}": source_rows(table) for table in ROWS}
+    tables["src_period"].append({**tables["src_period"][0], "period_id": 404, "team_id": 404})
+    scores = enumerate([*flaws, *[{}] * STORED], start=100)
+    tables["src_score"] += [{**tables["src_score"][0], "id": no, **flaw} for no, flaw in scores]
+    source = ScoreboardFolder(spark, write_export(tmp_path / "export", **tables))
+    with counted_rows(spark, tmp_path / "log") as rows:
+        run_load(source, store, LOADED_AT)
+    assert rows["written"] < 1.1 * STORED
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    unsifted = Store(spark, str(tmp_path / "unsifted"))
+    run_load(source, unsifted, LOADED_AT)
+    for table in (*SCORES.tables, SCORES.unlinked):
+        assert sorted_values(store.read(table)) == sorted_values(unsifted.read(table)) != []
+    pending = sorted_values(store.read(SCORES.pending).where("id >= 100"), "id", "reason")
+    assert pending == [(101, "no_match"), (104, "no_match"), (107, "no_team")]
