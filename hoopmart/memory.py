@@ -8,13 +8,19 @@ outgrows its container although little of that memory is in use.
 import gc
 import threading
 import time
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager, suppress
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from hoopmart.session import shared
+
 # Work goes on this many times as long as a release took, so a large heap is collected rarely.
 _WORK_PER_PAUSE = 30
+# By default up to 70% of the heap stay free, so that each megabyte in use costs more than three.
+_FREE_HEAP_PERCENT = {"MinHeapFreeRatio": 10, "MaxHeapFreeRatio": 40}
 
 
 class MemoryRelease:
@@ -27,7 +33,7 @@ class MemoryRelease:
 
     def run_if_due(self) -> bool:
         """Release, and say so, unless it is too soon or would stop the tasks of local mode."""
-        if self._spark.sparkContext.master.partition("[")[0] == "local":
+        if self._is_local():
             return False
         with self._lock:
             if (began := time.monotonic()) < self._due_at:
@@ -40,6 +46,42 @@ class MemoryRelease:
             self._due_at = ended + _WORK_PER_PAUSE * (ended - began)
             return True
 
+    @contextmanager
+    def throughout(self) -> Iterator[None]:
+        """Keep the heap small for the length of a block, unless local mode's tasks share it."""
+        if self._is_local():
+            yield
+            return
+        with shared("heap", _tight_heap(self._spark)):
+            yield
+
+    def _is_local(self) -> bool:
+        return self._spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def jvm_options(spark: SparkSession) -> JavaObject:
+    """The bean through which a running JVM's options are read and changed."""
+    java = spark._jvm.java.lang
+    beans = java.management.ManagementFactory
+    return beans.newPlatformMXBeanProxy(
+        beans.getPlatformMBeanServer(),
+        "com.sun.management:type=HotSpotDiagnostic",
+        java.Class.forName("com.sun.management.HotSpotDiagnosticMXBean"),
+    )
+
+
+@contextmanager
+def _tight_heap(spark: SparkSession) -> Iterator[None]:
+    """Have collections shrink the heap to little more than is in use, on a JVM that can."""
+    with ExitStack() as restore:
+        with suppress(Py4JJavaError):
+            options = jvm_options(spark)
+            for name, percent in _FREE_HEAP_PERCENT.items():
+                if int(earlier := options.getVMOption(name).getValue()) > percent:
+                    options.setVMOption(name, str(percent))
+                    restore.callback(options.setVMOption, name, earlier)
+        yield
+
 
 def trim_native_heap(spark: SparkSession) -> bool:
     """Do what `jcmd System.trim_native_heap` does. False on a JVM that lacks the command."""

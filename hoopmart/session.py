@@ -1,8 +1,10 @@
 """Session defaults, and a way to run independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
+_shared_lock = threading.Lock()
+_shared_users: Counter[Hashable] = Counter()
+_shared_exits: dict[Hashable, ExitStack] = {}
+
 
 def build_session(
     app_name: str = "hoopmart",
@@ -57,6 +63,28 @@ def releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, earlier)
 
 
+@contextmanager
+def shared(key: Hashable, context: AbstractContextManager) -> Iterator[None]:
+    """Of overlapping blocks with one key, the first enters its context and the last leaves it.
+
+    Threads that each restored a setting by themselves would restore one another's changes.
+    """
+    with _shared_lock:
+        if not _shared_users[key]:
+            entered = ExitStack()
+            entered.enter_context(context)
+            _shared_exits[key] = entered
+        _shared_users[key] += 1
+    try:
+        yield
+    finally:
+        with _shared_lock:
+            _shared_users[key] -= 1
+            if not _shared_users[key]:
+                del _shared_users[key]
+                _shared_exits.pop(key).close()
+
+
 @contextmanager
 def in_background(spark: SparkSession, *actions: Callable[[], Any]) -> Iterator[list[Future]]:
     """Start independent actions, hand out their futures, and wait for all at the block's end.

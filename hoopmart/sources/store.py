@@ -324,7 +324,8 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """A transaction that commits if the block ends without an error, for a single writer."""
         transaction = Transaction(self.snapshot())
-        yield transaction
+        with self._release.throughout():
+            yield transaction
         transaction.commit()
 
     def update[Result](self, work: Callable[[Transaction], Result]) -> Result:

@@ -1,10 +1,11 @@
 """What a job of many actions leaves in the session's JVM."""
 
 import gc
+from contextlib import ExitStack
 
 import pytest
 
-from hoopmart.memory import MemoryRelease, trim_native_heap
+from hoopmart.memory import MemoryRelease, jvm_options, trim_native_heap
 from hoopmart.sources.store import Store
 
 
@@ -45,3 +46,38 @@ def test_local_tasks_are_not_stopped_for_a_release(spark):
 
 def test_the_native_heap_is_trimmed(spark):
     assert trim_native_heap(spark)
+
+
+def used_share_of_heap(spark):
+    runtime = spark._jvm.java.lang.Runtime.getRuntime()
+    runtime.gc()
+    return 1 - runtime.freeMemory() / runtime.totalMemory()
+
+
+def free_heap_percents(spark):
+    names = ("MinHeapFreeRatio", "MaxHeapFreeRatio")
+    return [int(jvm_options(spark).getVMOption(name).getValue()) for name in names]
+
+
+def test_the_heap_shrinks_further_during_a_transaction(spark, store, as_if_on_a_cluster):
+    # A list of 256 MB makes the heap grow, and is garbage at once.
+    spark._jvm.java.util.ArrayList(1 << 26).trimToSize()
+    with store.transaction():
+        assert used_share_of_heap(spark) > 0.4
+
+
+def test_the_last_transaction_to_end_restores_the_heap_options(spark, store, as_if_on_a_cluster):
+    earlier = free_heap_percents(spark)
+    with pytest.raises(ZeroDivisionError), ExitStack() as first:
+        first.enter_context(store.transaction())
+        with store.transaction():
+            first.close()
+            assert free_heap_percents(spark) == [10, 40]
+            raise ZeroDivisionError
+    assert free_heap_percents(spark) == earlier
+
+
+def test_the_heap_of_local_tasks_is_left_alone(spark, store):
+    earlier = free_heap_percents(spark)
+    with store.transaction():
+        assert free_heap_percents(spark) == earlier
