@@ -15,10 +15,11 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from hoopmart.session import shared
+from hoopmart.session import in_background, shared
 
 # Work goes on this many times as long as a release took, so a large heap is collected rarely.
 _WORK_PER_PAUSE = 30
+_SECONDS_BETWEEN_TRIMS = 2
 # By default up to 70% of the heap stay free, so that each megabyte in use costs more than three.
 _FREE_HEAP_PERCENT = {"MinHeapFreeRatio": 10, "MaxHeapFreeRatio": 40}
 
@@ -48,12 +49,25 @@ class MemoryRelease:
 
     @contextmanager
     def throughout(self) -> Iterator[None]:
-        """Keep the heap small for the length of a block, unless local mode's tasks share it."""
+        """Keep the JVM small for the length of a block, unless local mode's tasks share it.
+
+        Lookups and scratch tables leave the most behind, and many can follow without a table write.
+        """
         if self._is_local():
             yield
             return
-        with shared("heap", _tight_heap(self._spark)):
-            yield
+        ended = threading.Event()
+
+        def release() -> None:
+            while not ended.wait(_SECONDS_BETWEEN_TRIMS):
+                if not self.run_if_due():
+                    trim_native_heap(self._spark)
+
+        with shared("heap", _tight_heap(self._spark)), in_background(self._spark, release):
+            try:
+                yield
+            finally:
+                ended.set()
 
     def _is_local(self) -> bool:
         return self._spark.sparkContext.master.partition("[")[0] == "local"

@@ -1,6 +1,8 @@
 """What a job of many actions leaves in the session's JVM."""
 
 import gc
+import threading
+import time
 from contextlib import ExitStack
 
 import pytest
@@ -81,3 +83,20 @@ def test_the_heap_of_local_tasks_is_left_alone(spark, store):
     earlier = free_heap_percents(spark)
     with store.transaction():
         assert free_heap_percents(spark) == earlier
+
+
+def comes_true(condition, seconds=10):
+    deadline = time.monotonic() + seconds
+    while not (holds := condition()) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    return holds
+
+
+def test_a_transaction_frees_memory_between_its_writes(spark, store, as_if_on_a_cluster):
+    garbage = long_lived_garbage(spark)
+    # Long enough for Python to tell the JVM that the object has been dropped.
+    time.sleep(2)
+    threads = set(threading.enumerate())
+    with store.transaction():
+        assert comes_true(lambda: garbage.refersTo(None))
+    assert set(threading.enumerate()) <= threads
