@@ -6,9 +6,15 @@ import time
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.memory import MemoryRelease, jvm_options, trim_native_heap
+from hoopmart.operators.changes import INSERT
+from hoopmart.sources.catalog import TEAM
 from hoopmart.sources.store import Store
+from hoopmart.streaming.job import StreamJob
+from hoopmart.streaming.replay import FeedReplay
+from tests.support.tables import batch_of, change
 
 
 @pytest.fixture
@@ -100,3 +106,24 @@ def test_a_transaction_frees_memory_between_its_writes(spark, store, as_if_on_a_
     with store.transaction():
         assert comes_true(lambda: garbage.refersTo(None))
     assert set(threading.enumerate()) <= threads
+
+
+def test_a_scheduled_replay_reads_no_progress_reports_during_a_pass(spark, store, monkeypatch):
+    reads, reads_per_pass, read_reports = [], [], StreamingQuery.recentProgress.fget
+
+    def counted(query):
+        reads.append(time.monotonic())
+        return read_reports(query)
+
+    class SlowJob(StreamJob):
+        name = "slow"
+
+        def apply(self, batch):
+            earlier = len(reads)
+            time.sleep(2)
+            reads_per_pass.append(len(reads) - earlier)
+
+    monkeypatch.setattr(StreamingQuery, "recentProgress", property(counted))
+    feed = FeedReplay(batch_of(spark, change(1, INSERT, TEAM, 1, "Owls", None, None)))
+    feed.play_on_schedule(SlowJob(store), every="1 second")
+    assert reads_per_pass == [0]
