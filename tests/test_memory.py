@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopmart.memory import MemoryRelease, jvm_options, trim_native_heap
 from hoopmart.operators.changes import INSERT
 from hoopmart.sources.catalog import TEAM
+from hoopmart.sources.scratch import materialize
 from hoopmart.sources.store import Store
+from hoopmart.sources.table import IDS_PER_RANGE, Table
 from hoopmart.streaming.job import StreamJob
 from hoopmart.streaming.replay import FeedReplay
 from tests.support.tables import batch_of, change
@@ -127,3 +129,40 @@ def test_a_scheduled_replay_reads_no_progress_reports_during_a_pass(spark, store
     feed = FeedReplay(batch_of(spark, change(1, INSERT, TEAM, 1, "Owls", None, None)))
     feed.play_on_schedule(SlowJob(store), every="1 second")
     assert reads_per_pass == [0]
+
+
+def listed_file(rows):
+    """A weak reference to what the scan under `rows` knows about one of its files."""
+    scan = rows._jdf.queryExecution().analyzed().collectLeaves().head()
+    file = scan.relation().location().allFiles().head()
+    return rows.sparkSession._jvm.java.lang.ref.WeakReference(file)
+
+
+@pytest.mark.parametrize("kind", ["table", "scratch"])
+def test_a_file_listing_ends_with_its_scan(spark, store, kind):
+    rows = spark.range(3)
+    file = listed_file(store.save("ids", rows) if kind == "table" else materialize(rows))
+
+    def is_freed():
+        gc.collect()
+        spark._jvm.java.lang.System.gc()
+        return file.refersTo(None)
+
+    assert comes_true(is_freed)
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, store, configure):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    folders = 5 * context.defaultParallelism
+    rows = spark.range(0, folders * IDS_PER_RANGE, IDS_PER_RANGE)
+    table = Table.like("scattered", rows, ["id"], range_by="id")
+    store.update(lambda transaction: transaction.replace(table, rows))
+    configure("spark.sql.sources.parallelPartitionDiscovery.threshold", 1)
+    configure("spark.sql.sources.parallelPartitionDiscovery.parallelism", 9_999)
+
+    stored = store.read(table)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (listing,) = tracker.getJobInfo(max(tracker.getJobIdsForGroup())).stageIds
+    assert tracker.getStageInfo(listing).numTasks == context.defaultParallelism
+    assert stored.count() == folders
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "9999"
