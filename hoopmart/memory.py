@@ -10,6 +10,7 @@ import threading
 import time
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
+from functools import cache
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,11 @@ _WORK_PER_PAUSE = 30
 _SECONDS_BETWEEN_TRIMS = 2
 # By default up to 70% of the heap stay free, so that each megabyte in use costs more than three.
 _FREE_HEAP_PERCENT = {"MinHeapFreeRatio": 10, "MaxHeapFreeRatio": 40}
+# A write can have about five broadcasts, each held as rows, as a hash table and as blocks to send.
+_BROADCAST_COPIES_PER_WRITE = 16
+
+_write_turns = cache(threading.BoundedSemaphore)
+_write_turns_lock = threading.Lock()
 
 
 class MemoryRelease:
@@ -73,6 +79,17 @@ class MemoryRelease:
         return self._spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def turn_to_write(spark: SparkSession) -> threading.Semaphore:
+    """What a write holds while it runs, so that the broadcasts of all running ones fit the heap.
+
+    Each broadcast is bounded, but a write keeps its own also while it only waits for free cores.
+    """
+    largest = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    with _write_turns_lock:
+        return _write_turns(max(heap // (_BROADCAST_COPIES_PER_WRITE * max(largest, 1)), 2))
+
+
 def jvm_options(spark: SparkSession) -> JavaObject:
     """The bean through which a running JVM's options are read and changed."""
     java = spark._jvm.java.lang

@@ -9,6 +9,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.memory import turn_to_write
 from hoopmart.session import configured, shared
 from hoopmart.sources.catalog import Columns, ddl
 
@@ -59,7 +60,8 @@ def read_parquet(spark: SparkSession, columns: Columns, *paths: str, **options:
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a folder that must not exist yet."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    with turn_to_write(rows.sparkSession):
+        writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class FileSystem:

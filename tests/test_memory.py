@@ -6,6 +6,7 @@ import time
 from contextlib import ExitStack
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.memory import MemoryRelease, jvm_options, trim_native_heap
@@ -166,3 +167,23 @@ def test_many_folders_are_listed_by_few_tasks(spark, store, configure):
     assert tracker.getStageInfo(listing).numTasks == context.defaultParallelism
     assert stored.count() == folders
     assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism") == "9999"
+
+
+@pytest.mark.parametrize(("threshold", "at_once"), [("1g", 2), ("1m", 6), ("-1", 6)])
+def test_only_as_many_writes_run_as_their_broadcasts_have_room(
+    spark, store, configure, monkeypatch, threshold, at_once
+):
+    running, counts, write = set(), [], DataFrameWriter.parquet
+
+    def counted(writer, path, **options):
+        running.add(path)
+        counts.append(len(running))
+        comes_true(lambda: len(counts) == 6, seconds=2)
+        write(writer, path, **options)
+        running.remove(path)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
+    saved = store.save_all({f"ids_{size}": spark.range(size) for size in range(6)})
+    assert max(counts) == at_once
+    assert [rows.count() for rows in saved.values()] == list(range(6))
